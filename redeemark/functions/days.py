@@ -54,3 +54,8 @@ def weekday_flags(weekday: Column) -> dict[str, Column]:
 def month_text(day: Column) -> Column:
     """The month of ``day`` as ``yyyy-MM``."""
     return day.cast("string").substr(1, 7)
+
+
+def period_number(day: Column, cuts: Iterable[date]) -> Column:
+    """How many of the ``cuts`` lie on or before ``day``; 0 for a null day."""
+    return sum((F.when(day >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))

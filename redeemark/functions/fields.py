@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -12,6 +14,8 @@ from redeemark.schemas import DAY, INT, LONG, TEXT
 NULL_WORD = "null"
 DAY_FORMAT = "yyyyMMdd"
 
+FIRST_READABLE_DAY = date(1900, 1, 1)
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole of ``text`` has the form ``pattern``; unlike with ``$``, a trailing line break fails."""

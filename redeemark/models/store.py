@@ -26,6 +26,10 @@ class ModelStore:
         about = {**(notes or {}), "inputs": model.inputs, "base_score": model.base_score}
         return self.versions.write(dump_table(self._spark, model).coalesce(1), version, about)
 
+    def trees(self) -> DataFrame:
+        """The tree dumps of the newest version."""
+        return self.versions.read([self.versions.latest()])
+
     def load(self, version: int | None = None) -> Ensemble:
         """A stored version, by default the newest."""
         version = self.versions.latest() if version is None else version
@@ -37,8 +41,7 @@ def stored_trees(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     """The tree dumps of the newest model in ``model_dir``, or without one the data folder's ``model_trees``."""
     if model_dir is None:
         return raw_table(spark, data_dir, "model_trees")
-    versions = ModelStore(spark, model_dir).versions
-    return versions.read([versions.latest()])
+    return ModelStore(spark, model_dir).trees()
 
 
 def stored_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Ensemble:

@@ -36,6 +36,16 @@ def by_day(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("day_no")
 
 
+def with_quiet_days(daily: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Fill the gaps between a key's first and last day of :func:`daily_totals` with rows of zeros."""
+    gap = F.coalesce(F.lead("day_no").over(by_day(keys)) - F.col("day_no"), F.lit(1))
+    spread = daily.withColumn("gap", gap).withColumn("later", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
+    later = F.col("later")
+    zeroed = {name: F.when(later == 0, F.col(name)).otherwise(0) for name in measures}
+    moved = {"day": F.date_add("day", later), "day_no": F.col("day_no") + later}
+    return spread.withColumns({**zeroed, **moved}).drop("gap", "later")
+
+
 def at_least_days_back(keys: Sequence[str], days: int) -> WindowSpec:
     """The key's rows whose ``day`` lies at least that many days before the current row's."""
     return by_day(keys).rangeBetween(Window.unboundedPreceding, -days)

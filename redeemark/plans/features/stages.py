@@ -22,6 +22,7 @@ from redeemark.operators.profiles import Profiles, activity, merchant_profile, p
 from redeemark.parallel import run_together
 from redeemark.sources.formats import CSV, FREE_TEXT_CSV, PARQUET, FileFormat
 from redeemark.sources.tables import StoredTable
+from redeemark.sources.workspace import fresh_folder
 
 HISTORY, CANDIDATE = "history", "candidate"
 TRAINING_SET, SCORING_SET = "training_set", "scoring_set"
@@ -60,6 +61,13 @@ class StageFolder:
     file_format: FileFormat = PARQUET
     folds: Sequence[Fold] = FOLDS
 
+    @classmethod
+    def at(
+        cls, spark: SparkSession, out_dir: str | None, file_format: FileFormat = PARQUET, folds: Sequence[Fold] = FOLDS
+    ) -> StageFolder:
+        """The folder ``out_dir``, or a fresh one."""
+        return cls(spark, out_dir or fresh_folder(spark, "stages"), file_format, folds)
+
     def table(self, name: str) -> StoredTable:
         """A split, feature table or assembled set, with one part per fold."""
         file_format = self.file_format
@@ -106,12 +114,12 @@ class StageFolder:
             }
         )
 
-    def write_feature_tables(self) -> Built:
-        """Store the five feature tables of every split that is found in the folder."""
+    def write_feature_tables(self, only: Collection[int] | None = None) -> Built:
+        """Store the five feature tables of every fold whose splits are found in the folder, or ``only`` of some."""
 
         def plan(feature: FeatureTable) -> tuple[Collection[int], Builder]:
             split = self.table(feature.split)
-            return split.parts(), lambda numbers: feature.derive(split.read_parts(numbers))
+            return only or split.parts(), lambda numbers: feature.derive(split.read_parts(numbers))
 
         return self.complete({name: plan(feature) for name, feature in FEATURE_TABLES.items()})
 

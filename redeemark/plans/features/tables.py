@@ -13,9 +13,8 @@ from redeemark.operators.joins import stack
 from redeemark.plans.features.inputs import candidates, featured, history
 from redeemark.plans.features.stages import CANDIDATE, FEATURE_TABLES, HISTORY, SCORING_SET, TRAINING_SET, StageFolder
 from redeemark.schemas import OFFLINE_LOG
-from redeemark.sources.formats import CSV, PARQUET, FileFormat
+from redeemark.sources.formats import CSV, FileFormat
 from redeemark.sources.logs import shop_logs
-from redeemark.sources.workspace import fresh_folder
 
 
 def sliding_folds(
@@ -26,7 +25,7 @@ def sliding_folds(
     folds: Sequence[Fold] = FOLDS,
 ) -> DataFrame:
     """Cut the logs into sliding folds and store each fold's history and candidates. A row may be in several."""
-    stages = StageFolder(spark, out_dir or fresh_folder(spark, "stages"), file_format, folds)
+    stages = StageFolder.at(spark, out_dir, file_format, folds)
     roles = stages.write_splits(*shop_logs(spark, data_dir))
     splits = stack(stages.table(role).read_parts(fold_numbers(folds)).withColumn("role", F.lit(role)) for role in roles)
     return splits.select("fold", "role", *OFFLINE_LOG)
@@ -34,27 +33,27 @@ def sliding_folds(
 
 def receipt_context_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Describe each receipt by the user's other receipts in the same candidate window."""
-    return _feature_table(spark, data_dir, out_dir, "receipt_context_features")
+    return store_feature_table(StageFolder.at(spark, out_dir), data_dir, "receipt_context_features")
 
 
 def coupon_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode each candidate's discount, add its calendar fields, and count how often its coupon was handed out."""
-    return _feature_table(spark, data_dir, out_dir, "coupon_features")
+    return store_feature_table(StageFolder.at(spark, out_dir), data_dir, "coupon_features")
 
 
 def user_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile each user's purchases, coupon use, travel distance and redemption delay in each fold's history."""
-    return _feature_table(spark, data_dir, out_dir, "user_features")
+    return store_feature_table(StageFolder.at(spark, out_dir), data_dir, "user_features")
 
 
 def pair_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile each user's dealings with each merchant in each fold's history."""
-    return _feature_table(spark, data_dir, out_dir, "pair_features")
+    return store_feature_table(StageFolder.at(spark, out_dir), data_dir, "pair_features")
 
 
 def merchant_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile each merchant's sales, coupon redemption and redeemers' distance in each fold's history."""
-    return _feature_table(spark, data_dir, out_dir, "merchant_features")
+    return store_feature_table(StageFolder.at(spark, out_dir), data_dir, "merchant_features")
 
 
 def training_set(
@@ -81,12 +80,13 @@ def repeat_receipt_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_receipts(candidates(spark, data_dir))
 
 
-def _feature_table(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
-    stages, feature = StageFolder(spark, out_dir or fresh_folder(spark, "stages"), PARQUET), FEATURE_TABLES[name]
+def store_feature_table(stages: StageFolder, data_dir: str, name: str) -> DataFrame:
+    """Build the missing folds of one feature table without writing splits, and return the table as read back."""
+    feature = FEATURE_TABLES[name]
     split = {HISTORY: history, CANDIDATE: candidates}[feature.split]
 
     def build(numbers: list[int]) -> DataFrame:
-        return feature.derive(split(spark, data_dir, stages.numbered(numbers)))
+        return feature.derive(split(stages.spark, data_dir, stages.numbered(numbers)))
 
     stages.complete({name: (fold_numbers(stages.folds), build)})
     return stages.table(name).read_parts()
@@ -95,7 +95,7 @@ def _feature_table(spark: SparkSession, data_dir: str, out_dir: str | None, name
 def _assembled_set(
     spark: SparkSession, data_dir: str, out_dir: str | None, file_format: FileFormat, name: str
 ) -> DataFrame:
-    stages = StageFolder(spark, out_dir or fresh_folder(spark, "stages"), file_format)
+    stages = StageFolder.at(spark, out_dir, file_format)
 
     def build(numbers: list[int]) -> DataFrame:
         return featured(spark, data_dir, stages.numbered(numbers))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from redeemark.operators.joins import lookup
 from redeemark.sources import files
 from redeemark.sources.logs import raw_table
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 def export_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines of ``source``: a data folder that has the table ``log_lines``, or else a drop folder of real files."""
@@ -17,15 +22,16 @@ def export_lines(spark: SparkSession, source: str) -> DataFrame:
     return folder_lines(spark, source)
 
 
-def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``; ``file_name`` is the path below it and ``line_no`` counts from 1.
+def folder_lines(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The lines of all files under ``folder``, or ``only`` some, numbered from 1; ``file_name`` is the path below it.
 
     A large file is read in blocks by many tasks. Lines are numbered within their block, and a first pass counts the
     lines of the blocks before it, so no file has to fit one task.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"The drop folder {folder} is absent.")
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    paths = [folder] if only is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in only]
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("url"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),

@@ -6,12 +6,15 @@ the named readers return typed columns in which unreadable text has become null.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemark import schemas
 from redeemark.functions.days import DayRange
-from redeemark.functions.fields import read_field
+from redeemark.functions.fields import FIRST_READABLE_DAY, read_field
+from redeemark.functions.outcomes import has_coupon
 from redeemark.schemas import DAY, INT, TEXT, columns_of, struct_of
 from redeemark.sources import files
 from redeemark.sources.formats import HEADERLESS_CSV
@@ -84,6 +87,13 @@ def offline_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_log(raw_table(spark, data_dir, "offline_log"))
 
 
+def receipts_until(spark: SparkSession, data_dir: str, last_day: date) -> DataFrame:
+    """The shop log's rows with a coupon that was received on or before ``last_day``."""
+    log, days = raw_table(spark, data_dir, "offline_log"), DayRange(FIRST_READABLE_DAY, last_day)
+    nearby = log.where(has_coupon() & may_lie_in(log, "date_received", days))
+    return typed_log(nearby).where(F.col("date_received").isNotNull())
+
+
 def scoring_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new receipts whose outcome is to be predicted."""
     return typed_log(raw_table(spark, data_dir, "scoring_log"))
