@@ -49,3 +49,6 @@ QUICK_EARLY_STOPPING = BoostSettings(rounds=30, learning_rate=0.1, patience=5)
 QUICK_CLASSIFIER = BoostSettings(loss="logistic", rounds=20, learning_rate=0.1)
 TRIAL_CLASSIFIER = BoostSettings(loss="logistic", rounds=10, learning_rate=0.1)
 REFIT = BoostSettings(rounds=10, learning_rate=0.1)
+
+# The production schedule that each short one stands in for.
+PRODUCTION_SCHEDULES = {QUICK_RANKER: RANKER, QUICK_EARLY_STOPPING: EARLY_STOPPING}

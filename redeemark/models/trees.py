@@ -30,8 +30,8 @@ class Node(NamedTuple):
 class TreeArrays:
     """A tree as arrays over node positions, for matrices with one row per receipt and one column per input.
 
-    A damaged tree still walks: an unknown feature reads as missing, and a walk that meets an absent node or never
-    ends stops at one extra position, whose value is 0.
+    A damaged tree still walks: an unknown feature reads as missing, and a walk that meets an absent node or returns
+    to a split stops at one extra position, whose value is 0.
     """
 
     def __init__(self, nodes: Sequence[Node], inputs: Sequence[str]) -> None:
@@ -53,9 +53,9 @@ class TreeArrays:
         """The position of every row at the root and after each step. A row that has arrived stays where it is."""
         cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
         path = [np.full(len(matrix), self.root)]
-        while (under_way := self.is_split[at := path[-1]]).any():
+        while self.is_split[at := path[-1]].any():
             if len(path) > self.dead_end:
-                return [*path, np.where(under_way, self.dead_end, at)]
+                return self._without_loops(path)
             values = cells[row_starts + self.column[at]]
             missing = np.isnan(values) if values.dtype.kind == "f" else values == MISSING_BIN
             path.append(self.branches[3 * at + np.where(missing, 2, values < self.threshold[at])])
@@ -65,6 +65,11 @@ class TreeArrays:
         """The value of the leaf that each row reaches."""
         return self.value[self.walk(matrix)[-1]]
 
+    def _without_loops(self, path: list[np.ndarray]) -> list[np.ndarray]:
+        steps = np.array(path)
+        returned = [self.is_split[at] & (steps[:number] == at).any(axis=0) for number, at in enumerate(steps)]
+        return list(np.where(returned, self.dead_end, steps))
+
 
 def add_trees(start: float | np.ndarray, trees: Iterable[TreeArrays], matrix: np.ndarray) -> np.ndarray:
     """``start`` plus the output of each tree, added in order so that equal rows get bit-equal scores."""

@@ -45,6 +45,8 @@ def bounded_auc(scored: DataFrame, key: str, cuts: int = 1000) -> DataFrame:
     of the negatives' scores, and each cut has a bin to itself, in which all pairs tie. Only pairs inside the other
     bins are undecided, so the bounds lie at most about ``1.5 / cuts`` apart however the scores are distributed.
     """
+    # Adding zero turns -0.0 into 0.0; the two are a tie, but would fall into different bins.
+    scored = scored.withColumn("score", F.col("score") + 0.0)
     shares = F.expr(f"array({', '.join(f'{step / cuts}D' for step in range(cuts + 1))})")
     quantiles = F.percentile_approx("score", shares, 10 * cuts).alias("quantiles")
     summaries = scored.where(F.col("negatives") > 0).groupBy(key).agg(quantiles).collect()

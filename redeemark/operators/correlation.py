@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redeemark.operators.matrix import as_matrix, input_array
-from redeemark.schemas import LONG, TEXT
+from redeemark.schemas import DOUBLE, LONG, TEXT, struct_of
 from redeemark.sources.literals import literal_table
 
-_MOMENTS = ("rows", "mean_a", "mean_b", "aa", "bb", "ab", "min_a", "min_b", "max_a", "max_b")
+_MOMENTS = ("rows", "origin_a", "origin_b", "mean_a", "mean_b", "aa", "bb", "ab", "min_a", "min_b", "max_a", "max_b")
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,20 +28,24 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     It is null if either has fewer than two distinct values on those ``pair_rows``.
     """
     width = len(columns)
-    moments = rows.select(input_array(columns).alias("inputs")).mapInArrow(
-        lambda batches: _task_moments(batches, width), ", ".join(["pair bigint", *(f"{name} double" for name in _MOMENTS)])
-    )
+    packed = rows.select(input_array(columns).alias("inputs"))
+    schema = struct_of({"pair": LONG, **dict.fromkeys(_MOMENTS, DOUBLE)})
+    moments = packed.mapInArrow(lambda batches: _task_moments(batches, width), schema)
     count, pair = F.col("rows"), Window.partitionBy("pair")
 
-    def offset(mean: str) -> Column:
-        return F.col(mean) - F.sum(count * F.col(mean)).over(pair) / F.sum(count).over(pair)
+    def offset(side: str) -> Column:
+        """How far a task's mean lies from the mean of all tasks."""
+        return F.col(side) - F.sum(count * F.col(side)).over(pair) / F.sum(count).over(pair)
 
     def pooled(one: str, other: str) -> Column:
         return F.sum(F.col(one + other) + count * F.col(one) * F.col(other))
 
     varies = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
     correlation = F.try_divide(pooled("a", "b"), F.sqrt(pooled("a", "a") * pooled("b", "b")))
-    offsets = moments.where(count > 0).withColumns({"a": offset("mean_a"), "b": offset("mean_b")})
+    means = {
+        side: F.col(f"origin_{side}") - F.min(f"origin_{side}").over(pair) + F.col(f"mean_{side}") for side in "ab"
+    }
+    offsets = moments.where(count > 0).withColumns(means).withColumns({side: offset(side) for side in "ab"})
     results = offsets.groupBy("pair").agg(
         F.sum(count).cast("bigint").alias("pair_rows"),
         F.when(varies, F.greatest(F.least(correlation, F.lit(1.0)), F.lit(-1.0))).alias("correlation"),
@@ -72,9 +76,10 @@ def _task_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
             highest[:, column] = np.fmax(highest[:, column], np.fmax.reduce(alongside, initial=np.nan))
 
     mean = total / np.maximum(count, 1)
-    one_sided = {"mean_{0}": mean + origin[:, None], "{0}{0}": squares - mean * total, "min_{0}": lowest, "max_{0}": highest}
     a, b = np.triu_indices(width, 1)
     cells = {"pair": np.arange(len(a)), "rows": count[a, b], "ab": (products - mean * total.T)[a, b]}
-    for name, values in one_sided.items():
-        cells |= {name.format("a"): values[a, b], name.format("b"): values[b, a]}
+    for side, own, other in (("a", a, b), ("b", b, a)):
+        cells[f"origin_{side}"], cells[f"mean_{side}"] = origin[own], mean[own, other]
+        cells[f"min_{side}"], cells[f"max_{side}"] = lowest[own, other], highest[own, other]
+        cells[side + side] = (squares - mean * total)[own, other]
     yield pa.record_batch({name: cells[name] for name in ("pair", *_MOMENTS)})

@@ -25,7 +25,7 @@ MIN_SHARED = 2
 BUSY_ABOVE = 64
 
 # A busy customer's matches are spread over one task for every so many merchants.
-_MERCHANTS_PER_SALT = 1000
+MERCHANTS_PER_SALT = 1000
 
 
 def closest_merchants(
@@ -54,7 +54,7 @@ def closest_merchants(
 
 def _shared_users(members: DataFrame, owner: str, partner: str) -> DataFrame:
     """How many users every two owners with any in common share; an owner is also its own partner."""
-    salts = F.ceil(F.col("reach") / _MERCHANTS_PER_SALT)
+    salts = F.ceil(F.col("reach") / MERCHANTS_PER_SALT)
     left = members.select("user_id", F.pmod(F.xxhash64(owner), salts).alias("salt"), owner)
     right = members.select("user_id", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), F.col(owner).alias(partner))
     return left.join(right, ["user_id", "salt"]).groupBy(owner, partner).agg(F.count("*").alias("shared"))

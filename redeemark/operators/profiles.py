@@ -95,7 +95,8 @@ def user_profile(facts: DataFrame) -> DataFrame:
         "buy_use_coupon_rate": F.try_divide("buy_use_coupon", "buy_total"),
         "user_coupon_transfer_rate": F.try_divide("buy_use_coupon", "coupon_received"),
     }
-    return totals.join(distances, keys, "left").withColumns(rates).select(*folds, *USER_TABLE)
+    # Every redeemer is in ``totals``. A left join would add a null check to one side and so unshare its shuffle.
+    return totals.join(distances, keys, "full").withColumns(rates).select(*folds, *USER_TABLE)
 
 
 def pair_profile(facts: DataFrame) -> DataFrame:

@@ -22,7 +22,14 @@ def _with_sources(name: str) -> list[str]:
     return list(dict.fromkeys([*(step for source in sources for step in _with_sources(source)), name]))
 
 
-def statement(name: str) -> str:
-    """The named statement as one self-contained query."""
-    steps = ",\n".join(f"{step} AS (\n{_texts()[step]}\n)" for step in _with_sources(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+def statement_names() -> set[str]:
+    """The names of all statements. One that is named like a job states that job's result."""
+    return set(_texts())
+
+
+def statement(name: str, **stand_ins: str) -> str:
+    """The named statement as one self-contained query. ``stand_ins`` name statements to read in place of tables."""
+    steps = {table: statement(stand_in) for table, stand_in in stand_ins.items()}
+    steps |= {step: _texts()[step] for step in _with_sources(name)}
+    definitions = ",\n".join(f"{step} AS (\n{text}\n)" for step, text in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -10,6 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from redeemark.sources.logs import STORED_COLUMNS
+from redeemark.statements import statement
 
 SPARK_TYPES = {
     "INTEGER": "int",
@@ -34,6 +35,11 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]
         return columns, result.fetchall()
 
 
+def stated_rows(name: str, columns: str, data_dir: str, condition: str = "true") -> list[tuple]:
+    """Some columns and rows of a named statement."""
+    return run_sql(f"SELECT {columns} FROM ({statement(name)}) WHERE {condition}", data_dir)[1]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the statement's column names, types and rows."""
     columns, rows = run_sql(sql, data_dir)

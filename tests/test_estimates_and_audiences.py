@@ -1,0 +1,134 @@
+"""Jobs without one exact answer stay within their stated error, or beat a plain alternative on held-out rows."""
+
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from redeemark.operators.folds import FIRST_FOLD
+from redeemark.plans.campaigns.audiences import HABITS, recommend_merchants, user_segments
+from redeemark.plans.campaigns.merchants import user_merchant_factors
+from redeemark.plans.estimates import sketches
+from redeemark.plans.evaluation.ranking_quality import approx_auc
+from redeemark.schemas import MODEL_INPUTS
+from redeemark.sources.logs import STORED_COLUMNS
+from tests import brute_force
+from tests.comparison import stated_rows
+from tests.tables import read_table, write_tables
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(spark, tmp_path_factory):
+    """Logs with far more users than a sketch holds: each has 100,000, twice over, and overlaps the next by half."""
+    folder = tmp_path_factory.mktemp("crowded")
+    for place, name in enumerate(["offline_log", "online_log", "scoring_log"]):
+        values = {
+            "user_id": F.floor(F.col("id") / 2) + 50_000 * place,
+            "date_received": F.when(F.col("id") < 60_000, "20160105").otherwise("20160205"),
+        }
+        columns = (values.get(column, F.lit(1)).cast(kind).alias(column) for column, kind in STORED_COLUMNS[name].items())
+        spark.range(200_000).select(*columns).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def test_small_reaches_are_exact(spark, odd_dir):
+    users = defaultdict(list)
+    for merchant, day, user in stated_rows("typed_offline_log", "merchant_id, date_received, user_id", odd_dir, "coupon_id IS NOT NULL AND date_received IS NOT NULL"):
+        users[merchant, f"{day:%Y-%m}"].append(user)
+        users[merchant, "all"].append(user)
+    expected = sorted((*key, len(seen), len(set(seen))) for key, seen in users.items())
+    assert sorted(sketches.approx_merchant_reach(spark, odd_dir).collect()) == expected
+
+
+def test_large_reaches_are_close(spark, crowded_dir):
+    found = {row.period: row.approx_users for row in sketches.approx_merchant_reach(spark, crowded_dir).collect()}
+    assert found == pytest.approx({"2016-01": 30_000, "2016-02": 70_000, "all": 100_000}, rel=0.03)
+
+
+def test_log_overlap_is_close(spark, crowded_dir):
+    found = {row[:2]: row[2:] for row in sketches.approx_log_overlap(spark, crowded_dir).collect()}
+    assert found == {
+        ("offline_log", "online_log"): pytest.approx((100_000, 100_000, 150_000, 50_000), rel=0.03),
+        ("offline_log", "scoring_log"): pytest.approx((100_000, 100_000, 200_000, 0), rel=0.03),
+        ("online_log", "scoring_log"): pytest.approx((100_000, 100_000, 150_000, 50_000), rel=0.03),
+    }
+
+
+def test_empty_logs_overlap_in_nobody(spark, empty_dir):
+    assert [row[2:] for row in sketches.approx_log_overlap(spark, empty_dir).collect()] == [(0, 0, 0, 0)] * 3
+
+
+def test_cut_points_lie_at_their_ranks(spark, medium_dir):
+    matrix = np.array([features for (features,) in stated_rows("training_vectors", "features", medium_dir)], float)
+    values = {name: column[~np.isnan(column)] for name, column in zip(MODEL_INPUTS, matrix.T)}
+    cuts = sorted(sketches.approx_feature_quantiles(spark, medium_dir).collect())
+    assert [row[:2] for row in cuts] == [(name, cut_no) for name in sorted(values) for cut_no in range(1, 32)]
+    assert cuts == sorted(cuts, key=lambda row: (row.feature, row.cut_value))
+    for name, cut_no, count, cut in cuts:
+        assert count == len(values[name]) and cut in values[name]
+        assert (values[name] < cut).mean() - 0.005 <= cut_no / 32 <= (values[name] <= cut).mean() + 0.005
+
+
+def test_estimated_auc_encloses_the_exact_one(spark, medium_dir):
+    exact = {name: rest for name, *rest in stated_rows("evaluate_auc", "*", medium_dir)}
+    estimates = approx_auc(spark, medium_dir).collect()
+    assert len(estimates) == 2
+    for row in estimates:
+        positives, negatives, auc = exact[f"fold{row.fold}"]
+        assert (row.positives, row.negatives) == (positives, negatives)
+        assert row.auc_low <= auc <= row.auc_high <= row.auc_low + 0.002
+
+
+def test_heavy_keys_are_all_found(spark, odd_dir):
+    log = read_table(odd_dir, "offline_log")
+    counts = Counter((kind, key) for row in log for kind, key in zip(sketches.KEY_COLUMNS, row) if key is not None)
+    expected = sorted((*key, count, len(log)) for key, count in counts.items() if 200 * count >= len(log))
+    assert sorted(sketches.approx_heavy_keys(spark, odd_dir).collect()) == expected
+
+
+def test_factors_solve_their_equations(spark, odd_dir):
+    counts = "user_id, merchant_id, count(*), count(*) FILTER (date - date_received <= 15)"
+    settled = "coupon_id IS NOT NULL AND date_received <= DATE '2016-06-15' GROUP BY ALL"
+    pairs, rows = stated_rows("typed_offline_log", counts, odd_dir, settled), user_merchant_factors(spark, odd_dir).collect()
+    assert {row[:2]: row.factor for row in rows} == pytest.approx(brute_force.factors(pairs), rel=1e-3)
+    for kind, key, receipts, redeemed, _ in rows:
+        own = [pair for pair in pairs if pair[kind == "merchant"] == key]
+        assert (receipts, redeemed) == (sum(pair[2] for pair in own), sum(pair[3] for pair in own))
+
+
+def test_segments_are_tight_and_numbered_by_size(spark, odd_dir):
+    habits = {user: rest for user, *rest in stated_rows("user_features", f"user_id, {', '.join(HABITS)}", odd_dir, "fold = 3")}
+    users, segments, distances = map(np.array, zip(*user_segments(spark, odd_dir).collect()))
+    assert sorted(users) == sorted(habits)
+    points = np.log1p([habits[user] for user in users])
+    order = [(-(segments == number).sum(), users[segments == number].min()) for number in range(1, 9)]
+    assert set(segments) == set(range(1, 9)) and order == sorted(order)
+
+    to_means = np.array([((points - points[segments == number].mean(axis=0)) ** 2).sum(axis=1) for number in range(1, 9)])
+    assert distances == pytest.approx(to_means[segments - 1, np.arange(len(users))])
+    assert (to_means.argmin(axis=0) == segments - 1).mean() >= 0.95
+    assert distances.sum() <= 0.25 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
+def test_few_distinct_habits_give_one_segment_each(spark, tmp_path):
+    purchases = [(user, 1, None, None, None, None, "20160401") for user in (5, 5, 3, 4, 2, 2, 2)]
+    found = user_segments(spark, write_tables(tmp_path, offline_log=purchases)).collect()
+    assert sorted(found) == [(2, 2, 0.0), (3, 1, 0.0), (4, 1, 0.0), (5, 3, 0.0)]
+
+
+def test_suggestions_find_later_visits_better_than_the_largest_merchants(spark, medium_dir):
+    known = set(stated_rows("history_rows", "user_id, merchant_id", medium_dir, "fold = 1"))
+    later = set(stated_rows("history_rows", "user_id, merchant_id", medium_dir, "fold = 3")) - known
+    rows = recommend_merchants(spark, medium_dir, fold=FIRST_FOLD).collect()
+    suggested, users = {(row.user_id, row.merchant_id) for row in rows}, {user for user, _ in known}
+    assert len(rows) == len(suggested) == 5 * len(users) and not suggested & known
+
+    largest = [merchant for merchant, _ in Counter(merchant for _, merchant in known).most_common(30)]
+    popular = {pair for user in users for pair in [(user, shop) for shop in largest if (user, shop) not in known][:5]}
+    assert len(suggested & later) > 1.1 * len(popular & later)
+
+
+@pytest.mark.parametrize("job", [user_segments, recommend_merchants, sketches.approx_heavy_keys, approx_auc])
+def test_empty_logs_give_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).collect() == []
