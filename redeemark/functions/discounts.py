@@ -37,3 +37,8 @@ def price_share(text: Column) -> Column:
     """The share of the price that is paid: the decimal itself, or 1 - Y/X, which is null when X is 0."""
     spread_over_spend = 1.0 - F.try_divide(saving(text), minimum_spend(text))
     return F.when(is_rate_offer(text), text.try_cast("double")).otherwise(spread_over_spend)
+
+
+def is_impossible(text: Column) -> Column:
+    """Whether a readable discount asks for no spend, saves more than it asks for, or raises the price."""
+    return (minimum_spend(text) == 0) | ~price_share(text).between(0, 1)

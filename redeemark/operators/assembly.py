@@ -61,7 +61,7 @@ def featured_receipts(
 
 def training_rows(featured: DataFrame) -> DataFrame:
     """The fold and the 56 columns of the training set. Rows that look alike without their ids all stay."""
-    return featured.select("fold", *TRAINING_SET)
+    return featured.selectExpr("fold", *TRAINING_SET)
 
 
 def model_rows(training: DataFrame) -> DataFrame:
@@ -71,4 +71,4 @@ def model_rows(training: DataFrame) -> DataFrame:
 
 def rows_to_score(featured: DataFrame) -> DataFrame:
     """What a model scores: the distinct rows of the scoring set."""
-    return featured.select(*SCORING_SET).distinct()
+    return featured.selectExpr(*SCORING_SET).distinct()

@@ -43,7 +43,8 @@ def solve_factors(pairs: DataFrame, tolerance: float = 5e-4) -> Factors:
     pairs = materialize(pairs)
     rate = pairs.agg(F.try_divide(F.sum("redeemed"), F.sum("receipts"))).first()[0] or 0.0
     nothing = F.array().cast("array<double>")
-    guess = pairs.select("merchant_id").distinct().withColumns({"factor": F.lit(1.0), "results": nothing, "moves": nothing})
+    neutral = {"factor": F.lit(1.0), "results": nothing, "moves": nothing}
+    guess = pairs.select("merchant_id").distinct().withColumns(neutral)
 
     for passes in range(1, MAX_PASSES + 1):
         users = _update(pairs, "user_id", guess, "merchant_id", rate)
@@ -51,6 +52,7 @@ def solve_factors(pairs: DataFrame, tolerance: float = 5e-4) -> Factors:
         merchants = materialize(_remember(merchants.join(guess.withColumnRenamed("factor", "guess"), "merchant_id")))
         error, products = _progress(merchants, min(passes, UPDATES_REMEMBERED))
         if error <= tolerance:
+            merchants = merchants.select("merchant_id", "receipts", "redeemed", "factor")
             return Factors(_update(pairs, "user_id", merchants, "merchant_id", rate), merchants)
         guess = _combine(merchants, products)
     raise RuntimeError(f"The factors did not settle within {MAX_PASSES} passes.")

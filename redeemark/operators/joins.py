@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from redeemark.sources.literals import literal_table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Iterable[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``table`` with one or a few rows per key. Null matches null.
@@ -21,10 +23,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Iterable[str], how: str = "l
     Name the most selective key first, since sorting compares it before the others.
     """
     twins = {key: f"{key}_in_table" for key in keys}
-    matched = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    matched = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     return rows.join(table.withColumnsRenamed(twins), matched, how).drop(*twins.values())
 
 
+def for_every_key(report: DataFrame, key: str, values: Iterable) -> DataFrame:
+    """Give a small report a row for each of the listed ``values`` of ``key``, with nulls where it has none."""
+    wanted = literal_table(report.sparkSession, {key: report.schema[key].dataType}, zip(values))
+    return wanted.join(report, key, "left")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, repeats kept. Columns are matched by name, and one that a table lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -55,8 +55,9 @@ def closest_merchants(
 def _shared_users(members: DataFrame, owner: str, partner: str) -> DataFrame:
     """How many users every two owners with any in common share; an owner is also its own partner."""
     salts = F.ceil(F.col("reach") / MERCHANTS_PER_SALT)
-    left = members.select("user_id", F.pmod(F.xxhash64(owner), salts).alias("salt"), owner)
-    right = members.select("user_id", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), F.col(owner).alias(partner))
+    one_salt, every_salt = F.pmod(F.xxhash64(owner), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    left = members.select("user_id", one_salt.alias("salt"), owner)
+    right = members.select("user_id", every_salt.alias("salt"), F.col(owner).alias(partner))
     return left.join(right, ["user_id", "salt"]).groupBy(owner, partner).agg(F.count("*").alias("shared"))
 
 
@@ -71,7 +72,8 @@ def _add_busy_customers(pairs: DataFrame, busy: DataFrame, sizes: DataFrame, cou
     overlaps = materialize(overlaps.withColumnRenamed("shared", "overlap"))
 
     # One more than ``count``, since a merchant may be among the smallest of its own circle.
-    smallest = top_per_group(circles.join(sizes, "merchant_id"), ["circle"], [F.asc("customers"), F.asc("merchant_id")], count + 1)
+    by_size = [F.asc("customers"), F.asc("merchant_id")]
+    smallest = top_per_group(circles.join(sizes, "merchant_id"), ["circle"], by_size, count + 1)
     stand_ins = smallest.select(F.col("circle").alias("partner_circle"), F.col("merchant_id").alias("partner_id"))
     offers = lookup(overlaps, stand_ins, ["partner_circle"], "inner").select("circle", "partner_id")
     further = lookup(circles, offers, ["circle"], "inner").select("merchant_id", "partner_id", F.lit(0).alias("shared"))

@@ -2,7 +2,8 @@ WITH checked AS (
     SELECT fold, user_id, coupon_id,
         user_id NOT IN (SELECT user_id FROM history_rows WHERE fold = c.fold) AS new_user,
         merchant_id NOT IN (SELECT merchant_id FROM history_rows WHERE fold = c.fold) AS new_merchant,
-        user_id NOT IN (SELECT user_id FROM history_rows WHERE fold = c.fold AND merchant_id = c.merchant_id) AS new_pair,
+        user_id NOT IN (SELECT user_id FROM history_rows WHERE fold = c.fold AND merchant_id = c.merchant_id)
+            AS new_pair,
         NOT EXISTS (SELECT 1 FROM history_rows WHERE fold = c.fold AND coupon_id = c.coupon_id) AS new_coupon
     FROM candidate_rows AS c
 )

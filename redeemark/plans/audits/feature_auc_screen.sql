@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT fold, label, feature, features[place] AS value FROM training_vectors JOIN input_names ON place <= len(features)
+    SELECT fold, label, feature, features[place] AS value
+    FROM training_vectors JOIN input_names ON place <= len(features)
     UNION ALL
     SELECT fold, label, unnest(['day_gap_before', 'day_gap_after']), unnest([day_gap_before, day_gap_after])
     FROM training_vectors

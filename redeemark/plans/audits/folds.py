@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from redeemark.functions.outcomes import binary_label, has_coupon
 from redeemark.operators.assembly import training_rows
 from redeemark.operators.folds import FOLDS, LABELLED_FOLDS, Fold, fold_numbers, received_in
-from redeemark.operators.joins import lookup
+from redeemark.operators.joins import for_every_key, lookup
 from redeemark.operators.tallies import COPIES, count_where, tally
 from redeemark.plans.features.inputs import candidates, featured, history
-from redeemark.schemas import INT, MODEL_INPUTS, RECEIPT_KEY
-from redeemark.sources.literals import literal_table
+from redeemark.schemas import MODEL_INPUTS, RECEIPT_KEY
 from redeemark.sources.logs import raw_table
 
+_HISTORY_KEYS = {
+    "user": ["user_id"],
+    "merchant": ["merchant_id"],
+    "pair": ["user_id", "merchant_id"],
+    "coupon": ["coupon_id"],
+}
+
 
 def history_leak_audit(spark: SparkSession, data_dir: str, folds: Sequence[Fold] = FOLDS) -> DataFrame:
     """Show per merchant how history inflates redemption rates by dropping coupons redeemed after the window."""
@@ -38,17 +44,18 @@ def history_leak_audit(spark: SparkSession, data_dir: str, folds: Sequence[Fold]
 
 def cold_start_coverage(spark: SparkSession, data_dir: str, folds: Sequence[Fold] = FOLDS) -> DataFrame:
     """Count the candidates whose user, merchant, pair or coupon has no history, and who therefore get no profile."""
-    kinds = {"user": ["user_id"], "merchant": ["merchant_id"], "pair": ["user_id", "merchant_id"], "coupon": ["coupon_id"]}
     ids = ["user_id", "merchant_id", "coupon_id", "fold"]
-    known, rows = history(spark, data_dir, folds).select(*ids).distinct(), tally(candidates(spark, data_dir, folds), ids)
-    for kind, keys in kinds.items():
+    known = history(spark, data_dir, folds).select(*ids).distinct()
+    rows = tally(candidates(spark, data_dir, folds), ids)
+    for kind, keys in _HISTORY_KEYS.items():
         seen = known.groupBy(*keys, "fold").agg(F.count("*").alias(f"{kind}_history"))
         rows = lookup(rows, seen, [*keys, "fold"])
 
-    unseen = {kind: F.col(f"{kind}_history").isNull() for kind in kinds}
+    unseen = {kind: F.col(f"{kind}_history").isNull() for kind in _HISTORY_KEYS}
     unseen |= {"coupon": unseen["coupon"] & has_coupon(), "both": unseen["user"] & unseen["merchant"]}
     counts = (count_where(condition).alias(f"unseen_{kind}") for kind, condition in unseen.items())
-    return _for_every_fold(rows.groupBy("fold").agg(F.sum(COPIES).alias("candidates"), *counts), folds)
+    report = rows.groupBy("fold").agg(F.sum(COPIES).alias("candidates"), *counts)
+    return for_every_key(report, "fold", fold_numbers(folds)).fillna(0)
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str, folds: Sequence[Fold] = LABELLED_FOLDS) -> DataFrame:
@@ -68,10 +75,4 @@ def duplicate_audit(spark: SparkSession, data_dir: str, folds: Sequence[Fold] =
         F.count("*").alias("distinct_inputs"),
         F.count_if("conflicting").alias("conflicting_inputs"),
     )
-    return _for_every_fold(before.join(after, "fold"), folds)
-
-
-def _for_every_fold(counts: DataFrame, folds: Sequence[Fold]) -> DataFrame:
-    """Give an empty fold a row of zeros too."""
-    numbers = literal_table(counts.sparkSession, {"fold": INT}, zip(fold_numbers(folds)))
-    return numbers.join(counts, "fold", "left").fillna(0)
+    return for_every_key(before.join(after, "fold"), "fold", fold_numbers(folds)).fillna(0)

@@ -5,8 +5,8 @@ WITH raw AS (
 ),
 read AS (
     SELECT *,
-        CASE WHEN regexp_full_match(date_received, '(19|20)[0-9]{6}') THEN try_strptime(date_received, '%Y%m%d')::DATE END
-            AS received,
+        CASE WHEN regexp_full_match(date_received, '(19|20)[0-9]{6}')
+            THEN try_strptime(date_received, '%Y%m%d')::DATE END AS received,
         CASE WHEN regexp_full_match(date, '(19|20)[0-9]{6}') THEN try_strptime(date, '%Y%m%d')::DATE END AS bought,
         try_cast(regexp_extract(discount_rate, '^([0-9]{1,9}):([0-9]{1,9})$', 1) AS INT) AS spend,
         try_cast(regexp_extract(discount_rate, '^([0-9]{1,9}):([0-9]{1,9})$', 2) AS INT) AS saving,

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from redeemark.functions import discounts, outcomes
 from redeemark.functions.days import month_text
 from redeemark.functions.fields import read_day, read_number, read_text
-from redeemark.operators.joins import stack
+from redeemark.operators.joins import for_every_key, stack
 from redeemark.operators.tallies import COPIES, count_where, tally
-from redeemark.schemas import TEXT
-from redeemark.sources.literals import literal_table
 from redeemark.sources.logs import LOG_NAMES, offline_feed, offline_log, raw_table, typed_log
 
 _SHOP_LOGS = ("offline_log", "scoring_log")
@@ -28,7 +26,8 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the shop log and the scoring log that would crash or distort the feature jobs."""
     raw = stack(raw_table(spark, data_dir, name).withColumn("table_name", F.lit(name)) for name in _SHOP_LOGS)
     rows = tally(raw).withColumns({"received": read_day(F.col("date_received")), "bought": read_day(F.col("date"))})
-    failing = {"repeated_row": F.sum(F.col(COPIES) - 1), **{name: count_where(test) for name, test in _faults().items()}}
+    failing = {name: count_where(fault) for name, fault in _faults().items()}
+    failing["repeated_row"] = F.sum(F.col(COPIES) - 1)
     by_coupon = rows.groupBy("table_name", "coupon_id").agg(
         F.sum(COPIES).alias(COPIES),
         (F.min("merchant_id") < F.max("merchant_id")).alias("several_merchants"),
@@ -39,7 +38,8 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.sum(name).alias(name) for name in failing),
         count_where(outcomes.has_coupon() & F.col("several_merchants")).alias("shared_coupon"),
     )
-    report = _for_every_log(totals, _SHOP_LOGS).unpivot(["table_name", "total_rows"], None, "check_name", "failing_rows")
+    totals = for_every_key(totals, "table_name", _SHOP_LOGS).fillna(0)
+    report = totals.unpivot(["table_name", "total_rows"], None, "check_name", "failing_rows")
     return report.select("table_name", "check_name", "failing_rows", "total_rows")
 
 
@@ -62,7 +62,7 @@ def log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         sizes = sizes.join(_shared_keys(rows, key, plural), "table_name")
     # The web shops number their merchants on their own, so equal ids mean nothing there.
     known_merchants = F.when(F.col("table_name").isin(*_SHOP_LOGS), F.col("merchants_in_offline"))
-    return _for_every_log(sizes, LOG_NAMES).select(
+    return for_every_key(sizes, "table_name", LOG_NAMES).fillna(0).select(
         *("table_name", "row_count", "coupon_rows", "users", "merchants", "coupons", "first_received", "last_received"),
         *("users_in_offline", "users_in_online", known_merchants.alias("merchants_in_offline")),
     )
@@ -75,7 +75,9 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = tally(purchases, ["message_id", "merchant_id", "lag"])
     lags = messages.groupBy("merchant_id", lag).agg(F.sum(COPIES).alias("deliveries"), F.count("*").alias(COPIES))
     merchant = Window.partitionBy("merchant_id")
-    lags = lags.withColumns({"up_to_here": F.sum(COPIES).over(merchant.orderBy(lag)), "all": F.sum(COPIES).over(merchant)})
+    lags = lags.withColumns(
+        {"up_to_here": F.sum(COPIES).over(merchant.orderBy(lag)), "all": F.sum(COPIES).over(merchant)}
+    )
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(100 * F.col("up_to_here") >= percent * F.col("all"), lag))
@@ -101,7 +103,7 @@ def _faults() -> dict[str, Column]:
         "bad_date": unreadable("date_received", received) | unreadable("date", bought),
         "bad_distance": unreadable("distance", read_number(F.col("distance"))),
         "bad_discount": unreadable("discount_rate", discounts.threshold_flag(discount)),
-        "impossible_discount": (discounts.minimum_spend(discount) == 0) | ~discounts.price_share(discount).between(0, 1),
+        "impossible_discount": discounts.is_impossible(discount),
         "half_receipt": outcomes.has_coupon() != received.isNotNull(),
         "early_purchase": bought < received,
         "no_day": received.isNull() & bought.isNull(),
@@ -117,9 +119,3 @@ def _shared_keys(rows: DataFrame, key: str, plural: str) -> DataFrame:
         count_where(F.col("offline_log")).alias(f"{plural}_in_offline"),
         count_where(F.col("online_log")).alias(f"{plural}_in_online"),
     )
-
-
-def _for_every_log(figures: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """Give an empty log a row of zeros too."""
-    logs = literal_table(figures.sparkSession, {"table_name": TEXT}, zip(names))
-    return logs.join(figures, "table_name", "left").fillna(0)

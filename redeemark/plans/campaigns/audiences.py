@@ -73,10 +73,12 @@ def suggest_merchants(rows: DataFrame, count: int) -> DataFrame:
     visits = materialize(rows.select("user_id", "merchant_id").distinct())
     partners = closest_merchants(visits, PARTNERS_PER_MERCHANT, rank_by=("shared", "jaccard"))
     follows = F.col("shared") / (F.col("customers") + DAMPING_CUSTOMERS)
-    learnt = lookup(visits, partners.select("merchant_id", "partner_id", follows.alias("affinity")), ["merchant_id"], "inner")
+    partners = partners.select("merchant_id", "partner_id", follows.alias("affinity"))
+    learnt = lookup(visits, partners, ["merchant_id"], "inner")
 
     users = visits.select("user_id").distinct()
-    shares = visits.groupBy(F.col("merchant_id").alias("partner_id")).agg(F.try_divide(F.count("*"), F.lit(users.count())).alias("affinity"))
+    share_of_users = F.count("*") / max(users.count(), 1)
+    shares = visits.groupBy(F.col("merchant_id").alias("partner_id")).agg(share_of_users.alias("affinity"))
     largest = shares.orderBy(F.desc("affinity"), "partner_id").limit(POPULAR_MERCHANTS)
     offers = largest.agg(F.collect_list(F.struct("partner_id", "affinity"))).scalar()
     popular = users.withColumn("offers", offers).select("user_id", F.inline("offers"))

@@ -38,7 +38,8 @@ def coupon_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def redemption_cube(spark: SparkSession, data_dir: str, last_day: date = LAST_SETTLED_DAY) -> DataFrame:
     """Break the 15-day redemption rate down by minimum spend, distance and weekday, with all subtotals."""
     discount = F.col("discount_rate")
-    spend = F.when(discounts.is_rate_offer(discount), "none").otherwise(discounts.minimum_spend(discount).cast("string"))
+    minimum = discounts.minimum_spend(discount).cast("string")
+    spend = F.when(discounts.is_rate_offer(discount), "none").otherwise(minimum)
     dimensions = {"spend": spend, "distance": known_distance(), "weekday": day_of_week(F.col("date_received"))}
     receipts = receipts_until(spark, data_dir, last_day).select(
         *(F.coalesce(value.cast("string"), F.lit("unknown")).alias(name) for name, value in dimensions.items()),
@@ -54,7 +55,7 @@ def redemption_cube(spark: SparkSession, data_dir: str, last_day: date = LAST_SE
 
 
 def redemption_delay_curve(spark: SparkSession, data_dir: str, last_day: date = LOG_END) -> DataFrame:
-    """Estimate the share of coupons redeemed by each day after receipt, to judge the 15-day horizon.
+    """Estimate the share of coupons redeemed by each day after receipt, to check the 15-day horizon.
 
     Coupons still open on ``last_day`` count for as long as they were watched (the Kaplan-Meier estimate).
     """

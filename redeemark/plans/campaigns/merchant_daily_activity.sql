@@ -9,7 +9,8 @@ WITH happenings AS (
     WHERE activity_day BETWEEN DATE '2016-01-01' AND DATE '2016-06-30'
 ),
 calendar AS (
-    SELECT merchant_id, unnest(generate_series(min(activity_day), max(activity_day), INTERVAL 1 DAY))::DATE AS activity_day
+    SELECT merchant_id,
+        unnest(generate_series(min(activity_day), max(activity_day), INTERVAL 1 DAY))::DATE AS activity_day
     FROM happenings
     GROUP BY merchant_id
 ),

@@ -26,7 +26,9 @@ def merchant_daily_activity(spark: SparkSession, data_dir: str, period: DayRange
     merchant, counts = ["merchant_id"], ["receipts", "purchases", "redemptions"]
     events = shop_events(offline_log(spark, data_dir)).where(period.holds(F.col("day")))
     series = with_quiet_days(daily_totals(events, merchant, counts), merchant, counts)
-    weekly = series.withColumns({f"{name}_7d": trailing_sum(name, merchant, 0, 6) for name in ("purchases", "redemptions")})
+    weekly = series.withColumns(
+        {f"{name}_7d": trailing_sum(name, merchant, 0, 6) for name in ("purchases", "redemptions")}
+    )
     share = F.try_divide("redemptions_7d", "purchases_7d").alias("coupon_share_7d")
     return weekly.select(*merchant, F.col("day").alias("activity_day"), *counts, "purchases_7d", share)
 
@@ -37,7 +39,8 @@ def return_after_first_purchase(spark: SparkSession, data_dir: str, last_day: da
     Only customers who could be watched for 30 days before ``last_day`` count.
     """
     pair = ["user_id", "merchant_id"]
-    days = offline_log(spark, data_dir).where(is_purchase()).select(*pair, "date", has_coupon().alias("coupon")).distinct()
+    purchases = offline_log(spark, data_dir).where(is_purchase())
+    days = purchases.select(*pair, "date", has_coupon().alias("coupon")).distinct()
     days = days.withColumn("first_day", F.min("date").over(Window.partitionBy(*pair)))
     since_first = F.datediff("date", "first_day")
     is_return = since_first.between(1, RETURN_WITHIN_DAYS)
@@ -60,7 +63,7 @@ def similar_merchants(spark: SparkSession, data_dir: str, count: int = 5) -> Dat
 
 
 def loyalty_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the merchants and users linked by redemptions on several days, to see who competes for the same regulars."""
+    """Group merchants and users linked by redemptions on several days, to see who competes for the same regulars."""
     redemptions = offline_log(spark, data_dir).where(is_redemption()).groupBy("user_id", "merchant_id")
     links = redemptions.agg((F.min("date") < F.max("date")).alias("regular")).where("regular")
     # Tying each of a user's merchants to the first connects them all, with no more edges than links.
@@ -82,10 +85,10 @@ def loyalty_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_merchant_factors(spark: SparkSession, data_dir: str, last_day: date = LAST_SETTLED_DAY) -> DataFrame:
-    """Separate each merchant's own pull from the keenness of its customers, which is fairer to keys with few receipts."""
-    receipts = receipts_until(spark, data_dir, last_day).groupBy("user_id", "merchant_id")
-    factors = solve_factors(receipts.agg(F.count("*").alias("receipts"), F.count_if(redeemed_in_time()).alias("redeemed")))
+    """Separate each merchant's own pull from its customers' keenness, which is fairer to keys with few receipts."""
+    pairs = receipts_until(spark, data_dir, last_day).groupBy("user_id", "merchant_id")
+    factors = solve_factors(pairs.agg(F.count("*").alias("receipts"), F.count_if(redeemed_in_time()).alias("redeemed")))
     return stack(
-        side.select(F.lit(kind).alias("key_kind"), F.col(f"{kind}_id").alias("key_id"), "receipts", "redeemed", "factor")
+        side.withColumnRenamed(f"{kind}_id", "key_id").select(F.lit(kind).alias("key_kind"), "*")
         for kind, side in (("user", factors.users), ("merchant", factors.merchants))
     )

@@ -9,5 +9,6 @@ SELECT v.merchant_id, count(DISTINCT v.user_id) AS clicked_users, count(DISTINCT
     redeeming_users / clicked_users AS conversion
 FROM visitors AS v
 LEFT JOIN typed_online_log AS c
-    ON c.merchant_id = v.merchant_id AND c.user_id = v.user_id AND coupon_id IS NOT NULL AND date_received >= first_click
+    ON c.merchant_id = v.merchant_id AND c.user_id = v.user_id
+    AND coupon_id IS NOT NULL AND date_received >= first_click
 GROUP BY v.merchant_id

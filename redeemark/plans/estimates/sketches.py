@@ -17,7 +17,7 @@ from redeemark.sources.logs import LOG_NAMES, offline_log, raw_table
 from redeemark.sources.tables import publish
 from redeemark.sources.workspace import fresh_folder
 
-# A theta sketch keeps the 2^14 smallest hashes: it is exact up to that many users, and beyond has a 0.8% standard error.
+# A theta sketch keeps the 2^14 smallest hashes. It is exact up to that many users, and then has a 0.8% standard error.
 SKETCH_BITS = 14
 
 # The rank of an approximate quantile is off by at most one in this many values.
@@ -41,10 +41,9 @@ def approx_merchant_reach(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def approx_log_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many users every two logs share, without shuffling any user, to judge whether a join pays."""
-    sketches = stack(
-        raw_table(spark, data_dir, name).agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias(name)) for name in LOG_NAMES
-    )
+    """Estimate how many users every two logs share, without shuffling any user, to see whether a join pays."""
+    users = F.theta_sketch_agg("user_id", SKETCH_BITS)
+    sketches = stack(raw_table(spark, data_dir, name).agg(users.alias(name)) for name in LOG_NAMES)
 
     def overlap(one: str, other: str) -> Column:
         users_a, users_b = F.theta_sketch_estimate(one), F.theta_sketch_estimate(other)
@@ -78,7 +77,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.005)
 
 
 def heavy_keys(log: DataFrame, share: float) -> DataFrame:
-    """Two scans and no shuffle of the log: a sketch names at most ``2 / share`` suspects a kind, then they are counted."""
+    """Two scans and no shuffle of the log: a sketch names at most ``2 / share`` suspects a kind, which are counted."""
     suspects = log.stat.freqItems(list(KEY_COLUMNS.values()), share / 2).first()
     watched = (
         F.when(F.col(column).isin([key for key in suspects[f"{column}_freqItems"] if key is not None]), F.col(column))

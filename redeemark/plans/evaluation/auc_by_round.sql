@@ -1,5 +1,6 @@
 WITH staged AS (
-    SELECT vector_id, (row_number() OVER so_far)::INT AS round_no, sum(coalesce(max(leaf_value), 0)) OVER so_far AS score
+    SELECT vector_id, (row_number() OVER so_far)::INT AS round_no,
+        sum(coalesce(max(leaf_value), 0)) OVER so_far AS score
     FROM tree_walks
     GROUP BY vector_id, tree_id
     WINDOW so_far AS (PARTITION BY vector_id ORDER BY tree_id)

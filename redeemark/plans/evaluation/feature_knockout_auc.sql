@@ -6,7 +6,9 @@ walk(vector_id, knocked, tree_id, node_id) AS (
     WHERE vector_id IN (SELECT vector_id FROM held_out)
     UNION
     SELECT walk.vector_id, knocked, walk.tree_id,
-        CASE WHEN value IS NULL OR node.feature = knocked THEN missing_id WHEN value < threshold THEN yes_id ELSE no_id END
+        CASE
+            WHEN value IS NULL OR node.feature = knocked THEN missing_id WHEN value < threshold THEN yes_id ELSE no_id
+        END
     FROM walk
     JOIN model_node_table AS node USING (tree_id, node_id)
     LEFT JOIN vector_cells AS cell ON cell.vector_id = walk.vector_id AND cell.feature = node.feature
@@ -28,7 +30,8 @@ ranked AS (
         rank() OVER (PARTITION BY feature, is_full ORDER BY tried NULLS FIRST)
             + (count(*) OVER (PARTITION BY feature, is_full, tried) - 1) / 2 AS mid_rank
     FROM (
-        SELECT feature, label, changed, unnest([true, false]) AS is_full, unnest([score, score + coalesce(shift, 0)]) AS tried
+        SELECT feature, label, changed,
+            unnest([true, false]) AS is_full, unnest([score, score + coalesce(shift, 0)]) AS tried
         FROM held_out JOIN vector_cells USING (vector_id) LEFT JOIN shifts USING (vector_id, feature)
     )
 ),

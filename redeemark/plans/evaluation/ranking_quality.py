@@ -12,7 +12,7 @@ from redeemark.models.store import stored_model
 from redeemark.operators.auc import bounded_auc, exact_auc, with_classes
 from redeemark.operators.feed import with_reported_date
 from redeemark.operators.folds import LABELLED_FOLDS, SECOND_FOLD
-from redeemark.operators.joins import lookup
+from redeemark.operators.joins import for_every_key, lookup
 from redeemark.operators.ordering import with_running_totals
 from redeemark.plans.features.inputs import featured, model_input
 from redeemark.plans.ranking.predictions import stored_predictions
@@ -23,14 +23,16 @@ from redeemark.sources.workspace import materialize
 
 LIFT_BANDS = 10
 
+_KNOCKOUT_REPORT = {"feature": TEXT, "changed_rows": LONG, "full_auc": DOUBLE, "knockout_auc": DOUBLE}
+
 
 def evaluate_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure the stored model's exact AUC on each labelled fold and on both together."""
-    own_set = F.concat(F.lit("fold"), F.col("fold").cast("string"))
-    in_sets = _scored_input(spark, data_dir, model_dir).withColumn("set_name", F.explode(F.array(own_set, F.lit("both"))))
+    set_names = F.array(F.concat(F.lit("fold"), F.col("fold").cast("string")), F.lit("both"))
+    in_sets = _scored_input(spark, data_dir, model_dir).withColumn("set_name", F.explode(set_names))
     names = [*(f"fold{fold.number}" for fold in LABELLED_FOLDS), "both"]
-    sets = literal_table(spark, {"set_name": TEXT}, zip(names))
-    return sets.join(exact_auc(in_sets, ["set_name"]), "set_name", "left").fillna(0, ["positives", "negatives"])
+    report = for_every_key(exact_auc(in_sets, ["set_name"]), "set_name", names)
+    return report.fillna(0, ["positives", "negatives"])
 
 
 def approx_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -47,11 +49,13 @@ def auc_by_round(spark: SparkSession, data_dir: str, model_dir: str | None = Non
 
 def coupon_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure how well the stored model ranks the receivers of each single coupon, and the mean over coupons."""
-    receipts = featured(spark, data_dir, LABELLED_FOLDS).withColumn("score", raw_score(stored_model(spark, data_dir, model_dir)))
+    score = raw_score(stored_model(spark, data_dir, model_dir))
+    receipts = featured(spark, data_dir, LABELLED_FOLDS).withColumn("score", score)
     coupons = exact_auc(with_classes(receipts, F.col("label") == REDEEMED), ["coupon_id", "fold"])
     coupons = materialize(coupons.where(F.col("auc").isNotNull())).where(has_coupon())
     means = coupons.groupBy("fold").agg(F.avg("auc").alias("fold_mean_auc"))
-    return lookup(coupons, means, ["fold"]).select("fold", "coupon_id", "positives", "negatives", "auc", "fold_mean_auc")
+    report = lookup(coupons, means, ["fold"])
+    return report.select("fold", "coupon_id", "positives", "negatives", "auc", "fold_mean_auc")
 
 
 def score_lift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -69,7 +73,7 @@ def feature_knockout_auc(spark: SparkSession, data_dir: str, model_dir: str | No
         (name, results[place].changed_rows, full_auc, results[place].auc) if results else (name, 0, None, None)
         for place, name in enumerate(model.inputs)
     ]
-    return literal_table(spark, {"feature": TEXT, "changed_rows": LONG, "full_auc": DOUBLE, "knockout_auc": DOUBLE}, report)
+    return literal_table(spark, _KNOCKOUT_REPORT, report)
 
 
 def live_prediction_quality(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from redeemark.functions.outcomes import binary_label
 from redeemark.operators.assembly import featured_receipts, model_rows, rows_to_score
-from redeemark.operators.folds import FOLDS, LABELLED_FOLDS, SCORING_FOLD, Fold, candidate_rows, fold_numbers, history_rows
+from redeemark.operators.folds import (
+    FOLDS,
+    LABELLED_FOLDS,
+    SCORING_FOLD,
+    Fold,
+    candidate_rows,
+    fold_numbers,
+    history_rows,
+)
 from redeemark.operators.matrix import input_array
 from redeemark.schemas import INT, MODEL_INPUTS, SCORING_SET, TEXT, columns_of
 from redeemark.sources.literals import literal_table

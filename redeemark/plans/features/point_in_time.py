@@ -86,7 +86,8 @@ def merchant_history_as_of(log: DataFrame, scoring: DataFrame, lookback: int = L
 
 def _events_and_receipt_days(log: DataFrame, scoring: DataFrame) -> DataFrame:
     """The shop log's events, with ``asked`` set on the receipts of both logs. The scoring log adds no events."""
-    asked = scoring.where(is_dated_receipt()).select(*_PAIR, F.col("date_received").alias("day"), F.lit(1).alias("asked"))
+    new_receipts = scoring.where(is_dated_receipt())
+    asked = new_receipts.select(*_PAIR, F.col("date_received").alias("day"), F.lit(1).alias("asked"))
     return stack([shop_events(log).withColumn("asked", F.col("receipts")), asked])
 
 

@@ -32,6 +32,8 @@ logger = logging.getLogger(__name__)
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 REMINDERS_PER_COUPON = 10
 
+_FEATURE_SCORES = {"feature": TEXT, "score": LONG}
+
 
 def rank_redemptions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
@@ -62,7 +64,7 @@ def top_users_per_coupon(
 ) -> DataFrame:
     """Pick for every coupon the holders most likely to redeem it, each by their best receipt, for reminders."""
     by_holder = stored_predictions(spark, data_dir, model_dir).groupBy("coupon_id", "user_id")
-    best = by_holder.agg(F.max(F.struct("label", "date_received")).alias("best")).select("coupon_id", "user_id", "best.*")
+    best = by_holder.agg(F.max(F.struct("label", "date_received")).alias("best")).select("*", "best.*")
     holders = best.groupBy("coupon_id").agg(F.count("*").alias("holders"))
     top = top_per_group(best, ["coupon_id"], [F.desc("label"), F.asc("user_id")], count)
     return top.join(holders, "coupon_id").select("coupon_id", "rank_no", "user_id", "date_received", "label", "holders")
@@ -90,7 +92,7 @@ def export_ranking(predictions: DataFrame, out_dir: str) -> DataFrame:
 
 def export_split_counts(counts: DataFrame, out_dir: str) -> DataFrame:
     """Write the split counts as one CSV file with the header ``feature,score``, most used first, and read it back."""
-    table = StoredTable(counts.sparkSession, f"{out_dir}/feature_scores", {"feature": TEXT, "score": LONG}, "version", CSV)
+    table = StoredTable(counts.sparkSession, f"{out_dir}/feature_scores", _FEATURE_SCORES, file_format=CSV)
     return table.read([table.write(counts.coalesce(1).sortWithinPartitions("rank_no"))])
 
 
@@ -98,7 +100,8 @@ def export_results(predictions: DataFrame, trees: DataFrame, out_dir: str) -> Da
     """Write the ranking, its summary and the model's split counts, and return the ranking as read back."""
 
     def report_summary() -> None:
-        for statistics in publish(summarize(predictions).repartition(1), f"{out_dir}/prediction_summary", CSV).collect():
+        summary = publish(summarize(predictions).repartition(1), f"{out_dir}/prediction_summary", CSV)
+        for statistics in summary.collect():
             logger.info("Predictions: %s", statistics.asDict())
 
     exports = [
@@ -111,7 +114,8 @@ def export_results(predictions: DataFrame, trees: DataFrame, out_dir: str) -> Da
 
 def summarize(predictions: DataFrame) -> DataFrame:
     """One row of statistics per column of the predictions, the day taken as the number ``yyyyMMdd``."""
-    values = input_values(predictions.withColumn("date_received", day_number(F.col("date_received"))), list(PREDICTIONS))
+    numeric = predictions.withColumn("date_received", day_number(F.col("date_received")))
+    values = input_values(numeric, list(PREDICTIONS))
     moments = values.groupBy("place").agg(
         F.count("value").alias("value_count"),
         F.avg("value").alias("mean_value"),

@@ -1,4 +1,4 @@
-"""Boosted trees with the logistic loss, fitted on the first labelled fold and judged on the later one."""
+"""Boosted trees with the logistic loss, fitted on the first labelled fold and measured on the later one."""
 
 from __future__ import annotations
 
@@ -53,7 +53,9 @@ def tune_boosted_model(
 ) -> DataFrame:
     """Compare tree depths and learning rates by their AUC on the later fold, and save the best model."""
     out_dir = out_dir or fresh_folder(spark, "tuning")
-    trials = {name: replace(settings, max_depth=depth, learning_rate=rate) for name, (depth, rate) in TUNING_GRID.items()}
+    trials = {
+        name: replace(settings, max_depth=depth, learning_rate=rate) for name, (depth, rate) in TUNING_GRID.items()
+    }
     fits = compare(holdout(spark, data_dir), trials, out_dir)
     best = max(fits, key=lambda name: fits[name].curve[-1].valid_auc, default=None)
     if best:
@@ -66,7 +68,7 @@ def tune_boosted_model(
 def feature_group_ablation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostSettings = TRIAL_CLASSIFIER
 ) -> DataFrame:
-    """Retrain without each feature table, and with the two receipt gaps, to see what each is worth and what overfits."""
+    """Retrain without each feature table, and with the receipt gaps, to see what each is worth and what overfits."""
     trials = {name: replace(settings, inputs=inputs) for name, inputs in INPUT_VARIANTS.items()}
     fits = compare(holdout(spark, data_dir), trials, out_dir or fresh_folder(spark, "ablation"))
     report = [(name, len(fit.model.inputs), *_final_auc(fit)) for name, fit in fits.items()]

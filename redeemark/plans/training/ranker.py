@@ -31,7 +31,8 @@ def train_ranker(
     learning_rate: float = RANKER.learning_rate,
 ) -> DataFrame:
     """Run :func:`fit_redemption_ranker` on the production schedule, or with the given rounds and learning rate."""
-    return fit_redemption_ranker(spark, data_dir, model_dir, replace(RANKER, rounds=rounds, learning_rate=learning_rate))
+    settings = replace(RANKER, rounds=rounds, learning_rate=learning_rate)
+    return fit_redemption_ranker(spark, data_dir, model_dir, settings)
 
 
 def fit_redemption_ranker(

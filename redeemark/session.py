@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -14,6 +17,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Partitions that were measured to be this small are joined by hashing, which saves sorting the wide side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streams drop no late row, so their state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A task writes to a handful of folds, so it can keep their files open and skip the sort by fold.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Long training runs checkpoint many times; let Spark drop the checkpoints that nothing uses any more.
@@ -32,7 +40,9 @@ def single_machine_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
         "spark.buffer.pageSize": "2m",
+        "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
     }

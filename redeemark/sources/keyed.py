@@ -50,9 +50,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Replace the rows of the keys in ``rows``. A row whose column ``removed`` is true deletes its key."""
         self._changes.write(rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)), batch)
-        _, newer = self._layers()
-        if len(newer) >= self._batches_per_snapshot:
-            self._snapshots.write(self.read(), max(newer))
+        if batch and batch % self._batches_per_snapshot == 0:
+            self._snapshots.write(self.read(), batch)
 
     def changes(self, batches: Collection[int]) -> DataFrame:
         """The rows that these batches wrote, with the column ``removed``."""
@@ -60,7 +59,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, newer = self._layers()
+        snapshot = sorted(self._snapshots.parts())[-1:]
+        newer = [batch for batch in self._changes.parts() if batch > max(snapshot, default=-1)]
         if not newer:
             return self._snapshots.read(snapshot)
         changes = self._changes.read_parts(newer)
@@ -72,11 +72,6 @@ class KeyedTable:
             return changed
         return lookup(self._snapshots.read(snapshot), newest, self.keys, "left_anti").unionByName(changed)
 
-    def _layers(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the batches that came after it."""
-        snapshot = sorted(self._snapshots.parts())[-1:]
-        return snapshot, [batch for batch in self._changes.parts() if batch > max(snapshot, default=-1)]
-
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The upsert that turns ``old`` into ``new``, both unique on non-null ``keys``; equal rows are left out.

@@ -64,7 +64,7 @@ class StoredTable:
         elif self.has(number):
             return number
         folder = self._folder(number, uuid.uuid4().hex)
-        self.file_format.writer(rows.select(*self.columns)).save(folder)
+        self.file_format.writer(rows.selectExpr(*self.columns)).save(folder)
         if about is not None:
             files.write_text(self.spark, f"{folder}/{ABOUT_FILE}", json.dumps(about))
         files.write_text(self.spark, f"{folder}/{COMPLETE_MARKER}")
@@ -77,7 +77,7 @@ class StoredTable:
             return
         attempt = uuid.uuid4().hex
         wanted = rows.where(F.col(self.part_column).isin(missing))
-        placed = wanted.select(*self.columns, self.part_column, F.lit(attempt).alias("attempt"))
+        placed = wanted.selectExpr(*self.columns, self.part_column).withColumn("attempt", F.lit(attempt))
         self.file_format.writer(placed).partitionBy(self.part_column, "attempt").mode("append").save(self.path)
         for number in missing:
             folder = self._folder(number, attempt)
@@ -96,12 +96,16 @@ class StoredTable:
             return literal_table(self.spark, {self.part_column: INT, **self.columns})
         stored = {**self._columns_in(parts[numbers[0]]), self.part_column: INT, "attempt": TEXT}
         reader = self.file_format.reader(self.spark).schema(struct_of(stored)).option("basePath", self.path)
-        return reader.load([parts[number] for number in numbers]).select(self.part_column, *self.columns)
+        return reader.load([parts[number] for number in numbers]).selectExpr(self.part_column, *self.columns)
 
     def read(self, numbers: Collection[int] | None = None) -> DataFrame:
         """The rows of the given parts, by default of all complete ones."""
         return self.read_parts(numbers).drop(self.part_column)
 
+    def header(self, number: int) -> list[str]:
+        """The column names of that part, in the order its files have them."""
+        return list(self._columns_in(self.parts()[number]))
+
     def about(self, number: int) -> dict[str, Any]:
         """What was stored beside that part."""
         return json.loads(files.first_line(self.spark, f"{self.parts()[number]}/{ABOUT_FILE}"))

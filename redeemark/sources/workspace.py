@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from redeemark.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,10 +39,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read from there.
 
     This cuts the lineage, lets later steps read only the columns they need, and gives the planner the true size.
+    The table goes into a new folder of its own, which is removed when the application ends.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    file_system, own_folder = files.locate(spark, path)
+    file_system.deleteOnExit(own_folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 

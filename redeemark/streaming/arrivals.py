@@ -17,7 +17,7 @@ from redeemark.streaming.sinks import StreamFolder
 
 REPLAY_BATCHES = 3
 
-# Bounds the size of a batch, and with it the rows that one key can bring to one task at a time.
+# Bounds the size of a batch, and so the work that a stop can undo.
 MAX_FILES_PER_BATCH = 1000
 
 
@@ -29,10 +29,15 @@ def watch(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int
 def replay(folder: StreamFolder, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of a stored input table, unchanged, as a stream of about that many batches, or more if it is large.
 
-    The rows are copied to the job's folder once, so a resumed job sees the very same files.
+    A folder of enough Parquet files is streamed where it lies. Any other table is first cut into files in the job's
+    folder, and only once, so a resumed job sees the very same files.
     """
     rows = raw_table(folder.spark, data_dir, name)
-    copy = _copy_table(folder, name, rows, FileFormat("parquet", {"maxRecordsPerFile": math.ceil(rows.count() / batches)}))
+    stored_files = [path for path in rows.inputFiles() if f"/{name}.parquet/" in path]
+    if len(stored_files) >= batches:
+        return watch(folder.spark, f"{data_dir}/{name}.parquet", name, _files_per_batch(len(stored_files), batches))
+    in_pieces = FileFormat("parquet", {"maxRecordsPerFile": math.ceil(rows.count() / batches)})
+    copy = _copy_table(folder, name, rows, in_pieces)
     copy.write(rows, 0)
     return _stream_of(copy, batches)
 
@@ -50,8 +55,12 @@ def _copy_table(folder: StreamFolder, name: str, rows: DataFrame, file_format: F
     return StoredTable(folder.spark, f"{folder.path}/replayed/{name}", columns_of(rows.schema), "period", file_format)
 
 
+def _files_per_batch(file_count: int, batches: int) -> int:
+    return min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH)
+
+
 def _stream_of(copy: StoredTable, batches: int) -> DataFrame:
-    files_per_batch = min(math.ceil(len(copy.read().inputFiles()) / batches), MAX_FILES_PER_BATCH)
+    files_per_batch = _files_per_batch(len(copy.read().inputFiles()), batches)
     complete_parts = ",".join(path.rpartition("/")[2] for path in copy.parts().values())
     return _file_stream(copy.spark, f"{copy.path}/*/{{{complete_parts}}}", copy.columns, files_per_batch)
 

@@ -17,6 +17,7 @@ from redeemark.sources.workspace import cached
 from redeemark.streaming.arrivals import MAX_FILES_PER_BATCH, replay
 from redeemark.streaming.sinks import RunningJob, StreamFolder
 
+_LANDED_FILE = "path string, modificationTime timestamp, length long, content binary"
 _FILE = {"file_name": TEXT, "log_kind": TEXT}
 _VERDICT_COUNTS = {f"{verdict}_lines": verdict for verdict in (ACCEPTED, REJECTED, SKIPPED)}
 _LINE_COUNTS = dict.fromkeys(["total_lines", *_VERDICT_COUNTS], LONG)
@@ -37,7 +38,7 @@ def start_line_ingestion(lines: DataFrame, folder: StreamFolder) -> RunningJob:
 def start_drop_folder_ingestion(drop_dir: str, folder: StreamFolder) -> RunningJob:
     """The same for real files that land under ``drop_dir``. The stream carries only their paths."""
     spark = folder.spark
-    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    reader = spark.readStream.format("binaryFile").schema(_LANDED_FILE)
     landed = reader.load(drop_dir, recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH).select("path")
 
     def ingest_files(paths: DataFrame, batch: int) -> None:

@@ -71,7 +71,7 @@ class OnlineRanker:
     """Scores a batch's receipts, and then adds trees for the receipt days that have matured.
 
     All it knows lies in its folder. Batch n may save model version n + 1, and is itself scored by an earlier one, so
-    no receipt is scored by a model that has seen its label and a repeated batch gives the same result.
+    a score uses only what had arrived before its receipt, and a repeated batch gives the same result.
     """
 
     def __init__(self, folder: StreamFolder, profiles: Profiles, start: Ensemble, settings: BoostSettings) -> None:
@@ -91,8 +91,8 @@ class OnlineRanker:
 
         version = max(number for number in self.models.versions.parts() if number <= batch)
         model = self.models.load(version)
-        scored = self._receipts.read([batch]).withColumns({"model_version": F.lit(version), "raw_score": raw_score(model)})
-        self.scores.write(scored, batch)
+        scored = self._receipts.read([batch]).withColumn("raw_score", raw_score(model))
+        self.scores.write(scored.withColumn("model_version", F.lit(version)), batch)
         if not self.models.versions.has(batch + 1):
             self._learn(model, version, batch)
 

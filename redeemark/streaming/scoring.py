@@ -35,7 +35,8 @@ def stream_score_receipts(
 
 def start_scoring(receipts: DataFrame, profiles: Profiles, model: Ensemble, folder: StreamFolder) -> RunningJob:
     """Append each receipt's raw score to the table ``scores``. The stream keeps no state."""
-    return folder.append(on_arrival(receipts, profiles).select(*RECEIPT_IDS, raw_score(model).alias("raw_score")), "scores")
+    scores = on_arrival(receipts, profiles).select(*RECEIPT_IDS, raw_score(model).alias("raw_score"))
+    return folder.append(scores, "scores")
 
 
 def on_arrival(receipts: DataFrame, profiles: Profiles) -> DataFrame:

@@ -1,5 +1,6 @@
 SELECT file_name,
-    coalesce(nullif(regexp_extract(file_name, '(?s)^(offline|scoring|online)/.*[.]csv$', 1), ''), 'ignored') AS log_kind,
+    coalesce(nullif(regexp_extract(file_name, '(?s)^(offline|scoring|online)/.*[.]csv$', 1), ''), 'ignored')
+        AS log_kind,
     count(*) AS total_lines,
     count(f) - count(reason) AS accepted_lines,
     count(reason) AS rejected_lines,

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,4 +95,10 @@ def start_daily_sales(feed: DataFrame, folder: StreamFolder) -> RunningJob:
 
 
 def _first_deliveries(feed: DataFrame) -> DataFrame:
-    return feed.dropDuplicates(["message_id"])
+    """Streaming de-duplication has no map-side step, so thin out copies first: a stuck till may send millions."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["message_id"], return_index=True)[1])
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["message_id"])

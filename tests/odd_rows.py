@@ -1,4 +1,4 @@
-"""Rows at the edges of every rule. All of this text is made up for the tests, and much of it is corrupted on purpose."""
+"""Rows at the edges of every rule. All of this text is made up for the tests, and much is corrupted on purpose."""
 
 from __future__ import annotations
 
@@ -10,11 +10,15 @@ EDGE_DAYS = [
     *("20160514", "20160515", "20160531", "20160601", "20160615", "20160616", "20160630", "20160701"),
     *("19000101", "20991231"),
 ]
-BAD_DAYS = ["18991231", "21000101", "20150229", "20160431", "20160420\n", "２０１６０４２０", "+2016042", "201604200", "2016042 "]
+BAD_DAYS = [
+    *("18991231", "21000101", "20150229", "20160431"),
+    *("20160420\n", "２０１６０４２０", "+2016042", "201604200", "2016042 "),
+]
 MISSING = [None, "", "null"]
 DISTANCES = ["0", "1", "3", "10", "-1", "-0", "-5", "007", "999999", "1234567890", "3\n", "٣", "NULL", *MISSING]
 DISCOUNTS = [
-    *("20:5", "020:05", "0.9", "0.90", "1", "0", "1.5", "0:5", "0:0", "5:20", "999999999:1", "1234567890:1", ".9", "1."),
+    *("20:5", "020:05", "0.9", "0.90", "1", "0", "1.5", "0:5", "0:0", "5:20", "999999999:1"),
+    *("1234567890:1", ".9", "1."),
     *("20:5\n", "a,b", 'say "hi"', " padded ", " ", "\\", '\\"', "two\nlines", "dos\r\nline", "mac\rline", "#1", "九折"),
     *('"null"', "x" * 5000, *MISSING),
 ]
@@ -28,7 +32,11 @@ DAMAGED_TREES = [
     (100, "1:leaf=0.5"),
     (101, "0:[distance<2] yes=1,no=9,missing=2\n\t1:leaf=0.25\n\t2:leaf=-0.125\n\t1:leaf=4"),
     (103, "0:[buy_total<1.5] yes=1,no=2,missing=1\n\t1:[is_weekend<1] yes=0,no=3,missing=1\n\t\t3:leaf=1\n\t2:leaf=-1"),
-    (107, "junk\n0:[Distance<99] yes=1,no=1,missing=2\n\t1:leaf=8\n\t2:leaf=1e3\n 2:leaf=2\n\t2:leaf=3\r\n\t02:leaf=0.75\n"),
+    (
+        107,
+        "junk\n0:[Distance<99] yes=1,no=1,missing=2\n\t1:leaf=8\n"
+        "\t2:leaf=1e3\n 2:leaf=2\n\t2:leaf=3\r\n\t02:leaf=0.75\n",
+    ),
 ]
 
 EXPORT_LINES = [
@@ -69,8 +77,9 @@ def odd_tables() -> dict[str, list[tuple]]:
     random = Random(5)
     offline = [_shop_row(random, date(2016, 1, 1), 182) for _ in range(900)]
     scoring = [row[:6] for row in (_shop_row(random, date(2016, 7, 1), 31) for _ in range(200)) if row[2] is not None]
+    actions, online_coupons = [0, 0, 1, 2, 9, None], ["1", "01", "fixed", *MISSING]
     online = [
-        (user, merchant, random.choice([0, 0, 1, 2, 9, None]), random.choice(["1", "01", "fixed", *MISSING]), rate, *days)
+        (user, merchant, random.choice(actions), random.choice(online_coupons), rate, *days)
         for user, merchant, _, rate, _, *days in offline[:400]
     ]
     lines = [(name, number, text) for name in EXPORT_FILES for number, text in enumerate(EXPORT_LINES, 1)]

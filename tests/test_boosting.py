@@ -28,7 +28,8 @@ def made_up(seed, size=600):
     """Inputs and labels in which a missing ``gappy`` raises the chance of label 1, and a ``gappy`` of 0 does not."""
     random = np.random.default_rng(seed)
     gappy = np.where(random.random(size) < 0.3, np.nan, random.integers(-1, 3, size))
-    matrix = np.column_stack([random.integers(0, 9, size), gappy, random.normal(size=size), [4] * size, [np.nan] * size])
+    steps, smooth = random.integers(0, 9, size), random.normal(size=size)
+    matrix = np.column_stack([steps, gappy, smooth, [4] * size, [np.nan] * size])
     return matrix, (random.random(size) < 0.05 + 0.5 * np.isnan(gappy) + 0.3 * (matrix[:, 0] > 5)).astype(int)
 
 
@@ -70,7 +71,8 @@ def test_trees_equal_those_of_an_exhaustive_search(spark):
     expected = np.full(len(labels), model.base_score)
     for _ in range(settings.rounds):
         chance = 1 / (1 + np.exp(-expected))
-        expected += best_tree_output(matrix[:, :2], chance - labels, chance * (1 - chance), settings.max_depth, settings)
+        slope, bend = chance - labels, chance * (1 - chance)
+        expected += best_tree_output(matrix[:, :2], slope, bend, settings.max_depth, settings)
     assert scores_of(model, matrix[:, :2]) == pytest.approx(expected, abs=1e-4)
 
 

@@ -73,7 +73,8 @@ def test_the_exported_ranking_and_split_counts_are_in_order(spark, small_dir, ou
     assert all(re.fullmatch(r"2016\d{4}", day) for _, _, day, _ in predictions)
 
     _, counts = run_sql(statement("feature_split_counts") + " ORDER BY rank_no", small_dir)
-    assert csv_lines(f"{out_dir}/feature_scores") == ["feature,score", *(f"{name},{score}" for name, score, _ in counts)]
+    lines = [f"{name},{score}" for name, score, _ in counts]
+    assert csv_lines(f"{out_dir}/feature_scores") == ["feature,score", *lines]
     assert len(csv_lines(f"{out_dir}/prediction_summary")) == 5
 
 

@@ -26,7 +26,9 @@ def test_a_job_writes_to_the_given_folder_and_shows_its_result(spark, small_dir,
     assert spark.read.parquet(f"{out_dir}/saved").count() == len(csv_lines(f"{out_dir}/feature_scores")) - 1
 
 
-@pytest.mark.parametrize(("further", "message"), [([], "offline_log is absent"), (["--rounds", "3"], "takes no rounds")])
+@pytest.mark.parametrize(
+    ("further", "message"), [([], "offline_log is absent"), (["--rounds", "3"], "takes no rounds")]
+)
 def test_mistakes_end_with_a_message(spark, out_dir, capsys, further, message):
     with pytest.raises(SystemExit):
         main(["extract_feature_tables", out_dir, *further])

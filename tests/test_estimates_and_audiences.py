@@ -27,14 +27,16 @@ def crowded_dir(spark, tmp_path_factory):
             "user_id": F.floor(F.col("id") / 2) + 50_000 * place,
             "date_received": F.when(F.col("id") < 60_000, "20160105").otherwise("20160205"),
         }
-        columns = (values.get(column, F.lit(1)).cast(kind).alias(column) for column, kind in STORED_COLUMNS[name].items())
+        types = STORED_COLUMNS[name]
+        columns = (values.get(column, F.lit(1)).cast(kind).alias(column) for column, kind in types.items())
         spark.range(200_000).select(*columns).write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
 
 def test_small_reaches_are_exact(spark, odd_dir):
     users = defaultdict(list)
-    for merchant, day, user in stated_rows("typed_offline_log", "merchant_id, date_received, user_id", odd_dir, "coupon_id IS NOT NULL AND date_received IS NOT NULL"):
+    dated = "coupon_id IS NOT NULL AND date_received IS NOT NULL"
+    for merchant, day, user in stated_rows("typed_offline_log", "merchant_id, date_received, user_id", odd_dir, dated):
         users[merchant, f"{day:%Y-%m}"].append(user)
         users[merchant, "all"].append(user)
     expected = sorted((*key, len(seen), len(set(seen))) for key, seen in users.items())
@@ -90,7 +92,8 @@ def test_heavy_keys_are_all_found(spark, odd_dir):
 def test_factors_solve_their_equations(spark, odd_dir):
     counts = "user_id, merchant_id, count(*), count(*) FILTER (date - date_received <= 15)"
     settled = "coupon_id IS NOT NULL AND date_received <= DATE '2016-06-15' GROUP BY ALL"
-    pairs, rows = stated_rows("typed_offline_log", counts, odd_dir, settled), user_merchant_factors(spark, odd_dir).collect()
+    pairs = stated_rows("typed_offline_log", counts, odd_dir, settled)
+    rows = user_merchant_factors(spark, odd_dir).collect()
     assert {row[:2]: row.factor for row in rows} == pytest.approx(brute_force.factors(pairs), rel=1e-3)
     for kind, key, receipts, redeemed, _ in rows:
         own = [pair for pair in pairs if pair[kind == "merchant"] == key]
@@ -98,14 +101,15 @@ def test_factors_solve_their_equations(spark, odd_dir):
 
 
 def test_segments_are_tight_and_numbered_by_size(spark, odd_dir):
-    habits = {user: rest for user, *rest in stated_rows("user_features", f"user_id, {', '.join(HABITS)}", odd_dir, "fold = 3")}
+    habits = dict(stated_rows("user_features", f"user_id, [{', '.join(HABITS)}]", odd_dir, "fold = 3"))
     users, segments, distances = map(np.array, zip(*user_segments(spark, odd_dir).collect()))
     assert sorted(users) == sorted(habits)
     points = np.log1p([habits[user] for user in users])
     order = [(-(segments == number).sum(), users[segments == number].min()) for number in range(1, 9)]
     assert set(segments) == set(range(1, 9)) and order == sorted(order)
 
-    to_means = np.array([((points - points[segments == number].mean(axis=0)) ** 2).sum(axis=1) for number in range(1, 9)])
+    means = [points[segments == number].mean(axis=0) for number in range(1, 9)]
+    to_means = np.array([((points - mean) ** 2).sum(axis=1) for mean in means])
     assert distances == pytest.approx(to_means[segments - 1, np.arange(len(users))])
     assert (to_means.argmin(axis=0) == segments - 1).mean() >= 0.95
     assert distances.sum() <= 0.25 * ((points - points.mean(axis=0)) ** 2).sum()

@@ -17,8 +17,8 @@ def read_all(spark, texts, *readers):
 
 def test_only_real_days_of_two_centuries_are_read(spark):
     expected = {"19000101": date(1900, 1, 1), "20160229": date(2016, 2, 29), "20991231": date(2099, 12, 31)}
-    unreadable = ["18991231", "21000101", "19000229", "20161301", "20160100", "2016051", "20160420\n", " 20160420", "null"]
-    expected |= dict.fromkeys([*unreadable, "2016-05-03", "２０１６０４２０", "", None])
+    unreadable = ["18991231", "21000101", "19000229", "20161301", "20160100", "2016051", "20160420\n", " 20160420"]
+    expected |= dict.fromkeys([*unreadable, "2016-05-03", "２０１６０４２０", "null", "", None])
     assert read_all(spark, expected, read_day) == expected
 
 

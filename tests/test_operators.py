@@ -23,12 +23,13 @@ from tests.plans import configured
 @pytest.fixture
 def many_slices(spark):
     """Small tables would otherwise end up in one partition, and so in one slice."""
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 11}):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 11}
+    with configured(spark, settings):
         yield
 
 
 def scored_groups():
-    """Smooth scores, scores of which a third tie, scores packed far more tightly than an outlier, and a single class."""
+    """Smooth scores, scores of which a third tie, tightly packed scores with an outlier, and a single class."""
     random = np.random.default_rng(0)
     labels, noise = random.integers(0, 2, 3000), random.normal(size=3000)
     scores = labels + noise
@@ -75,7 +76,9 @@ def test_exact_quantiles_over_many_slices(spark, many_slices):
     assert_same_rows(found, [(group, *np.quantile(values, list(shares.values()))) for group, values in groups.items()])
 
 
-@pytest.mark.parametrize(("values", "scaled"), [([-2.0, 0.0, 6.0], [0.0, 0.25, 1.0]), ([3.0, 3.0], [0.0, 0.0]), ([], [])])
+@pytest.mark.parametrize(
+    ("values", "scaled"), [([-2.0, 0.0, 6.0], [0.0, 0.25, 1.0]), ([3.0, 3.0], [0.0, 0.0]), ([], [])]
+)
 def test_scaling_to_the_unit_range(spark, values, scaled):
     assert_same_rows(scale_to_unit(literal_table(spark, {"x": DOUBLE}, zip(values)), "x"), zip(scaled))
 
@@ -90,7 +93,8 @@ def test_correlations_of_large_and_partly_constant_columns(spark):
     }
     rows = [[None if np.isnan(value) else value for value in row] for row in zip(*columns.values())]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 30}):
-        found = pairwise_correlations(literal_table(spark, dict.fromkeys(columns, DOUBLE), rows), list(columns)).collect()
+        table = literal_table(spark, dict.fromkeys(columns, DOUBLE), rows)
+        found = pairwise_correlations(table, list(columns)).collect()
 
     assert len(found) == 6
     for one, other, pair_rows, correlation in found:
@@ -137,14 +141,17 @@ PAIR_COUNTS = {"user_id": LONG, "merchant_id": LONG, "receipts": LONG, "redeemed
 
 
 def solved(spark, pairs):
-    users, merchants = solve_factors(literal_table(spark, PAIR_COUNTS, pairs))
-    return {(kind, row[0]): row.factor for kind, side in (("user", users), ("merchant", merchants)) for row in side.collect()}
+    sides = zip(("user", "merchant"), solve_factors(literal_table(spark, PAIR_COUNTS, pairs)))
+    return {(kind, row[0]): row.factor for kind, side in sides for row in side.collect()}
 
 
 def test_factors_converge_when_one_card_and_one_chain_dominate_each_other(spark):
     random = Random(0)
     visits = {(random.randrange(60), random.randrange(12)) for _ in range(200)} - {(0, 0)}
-    pairs = [(0, 0, 20000, 9000), *((*visit, receipts := random.randint(1, 9), random.randint(0, receipts // 2)) for visit in visits)]
+    pairs = [(0, 0, 20000, 9000)]
+    for visit in visits:
+        receipts = random.randint(1, 9)
+        pairs.append((*visit, receipts, random.randint(0, receipts // 2)))
     assert solved(spark, pairs) == pytest.approx(brute_force.factors(pairs), rel=1e-3)
 
 

@@ -65,7 +65,8 @@ def test_a_card_and_a_chain_with_a_third_of_the_rows_are_split_in_every_join(spa
 
 def test_top_lists_are_cut_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("group", F.col("id") % 2)
-    assert re.search(r"Exchange[\s\S]*WindowGroupLimit.*Partial", final_plan(top_per_group(rows, ["group"], [F.asc("id")], 3)))
+    plan = final_plan(top_per_group(rows, ["group"], [F.asc("id")], 3))
+    assert re.search(r"Exchange[\s\S]*WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize(

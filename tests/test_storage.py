@@ -20,6 +20,7 @@ from tests.comparison import assert_same_rows
 from tests.tables import csv_lines, file_times
 
 COLUMNS = {"key": INT, "text": TEXT}
+AWKWARD_CHARACTERS = st.sampled_from('a ,"\\\r\n\t#\0\ufeff折')
 
 
 def rows_of(spark, *rows):
@@ -27,7 +28,7 @@ def rows_of(spark, *rows):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(st.sampled_from('a ,"\\\r\n\t#\0﻿折') | st.characters(codec="utf-8"), min_size=1), min_size=30))
+@given(st.lists(st.text(AWKWARD_CHARACTERS | st.characters(codec="utf-8"), min_size=1), min_size=30))
 @example(['"', '""', "\r\n", "\n", "\r", " null", '"null"', "null\n", "\\n", "\0"])
 def test_any_text_survives_csv(spark, texts):
     rows = list(enumerate([None, *(text for text in texts if text != "null")]))
@@ -55,7 +56,7 @@ def test_a_complete_part_is_never_written_again(spark, out_dir):
 def test_a_failed_write_is_invisible_and_is_replaced(spark, out_dir):
     table = StoredTable(spark, out_dir, COLUMNS)
     table.write(rows_of(spark, (1, "old")))
-    failing = spark.range(4).select(F.col("id").cast("int").alias("key"), F.raise_error("stop").cast("string").alias("text"))
+    failing = spark.range(4).selectExpr("CAST(id AS INT) AS key", "CAST(raise_error('stop') AS STRING) AS text")
     with pytest.raises(SparkRuntimeException):
         table.write(failing)
     assert table.latest() == 1
@@ -106,7 +107,12 @@ def test_batches_replace_and_delete_the_rows_of_their_keys(spark, out_dir, batch
 def test_differences_take_null_as_equal_to_null(spark):
     old = rows_of(spark, (1, None), (2, None), (3, "x"), (4, None))
     new = rows_of(spark, (1, None), (2, "y"), (3, None), (5, None))
-    expected = [(2, "update", "y", False), (3, "update", None, False), (4, "delete", None, True), (5, "insert", None, False)]
+    expected = [
+        (2, "update", "y", False),
+        (3, "update", None, False),
+        (4, "delete", None, True),
+        (5, "insert", None, False),
+    ]
     assert_same_rows(differences(old, new, ["key"]), expected)
 
 

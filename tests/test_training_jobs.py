@@ -1,4 +1,4 @@
-"""The training jobs, judged by held-out accuracy or against an exact solution."""
+"""The training jobs, measured by held-out accuracy or against an exact solution."""
 
 from collections import defaultdict
 from dataclasses import replace
@@ -58,7 +58,8 @@ def test_the_classifier_gives_fair_probabilities_for_the_later_fold(spark, mediu
     assert_same_rows([row[:2] for row in rows], stated_rows("model_input", "user_id, label", medium_dir, "fold = 2"))
     assert auc_of(rows, "probability") >= 0.72
     assert np.mean([row.probability for row in rows]) == pytest.approx(np.mean([row.label for row in rows]), abs=0.03)
-    assert spark.read.parquet(f"{out_dir}/model_nodes").count() == sum(map(len, ModelStore(spark, out_dir).load().trees))
+    model = ModelStore(spark, out_dir).load()
+    assert spark.read.parquet(f"{out_dir}/model_nodes").count() == sum(map(len, model.trees))
 
 
 def test_early_stopping_saves_the_best_round(spark, medium_dir, out_dir):
@@ -123,7 +124,13 @@ def test_calibration_is_the_isotonic_fit_of_the_later_fold(spark, odd_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [ranker.validate_early_stop, classifiers.tune_boosted_model, ranker.train_and_rank, logistic_baseline, calibrate_scores],
+    [
+        ranker.validate_early_stop,
+        classifiers.tune_boosted_model,
+        ranker.train_and_rank,
+        logistic_baseline,
+        calibrate_scores,
+    ],
 )
 def test_empty_logs_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
