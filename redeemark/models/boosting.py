@@ -30,7 +30,7 @@ ROUNDS_PER_CHECKPOINT = 10
 
 
 class RoundReport(NamedTuple):
-    """The exact AUC after a boosting round; null for a set that is not given or lacks a class."""
+    """The exact AUC after a boosting round; null for a set that is not watched or lacks a class."""
 
     round_no: int
     train_auc: float | None
@@ -104,7 +104,8 @@ def boost(data: TrainingData, settings: BoostSettings) -> Fit:
                 nodes = grow_tree(sets["train"], data.edges, recent, round_no, settings)
                 recent.append(TreeArrays(nodes, list(data.edges)))
                 trees.append(with_value_thresholds(nodes, data.edges))
-            curve += _reports(sets, recent, len(curve))
+            watched = {name: blocks for name, blocks in sets.items() if name != "train" or settings.watch_training_auc}
+            curve += _reports(watched, recent, len(curve))
             if _rounds_before_next_check(curve, settings):
                 outdated, advanced = advanced, {name: blocks.advanced(recent) for name, blocks in sets.items()}
                 _release(outdated)
@@ -123,8 +124,9 @@ def _rounds_before_next_check(curve: Sequence[RoundReport], settings: BoostSetti
 
 
 def _reports(sets: Mapping[str, BlockTable], recent: Sequence[TreeArrays], rounds_before: int) -> list[RoundReport]:
-    counts = stack(blocks.counts_by_round(recent).withColumn("set_name", F.lit(name)) for name, blocks in sets.items())
-    auc = {(row.set_name, row.round_no): row.auc for row in exact_auc(counts, ["round_no", "set_name"]).collect()}
+    counts = [blocks.counts_by_round(recent).withColumn("set_name", F.lit(name)) for name, blocks in sets.items()]
+    measured = exact_auc(stack(counts), ["round_no", "set_name"]).collect() if counts else []
+    auc = {(row.set_name, row.round_no): row.auc for row in measured}
     steps = range(1, len(recent) + 1)
     reports = [RoundReport(rounds_before + step, auc.get(("train", step)), auc.get(("valid", step))) for step in steps]
     for report in reports:

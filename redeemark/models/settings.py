@@ -12,7 +12,8 @@ from redeemark.schemas import MODEL_INPUTS
 class BoostSettings:
     """How to grow a model. The defaults are those of the production ranker.
 
-    With ``patience``, training stops that many rounds after the best validation AUC so far.
+    With ``patience``, training stops that many rounds after the best validation AUC so far. The exact training AUC
+    takes a shuffle of all scores per round, which on a very large table costs more than the tree; it can be left out.
     """
 
     loss: str = "pairwise"
@@ -27,6 +28,7 @@ class BoostSettings:
     min_child_weight: float = 1.1
     seed: int = 0
     patience: int | None = None
+    watch_training_auc: bool = True
     inputs: tuple[str, ...] = MODEL_INPUTS
 
     def __post_init__(self) -> None:

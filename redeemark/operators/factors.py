@@ -5,8 +5,9 @@ is ``(1 + redeemed) / (1 + expected)``, where ``expected`` adds the overall rate
 the key's receipts. The ones pull keys with few receipts towards 1.
 
 Updating the two sides in turn converges, but takes thousands of passes when one card and one chain dominate each
-other. The last few updates are therefore combined (Anderson, "Iterative Procedures for Nonlinear Integral
-Equations", 1965), for which only their inner products leave the cluster.
+other, since each undoes nearly all of the other's move. Two things bring that down to about ten. A merchant's move is
+lengthened by the share that its users will undo, and the last few moves are combined (Anderson, "Iterative Procedures
+for Nonlinear Integral Equations", 1965), for which only their inner products leave the cluster.
 """
 
 from __future__ import annotations
@@ -15,16 +16,16 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redeemark.operators.joins import lookup
 from redeemark.sources.workspace import materialize
 
-UPDATES_REMEMBERED = 8
-MAX_PASSES = 500
+MOVES_REMEMBERED = 8
+MAX_PASSES = 1000
 
-# The combined step may differ from the plain one by this much in a factor's logarithm, so it cannot run away.
+# A shortcut may change a factor's logarithm by this much, so it cannot run away.
 _MAX_LEAP = 1.0
 
 # Sums over billions of receipts are only this precise.
@@ -43,34 +44,41 @@ def solve_factors(pairs: DataFrame, tolerance: float = 5e-4) -> Factors:
     pairs = materialize(pairs)
     rate = pairs.agg(F.try_divide(F.sum("redeemed"), F.sum("receipts"))).first()[0] or 0.0
     nothing = F.array().cast("array<double>")
-    neutral = {"factor": F.lit(1.0), "results": nothing, "moves": nothing}
-    guess = pairs.select("merchant_id").distinct().withColumns(neutral)
+    guess = pairs.groupBy("merchant_id").agg(F.sum("redeemed").alias("redeemed"))
+    guess = guess.withColumns({"factor": F.lit(1.0), "moves": nothing, "targets": nothing})
 
     for passes in range(1, MAX_PASSES + 1):
         users = _update(pairs, "user_id", guess, "merchant_id", rate)
         merchants = _update(pairs, "merchant_id", users, "user_id", rate)
-        merchants = materialize(_remember(merchants.join(guess.withColumnRenamed("factor", "guess"), "merchant_id")))
-        error, products = _progress(merchants, min(passes, UPDATES_REMEMBERED))
+        before = guess.withColumnRenamed("factor", "guess").drop("redeemed")
+        merchants = materialize(_remember_move(merchants.join(before, "merchant_id")))
+        error, products = _progress(merchants, min(passes, MOVES_REMEMBERED))
         if error <= tolerance:
             merchants = merchants.select("merchant_id", "receipts", "redeemed", "factor")
-            return Factors(_update(pairs, "user_id", merchants, "merchant_id", rate), merchants)
-        guess = _combine(merchants, products)
+            return Factors(_update(pairs, "user_id", merchants, "merchant_id", rate).drop("echo"), merchants)
+        guess = _combine_moves(merchants, products)
     raise RuntimeError(f"The factors did not settle within {MAX_PASSES} passes.")
 
 
 def _update(pairs: DataFrame, key: str, other_side: DataFrame, other_key: str, rate: float) -> DataFrame:
-    """The best factors of one side, given those of the other."""
-    weighted = lookup(pairs, other_side.select(other_key, "factor"), [other_key])
-    expected = rate * F.sum(F.col("receipts") * F.col("factor"))
-    counts = (F.sum(name).alias(name) for name in ("receipts", "redeemed"))
-    return weighted.groupBy(key).agg(*counts, ((1 + F.sum("redeemed")) / (1 + expected)).alias("factor"))
+    """One side's best factors, given the other's. ``echo`` times a factor is the share of its move that is undone."""
+    others = other_side.select(other_key, "factor", (1 + F.col("redeemed")).alias("weight"))
+    expected = rate * F.col("receipts") * F.col("factor")
+    return lookup(pairs, others, [other_key]).groupBy(key).agg(
+        F.sum("receipts").alias("receipts"),
+        F.sum("redeemed").alias("redeemed"),
+        ((1 + F.sum("redeemed")) / (1 + F.sum(expected))).alias("factor"),
+        (F.sum(expected * expected / F.col("weight")) / (1 + F.sum(expected))).alias("echo"),
+    )
 
 
-def _remember(merchants: DataFrame) -> DataFrame:
-    """Put this pass's result and its move away from the guess, as logarithms, in front of the earlier ones."""
-    newest = {"results": F.log("factor"), "moves": F.log(F.col("factor") / F.col("guess"))}
+def _remember_move(merchants: DataFrame) -> DataFrame:
+    """Put this pass's move and where it leads, as logarithms, in front of the earlier ones."""
+    plain = F.log(F.col("factor") / F.col("guess"))
+    move = _towards(plain, plain / (1 - F.col("guess") * F.col("echo")))
+    newest = {"moves": move, "targets": F.log("guess") + move}
     return merchants.withColumns(
-        {name: F.slice(F.array_prepend(name, value), 1, UPDATES_REMEMBERED) for name, value in newest.items()}
+        {name: F.slice(F.array_prepend(name, value), 1, MOVES_REMEMBERED) for name, value in newest.items()}
     )
 
 
@@ -90,12 +98,16 @@ def _progress(merchants: DataFrame, remembered: int) -> tuple[float, np.ndarray]
     return error or 0.0, products
 
 
-def _combine(merchants: DataFrame, products: np.ndarray) -> DataFrame:
-    """The next guess: the mix of remembered results whose moves come closest to cancelling out."""
+def _combine_moves(merchants: DataFrame, products: np.ndarray) -> DataFrame:
+    """The next guess: the mix of remembered targets whose moves come closest to cancelling out."""
     lengths = np.sqrt(products.diagonal())
     cosines = products / np.outer(lengths, lengths) + 1e-10 * np.eye(len(lengths))
     shares = np.linalg.solve(cosines, 1 / lengths) / lengths
-    results = F.col("results")
-    leap = sum(results[age] * float(share) for age, share in enumerate(shares / shares.sum())) - results[0]
-    bounded = F.greatest(F.least(leap, F.lit(_MAX_LEAP)), F.lit(-_MAX_LEAP))
-    return merchants.select("merchant_id", F.exp(results[0] + bounded).alias("factor"), "results", "moves")
+    targets = F.col("targets")
+    mixed = sum(targets[age] * float(share) for age, share in enumerate(shares / shares.sum()))
+    factor = F.exp(_towards(targets[0], mixed)).alias("factor")
+    return merchants.select("merchant_id", "redeemed", factor, "moves", "targets")
+
+
+def _towards(safe: Column, bold: Column) -> Column:
+    return F.greatest(F.least(bold, safe + _MAX_LEAP), safe - _MAX_LEAP)

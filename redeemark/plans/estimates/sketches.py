@@ -28,7 +28,7 @@ KEY_COLUMNS = {"user": "user_id", "merchant": "merchant_id", "coupon": "coupon_i
 
 def approx_merchant_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate how many users each merchant's coupons reach, per month and overall, from stored monthly sketches."""
-    receipts = offline_log(spark, data_dir).where(is_dated_receipt())
+    receipts = _one_task_per_core(offline_log(spark, data_dir).where(is_dated_receipt()))
     monthly = receipts.groupBy("merchant_id", month_text(F.col("date_received")).alias("period")).agg(
         F.count("*").alias("receipts"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users")
     )
@@ -43,7 +43,7 @@ def approx_merchant_reach(spark: SparkSession, data_dir: str, out_dir: str | Non
 def approx_log_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many users every two logs share, without shuffling any user, to see whether a join pays."""
     users = F.theta_sketch_agg("user_id", SKETCH_BITS)
-    sketches = stack(raw_table(spark, data_dir, name).agg(users.alias(name)) for name in LOG_NAMES)
+    sketches = stack(_one_task_per_core(raw_table(spark, data_dir, name)).agg(users.alias(name)) for name in LOG_NAMES)
 
     def overlap(one: str, other: str) -> Column:
         users_a, users_b = F.theta_sketch_estimate(one), F.theta_sketch_estimate(other)
@@ -78,7 +78,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.005)
 
 def heavy_keys(log: DataFrame, share: float) -> DataFrame:
     """Two scans and no shuffle of the log: a sketch names at most ``2 / share`` suspects a kind, which are counted."""
-    suspects = log.stat.freqItems(list(KEY_COLUMNS.values()), share / 2).first()
+    suspects = _one_task_per_core(log).stat.freqItems(list(KEY_COLUMNS.values()), share / 2).first()
     watched = (
         F.when(F.col(column).isin([key for key in suspects[f"{column}_freqItems"] if key is not None]), F.col(column))
         for column in KEY_COLUMNS.values()
@@ -87,3 +87,8 @@ def heavy_keys(log: DataFrame, share: float) -> DataFrame:
     counts = keys.groupBy("key_kind", "key_id").agg(F.count("*").alias("approx_rows"))
     counts = counts.withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy("key_kind")))
     return counts.where(F.col("key_id").isNotNull() & (F.col("approx_rows") / F.col("total_rows") >= share))
+
+
+def _one_task_per_core(rows: DataFrame) -> DataFrame:
+    """Every task sends its own sketch to one place, so let their number follow the cluster and not the data."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

@@ -26,8 +26,9 @@ class RunningJob(NamedTuple):
     def finish(self) -> DataFrame:
         """Wait for the queries to end and return the table. If one fails, the others are stopped."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = list(self.queries)
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in self.queries:
                 query.stop()

@@ -107,6 +107,19 @@ def test_the_model_depends_on_neither_partitions_nor_validation_rows(spark, monk
     assert fit_model(rows, replace(SMALL, seed=1, rounds=1)).model.trees != plain.trees[:1]
 
 
+def test_losing_every_cached_block_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    rows, settings = table_of(spark, *made_up(8)), replace(SMALL, watch_training_auc=False)
+    undisturbed, grow = fit_model(rows, settings), boosting.grow_tree
+
+    def grow_after_loss(*arguments):
+        spark.catalog.clearCache()
+        return grow(*arguments)
+
+    monkeypatch.setattr(boosting, "grow_tree", grow_after_loss)
+    assert fit_model(rows, settings) == undisturbed
+
+
 def test_no_tree_is_grown_after_patience_runs_out(spark, monkeypatch):
     grown, grow = [], boosting.grow_tree
     monkeypatch.setattr(boosting, "grow_tree", lambda *arguments: grown.append(1) or grow(*arguments))

@@ -110,12 +110,25 @@ def test_each_receipt_is_scored_once_across_restarts(spark, odd_dir, tmp_path, o
     assert_matches_sql(scores, statement("stream_score_receipts"), odd_dir)
 
 
-def test_a_replay_delivers_every_row_in_several_batches_and_none_again(spark, small_dir, out_dir):
-    folder, sizes = StreamFolder(spark, out_dir), []
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, small_dir, tmp_path, out_dir):
+    message = read_table(small_dir, "offline_feed")[0]
+    write_rows(tmp_path / "landing" / "flood.parquet", "offline_feed", [message] * 50_000)
+    feed = watch(spark, str(tmp_path / "landing"), "offline_feed")
+    job = till_feed.start_message_log(feed, StreamFolder(spark, out_dir))
+    assert job.finish().count() == 1
+    assert job.queries[0].lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_in_several_batches_and_none_again(spark, small_dir, tmp_path, out_dir, files):
+    stored, folder, sizes = read_table(small_dir, "scoring_log"), StreamFolder(spark, out_dir), []
+    for number in range(files):
+        write_rows(tmp_path / "scoring_log.parquet" / f"{number}.parquet", "scoring_log", stored[number::files])
     for _ in range(2):
-        rows = replay(folder, small_dir, "scoring_log")
+        rows = replay(folder, str(tmp_path), "scoring_log")
         folder.for_each_batch(rows, "sizes", lambda batch, _: sizes.append(batch.count())).awaitTermination()
-    assert len(sizes) == 3 and sum(sizes) == len(read_table(small_dir, "scoring_log"))
+    assert len(sizes) == 3 and sum(sizes) == len(stored)
+    assert Path(out_dir, "replayed").exists() == (files == 1)
 
 
 def test_the_online_ranker_learns_only_from_matured_days(spark, medium_dir, out_dir):
