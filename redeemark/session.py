@@ -9,10 +9,21 @@ from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
-RECOMMENDED_SETTINGS = {
+# These take effect only when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Long training runs checkpoint many times; let Spark drop the checkpoints that nothing uses any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression is slow for plans as wide as the model sets.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Most jobs share the stages that build the features; keep their generated code and let other plans reuse it.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+QUERY_SETTINGS = {
     # Adaptive execution splits the join partitions of hot keys and broadcasts a side only after measuring it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,14 +35,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A task writes to a handful of folds, so it can keep their files open and skip the sort by fold.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Long training runs checkpoint many times; let Spark drop the checkpoints that nothing uses any more.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression is slow for plans as wide as the model sets.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Most jobs share the stages that build the features; keep their generated code and let other plans reuse it.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -49,5 +52,14 @@ def single_machine_settings(cores: int, memory: str = "8g") -> dict[str, str]:
 
 
 def build_session(app_name: str = "redeemark", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; ``settings`` win over the recommended ones."""
-    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or reuse a session. ``settings`` win over the recommended ones."""
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune(builder.getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a running session those query settings that neither the cluster nor the caller has chosen."""
+    for name, value in QUERY_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
