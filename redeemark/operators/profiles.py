@@ -28,6 +28,11 @@ class Profiles(NamedTuple):
     users: DataFrame
     pairs: DataFrame
 
+    @classmethod
+    def of(cls, facts: DataFrame) -> Profiles:
+        """The profiles of :func:`activity` rows."""
+        return cls(merchant_profile(facts), user_profile(facts), pair_profile(facts))
+
 
 def known_distance() -> Column:
     """The row's distance, or null if it is unknown."""
@@ -50,8 +55,7 @@ def activity(history: DataFrame) -> DataFrame:
 
 def history_profiles(history: DataFrame) -> Profiles:
     """All three profiles. Used in one plan they share a single scan and first shuffle of the history."""
-    shared = tally(activity(history))
-    return Profiles(merchant_profile(shared), user_profile(shared), pair_profile(shared))
+    return Profiles.of(tally(activity(history)))
 
 
 def merchant_profile(facts: DataFrame) -> DataFrame:

@@ -63,8 +63,17 @@ def log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     # The web shops number their merchants on their own, so equal ids mean nothing there.
     known_merchants = F.when(F.col("table_name").isin(*_SHOP_LOGS), F.col("merchants_in_offline"))
     return for_every_key(sizes, "table_name", LOG_NAMES).fillna(0).select(
-        *("table_name", "row_count", "coupon_rows", "users", "merchants", "coupons", "first_received", "last_received"),
-        *("users_in_offline", "users_in_online", known_merchants.alias("merchants_in_offline")),
+        "table_name",
+        "row_count",
+        "coupon_rows",
+        "users",
+        "merchants",
+        "coupons",
+        "first_received",
+        "last_received",
+        "users_in_offline",
+        "users_in_online",
+        known_merchants.alias("merchants_in_offline"),
     )
 
 

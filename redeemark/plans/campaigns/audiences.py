@@ -49,8 +49,7 @@ def recommend_merchants(spark: SparkSession, data_dir: str, count: int = 5, fold
 
 def cluster_points(points: DataFrame, count: int) -> DataFrame:
     """Put distinct points, weighted by ``users``, into ``count`` non-empty clusters, or one each if they are fewer."""
-    distinct_points = points.count()
-    if distinct_points <= count:
+    if points.count() <= count:
         return points.withColumn("cluster", F.row_number().over(Window.orderBy("first_user")))
     vectors = VectorAssembler(inputCols=list(HABITS), outputCol="features").transform(points)
     model = KMeans(k=count, weightCol="users", predictionCol="cluster", maxIter=100, seed=0).fit(vectors)

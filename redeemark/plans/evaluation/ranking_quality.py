@@ -13,18 +13,15 @@ from redeemark.operators.auc import bounded_auc, exact_auc, with_classes
 from redeemark.operators.feed import with_reported_date
 from redeemark.operators.folds import LABELLED_FOLDS, SECOND_FOLD
 from redeemark.operators.joins import for_every_key, lookup
+from redeemark.operators.matrix import input_name
 from redeemark.operators.ordering import with_running_totals
 from redeemark.plans.features.inputs import featured, model_input
 from redeemark.plans.ranking.predictions import stored_predictions
-from redeemark.schemas import DOUBLE, LONG, TEXT
-from redeemark.sources.literals import literal_table
 from redeemark.sources.logs import offline_feed
 from redeemark.sources.workspace import materialize
 
 LIFT_BANDS = 10
 
-_KNOCKOUT_REPORT = {"feature": TEXT, "changed_rows": LONG, "full_auc": DOUBLE, "knockout_auc": DOUBLE}
-
 
 def evaluate_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure the stored model's exact AUC on each labelled fold and on both together."""
@@ -52,6 +49,7 @@ def coupon_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None)
     score = raw_score(stored_model(spark, data_dir, model_dir))
     receipts = featured(spark, data_dir, LABELLED_FOLDS).withColumn("score", score)
     coupons = exact_auc(with_classes(receipts, F.col("label") == REDEEMED), ["coupon_id", "fold"])
+    # Receipts without a coupon go last: filtered any earlier, they would cost the features a scan of their own.
     coupons = materialize(coupons.where(F.col("auc").isNotNull())).where(has_coupon())
     means = coupons.groupBy("fold").agg(F.avg("auc").alias("fold_mean_auc"))
     report = lookup(coupons, means, ["fold"])
@@ -67,13 +65,12 @@ def feature_knockout_auc(spark: SparkSession, data_dir: str, model_dir: str | No
     """Measure on the last labelled fold how the stored model's ranking suffers when one input goes missing."""
     model = stored_model(spark, data_dir, model_dir)
     counts = knockout_counts(model_input(spark, data_dir, [SECOND_FOLD]), model)
-    results = {row.place: row for row in exact_auc(counts, ["place"], also_sum=["changed_rows"]).collect()}
-    full_auc = results[len(model.inputs)].auc if results else None
-    report = [
-        (name, results[place].changed_rows, full_auc, results[place].auc) if results else (name, 0, None, None)
-        for place, name in enumerate(model.inputs)
-    ]
-    return literal_table(spark, _KNOCKOUT_REPORT, report)
+    untouched = len(model.inputs)
+    results = for_every_key(exact_auc(counts, ["place"], also_sum=["changed_rows"]), "place", range(untouched + 1))
+    # This window sees one row per input.
+    full_auc = F.max(F.when(F.col("place") == untouched, F.col("auc"))).over(Window.partitionBy())
+    knockouts = results.withColumn("full_auc", full_auc).where(F.col("place") != untouched).fillna(0, "changed_rows")
+    return knockouts.select(input_name(model.inputs), "changed_rows", "full_auc", F.col("auc").alias("knockout_auc"))
 
 
 def live_prediction_quality(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -51,17 +51,22 @@ def scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_to_score(featured(spark, data_dir, [SCORING_FOLD]))
 
 
-def feature_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export training and scoring rows as one matrix by fold, with a shared input order and nulls left visible."""
-    out_dir = out_dir or fresh_folder(spark, "vectors")
-    labelled = F.col("fold").isin(fold_numbers(LABELLED_FOLDS))
+def model_and_scoring_input(spark: SparkSession, data_dir: str, folds: Sequence[Fold] = FOLDS) -> DataFrame:
+    """The rows of :func:`model_input` and of :func:`scoring_input` from one plan; the latter have a null label."""
+    labelled = F.col("fold").isin([fold.number for fold in folds if fold.is_labelled])
     # Blanking what a fold's own set does not have lets one pass merge the equal rows of all folds.
     as_in_set = {
         "label": F.when(labelled, binary_label(F.col("label"))),
         "coupon_id": F.when(~labelled, F.col("coupon_id")),
         "date_received": F.when(~labelled, F.col("date_received")),
     }
-    rows = featured(spark, data_dir).withColumns(as_in_set).select("fold", "label", *SCORING_SET).distinct()
+    return featured(spark, data_dir, folds).withColumns(as_in_set).selectExpr("fold", "label", *SCORING_SET).distinct()
+
+
+def feature_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export training and scoring rows as one matrix by fold, with a shared input order and nulls left visible."""
+    out_dir = out_dir or fresh_folder(spark, "vectors")
+    rows = model_and_scoring_input(spark, data_dir)
     vectors = rows.select("fold", "user_id", "label", input_array(MODEL_INPUTS).alias("features"))
 
     matrix = StoredTable(spark, f"{out_dir}/feature_vectors", columns_of(vectors.drop("fold").schema), "fold")

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from redeemark.models.scoring import raw_score
 from redeemark.models.store import stored_model
-from redeemark.operators.folds import SECOND_FOLD
-from redeemark.parallel import run_together
-from redeemark.plans.features.inputs import model_input, scoring_input
+from redeemark.operators.folds import SCORING_FOLD, SECOND_FOLD
+from redeemark.plans.features.inputs import model_and_scoring_input
 from redeemark.schemas import DOUBLE, RECEIPT_KEY
 from redeemark.sources.literals import literal_table
 from redeemark.sources.tables import publish
@@ -26,16 +25,10 @@ def calibrate_scores(
 ) -> DataFrame:
     """Calibrate the stored model on the last labelled fold, save that, and give each new receipt a probability."""
     score = raw_score(stored_model(spark, data_dir, model_dir)).alias("raw_score")
-    path = f"{out_dir or fresh_folder(spark, 'ranking')}/calibration"
-
-    def calibration() -> DataFrame:
-        return publish(fit_calibration(model_input(spark, data_dir, [SECOND_FOLD]).select(score, "label")), path)
-
-    def new_scores() -> DataFrame:
-        return materialize(scoring_input(spark, data_dir).select(*RECEIPT_KEY, score))
-
-    knots, scored = run_together(spark, [calibration, new_scores])
-    return scored.withColumn("probability", calibrated(F.col("raw_score"), knots))
+    rows = model_and_scoring_input(spark, data_dir, [SECOND_FOLD, SCORING_FOLD])
+    scored, labelled = materialize(rows.select(*RECEIPT_KEY, score, "label")), F.col("label").isNotNull()
+    knots = publish(fit_calibration(scored.where(labelled)), f"{out_dir or fresh_folder(spark, 'ranking')}/calibration")
+    return scored.where(~labelled).drop("label").withColumn("probability", calibrated(F.col("raw_score"), knots))
 
 
 def fit_calibration(scored: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Beyond 2,000 partitions Spark reports only the mean size of a task's shuffle blocks, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Long training runs checkpoint many times; let Spark drop the checkpoints that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression is slow for plans as wide as the model sets.
@@ -24,7 +26,7 @@ STARTUP_SETTINGS = {
 }
 
 QUERY_SETTINGS = {
-    # Adaptive execution splits the join partitions of hot keys and broadcasts a side only after measuring it.
+    # Adaptive execution splits the join partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -71,13 +71,14 @@ class StoredTable:
         return number
 
     def write_parts(self, rows: DataFrame, numbers: Collection[int]) -> None:
-        """Store several parts in one Spark job; ``rows`` carry the part column. Complete parts are left as they are."""
+        """Store the rows of these parts in one Spark job, by their part column. Complete parts stay as they are."""
         missing = sorted(set(numbers) - set(self.parts()))
         if not missing:
             return
         attempt = uuid.uuid4().hex
-        wanted = rows.where(F.col(self.part_column).isin(missing))
-        placed = wanted.selectExpr(*self.columns, self.part_column).withColumn("attempt", F.lit(attempt))
+        if len(missing) < len(numbers):
+            rows = rows.where(F.col(self.part_column).isin(missing))
+        placed = rows.selectExpr(*self.columns, self.part_column).withColumn("attempt", F.lit(attempt))
         self.file_format.writer(placed).partitionBy(self.part_column, "attempt").mode("append").save(self.path)
         for number in missing:
             folder = self._folder(number, attempt)

@@ -13,7 +13,7 @@ from redeemark.models.trees import Ensemble
 from redeemark.operators.assembly import add_weekday_flags, attach_profiles
 from redeemark.operators.coupons import add_calendar_fields, decode_discounts
 from redeemark.operators.folds import SCORING_FOLD, Fold, receipts_to_score
-from redeemark.operators.profiles import Profiles, history_profiles
+from redeemark.operators.profiles import Profiles, activity
 from redeemark.parallel import run_together
 from redeemark.plans.features.inputs import history
 from redeemark.schemas import CONTEXT_FEATURES, columns_of
@@ -53,5 +53,5 @@ def stored_profiles(folder: StreamFolder, data_dir: str, fold: Fold = SCORING_FO
         table = StoredTable(folder.spark, f"{folder.path}/profiles/{name}", columns_of(rows.schema), "fold")
         return table.read([table.write(rows, fold.number)])
 
-    profiles = history_profiles(history(folder.spark, data_dir, [fold]).drop("fold"))
+    profiles = Profiles.of(activity(history(folder.spark, data_dir, [fold]).drop("fold")))
     return Profiles(*run_together(folder.spark, (partial(store, *named) for named in profiles._asdict().items())))
