@@ -1,4 +1,4 @@
-"""Whom to send which coupons."""
+"""Groups of users with similar habits."""
 
 from __future__ import annotations
 
@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from redeemark.operators.folds import SCORING_FOLD, Fold
-from redeemark.operators.joins import lookup, stack
-from redeemark.operators.neighbours import closest_merchants
-from redeemark.operators.ordering import top_per_group
+from redeemark.operators.joins import lookup
 from redeemark.operators.profiles import activity, user_profile
 from redeemark.plans.features.inputs import history
 from redeemark.sources.tables import publish
@@ -18,12 +16,6 @@ from redeemark.sources.workspace import fresh_folder, materialize
 
 HABITS = ("count_merchant", "buy_use_coupon", "buy_total", "coupon_received")
 
-# The affinity model: partners kept per merchant, merchants offered to everyone for their size, and the number of
-# imagined customers who went nowhere else, which damps what is learnt from small merchants.
-PARTNERS_PER_MERCHANT = 20
-POPULAR_MERCHANTS = 10
-DAMPING_CUSTOMERS = 10
-
 
 def user_segments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 8, fold: Fold = SCORING_FOLD
@@ -36,17 +28,12 @@ def user_segments(
 
     # This window sees one row per segment.
     by_size = F.row_number().over(Window.orderBy(F.desc("users"), "first_user"))
-    path = f"{out_dir or fresh_folder(spark, 'audiences')}/user_segments"
+    path = f"{out_dir or fresh_folder(spark, 'segments')}/user_segments"
     segments = publish(_cluster_means(points).withColumn("segment", by_size), path)
     placed = points.join(segments, "cluster").select(*HABITS, "segment", _distance_to_mean().alias("squared_distance"))
     return lookup(users, placed, HABITS).drop(*HABITS)
 
 
-def recommend_merchants(spark: SparkSession, data_dir: str, count: int = 5, fold: Fold = SCORING_FOLD) -> DataFrame:
-    """Suggest to each user the unvisited merchants whose coupons they are most likely to take up."""
-    return suggest_merchants(history(spark, data_dir, [fold]), count)
-
-
 def cluster_points(points: DataFrame, count: int) -> DataFrame:
     """Put distinct points, weighted by ``users``, into ``count`` non-empty clusters, or one each if they are fewer."""
     if points.count() <= count:
@@ -63,31 +50,6 @@ def cluster_points(points: DataFrame, count: int) -> DataFrame:
     return points
 
 
-def suggest_merchants(rows: DataFrame, count: int) -> DataFrame:
-    """Each user's ``count`` unvisited merchants of highest ``affinity``, learnt from user-merchant ``rows``.
-
-    Every merchant a user knows adds the share of its customers who also deal with the suggested one. The largest
-    merchants add their share of all users, so that users of isolated shops get suggestions too.
-    """
-    visits = materialize(rows.select("user_id", "merchant_id").distinct())
-    partners = closest_merchants(visits, PARTNERS_PER_MERCHANT, rank_by=("shared", "jaccard"))
-    follows = F.col("shared") / (F.col("customers") + DAMPING_CUSTOMERS)
-    partners = partners.select("merchant_id", "partner_id", follows.alias("affinity"))
-    learnt = lookup(visits, partners, ["merchant_id"], "inner")
-
-    users = visits.select("user_id").distinct()
-    share_of_users = F.count("*") / max(users.count(), 1)
-    shares = visits.groupBy(F.col("merchant_id").alias("partner_id")).agg(share_of_users.alias("affinity"))
-    largest = shares.orderBy(F.desc("affinity"), "partner_id").limit(POPULAR_MERCHANTS)
-    offers = largest.agg(F.collect_list(F.struct("partner_id", "affinity"))).scalar()
-    popular = users.withColumn("offers", offers).select("user_id", F.inline("offers"))
-
-    scored = stack([learnt, popular]).groupBy("user_id", F.col("partner_id").alias("merchant_id"))
-    unvisited = scored.agg(F.round(F.sum("affinity"), 9).alias("affinity")).join(visits, visits.columns, "left_anti")
-    best = top_per_group(unvisited, ["user_id"], [F.desc("affinity"), F.asc("merchant_id")], count)
-    return best.select("user_id", "rank_no", "merchant_id", "affinity")
-
-
 def _cluster_means(points: DataFrame) -> DataFrame:
     means = ((F.sum(F.col(name) * F.col("users")) / F.sum("users")).alias(f"mean_log_{name}") for name in HABITS)
     return points.groupBy("cluster").agg(F.sum("users").alias("users"), F.min("first_user").alias("first_user"), *means)

@@ -1,20 +1,23 @@
 """Jobs without one exact answer stay within their stated error, or beat a plain alternative on held-out rows."""
 
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from redeemark.operators.folds import FIRST_FOLD
-from redeemark.plans.campaigns.audiences import HABITS, recommend_merchants, user_segments
 from redeemark.plans.campaigns.merchants import user_merchant_factors
+from redeemark.plans.campaigns.segments import HABITS, user_segments
+from redeemark.plans.campaigns.suggestions import DAMPING_CUSTOMERS, recommend_merchants, suggest_merchants
 from redeemark.plans.estimates import sketches
 from redeemark.plans.evaluation.ranking_quality import approx_auc
-from redeemark.schemas import MODEL_INPUTS
+from redeemark.schemas import LONG, MODEL_INPUTS
+from redeemark.sources.literals import literal_table
 from redeemark.sources.logs import STORED_COLUMNS
 from tests import brute_force
-from tests.comparison import stated_rows
+from tests.comparison import assert_same_rows, stated_rows
 from tests.tables import read_table, write_tables
 
 
@@ -133,6 +136,32 @@ def test_suggestions_find_later_visits_better_than_the_largest_merchants(spark,
     assert len(suggested & later) > 1.1 * len(popular & later)
 
 
+def test_suggestions_are_exact_even_for_cards_that_know_nearly_every_merchant(spark):
+    random = Random(0)
+    reaches = [30, 29, 25, *random.choices([1, 2, 5], k=50)]
+    known = {user: set(random.sample(range(30), reach)) for user, reach in enumerate(reaches)}
+    customers = {shop: {user for user in known if shop in known[user]} for shop in range(30)}
+
+    by_size = sorted(customers, key=lambda shop: -len(customers[shop]))
+    lists = {None: [(shop, len(customers[shop]) / len(known)) for shop in by_size]}
+    for shop, own in customers.items():
+        shared = {other: len(own & theirs) for other, theirs in customers.items() if other != shop}
+        ranked = sorted(shared, key=lambda other: (-shared[other], len(customers[other])))
+        lists[shop] = [(other, shared[other] / (len(own) + DAMPING_CUSTOMERS)) for other in ranked if shared[other] > 1]
+
+    expected = []
+    for user, shops in known.items():
+        entries = [(-share, place, shop) for own in [None, *shops] for place, (shop, share) in enumerate(lists[own])]
+        best = {}
+        for share, _, shop in sorted(entry for entry in entries if entry[2] not in shops):
+            best.setdefault(shop, -share)
+        expected += [(user, rank_no, *offer) for rank_no, offer in zip((1, 2), best.items())]
+
+    visits = [(user, shop) for user, shops in known.items() for shop in shops]
+    rows = literal_table(spark, {"user_id": LONG, "merchant_id": LONG}, visits)
+    assert_same_rows(suggest_merchants(rows, 2), expected)
+
+
 @pytest.mark.parametrize("job", [user_segments, recommend_merchants, sketches.approx_heavy_keys, approx_auc])
 def test_empty_logs_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
