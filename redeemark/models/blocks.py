@@ -77,7 +77,7 @@ class BlockTable:
 
         blocks = max(1, math.ceil(rows.count() / ROWS_PER_BLOCK))
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(blocks, cores), math.ceil(blocks / MAX_BLOCKS_PER_TASK))
+        tasks = math.ceil(blocks / min(math.ceil(blocks / cores), MAX_BLOCKS_PER_TASK))
         hashed = rows.select(F.xxhash64("*").alias("hash"), "label", input_array(inputs).alias("inputs"))
         dealt = hashed.withColumn("number", F.pmod("hash", blocks).cast("int")).repartitionById(tasks, "number")
         return cls(checkpoint(dealt.groupBy("number").applyInArrow(pack_block, _STORED_BLOCK)).persist(), tasks)

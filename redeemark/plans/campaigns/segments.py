@@ -40,10 +40,13 @@ def cluster_points(points: DataFrame, count: int) -> DataFrame:
         return points.withColumn("cluster", F.row_number().over(Window.orderBy("first_user")))
     vectors = VectorAssembler(inputCols=list(HABITS), outputCol="features").transform(points)
     model = KMeans(k=count, weightCol="users", predictionCol="cluster", maxIter=100, seed=0).fit(vectors)
-    points = materialize(model.transform(vectors).drop("features"))
+    return fill_empty_clusters(materialize(model.transform(vectors).drop("features")), count)
 
-    # K-means may leave a cluster empty. The point that fits worst then starts it anew.
-    for unused in set(range(count)) - {row.cluster for row in points.select("cluster").distinct().collect()}:
+
+def fill_empty_clusters(points: DataFrame, count: int) -> DataFrame:
+    """K-means may leave a cluster empty. The point that fits worst then starts it anew."""
+    used = {row.cluster for row in points.select("cluster").distinct().collect()}
+    for unused in sorted(set(range(count)) - used):
         fitted = points.join(_cluster_means(points).drop("users", "first_user"), "cluster")
         worst = F.col("first_user") == fitted.agg(F.max_by("first_user", _distance_to_mean())).first()[0]
         points = points.withColumn("cluster", F.when(worst, unused).otherwise(F.col("cluster")))

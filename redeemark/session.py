@@ -30,6 +30,8 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # After each stage Spark renders the whole plan for its listeners, and the default form of a wide plan is long.
+    "spark.sql.ui.explainMode": "simple",
     # Partitions that were measured to be this small are joined by hashing, which saves sorting the wide side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams drop no late row, so their state outgrows the heap.

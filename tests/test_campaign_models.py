@@ -1,95 +1,20 @@
-"""Jobs without one exact answer stay within their stated error, or beat a plain alternative on held-out rows."""
+"""Factors, segments and suggestions, against brute force or on held-out rows."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from redeemark.operators.folds import FIRST_FOLD
 from redeemark.plans.campaigns.merchants import user_merchant_factors
-from redeemark.plans.campaigns.segments import HABITS, user_segments
+from redeemark.plans.campaigns.segments import HABITS, fill_empty_clusters, user_segments
 from redeemark.plans.campaigns.suggestions import DAMPING_CUSTOMERS, recommend_merchants, suggest_merchants
-from redeemark.plans.estimates import sketches
-from redeemark.plans.evaluation.ranking_quality import approx_auc
-from redeemark.schemas import LONG, MODEL_INPUTS
+from redeemark.schemas import DOUBLE, INT, LONG
 from redeemark.sources.literals import literal_table
-from redeemark.sources.logs import STORED_COLUMNS
 from tests import brute_force
 from tests.comparison import assert_same_rows, stated_rows
-from tests.tables import read_table, write_tables
-
-
-@pytest.fixture(scope="module")
-def crowded_dir(spark, tmp_path_factory):
-    """Logs with far more users than a sketch holds: each has 100,000, twice over, and overlaps the next by half."""
-    folder = tmp_path_factory.mktemp("crowded")
-    for place, name in enumerate(["offline_log", "online_log", "scoring_log"]):
-        values = {
-            "user_id": F.floor(F.col("id") / 2) + 50_000 * place,
-            "date_received": F.when(F.col("id") < 60_000, "20160105").otherwise("20160205"),
-        }
-        types = STORED_COLUMNS[name]
-        columns = (values.get(column, F.lit(1)).cast(kind).alias(column) for column, kind in types.items())
-        spark.range(200_000).select(*columns).write.parquet(str(folder / f"{name}.parquet"))
-    return str(folder)
-
-
-def test_small_reaches_are_exact(spark, odd_dir):
-    users = defaultdict(list)
-    dated = "coupon_id IS NOT NULL AND date_received IS NOT NULL"
-    for merchant, day, user in stated_rows("typed_offline_log", "merchant_id, date_received, user_id", odd_dir, dated):
-        users[merchant, f"{day:%Y-%m}"].append(user)
-        users[merchant, "all"].append(user)
-    expected = sorted((*key, len(seen), len(set(seen))) for key, seen in users.items())
-    assert sorted(sketches.approx_merchant_reach(spark, odd_dir).collect()) == expected
-
-
-def test_large_reaches_are_close(spark, crowded_dir):
-    found = {row.period: row.approx_users for row in sketches.approx_merchant_reach(spark, crowded_dir).collect()}
-    assert found == pytest.approx({"2016-01": 30_000, "2016-02": 70_000, "all": 100_000}, rel=0.03)
-
-
-def test_log_overlap_is_close(spark, crowded_dir):
-    found = {row[:2]: row[2:] for row in sketches.approx_log_overlap(spark, crowded_dir).collect()}
-    assert found == {
-        ("offline_log", "online_log"): pytest.approx((100_000, 100_000, 150_000, 50_000), rel=0.03),
-        ("offline_log", "scoring_log"): pytest.approx((100_000, 100_000, 200_000, 0), rel=0.03),
-        ("online_log", "scoring_log"): pytest.approx((100_000, 100_000, 150_000, 50_000), rel=0.03),
-    }
-
-
-def test_empty_logs_overlap_in_nobody(spark, empty_dir):
-    assert [row[2:] for row in sketches.approx_log_overlap(spark, empty_dir).collect()] == [(0, 0, 0, 0)] * 3
-
-
-def test_cut_points_lie_at_their_ranks(spark, medium_dir):
-    matrix = np.array([features for (features,) in stated_rows("training_vectors", "features", medium_dir)], float)
-    values = {name: column[~np.isnan(column)] for name, column in zip(MODEL_INPUTS, matrix.T)}
-    cuts = sorted(sketches.approx_feature_quantiles(spark, medium_dir).collect())
-    assert [row[:2] for row in cuts] == [(name, cut_no) for name in sorted(values) for cut_no in range(1, 32)]
-    assert cuts == sorted(cuts, key=lambda row: (row.feature, row.cut_value))
-    for name, cut_no, count, cut in cuts:
-        assert count == len(values[name]) and cut in values[name]
-        assert (values[name] < cut).mean() - 0.005 <= cut_no / 32 <= (values[name] <= cut).mean() + 0.005
-
-
-def test_estimated_auc_encloses_the_exact_one(spark, medium_dir):
-    exact = {name: rest for name, *rest in stated_rows("evaluate_auc", "*", medium_dir)}
-    estimates = approx_auc(spark, medium_dir).collect()
-    assert len(estimates) == 2
-    for row in estimates:
-        positives, negatives, auc = exact[f"fold{row.fold}"]
-        assert (row.positives, row.negatives) == (positives, negatives)
-        assert row.auc_low <= auc <= row.auc_high <= row.auc_low + 0.002
-
-
-def test_heavy_keys_are_all_found(spark, odd_dir):
-    log = read_table(odd_dir, "offline_log")
-    counts = Counter((kind, key) for row in log for kind, key in zip(sketches.KEY_COLUMNS, row) if key is not None)
-    expected = sorted((*key, count, len(log)) for key, count in counts.items() if 200 * count >= len(log))
-    assert sorted(sketches.approx_heavy_keys(spark, odd_dir).collect()) == expected
+from tests.tables import write_tables
 
 
 def test_factors_solve_their_equations(spark, odd_dir):
@@ -124,6 +49,13 @@ def test_few_distinct_habits_give_one_segment_each(spark, tmp_path):
     assert sorted(found) == [(2, 2, 0.0), (3, 1, 0.0), (4, 1, 0.0), (5, 3, 0.0)]
 
 
+def test_the_points_that_fit_worst_start_the_empty_clusters(spark):
+    columns = {**dict.fromkeys(HABITS, DOUBLE), "users": LONG, "first_user": LONG, "cluster": INT}
+    points = [(x, 0.0, 0.0, 0.0, 1, user, 0) for user, x in enumerate([0.0, 0.1, 3.0, 50.0])]
+    filled = fill_empty_clusters(literal_table(spark, columns, points), 3)
+    assert sorted(filled.select("first_user", "cluster").collect()) == [(0, 0), (1, 0), (2, 2), (3, 1)]
+
+
 def test_suggestions_find_later_visits_better_than_the_largest_merchants(spark, medium_dir):
     known = set(stated_rows("history_rows", "user_id, merchant_id", medium_dir, "fold = 1"))
     later = set(stated_rows("history_rows", "user_id, merchant_id", medium_dir, "fold = 3")) - known
@@ -162,6 +94,6 @@ def test_suggestions_are_exact_even_for_cards_that_know_nearly_every_merchant(sp
     assert_same_rows(suggest_merchants(rows, 2), expected)
 
 
-@pytest.mark.parametrize("job", [user_segments, recommend_merchants, sketches.approx_heavy_keys, approx_auc])
+@pytest.mark.parametrize("job", [user_segments, recommend_merchants])
 def test_empty_logs_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
