@@ -7,7 +7,8 @@ Hastie and Tibshirani, "Additive Logistic Regression", 2000).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,8 @@ from redeemark.models.trees import Node, TreeArrays, add_trees
 # Derivatives are rounded to multiples of this. Their sums are then exact, in whatever order tasks finish.
 _GRAIN = 2.0**-16
 
+_Draw = tuple[np.ndarray, np.ndarray]
+
 
 class _Split(NamedTuple):
     gain: float
@@ -36,13 +39,14 @@ def grow_tree(
     """The next tree, with bin numbers as thresholds. ``recent`` are the trees not yet in the blocks' scores."""
     random = np.random.default_rng([settings.seed, round_no])
     tree_inputs = _sample(settings.inputs, settings.input_share_per_tree, random)
+    draw = partial(_draw_rows, recent, round_no, settings)
     nodes = [Node(0, 0, leaf_value=0.0)]
     for depth in range(settings.max_depth):
         level = [node.node_id for node in nodes if node.depth == depth]
         if not level:
             break
         inputs = _sample(tree_inputs, settings.input_share_per_level, random)
-        sums = _level_sums(blocks, edges, recent, nodes, level, inputs, round_no, settings)
+        sums = _level_sums(blocks, edges, draw, nodes, inputs)
         candidates = [_best_splits(name, sums[name], settings) for name in inputs]
         for node_id, splits in zip(level, zip(*candidates)):
             best = max(splits, key=lambda split: split.gain)
@@ -74,29 +78,31 @@ def _leaf(node_id: int, depth: int, sums: np.ndarray, settings: BoostSettings) -
     return Node(node_id, depth, leaf_value=float(-settings.learning_rate * slope / (bend + settings.leaf_penalty)))
 
 
+def _draw_rows(recent: Sequence[TreeArrays], round_no: int, settings: BoostSettings, block: Block) -> _Draw:
+    """Which rows of a block the round uses, and the loss derivatives of all of them.
+
+    The draw is seeded by round and block, so every level and every retry of a task gets the same rows and pairs.
+    """
+    random = np.random.default_rng([settings.seed, round_no, block.number + 1])
+    derivatives = LOSSES[settings.loss](add_trees(block.scores, recent, block.bins), block.positive, random)
+    return random.random(len(block.scores)) < settings.row_share, np.round(derivatives / _GRAIN) * _GRAIN
+
+
 def _level_sums(
-    blocks: BlockTable,
-    edges: BinEdges,
-    recent: Sequence[TreeArrays],
-    nodes: Sequence[Node],
-    level: Sequence[int],
-    inputs: Sequence[str],
-    round_no: int,
-    settings: BoostSettings,
+    blocks: BlockTable, edges: BinEdges, draw: Callable[[Block], _Draw], nodes: Sequence[Node], inputs: Sequence[str]
 ) -> dict[str, np.ndarray]:
-    """For each input, an array of sums by derivative, node of the level and bin."""
-    names, loss, seed, row_share = list(edges), LOSSES[settings.loss], settings.seed, settings.row_share
-    growing, first_node, node_count = TreeArrays(nodes, names), level[0], len(level)
-    columns = [names.index(name) for name in inputs]
+    """For each input, an array of sums by derivative, node of the deepest level and bin."""
+    names = list(edges)
+    growing, columns = TreeArrays(nodes, names), [names.index(name) for name in inputs]
     widths = [max(len(edges[name]), 1) + 1 for name in inputs]
+    node_count = sum(node.depth == nodes[-1].depth for node in nodes)
+    first_node = len(nodes) - node_count
 
     def measure(block: Block) -> np.ndarray:
-        # Seeded by round and block, so that every level and every retry of a task draws the same rows and pairs.
-        random = np.random.default_rng([seed, round_no, block.number + 1])
-        derivatives = loss(add_trees(block.scores, recent, block.bins), block.positive, random)
+        drawn, derivatives = draw(block)
         slots = growing.walk(block.bins)[-1] - first_node
-        rows = np.flatnonzero((random.random(len(slots)) < row_share) & (slots >= 0))
-        derivatives, slots, bins = np.round(derivatives[:, rows] / _GRAIN) * _GRAIN, slots[rows], block.bins[rows]
+        rows = np.flatnonzero(drawn & (slots >= 0))
+        derivatives, slots, bins = derivatives[:, rows], slots[rows], block.bins[rows]
         cells = ((slots * width + bins[:, column], node_count * width) for column, width in zip(columns, widths))
         return np.concatenate([np.bincount(cell, amounts, size) for cell, size in cells for amounts in derivatives])
 
