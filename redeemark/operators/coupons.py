@@ -11,6 +11,7 @@ from redeemark.functions import discounts
 from redeemark.functions.days import LOG_END, day_of_week, days_since
 from redeemark.operators.folds import fold_key
 from redeemark.operators.joins import lookup
+from redeemark.operators.tallies import COPIES, tally, untally
 from redeemark.schemas import COUPON_TABLE
 
 
@@ -37,8 +38,8 @@ def add_calendar_fields(candidates: DataFrame, anchor: date = LOG_END) -> DataFr
 
 def add_coupon_count(candidates: DataFrame) -> DataFrame:
     """Add how often each row's coupon was handed out. A window would send a popular coupon to one task."""
-    keys = ["coupon_id", *fold_key(candidates)]
-    return lookup(candidates, candidates.groupBy(*keys).agg(F.count("*").alias("coupon_count")), keys)
+    keys, receipts = ["coupon_id", *fold_key(candidates)], tally(candidates)
+    return untally(lookup(receipts, tally(receipts, keys).withColumnRenamed(COPIES, "coupon_count"), keys))
 
 
 def coupon_table(candidates: DataFrame, anchor: date = LOG_END) -> DataFrame:

@@ -40,7 +40,7 @@ def known_distance() -> Column:
 
 
 def activity(history: DataFrame) -> DataFrame:
-    """Reduce typed log rows to the facts that profiles are made of, as tallies of one."""
+    """Reduce typed log rows, or tallies of them, to the facts that profiles are made of and their ``copies``."""
     return history.select(
         "user_id",
         "merchant_id",
@@ -49,7 +49,7 @@ def activity(history: DataFrame) -> DataFrame:
         has_coupon().alias("with_coupon"),
         F.when(is_redemption(), known_distance()).alias("redeemed_distance"),
         redemption_delay().alias("delay"),
-        F.lit(1).cast("bigint").alias(COPIES),
+        COPIES if COPIES in history.columns else F.lit(1).cast("bigint").alias(COPIES),
     )
 
 

@@ -1,7 +1,7 @@
 """Rows that carry how many log rows they stand for.
 
 Counting equal rows before anything else shrinks a hot key inside the map tasks, and lets several aggregates share
-one pass over the log.
+one pass over the log. It also protects joins: Spark measures skew in bytes, and equal rows compress to almost nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 COPIES = "copies"
 
+COPIES_PER_PIECE = 10_000
+
 
 def tally(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per combination of ``columns`` (by default all) with its ``copies``. Tallies can be tallied again."""
@@ -22,6 +24,19 @@ def tally(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     return rows.groupBy(*columns).agg(copies.alias(COPIES))
 
 
+def untally(tallies: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times. A large tally is first cut into pieces that are dealt to all cores.
+
+    Small and large tallies take separate branches, so cache them first if their last step is costly.
+    """
+    copies, cores = F.col(COPIES), tallies.sparkSession.sparkContext.defaultParallelism
+    remaining = F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_PIECE)))
+    pieces = tallies.where(copies > COPIES_PER_PIECE).withColumn(COPIES, remaining).repartition(cores)
+    small = tallies.where(copies <= COPIES_PER_PIECE).unionByName(pieces)
+    each_copy = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(COPIES_PER_PIECE))))
+    return small.withColumn(COPIES, each_copy).drop(COPIES)
+
+
 def keep_where(tallies: DataFrame, condition: Column) -> DataFrame:
     """Filter tallies without giving up their shared shuffle.
 

@@ -9,6 +9,7 @@ from redeemark.operators.context import receipt_context, repeated_receipts
 from redeemark.operators.folds import LABELLED_FOLDS
 from redeemark.operators.joins import lookup
 from redeemark.operators.profiles import activity, merchant_profile, pair_profile, user_profile
+from redeemark.operators.tallies import tally, untally
 from redeemark.plans.features.inputs import candidates, featured, history, model_input
 from redeemark.schemas import MODEL_INPUTS, RECEIPT_KEY
 
@@ -59,4 +60,5 @@ def project_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidates_with(spark: SparkSession, data_dir: str, table: DataFrame, *keys: str) -> DataFrame:
-    return lookup(candidates(spark, data_dir).select("fold", *RECEIPT_KEY, "merchant_id"), table, [*keys, "fold"])
+    receipts = tally(candidates(spark, data_dir), ["fold", *RECEIPT_KEY, "merchant_id"])
+    return untally(lookup(receipts, table, [*keys, "fold"]))

@@ -19,13 +19,14 @@ from redeemark.models.trees import Ensemble
 from redeemark.operators.feed import with_reported_date
 from redeemark.operators.joins import stack
 from redeemark.operators.profiles import Profiles
+from redeemark.operators.tallies import COPIES, untally
 from redeemark.plans.training.runs import has_both_classes
-from redeemark.schemas import DOUBLE, INT, LONG, OFFLINE_FEED, SCORING_LOG, SCORING_SET
+from redeemark.schemas import INT, LONG, OFFLINE_FEED, SCORING_SET
 from redeemark.sources.logs import raw_table, typed_log
 from redeemark.sources.tables import StoredTable
 from redeemark.sources.workspace import materialize
 from redeemark.streaming.arrivals import replay_in_periods
-from redeemark.streaming.scoring import RECEIPT_IDS, on_arrival, stored_profiles
+from redeemark.streaming.scoring import SCORES, on_arrival, stored_profiles
 from redeemark.streaming.sinks import RunningJob, StreamFolder
 from redeemark.streaming.till_feed import CLOSING_DAYS
 
@@ -37,7 +38,7 @@ UPDATE = replace(REFIT, rounds=3)
 # The days on which a replay starts a new batch.
 REPLAY_CUTS = (date(2016, 7, 22), date(2016, 7, 27))
 
-_SCORES = {**{name: SCORING_LOG[name] for name in RECEIPT_IDS}, "model_version": INT, "raw_score": DOUBLE}
+_RECEIPTS = {"merchant_id": LONG, **SCORING_SET, COPIES: LONG}
 
 
 def stream_refit_ranker(
@@ -77,9 +78,9 @@ class OnlineRanker:
     def __init__(self, folder: StreamFolder, profiles: Profiles, start: Ensemble, settings: BoostSettings) -> None:
         spark, path = folder.spark, folder.path
         self._profiles, self._settings = profiles, settings
-        self._receipts = StoredTable(spark, f"{path}/receipts", {"merchant_id": LONG, **SCORING_SET}, "batch")
+        self._receipts = StoredTable(spark, f"{path}/receipts", _RECEIPTS, "batch")
         self._messages = StoredTable(spark, f"{path}/messages", OFFLINE_FEED, "batch")
-        self.scores = StoredTable(spark, f"{path}/scores", _SCORES, "batch")
+        self.scores = StoredTable(spark, f"{path}/scores", {**SCORES, "model_version": INT}, "batch")
         self.models = ModelStore(spark, path)
         self.models.save(start, {"learnt_through": None}, version=0)
 
@@ -91,7 +92,7 @@ class OnlineRanker:
 
         version = max(number for number in self.models.versions.parts() if number <= batch)
         model = self.models.load(version)
-        scored = self._receipts.read([batch]).withColumn("raw_score", raw_score(model))
+        scored = untally(self._receipts.read([batch])).withColumn("raw_score", raw_score(model))
         self.scores.write(scored.withColumn("model_version", F.lit(version)), batch)
         if not self.models.versions.has(batch + 1):
             self._learn(model, version, batch)
@@ -108,7 +109,7 @@ class OnlineRanker:
             matured = max(matured, learnt_through)
             unlearnt = unlearnt.where((day > learnt_through) | (F.col("batch") >= version))
 
-        ripe = unlearnt.where(day <= matured).drop("batch").distinct()
+        ripe = unlearnt.where(day <= matured).drop("batch", COPIES).distinct()
         reported = with_reported_date(ripe, self._messages.read().where(day <= matured))
         rows = materialize(reported.withColumn("label", redeemed_in_time().cast("int")))
         if has_both_classes(rows):

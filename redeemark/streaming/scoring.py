@@ -14,14 +14,16 @@ from redeemark.operators.assembly import add_weekday_flags, attach_profiles
 from redeemark.operators.coupons import add_calendar_fields, decode_discounts
 from redeemark.operators.folds import SCORING_FOLD, Fold, receipts_to_score
 from redeemark.operators.profiles import Profiles, activity
+from redeemark.operators.tallies import COPIES, tally, untally
 from redeemark.parallel import run_together
 from redeemark.plans.features.inputs import history
-from redeemark.schemas import CONTEXT_FEATURES, columns_of
+from redeemark.schemas import CONTEXT_FEATURES, DAY, DOUBLE, LONG, columns_of
 from redeemark.sources.tables import StoredTable
+from redeemark.sources.workspace import cached
 from redeemark.streaming.arrivals import replay
 from redeemark.streaming.sinks import RunningJob, StreamFolder
 
-RECEIPT_IDS = ("user_id", "merchant_id", "coupon_id", "date_received")
+SCORES = {"user_id": LONG, "merchant_id": LONG, "coupon_id": LONG, "date_received": DAY, "raw_score": DOUBLE}
 
 
 def stream_score_receipts(
@@ -35,13 +37,18 @@ def stream_score_receipts(
 
 def start_scoring(receipts: DataFrame, profiles: Profiles, model: Ensemble, folder: StreamFolder) -> RunningJob:
     """Append each receipt's raw score to the table ``scores``. The stream keeps no state."""
-    scores = on_arrival(receipts, profiles).select(*RECEIPT_IDS, raw_score(model).alias("raw_score"))
-    return folder.append(scores, "scores")
+    scores, score = StoredTable(folder.spark, f"{folder.path}/scores", SCORES, "batch"), raw_score(model)
+
+    def score_batch(arrived: DataFrame, batch: int) -> None:
+        with cached(on_arrival(arrived, profiles).withColumn("raw_score", score).select(*SCORES, COPIES)) as scored:
+            scores.write(untally(scored), batch)
+
+    return RunningJob([folder.for_each_batch(receipts, "scores", score_batch)], scores.read)
 
 
 def on_arrival(receipts: DataFrame, profiles: Profiles) -> DataFrame:
-    """The model inputs as known when a receipt arrives. Its context depends on receipts to come, and is null."""
-    decoded = add_calendar_fields(decode_discounts(receipts_to_score(receipts)))
+    """Tallies of the receipts with the model inputs known on arrival. Context needs later receipts, and is null."""
+    decoded = add_calendar_fields(decode_discounts(tally(receipts_to_score(receipts))))
     unknown = {name: F.lit(None).cast(kind) for name, kind in CONTEXT_FEATURES.items()}
     return add_weekday_flags(attach_profiles(decoded, profiles)).withColumns(unknown)
 

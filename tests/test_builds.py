@@ -84,7 +84,7 @@ def test_the_merged_log_does_not_depend_on_the_order_or_repetition_of_batches(sp
     for batch in (feed.where(F.xxhash64("message_id") < 0), feed, feed):
         till_feed.apply_feed(log, batch)
     assert log.changes([3]).count() == 0
-    assert_matches_sql(log.read().select(*OFFLINE_LOG, "outcome"), statement("merge_feed_into_log"), odd_dir)
+    assert_matches_sql(till_feed.merged_rows(log), statement("merge_feed_into_log"), odd_dir)
 
 
 def test_a_refresh_writes_only_changed_profiles_and_a_replay_none(spark, odd_dir, out_dir):

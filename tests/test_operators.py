@@ -13,6 +13,7 @@ from redeemark.operators.components import connected_components
 from redeemark.operators.correlation import pairwise_correlations
 from redeemark.operators.factors import solve_factors
 from redeemark.operators.ordering import exact_quantiles, scale_to_unit
+from redeemark.operators.tallies import COPIES_PER_PIECE, tally, untally
 from redeemark.schemas import DOUBLE, INT, LONG
 from redeemark.sources.literals import literal_table
 from tests import brute_force
@@ -83,6 +84,13 @@ def test_scaling_to_the_unit_range(spark, values, scaled):
     assert_same_rows(scale_to_unit(literal_table(spark, {"x": DOUBLE}, zip(values)), "x"), zip(scaled))
 
 
+def test_a_large_tally_is_restored_by_several_tasks(spark):
+    counts = list(enumerate([1, 3, COPIES_PER_PIECE, COPIES_PER_PIECE + 1, 12 * COPIES_PER_PIECE]))
+    rows = untally(literal_table(spark, {"key": INT, "copies": LONG}, counts))
+    assert_same_rows(tally(rows), counts)
+    assert rows.where("key = 4").select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_correlations_of_large_and_partly_constant_columns(spark):
     small = np.random.default_rng(0).integers(0, 5, (2, 400)).astype(float)
     columns = {
