@@ -1,8 +1,9 @@
 """Connected components by repeated contraction (Lacki, Mirrokni and Wlodarczyk, 2018).
 
-In each step every node takes the name of the neighbour, itself included, that comes first in a random order, and
-nodes with one name merge. The graph shrinks by a constant factor per step even along long chains, and a hub costs
-nothing extra, because no neighbourhood is ever gathered in one place.
+In each step every node takes the name of the neighbour, itself included, that comes first in some order, and nodes
+with one name merge. Steps alternate between the nodes' own order, which collapses a star around its smallest node at
+once, and a random order, which shrinks even long chains by a constant factor. A hub costs nothing extra, because no
+neighbourhood is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component``, named after one of its nodes, for every ``node`` of the undirected edges ``a``-``b``."""
     steps = []
     while not steps or not edges.isEmpty():
-        renaming = materialize(_first_neighbours(edges, seed=len(steps)))
+        renaming = materialize(_first_neighbours(edges, step=len(steps)))
         steps.append(renaming)
         edges = materialize(_contracted(edges, renaming))
 
@@ -29,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    rank_a, rank_b = (F.xxhash64(F.lit(step), end) if step % 2 else F.col(end) for end in ("a", "b"))
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("first"),

@@ -8,7 +8,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from redeemark.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("working_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session that names none gets a temporary one."""
@@ -35,20 +38,32 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/redeemark/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and read from there.
+def materialize(rows: DataFrame, until: ExitStack | None = None, **options: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, written with ``options``, and read from there.
 
     This cuts the lineage, lets later steps read only the columns they need, and gives the planner the true size.
-    The table goes into a new folder of its own, which is removed when the application ends.
+    The table goes into a new folder of its own. That is removed when ``until`` closes, else at the end of the
+    enclosing :func:`working_tables` block, else when the application ends.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(path)
     file_system, own_folder = files.locate(spark, path)
-    file_system.deleteOnExit(own_folder)
+    if scope := until or _open_scope.get():
+        scope.callback(file_system.delete, own_folder, True)
+    rows.write.mode("errorifexists").options(**options).parquet(path)
+    if not scope:
+        file_system.deleteOnExit(own_folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Remove, at the end of the block, the tables that this thread materialized inside it."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which keeps their partitions as they are."""
     shared_folder(rows.sparkSession)
