@@ -66,15 +66,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of every document lies in the sequences of 2,048 tokens."""
-    return packing_manifest(corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of every document lies in the sequences of 2,048 tokens, with a checksum for its ids."""
+    return pack_pieces(document_pieces(corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum for their ids. The folder defaults to ``$TOKENIZER_DIR``."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces of token ids, and the checksum of each. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     pieces = token_pieces(docs, tokenizer_file, END_OF_DOCUMENT)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql.types import LongType
 from redeemark.llm.packing_plan import Pattern, plan_packing
 from redeemark.llm.tables import carried, stage
 from redeemark.llm.tokens import ID_TYPE
-from redeemark.operators.joins import lookup
 from redeemark.operators.ordering import sum_before
 from redeemark.sources.literals import literal_table
 
@@ -90,4 +89,4 @@ def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     numbered = salted.withColumn(
         "number", F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "start"))
     )
-    return lookup(numbered, offsets, ["length", "salt"]).withColumn("rank", F.col("before") + F.col("number") - 1)
+    return numbered.join(offsets, ["length", "salt"]).withColumn("rank", F.col("before") + F.col("number") - 1)
