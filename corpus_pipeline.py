@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemark.llm.contamination import drop_contaminated
-from redeemark.llm.jobs import packing_manifest
+from redeemark.llm.jobs import document_pieces
+from redeemark.llm.packing import pack_pieces
 from redeemark.llm.repeats import remove_repeats
 from redeemark.llm.simhash import drop_near_duplicates
 from redeemark.llm.tables import corpus_table, stage
@@ -39,8 +40,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2,048 tokens."""
-    return packing_manifest(docs)
+    """Tokenize the documents and place their pieces, ids included, in sequences of 2,048 tokens."""
+    return pack_pieces(document_pieces(docs))
 
 
 STAGES = [
