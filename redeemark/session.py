@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
+"""A Spark session with the settings that suit these jobs."""
 
 from __future__ import annotations
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,8 +11,6 @@ from redeemark.operators.joins import lookup
 from redeemark.sources import files
 from redeemark.sources.logs import raw_table
 
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
-
 
 def export_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines of ``source``: a data folder that has the table ``log_lines``, or else a drop folder of real files."""
@@ -30,7 +27,8 @@ def folder_lines(spark: SparkSession, folder: str, only: Sequence[str] | None =
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"The drop folder {folder} is absent.")
-    paths = [folder] if only is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in only]
+    files.refuse_hidden_csv(spark, folder)
+    paths = [folder] if only is None else [files.literal(path) for path in only]
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("url"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for ``path``."""
@@ -32,6 +35,29 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
+def refuse_hidden_csv(spark: SparkSession, folder: str) -> None:
+    """Name the CSV files under ``folder`` that Spark would silently skip, because a name starts with ``_`` or ``.``."""
+    file_system, level, hidden = locate(spark, folder)[0], literal(folder), []
+    while file_system.globStatus(locate(spark, f"{level}/*")[1]):
+        hidden += find(spark, f"{level}/[_.]*.csv") + find(spark, f"{level}/[_.]*/*.csv")
+        level += "/*"
+    if hidden:
+        raise ValueError(f"Spark skips names that start with _ or a dot. Rename or move {', '.join(hidden)}.")
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    file_system, target = locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(locate(spark, path)[1], target):
+        raise OSError(f"{path} could not be moved to {new_path}.")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file. It is an error if it exists."""
     file_system, location = locate(spark, path)

@@ -19,6 +19,10 @@ from redeemark.schemas import DAY, INT, TEXT, columns_of, struct_of
 from redeemark.sources import files
 from redeemark.sources.formats import HEADERLESS_CSV
 
+# The session setting that tells every job whether CSV logs start with a header.
+HEADER_SETTING = "spark.redeemark.csv.header"
+_HEADER_CHOICES = {"true": True, "false": False, "detect": None}
+
 # The columns that may arrive as exported text, and the type each is read as.
 _TEXT_FIELDS = {"coupon_id": TEXT, "discount_rate": TEXT, "distance": INT, "date_received": DAY, "date": DAY}
 
@@ -44,18 +48,33 @@ def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if files.exists(spark, parquet):
         return spark.read.schema(struct_of(STORED_COLUMNS[name])).parquet(parquet)
     if name in LOG_NAMES and files.exists(spark, csv):
-        first_file = next(iter(files.find(spark, f"{csv}/*.csv")), csv)
-        return read_log_csv(spark, csv, name, header="user_id" in files.first_line(spark, first_file).lower())
+        return read_log_csv(spark, csv, name, _HEADER_CHOICES[spark.conf.get(HEADER_SETTING, "detect")])
     raise FileNotFoundError(f"The input table {name} is absent: there is nothing at {parquet}.")
 
 
-def read_log_csv(spark: SparkSession, path: str, name: str, header: bool) -> DataFrame:
+def read_log_csv(spark: SparkSession, path: str, name: str, header: bool | None = None) -> DataFrame:
     """A well-formed CSV export of the log ``name``. Columns go by position, and a malformed line stops the job.
 
+    ``header`` says that every file has one, or that none has. By default a header is known by its first field,
+    ``user_id`` in any case, so files with and without one may be mixed.
     Exports that may be damaged belong in a drop folder, whose ingestion sets bad lines aside.
     """
-    reader = HEADERLESS_CSV.reader(spark).schema(struct_of(STORED_COLUMNS[name]))
-    return reader.options(header=header, enforceSchema=True).load(path)
+    files.refuse_hidden_csv(spark, path)
+    columns, reader = STORED_COLUMNS[name], HEADERLESS_CSV.reader(spark).options(
+        header=bool(header), enforceSchema=True
+    )
+    if header is not None:
+        return reader.schema(struct_of(columns)).load(path)
+
+    def number(column: str) -> Column:
+        refusal = F.raise_error(F.concat(F.lit(f"Malformed {column} in {path}: "), column))
+        return F.when(F.col(column) != "", F.coalesce(F.col(column).try_cast(columns[column]), refusal))
+
+    fields = reader.schema(struct_of(dict.fromkeys(columns, TEXT))).load(path)
+    is_header = F.col("user_id").rlike(r"(?i)\A\W*user_id\W*\z").eqNullSafe(True)
+    return fields.where(~is_header).withColumns(
+        {column: number(column) for column, kind in columns.items() if kind != TEXT}
+    )
 
 
 def typed_log(log: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Output tables that are safe to stop, rerun and replay.
 
-A table is a folder of numbered parts: folds, stream batches or versions. Each write goes to a new folder
-``<table>/<part column>=<number>/attempt=<id>`` and counts only once a marker file lies in it. Readers therefore see a
-part whole or not at all, and a rerun replaces a half-written part without overwriting or deleting anything.
-A table has one writer at a time.
+A table is a folder of numbered parts: folds, stream batches or versions. Each write goes to a draft folder that Spark's
+readers skip. When it is whole it moves to ``<table>/<part column>=<number>/attempt=<id>`` and gets a marker file,
+without which it doesn't count. A rerun thus replaces a half-written part without overwriting or deleting anything, and
+a plain Spark read of the table sees each part once. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from redeemark.schemas import INT, TEXT, Columns, columns_of, struct_of
 from redeemark.sources import files
-from redeemark.sources.formats import PARQUET, FileFormat
+from redeemark.sources.formats import CSV, PARQUET, FileFormat
 from redeemark.sources.literals import literal_table
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -29,23 +29,25 @@ ABOUT_FILE = "_about.json"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of write-once parts, numbered by ``part_column``."""
+    """A table of write-once parts, numbered by ``part_column``. Each has subfolders by the columns ``split_by``."""
 
     spark: SparkSession
     path: str
     columns: Columns
     part_column: str = "version"
     file_format: FileFormat = PARQUET
+    split_by: tuple[str, ...] = ()
 
-    def parts(self) -> dict[int, str]:
-        """The folder of each complete part, by number. Partial writes and stray files are ignored."""
-        markers = files.find(self.spark, f"{self._folder('*', '*')}/{COMPLETE_MARKER}")
+    def parts(self, among: Collection[int] | None = None) -> dict[int, str]:
+        """The folder of each complete part, or of those ``among`` some numbers. Partial writes are ignored."""
+        patterns = (f"{self._folder(number, '*')}/{COMPLETE_MARKER}" for number in (["*"] if among is None else among))
+        markers = [marker for pattern in patterns for marker in files.find(self.spark, pattern)]
         name = re.compile(rf"(.*/{self.part_column}=([0-9]+)/attempt=[^/]+)/{COMPLETE_MARKER}")
         return {int(found[2]): found[1] for found in map(name.fullmatch, markers) if found}
 
     def has(self, number: int) -> bool:
         """Whether that part is complete."""
-        return bool(files.find(self.spark, f"{self._folder(number, '*')}/{COMPLETE_MARKER}"))
+        return bool(self.parts([number]))
 
     def latest(self) -> int:
         """The highest number of a complete part."""
@@ -63,11 +65,11 @@ class StoredTable:
             number = max(self.parts(), default=0) + 1
         elif self.has(number):
             return number
-        folder = self._folder(number, uuid.uuid4().hex)
-        self.file_format.writer(rows.selectExpr(*self.columns)).save(folder)
+        draft, writer = self._hidden("unfinished"), self.file_format.writer(rows.selectExpr(*self.columns))
+        (writer.partitionBy(*self.split_by) if self.split_by else writer).save(draft)
         if about is not None:
-            files.write_text(self.spark, f"{folder}/{ABOUT_FILE}", json.dumps(about))
-        files.write_text(self.spark, f"{folder}/{COMPLETE_MARKER}")
+            files.write_text(self.spark, f"{draft}/{ABOUT_FILE}", json.dumps(about))
+        self._complete(number, draft)
         return number
 
     def write_parts(self, rows: DataFrame, numbers: Collection[int]) -> None:
@@ -75,21 +77,21 @@ class StoredTable:
         missing = sorted(set(numbers) - set(self.parts()))
         if not missing:
             return
-        attempt = uuid.uuid4().hex
         if len(missing) < len(numbers):
             rows = rows.where(F.col(self.part_column).isin(missing))
-        placed = rows.selectExpr(*self.columns, self.part_column).withColumn("attempt", F.lit(attempt))
-        self.file_format.writer(placed).partitionBy(self.part_column, "attempt").mode("append").save(self.path)
+        drafts, placed = self._hidden("unfinished"), rows.selectExpr(*self.columns, self.part_column)
+        self.file_format.writer(placed).partitionBy(self.part_column, *self.split_by).save(drafts)
         for number in missing:
-            folder = self._folder(number, attempt)
-            if files.exists(self.spark, folder):
-                files.write_text(self.spark, f"{folder}/{COMPLETE_MARKER}")
+            if files.exists(self.spark, draft := f"{drafts}/{self.part_column}={number}"):
+                self._complete(number, draft)
             else:
                 self.write(literal_table(self.spark, self.columns), number)
+        file_system, own_folder = files.locate(self.spark, drafts)
+        file_system.delete(own_folder, True)
 
     def read_parts(self, numbers: Collection[int] | None = None) -> DataFrame:
         """The given parts, by default all complete ones, with the part column in front."""
-        parts = self.parts()
+        parts = self.parts(numbers)
         numbers = sorted(parts if numbers is None else numbers)
         if absent := [number for number in numbers if number not in parts]:
             raise FileNotFoundError(f"{self.path} has no complete {self.part_column} {', '.join(map(str, absent))}.")
@@ -105,23 +107,51 @@ class StoredTable:
 
     def header(self, number: int) -> list[str]:
         """The column names of that part, in the order its files have them."""
-        return list(self._columns_in(self.parts()[number]))
+        return list(self._columns_in(self.parts([number])[number]))
 
     def about(self, number: int) -> dict[str, Any]:
         """What was stored beside that part."""
-        return json.loads(files.first_line(self.spark, f"{self.parts()[number]}/{ABOUT_FILE}"))
+        return json.loads(files.first_line(self.spark, f"{self.parts([number])[number]}/{ABOUT_FILE}"))
 
     def _folder(self, number: int | str, attempt: str) -> str:
         return f"{self.path}/{self.part_column}={number}/attempt={attempt}"
 
+    def _hidden(self, state: str) -> str:
+        return f"{self.path}/_{state}-{uuid.uuid4().hex}"
+
+    def _complete(self, number: int, draft: str) -> None:
+        """Publish a draft. An attempt that was stopped on its way in is kept, under a name that readers skip."""
+        for stopped in files.find(self.spark, self._folder(number, "*")):
+            if files.exists(self.spark, f"{stopped}/{COMPLETE_MARKER}"):
+                raise FileExistsError(f"Another writer has completed {stopped} meanwhile.")
+            files.rename(self.spark, stopped, self._hidden("stopped"))
+        folder = self._folder(number, uuid.uuid4().hex)
+        files.rename(self.spark, draft, folder)
+        files.write_text(self.spark, f"{folder}/{COMPLETE_MARKER}")
+
     def _columns_in(self, folder: str) -> Columns:
-        """The columns in the order of the first file's header. Spark checks every other file against it."""
-        if not self.file_format.has_header:
-            return self.columns
-        header = files.first_line(self.spark, files.find(self.spark, f"{folder}/*.csv")[0]).split(",")
-        if lacking := [name for name in self.columns if name not in header]:
-            raise ValueError(f"The files in {folder} lack the columns {', '.join(lacking)}.")
-        return {name: self.columns.get(name, TEXT) for name in header}
+        return _by_header(self.spark, folder, self.columns) if self.file_format.has_header else self.columns
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file, or of the first in a folder."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is nothing at {path}.")
+    first_file = next(iter(files.find(spark, f"{path}/*.csv")), path)
+    return files.first_line(spark, first_file).removeprefix("\ufeff").split(",")
+
+
+def read_csv_table(spark: SparkSession, path: str, columns: Columns, file_format: FileFormat = CSV) -> DataFrame:
+    """The ``columns`` of any CSV file with a header, or of a folder of such files, found by their names."""
+    return file_format.reader(spark).schema(struct_of(_by_header(spark, path, columns))).load(path).select(*columns)
+
+
+def _by_header(spark: SparkSession, path: str, columns: Columns) -> Columns:
+    """The columns in the order of the first file's header. Spark checks every other file against it."""
+    header = csv_header(spark, path)
+    if lacking := [name for name in columns if name not in header]:
+        raise ValueError(f"The files in {path} lack the columns {', '.join(lacking)}.")
+    return {name: columns.get(name, TEXT) for name in header}
 
 
 def publish(

@@ -64,12 +64,6 @@ def working_tables() -> Iterator[None]:
         yield
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, which keeps their partitions as they are."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions inside the block. A lost part is computed again."""

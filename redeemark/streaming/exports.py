@@ -11,6 +11,7 @@ from redeemark.operators.validation import ACCEPTED, LAYOUTS, REJECTED, SKIPPED,
 from redeemark.parallel import run_together
 from redeemark.plans.ingest.exports import route_lines
 from redeemark.schemas import LONG, TEXT
+from redeemark.sources import files
 from redeemark.sources.exports import folder_lines
 from redeemark.sources.tables import StoredTable
 from redeemark.sources.workspace import cached
@@ -38,6 +39,7 @@ def start_line_ingestion(lines: DataFrame, folder: StreamFolder) -> RunningJob:
 def start_drop_folder_ingestion(drop_dir: str, folder: StreamFolder) -> RunningJob:
     """The same for real files that land under ``drop_dir``. The stream carries only their paths."""
     spark = folder.spark
+    files.refuse_hidden_csv(spark, drop_dir)
     reader = spark.readStream.format("binaryFile").schema(_LANDED_FILE)
     landed = reader.load(drop_dir, recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH).select("path")
 

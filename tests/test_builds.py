@@ -38,7 +38,9 @@ def test_a_stopped_build_keeps_complete_tables_and_ends_like_an_unbroken_one(spa
     splits = {(fold, role) for fold in (1, 2, 3) for role in ("history", "candidate")}
     assert len(report) == 24 and kept == splits | {(1, name) for name in FEATURE_TABLES}
     finished = file_times(out_dir)
-    assert all(finished[path] == time for path, time in before.items() if "attempt=" in str(path))
+    assert all(finished[path] == time for path, time in before.items() if path != partial)
+    read_plainly = spark.read.csv(stages.table("user_features").path, header=True)
+    assert read_plainly.count() == sum(row.row_count for row in report if row.table_name == "user_features")
     assert_matches_sql(stages.table("user_features").read_parts(), statement("user_features"), odd_dir)
     assert_matches_sql(stages.table(TRAINING_SET).read_parts(), statement("training_set"), odd_dir)
     assert_matches_sql(stages.table(SCORING_SET).read(), statement("scoring_set"), odd_dir)

@@ -55,6 +55,15 @@ def test_a_watched_drop_folder_is_ingested_across_restarts(spark, tmp_path, out_
     assert_matches_sql(log_table(spark, out_dir, OFFLINE).read(), statement("ingest_offline_files"), odd_dir)
 
 
+@pytest.mark.parametrize("name", ["offline/_late.csv", "offline/.late.csv", "offline/_old/late.csv"])
+def test_a_file_that_spark_would_skip_is_named(spark, tmp_path, out_dir, name):
+    folder = drop_files(tmp_path / "drop", [(name, 1, "1,2,null,null,0,null,20160101")])
+    with pytest.raises(ValueError, match=name):
+        ingest_offline_files(spark, folder)
+    with pytest.raises(ValueError, match=name):
+        start_drop_folder_ingestion(folder, StreamFolder(spark, out_dir))
+
+
 def test_an_absent_drop_folder_is_named(spark, out_dir):
     with pytest.raises(FileNotFoundError, match="drop folder"):
         ingest_offline_files(spark, out_dir)
