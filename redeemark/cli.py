@@ -10,9 +10,9 @@ from dataclasses import replace
 from typing import Any
 
 from redeemark.catalog import Job, jobs
-from redeemark.models.settings import PRODUCTION_SCHEDULES
 from redeemark.session import build_session, single_machine_settings
 from redeemark.sources.formats import CSV, PARQUET
+from redeemark.sources.logs import HEADER_SETTING
 from redeemark.sources.tables import publish
 
 _FORMATS = {"csv": CSV, "parquet": PARQUET}
@@ -32,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("redeemark").setLevel(logging.INFO)
     spark = build_session(f"redeemark {options.job}", single_machine_settings(options.local) if options.local else None)
+    if options.header:
+        spark.conf.set(HEADER_SETTING, options.header)
     try:
         result = job(spark, options.folder, **keywords)
     except FileNotFoundError as error:
@@ -45,8 +47,7 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     keywords = _given(out_dir=options.out, model_dir=options.model, file_format=_FORMATS.get(options.format))
     schedule = _given(rounds=options.rounds, learning_rate=options.learning_rate, patience=options.patience)
     if "settings" in parameters:
-        default = parameters["settings"].default
-        keywords["settings"] = replace(PRODUCTION_SCHEDULES.get(default, default), **schedule)
+        keywords["settings"] = replace(parameters["settings"].default, **schedule)
     else:
         keywords |= schedule
     if unknown := [name for name in keywords if name not in parameters]:
@@ -71,6 +72,7 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--out", help="where the job keeps its tables; give the same folder again to resume")
     parser.add_argument("--model", help="a training job's --out folder, to use instead of the table model_trees")
     parser.add_argument("--format", choices=_FORMATS, help="the file format of stage tables")
+    parser.add_argument("--header", choices=["true", "false", "detect"], help="whether CSV logs start with a header")
     parser.add_argument("--rounds", type=int, help="the number of boosting rounds")
     parser.add_argument("--learning-rate", type=float, help="the weight of each new tree")
     parser.add_argument("--patience", type=int, help="boosting rounds without gain before training stops")

@@ -1,29 +1,35 @@
 """Training rows in the form that boosting passes over again and again.
 
 Inputs are cut into at most 255 bins, so a row takes one byte per input. Rows are dealt into blocks by a hash of their
-content. Each block is thus a random sample of the whole table: pairs drawn inside blocks stand for pairs from one
-global ranking list, no block is larger for a hot user or merchant, and the blocks are the same on any cluster.
+content, so no block is larger for a hot user or merchant, and the blocks are the same on any cluster.
+
+Blocks are an RDD, because only RDDs can be zipped. That lets the bins be written once, while the scores that go with
+them are checkpointed on their own and rejoin them without a shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import operator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redeemark.models.losses import SCORE_CELLS, score_histogram
 from redeemark.models.scoring import ROUND_COUNTS, counts_after_each_tree
 from redeemark.models.trees import MISSING_BIN, Ensemble, TreeArrays, add_trees
 from redeemark.operators.matrix import as_matrix, input_array, input_values
-from redeemark.operators.ordering import ranked_values
-from redeemark.sources.workspace import checkpoint
+from redeemark.operators.ordering import with_running_totals
+from redeemark.operators.tallies import COPIES, tally
+from redeemark.sources.workspace import shared_folder
 
-VALUE_BINS = 255
 ROWS_PER_BLOCK = 8192
 MAX_BLOCKS_PER_TASK = 128
 
@@ -34,31 +40,51 @@ _STORED_BLOCK = "number int, positive binary, bins binary, scores binary"
 
 BinEdges = Mapping[str, np.ndarray]
 
+# Some thousand rows: the block's number, their classes, their bin per input, and their scores so far.
+# A plain tuple, which executors can unpickle without this package.
+Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+
+
+def bin_edges(rows: DataFrame, inputs: Sequence[str], bins: int) -> BinEdges:
+    """For each input, the smallest value of every bin, ascending.
+
+    Every value has a bin of its own if they fit. Otherwise all ``bins`` are used, with about equal numbers of rows.
+    """
+    counts = tally(input_values(rows, inputs).where(F.col("value").isNotNull())).withColumn("values", F.lit(1))
+    ranked = with_running_totals(counts, ["place"], F.col("value"), [COPIES, "values"])
+    by_rows = F.floor((F.col("copies_before") + F.col(COPIES) / 2) * 4 * bins / F.col("copies_total"))
+    by_values = F.floor(F.col("values_before") * bins / F.col("values_total"))
+    cells = ranked.groupBy("place", by_rows, by_values).agg(F.min("value").alias("start"), F.sum(COPIES).alias("rows"))
+    places, starts, sizes = map(np.array, cells.select("place", "start", "rows").toArrow().sort_by("start").columns)
+    return {name: _merged(starts[places == place], sizes[places == place], bins) for place, name in enumerate(inputs)}
 
-class Block(NamedTuple):
-    """Some thousand rows: their classes, their bin per input, and their scores so far."""
 
-    number: int
-    positive: np.ndarray
-    bins: np.ndarray
-    scores: np.ndarray
+def _merged(starts: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarray:
+    """The starts that remain when the two lightest neighbours are merged until ``bins`` are left."""
+    borders = np.append(0, np.cumsum(sizes))
+    while len(starts) > bins:
+        needless = np.argmin(borders[2:] - borders[:-2]) + 1
+        starts, borders = np.delete(starts, needless), np.delete(borders, needless)
+    return starts
 
 
-def bin_edges(rows: DataFrame, inputs: Sequence[str]) -> BinEdges:
-    """For each input, the smallest value of every bin, ascending. Bins hold about equal numbers of rows."""
-    ranked = ranked_values(input_values(rows, inputs), ["place"])
-    middle_rank = (F.col("copies_before") + F.col("copies") / 2) / F.col("copies_total")
-    starts = ranked.groupBy("place", F.floor(middle_rank * VALUE_BINS)).agg(F.min("value").alias("start")).toArrow()
-    places, values = np.array(starts["place"]), np.array(starts["start"])
-    return {name: np.sort(values[places == place]) for place, name in enumerate(inputs)}
+def total(items: RDD, measure: Callable[[Any], np.ndarray], shape: int | tuple[int, ...]) -> np.ndarray:
+    """The sum of ``measure`` over all items: within each task first, then up a tree of tasks."""
+    depth = max(1, math.ceil(math.log(max(items.getNumPartitions(), 1), FAN_IN)))
+    return np.zeros(shape) + items.map(measure).treeAggregate(0, operator.add, operator.add, depth)
 
 
 @dataclass(frozen=True)
 class BlockTable:
-    """Blocks in a reliable checkpoint, cached on the executors until :meth:`release`."""
+    """The ``stored`` blocks in a reliable checkpoint, and the ``current`` ones, cached until :meth:`release`.
 
-    stored: DataFrame
-    tasks: int
+    ``digest`` identifies the rows whatever their order.
+    """
+
+    spark: SparkSession
+    stored: RDD
+    current: RDD
+    digest: tuple[int, int]
 
     @classmethod
     def pack(cls, rows: DataFrame, edges: BinEdges, start: Ensemble) -> BlockTable:
@@ -73,62 +99,78 @@ class BlockTable:
             above = [np.searchsorted(edges[name][1:], values, "right") for name, values in zip(inputs, matrix.T)]
             bins = np.where(np.isnan(matrix), MISSING_BIN, np.transpose(above) + 1).astype(np.uint8)
             positive, scores = np.array(members["label"]) == 1, add_trees(base_score, trees, matrix)
-            return pa.Table.from_batches([_to_arrow(Block(members["number"][0].as_py(), positive, bins, scores))])
+            parts = {"positive": positive, "bins": bins, "scores": scores}
+            return pa.table(
+                {"number": members["number"][:1], **{name: [part.tobytes()] for name, part in parts.items()}}
+            )
 
-        blocks = max(1, math.ceil(rows.count() / ROWS_PER_BLOCK))
+        hashed = rows.select(F.xxhash64("*").alias("hash"), "label", input_array(inputs).alias("inputs"))
+        size, checksum = hashed.agg(F.count("*"), F.bit_xor("hash")).first()
+        blocks = max(1, math.ceil(size / ROWS_PER_BLOCK))
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = math.ceil(blocks / min(math.ceil(blocks / cores), MAX_BLOCKS_PER_TASK))
-        hashed = rows.select(F.xxhash64("*").alias("hash"), "label", input_array(inputs).alias("inputs"))
         dealt = hashed.withColumn("number", F.pmod("hash", blocks).cast("int")).repartitionById(tasks, "number")
-        return cls(checkpoint(dealt.groupBy("number").applyInArrow(pack_block, _STORED_BLOCK)).persist(), tasks)
-
-    def total(self, measure: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
-        """The sum of ``measure`` over all blocks: within each task first, then up a tree of tasks."""
-
-        def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"sums": [sum(map(measure, _from_arrow(batches)), np.zeros(size)).tobytes()]})
-
-        def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["sums"])
-            yield pa.record_batch({"sums": [sum(parts, np.zeros(size)).tobytes()]})
-
-        sums, tasks = self.stored.mapInArrow(add_blocks, "sums binary"), self.tasks
-        while tasks > FAN_IN:
-            tasks = math.ceil(tasks / FAN_IN)
-            sums = sums.repartition(tasks).mapInArrow(add_sums, "sums binary")
-        return sum((np.frombuffer(row.sums) for row in sums.collect()), np.zeros(size))
+        shared_folder(rows.sparkSession)
+        stored = _checkpointed(
+            _cached(dealt.groupBy("number").applyInArrow(pack_block, _STORED_BLOCK).rdd.map(_as_block))
+        )
+        return cls(rows.sparkSession, stored, stored, (size, checksum))
+
+    @contextmanager
+    def derived(self, derive: Callable[[Block], Any]) -> Iterator[RDD]:
+        """What ``derive`` makes of each block, cached for the passes inside the block."""
+        items = _cached(self.current.map(derive))
+        try:
+            yield items
+        finally:
+            items.unpersist()
+
+    def histogram(self, trees: Sequence[TreeArrays]) -> np.ndarray:
+        """The histogram of all scores by class, after the further ``trees``."""
+
+        def count(block: Block) -> np.ndarray:
+            _, positive, bins, scores = block
+            return score_histogram(add_trees(scores, trees, bins), positive)
+
+        return total(self.current, count, (2, SCORE_CELLS))
 
     def counts_by_round(self, trees: Sequence[TreeArrays]) -> DataFrame:
         """Class counts by score after each of the further ``trees``, ready for an exact AUC."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _from_arrow(batches):
-                yield from counts_after_each_tree(block.scores, trees, block.bins, block.positive)
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                _, positive, bins, scores = _as_block(row.values())
+                yield from counts_after_each_tree(scores, trees, bins, positive)
 
-        return self.stored.mapInArrow(count, ROUND_COUNTS)
+        rows = self.current.map(lambda block: (block[0], *(part.tobytes() for part in block[1:])))
+        return self.spark.createDataFrame(rows, _STORED_BLOCK).mapInArrow(count, ROUND_COUNTS)
 
     def advanced(self, trees: Sequence[TreeArrays]) -> BlockTable:
-        """A new table whose scores include the further ``trees``."""
+        """A new table whose scores include the further ``trees``. Only the scores are written."""
 
-        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _from_arrow(batches):
-                yield _to_arrow(block._replace(scores=add_trees(block.scores, trees, block.bins)))
+        def new_scores(block: Block) -> np.ndarray:
+            _, _, bins, scores = block
+            return add_trees(scores, trees, bins)
 
-        return replace(self, stored=checkpoint(self.stored.mapInArrow(advance, _STORED_BLOCK)).persist())
+        paired = self.stored.zip(_checkpointed(self.current.map(new_scores)))
+        return replace(self, current=_cached(paired.map(lambda pair: (*pair[0][:-1], pair[1]))))
 
     def release(self) -> None:
         """Free the executors' cache."""
-        self.stored.unpersist()
+        self.current.unpersist()
+
+
+def _cached(items: RDD) -> RDD:
+    return items.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _to_arrow(block: Block) -> pa.RecordBatch:
-    arrays = {name: [values.tobytes()] for name, values in block._asdict().items() if name != "number"}
-    return pa.record_batch({"number": pa.array([block.number], pa.int32()), **arrays})
+def _checkpointed(items: RDD) -> RDD:
+    items.checkpoint()
+    items.count()
+    return items
 
 
-def _from_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for number, positive, bins, scores in zip(*batch.columns):
-            classes = np.frombuffer(positive.as_buffer(), bool)
-            matrix = np.frombuffer(bins.as_buffer(), np.uint8).reshape(len(classes), -1)
-            yield Block(number.as_py(), classes, matrix, np.frombuffer(scores.as_buffer()))
+def _as_block(row: Iterable) -> Block:
+    number, positive, bins, scores = row
+    classes = np.frombuffer(positive, bool)
+    return number, classes, np.frombuffer(bins, np.uint8).reshape(len(classes), -1), np.frombuffer(scores)

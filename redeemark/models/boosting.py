@@ -6,6 +6,7 @@ model, and the ranker needs all four. The rows stay on the executors throughout;
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,19 +19,21 @@ from pyspark.sql import functions as F
 
 from redeemark.models.blocks import BinEdges, BlockTable, bin_edges
 from redeemark.models.growing import grow_tree, with_value_thresholds
+from redeemark.models.losses import LOSSES, histogram_auc
+from redeemark.models.progress import Progress
 from redeemark.models.settings import BoostSettings
-from redeemark.models.trees import Ensemble, TreeArrays
+from redeemark.models.trees import Ensemble, Node, TreeArrays
 from redeemark.operators.auc import exact_auc
 from redeemark.operators.joins import stack
 
 logger = logging.getLogger(__name__)
 
-# Scores are written back to the blocks after this many trees; until then each pass adds those trees itself.
+# Scores and trees are saved after this many rounds; until then each round adds the newer trees itself.
 ROUNDS_PER_CHECKPOINT = 10
 
 
 class RoundReport(NamedTuple):
-    """The exact AUC after a boosting round; null for a set that is not watched or lacks a class."""
+    """The AUC after a boosting round; null for a set that is not given or lacks a class."""
 
     round_no: int
     train_auc: float | None
@@ -67,10 +70,10 @@ def prior_model(train: DataFrame) -> Ensemble:
 
 @contextmanager
 def training_data(
-    train: DataFrame, valid: DataFrame | None, inputs: Sequence[str], start: Ensemble
+    train: DataFrame, valid: DataFrame | None, inputs: Sequence[str], bins: int, start: Ensemble
 ) -> Iterator[TrainingData]:
     """Bin distinct rows that have a ``label``. They are read several times, so materialize them first."""
-    edges = bin_edges(train, inputs)
+    edges = bin_edges(train, inputs, bins)
     given = {"train": train} if valid is None else {"train": train, "valid": valid}
     sets = {name: BlockTable.pack(rows, edges, start) for name, rows in given.items()}
     try:
@@ -80,41 +83,56 @@ def training_data(
 
 
 def fit_model(
-    train: DataFrame, settings: BoostSettings, valid: DataFrame | None = None, start: Ensemble | None = None
+    train: DataFrame,
+    settings: BoostSettings,
+    valid: DataFrame | None = None,
+    start: Ensemble | None = None,
+    out_dir: str | None = None,
 ) -> Fit:
     """Train one model, or add trees to ``start``. The rows of ``valid`` are only watched and never fitted."""
     if start is None:
         start = prior_model(train) if settings.loss == "logistic" else Ensemble()
-    with training_data(train, valid, settings.inputs, start) as data:
-        return boost(data, settings)
+    with training_data(train, valid, settings.inputs, settings.value_bins, start) as data:
+        return boost(data, settings, out_dir)
 
 
-def boost(data: TrainingData, settings: BoostSettings) -> Fit:
-    """Add trees until the round limit or until patience runs out; with patience, keep those up to the best round."""
+def boost(data: TrainingData, settings: BoostSettings, out_dir: str | None = None) -> Fit:
+    """Add trees until the round limit or until patience runs out; with patience, keep those up to the best round.
+
+    Progress is kept under ``out_dir``. A later call with the same rows and settings goes on from there, and ends with
+    the model of an unbroken run.
+    """
     if settings.patience and "valid" not in data.sets:
         raise ValueError("Stopping early needs a validation set.")
     if data.start.trees and data.start.inputs != settings.inputs:
         raise ValueError("A model can only be continued with the inputs it has.")
-    trees, curve, advanced = [], [], {}
+    progress = _progress(data, settings, out_dir) if out_dir else None
+    trees, reports = progress.load() if progress else ([], [])
+    curve, unscored, advanced = [RoundReport(*report) for report in reports], list(trees), {}
     try:
         while steps := _rounds_before_next_check(curve, settings):
-            sets, recent = advanced or data.sets, []
-            for _ in range(steps):
-                round_no = len(data.start.trees) + len(trees) + 1
-                nodes = grow_tree(sets["train"], data.edges, recent, round_no, settings)
-                recent.append(TreeArrays(nodes, list(data.edges)))
-                trees.append(with_value_thresholds(nodes, data.edges))
-            watched = {name: blocks for name, blocks in sets.items() if name != "train" or settings.watch_training_auc}
-            curve += _reports(watched, recent, len(curve))
-            if _rounds_before_next_check(curve, settings):
-                outdated, advanced = advanced, {name: blocks.advanced(recent) for name, blocks in sets.items()}
+            if unscored:
+                further, outdated = [TreeArrays(nodes, list(data.edges)) for nodes in unscored], advanced
+                advanced = {name: blocks.advanced(further) for name, blocks in (advanced or data.sets).items()}
                 _release(outdated)
+            unscored, reports = _run_rounds(data, advanced or data.sets, len(curve), steps, settings)
+            trees += unscored
+            curve += reports
+            if progress:
+                progress.add(len(curve), unscored, reports)
     finally:
         _release(advanced)
-    kept = trees[: best_round(curve)] if settings.patience else trees
+    kept = (
+        with_value_thresholds(nodes, data.edges) for nodes in trees[: best_round(curve) if settings.patience else None]
+    )
     return Fit(Ensemble((*data.start.trees, *kept), settings.inputs, data.start.base_score), curve)
 
 
+def _progress(data: TrainingData, settings: BoostSettings, out_dir: str) -> Progress:
+    identity = repr((settings, data.start, [blocks.digest for blocks in data.sets.values()]))
+    return Progress(data.sets["train"].spark, f"{out_dir}/progress/{hashlib.sha256(identity.encode()).hexdigest()}")
+
+
 def _rounds_before_next_check(curve: Sequence[RoundReport], settings: BoostSettings) -> int:
     """No stop can come sooner than ``patience`` rounds after the best so far, so those rounds are measured at once."""
     last = settings.rounds
@@ -123,15 +141,25 @@ def _rounds_before_next_check(curve: Sequence[RoundReport], settings: BoostSetti
     return min(last - len(curve), ROUNDS_PER_CHECKPOINT)
 
 
-def _reports(sets: Mapping[str, BlockTable], recent: Sequence[TreeArrays], rounds_before: int) -> list[RoundReport]:
-    counts = [blocks.counts_by_round(recent).withColumn("set_name", F.lit(name)) for name, blocks in sets.items()]
-    measured = exact_auc(stack(counts), ["round_no", "set_name"]).collect() if counts else []
-    auc = {(row.set_name, row.round_no): row.auc for row in measured}
-    steps = range(1, len(recent) + 1)
-    reports = [RoundReport(rounds_before + step, auc.get(("train", step)), auc.get(("valid", step))) for step in steps]
+def _run_rounds(
+    data: TrainingData, sets: Mapping[str, BlockTable], rounds_before: int, steps: int, settings: BoostSettings
+) -> tuple[list[list[Node]], list[RoundReport]]:
+    """Grow the trees up to the next checkpoint, and measure the sets after each."""
+    trees, recent, auc, histogram = [], [], {}, sets["train"].histogram([])
+    for step in range(1, steps + 1):
+        round_no, loss = len(data.start.trees) + rounds_before + step, LOSSES[settings.loss](histogram)
+        trees.append(grow_tree(sets["train"], data.edges, recent, loss, round_no, settings))
+        recent.append(TreeArrays(trees[-1], list(data.edges)))
+        histogram = sets["train"].histogram(recent)
+        auc["train", step] = histogram_auc(histogram)
+    if settings.exact_training_auc or "valid" in sets:
+        counts = (blocks.counts_by_round(recent).withColumn("set_name", F.lit(name)) for name, blocks in sets.items())
+        measured = exact_auc(stack(counts), ["round_no", "set_name"]).collect()
+        auc |= {(row.set_name, row.round_no): row.auc for row in measured}
+    reports = [RoundReport(rounds_before + n, auc["train", n], auc.get(("valid", n))) for n in range(1, steps + 1)]
     for report in reports:
         logger.info("Boosting round %d: training AUC %s, validation AUC %s", *report)
-    return reports
+    return trees, reports
 
 
 def _release(sets: Mapping[str, BlockTable]) -> None:

@@ -7,18 +7,20 @@ Hastie and Tibshirani, "Additive Logistic Regression", 2000).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 
-from redeemark.models.blocks import BinEdges, Block, BlockTable
-from redeemark.models.losses import LOSSES
+from redeemark.models.blocks import BinEdges, Block, BlockTable, total
+from redeemark.models.losses import Derivatives
 from redeemark.models.settings import BoostSettings
 from redeemark.models.trees import Node, TreeArrays, add_trees
 
-# Derivatives are rounded to multiples of this. Their sums are then exact, in whatever order tasks finish.
+# Derivatives are rounded to multiples of this, at random and without bias, so that even the smallest count on average.
+# Their sums are then exact, in whatever order tasks finish.
 _GRAIN = 2.0**-16
 
 _Draw = tuple[np.ndarray, np.ndarray]
@@ -34,29 +36,42 @@ class _Split(NamedTuple):
 
 
 def grow_tree(
-    blocks: BlockTable, edges: BinEdges, recent: Sequence[TreeArrays], round_no: int, settings: BoostSettings
+    blocks: BlockTable, edges: BinEdges, recent: Sequence[
+        TreeArrays
+    ], loss: Derivatives, round_no: int, settings: BoostSettings
 ) -> list[Node]:
-    """The next tree, with bin numbers as thresholds. ``recent`` are the trees not yet in the blocks' scores."""
+    """The next tree, with bin numbers as thresholds. ``recent`` are the trees not yet in the blocks' scores.
+
+    Of two children only the lighter is summed up; the other's sums are what remains of their parent's.
+    """
     random = np.random.default_rng([settings.seed, round_no])
-    tree_inputs = _sample(settings.inputs, settings.input_share_per_tree, random)
-    draw = partial(_draw_rows, recent, round_no, settings)
-    nodes = [Node(0, 0, leaf_value=0.0)]
-    for depth in range(settings.max_depth):
-        level = [node.node_id for node in nodes if node.depth == depth]
-        if not level:
-            break
-        inputs = _sample(tree_inputs, settings.input_share_per_level, random)
-        sums = _level_sums(blocks, edges, draw, nodes, inputs)
-        candidates = [_best_splits(name, sums[name], settings) for name in inputs]
-        for node_id, splits in zip(level, zip(*candidates)):
-            best = max(splits, key=lambda split: split.gain)
-            if best.gain <= settings.min_split_gain:
-                nodes[node_id] = _leaf(node_id, depth, best.yes_sums + best.no_sums, settings)
-                continue
-            yes, no = len(nodes), len(nodes) + 1
-            missing = yes if best.missing_goes_yes else no
-            nodes[node_id] = Node(node_id, depth, best.feature, best.first_bin_of_no, yes, no, missing)
-            nodes += [_leaf(yes, depth + 1, best.yes_sums, settings), _leaf(no, depth + 1, best.no_sums, settings)]
+    inputs = _sample(settings.inputs, settings.input_share_per_tree, random)
+    columns, widths = [list(edges).index(name) for name in inputs], [max(len(edges[name]), 1) + 1 for name in inputs]
+    nodes, lighter, remainders = [Node(0, 0, leaf_value=0.0)], [0], {}
+    with blocks.derived(
+        partial(_draw_rows, recent, loss, columns, round_no, settings.seed, settings.row_share)
+    ) as drawn:
+        for depth in range(settings.max_depth):
+            if not lighter:
+                break
+            sums = dict(zip(lighter, _node_sums(drawn, TreeArrays(nodes, inputs), lighter, widths)))
+            sums |= {heavy: whole - sums[light] for heavy, (whole, light) in remainders.items()}
+            level, lighter, remainders = sorted(sums), [], {}
+            stacked = np.stack([sums[node_id] for node_id in level], axis=1)
+            by_input = dict(zip(inputs, np.split(stacked, np.cumsum(widths)[:-1], axis=2)))
+            tried = _sample(inputs, settings.input_share_per_level, random)
+            for node_id, splits in zip(level, zip(*(_best_splits(name, by_input[name], settings) for name in tried))):
+                best = max(splits, key=lambda split: split.gain)
+                if best.gain <= settings.min_split_gain:
+                    nodes[node_id] = _leaf(node_id, depth, best.yes_sums + best.no_sums, settings)
+                    continue
+                yes, no = len(nodes), len(nodes) + 1
+                missing = yes if best.missing_goes_yes else no
+                nodes[node_id] = Node(node_id, depth, best.feature, best.first_bin_of_no, yes, no, missing)
+                nodes += [_leaf(yes, depth + 1, best.yes_sums, settings), _leaf(no, depth + 1, best.no_sums, settings)]
+                light, heavy = (yes, no) if best.yes_sums[1] <= best.no_sums[1] else (no, yes)
+                lighter.append(light)
+                remainders[heavy] = sums[node_id], light
     return nodes
 
 
@@ -78,37 +93,38 @@ def _leaf(node_id: int, depth: int, sums: np.ndarray, settings: BoostSettings) -
     return Node(node_id, depth, leaf_value=float(-settings.learning_rate * slope / (bend + settings.leaf_penalty)))
 
 
-def _draw_rows(recent: Sequence[TreeArrays], round_no: int, settings: BoostSettings, block: Block) -> _Draw:
-    """Which rows of a block the round uses, and the loss derivatives of all of them.
+def _draw_rows(
+    recent: Sequence[
+        TreeArrays
+    ], loss: Derivatives, columns: list[int], round_no: int, seed: int, share: float, block: Block
+) -> _Draw:
+    """The bins in ``columns`` and the loss derivatives of the rows that the round uses.
 
-    The draw is seeded by round and block, so every level and every retry of a task gets the same rows and pairs.
+    The draw is seeded by round and block, so every retry of a task gets the same.
     """
-    random = np.random.default_rng([settings.seed, round_no, block.number + 1])
-    derivatives = LOSSES[settings.loss](add_trees(block.scores, recent, block.bins), block.positive, random)
-    return random.random(len(block.scores)) < settings.row_share, np.round(derivatives / _GRAIN) * _GRAIN
-
-
-def _level_sums(
-    blocks: BlockTable, edges: BinEdges, draw: Callable[[Block], _Draw], nodes: Sequence[Node], inputs: Sequence[str]
-) -> dict[str, np.ndarray]:
-    """For each input, an array of sums by derivative, node of the deepest level and bin."""
-    names = list(edges)
-    growing, columns = TreeArrays(nodes, names), [names.index(name) for name in inputs]
-    widths = [max(len(edges[name]), 1) + 1 for name in inputs]
-    node_count = sum(node.depth == nodes[-1].depth for node in nodes)
-    first_node = len(nodes) - node_count
-
-    def measure(block: Block) -> np.ndarray:
-        drawn, derivatives = draw(block)
-        slots = growing.walk(block.bins)[-1] - first_node
-        rows = np.flatnonzero(drawn & (slots >= 0))
-        derivatives, slots, bins = derivatives[:, rows], slots[rows], block.bins[rows]
-        cells = ((slots * width + bins[:, column], node_count * width) for column, width in zip(columns, widths))
-        return np.concatenate([np.bincount(cell, amounts, size) for cell, size in cells for amounts in derivatives])
-
-    ends = np.cumsum(widths) * 2 * node_count
-    parts = np.split(blocks.total(measure, int(ends[-1])), ends[:-1])
-    return {name: part.reshape(2, node_count, -1) for name, part in zip(inputs, parts)}
+    number, positive, bins, scores = block
+    random = np.random.default_rng([seed, round_no, number + 1])
+    rows = random.random(len(scores)) < share
+    derivatives = loss(add_trees(scores[rows], recent, bins[rows]), positive[rows])
+    return bins[rows].take(columns, axis=1), np.floor(derivatives / _GRAIN + random.random(derivatives.shape)) * _GRAIN
+
+
+def _node_sums(drawn: RDD, growing: TreeArrays, node_ids: list[int], widths: list[int]) -> np.ndarray:
+    """For each of these leaves, the sums by derivative and by bin, with the bins of all inputs side by side."""
+    count, slot_of = len(node_ids), np.full(growing.dead_end, -1)
+    slot_of[node_ids] = range(count)
+
+    def measure(draw: _Draw) -> np.ndarray:
+        bins, derivatives = draw
+        slots = slot_of[growing.walk(bins)[-1]]
+        rows = np.flatnonzero(slots >= 0)
+        lines, amounts = 2 * slots[rows] + [[0], [1]], derivatives[:, rows].ravel()
+        cells = (((lines * width + column).ravel(), width) for column, width in zip(bins[rows].T, widths))
+        return np.dstack(
+            [np.bincount(cell, amounts, 2 * count * width).reshape(count, 2, width) for cell, width in cells]
+        )
+
+    return total(drawn, measure, (count, 2, sum(widths)))
 
 
 def _best_splits(feature: str, sums: np.ndarray, settings: BoostSettings) -> list[_Split]:

@@ -1,39 +1,75 @@
-"""First and second derivatives of the training losses with respect to each row's score."""
+"""First and second derivatives of the training losses with respect to each row's score.
+
+A loss is given the histogram of all rows' scores by class, and returns the function that tasks apply to their rows.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
+Derivatives = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+# Cells are 0.0001 wide near zero and 0.2% of the score further out. The outermost take all beyond about 75.
+SCORE_CELLS = 8192
+_LINEAR_UP_TO, _REACH = 0.05, 8.0
+
+# The pairwise loss is smooth, so it is worked out at every so many cells and interpolated.
+_CELLS_PER_KNOT = 16
+
+
+def score_histogram(scores: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """How many negatives, and how many positives, have their score in each cell."""
+    share = np.arcsinh(scores / _LINEAR_UP_TO) / (2 * _REACH) + 0.5
+    cells = np.clip(share * SCORE_CELLS, 0, SCORE_CELLS - 1).astype(int)
+    return np.bincount(cells + SCORE_CELLS * positive, minlength=2 * SCORE_CELLS).reshape(2, -1)
+
+
+def histogram_auc(histogram: np.ndarray) -> float | None:
+    """The AUC if scores in one cell are taken as tied; none without both classes."""
+    negatives, positives = histogram.astype(float)
+    pairs = negatives.sum() * positives.sum()
+    return float(positives @ (negatives.cumsum() - negatives / 2) / pairs) if pairs else None
 
 
-def logistic(scores: np.ndarray, positive: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def logistic(histogram: np.ndarray) -> Derivatives:
     """The log loss of each row on its own, which makes scores the log odds of redemption."""
-    chance = _sigmoid(scores)
-    return np.array([chance - positive, chance * (1 - chance)])
 
+    def derivatives(scores: np.ndarray, positive: np.ndarray) -> np.ndarray:
+        chance = _sigmoid(scores)
+        return np.array([chance - positive, chance * (1 - chance)])
 
-def pairwise(scores: np.ndarray, positive: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    return derivatives
+
+
+def pairwise(histogram: np.ndarray) -> Derivatives:
     """The logistic loss of score differences (Burges et al., "Learning to Rank using Gradient Descent", 2005).
 
-    Each row draws one rival of the other class, so the pairs are as many as the rows.
+    Every row is set against all rows of the other class in the whole table, however rare either class is. All pairs
+    together weigh as much as one pair per row.
     """
-    positives, negatives = np.flatnonzero(positive), np.flatnonzero(~positive)
-    if not len(positives) or not len(negatives):
-        return np.zeros((2, len(scores)))
-    higher = np.concatenate([positives, random.choice(positives, len(negatives))])
-    lower = np.concatenate([random.choice(negatives, len(positives)), negatives])
-    misordered = _sigmoid(scores[lower] - scores[higher])
-    # Both rows of a pair move, so the difference bends twice as much as either score.
-    bend = 2 * misordered * (1 - misordered)
-
-    def per_row(rows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, amounts, len(scores))
-
-    slope = per_row(lower, misordered) - per_row(higher, misordered)
-    return np.array([slope, per_row(lower, bend) + per_row(higher, bend)])
+    centres = _LINEAR_UP_TO * np.sinh(((np.arange(SCORE_CELLS) + 0.5) / SCORE_CELLS - 0.5) * 2 * _REACH)
+    knots, sizes = centres[::_CELLS_PER_KNOT], histogram.sum(axis=1)
+    curves = np.zeros((2, 2, len(knots)))
+    for own, direction in ((0, 1), (1, -1)) if sizes.all() else ():
+        rivals, sums = ((histogram[1 - own] * by).reshape(len(knots), -1).sum(axis=1) for by in (1, centres))
+        misordered = _sigmoid(direction * (knots[:, None] - sums[rivals > 0] / rivals[rivals > 0]))
+        weights = rivals[rivals > 0] * (sizes.sum() / sizes[0] / sizes[1])
+        # Both rows of a pair move, so the difference bends twice as much as either score.
+        curves[:, own] = (np.array([direction * misordered, 2 * misordered * (1 - misordered)]) * weights).sum(axis=2)
+
+    def derivatives(scores: np.ndarray, positive: np.ndarray) -> np.ndarray:
+        found = np.empty((2, len(scores)))
+        for own, rows in enumerate((~positive, positive)):
+            found[:, rows] = [np.interp(scores[rows], knots, curve) for curve in curves[:, own]]
+        return found
+
+    return derivatives
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
 LOSSES = {"logistic": logistic, "pairwise": pairwise}

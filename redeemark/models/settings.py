@@ -12,8 +12,9 @@ from redeemark.schemas import MODEL_INPUTS
 class BoostSettings:
     """How to grow a model. The defaults are those of the production ranker.
 
-    With ``patience``, training stops that many rounds after the best validation AUC so far. The exact training AUC
-    takes a shuffle of all scores per round, which on a very large table costs more than the tree; it can be left out.
+    With ``patience``, training stops that many rounds after the best validation AUC so far. Splits are searched over
+    ``value_bins`` bins per input. The training AUC is read from a fine histogram, unless there is a validation set or
+    ``exact_training_auc`` is set: the exact figure takes a shuffle of all scores per round.
     """
 
     loss: str = "pairwise"
@@ -28,7 +29,8 @@ class BoostSettings:
     min_child_weight: float = 1.1
     seed: int = 0
     patience: int | None = None
-    watch_training_auc: bool = True
+    value_bins: int = 255
+    exact_training_auc: bool = False
     inputs: tuple[str, ...] = MODEL_INPUTS
 
     def __post_init__(self) -> None:
@@ -36,6 +38,8 @@ class BoostSettings:
             raise ValueError(f"Unknown loss {self.loss!r}; choose one of {', '.join(LOSSES)}.")
         if min(self.rounds, self.max_depth, self.learning_rate, self.leaf_penalty) <= 0:
             raise ValueError("Rounds, depth, learning rate and leaf penalty must be positive.")
+        if not 2 <= self.value_bins <= 255:
+            raise ValueError("An input takes 2 to 255 bins.")
         if self.patience is not None and self.patience < 1:
             raise ValueError("Patience must be at least one round.")
         if not all(0 < share <= 1 for share in (self.row_share, self.input_share_per_tree, self.input_share_per_level)):
@@ -51,6 +55,3 @@ QUICK_EARLY_STOPPING = BoostSettings(rounds=30, learning_rate=0.1, patience=5)
 QUICK_CLASSIFIER = BoostSettings(loss="logistic", rounds=20, learning_rate=0.1)
 TRIAL_CLASSIFIER = BoostSettings(loss="logistic", rounds=10, learning_rate=0.1)
 REFIT = BoostSettings(rounds=10, learning_rate=0.1)
-
-# The production schedule that each short one stands in for.
-PRODUCTION_SCHEDULES = {QUICK_RANKER: RANKER, QUICK_EARLY_STOPPING: EARLY_STOPPING}

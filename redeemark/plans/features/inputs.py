@@ -19,7 +19,9 @@ from redeemark.operators.folds import (
     history_rows,
 )
 from redeemark.operators.matrix import input_array
+from redeemark.plans.features import stages
 from redeemark.schemas import INT, MODEL_INPUTS, SCORING_SET, TEXT, columns_of
+from redeemark.sources import files
 from redeemark.sources.literals import literal_table
 from redeemark.sources.logs import raw_table
 from redeemark.sources.tables import StoredTable, publish
@@ -51,6 +53,18 @@ def scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_to_score(featured(spark, data_dir, [SCORING_FOLD]))
 
 
+def stored_or_built_model_input(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that models train on, from the assembled set of a stage folder or else from a data folder's logs."""
+    stored = _stored_set(spark, folder, stages.TRAINING_SET)
+    return model_input(spark, folder) if stored is None else model_rows(stored)
+
+
+def stored_or_built_scoring_input(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that models score, from the assembled set of a stage folder or else from a data folder's logs."""
+    stored = _stored_set(spark, folder, stages.SCORING_SET)
+    return scoring_input(spark, folder) if stored is None else rows_to_score(stored)
+
+
 def model_and_scoring_input(spark: SparkSession, data_dir: str, folds: Sequence[Fold] = FOLDS) -> DataFrame:
     """The rows of :func:`model_input` and of :func:`scoring_input` from one plan; the latter have a null label."""
     labelled = F.col("fold").isin([fold.number for fold in folds if fold.is_labelled])
@@ -76,6 +90,14 @@ def feature_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return matrix.read_parts()
 
 
+def _stored_set(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """All folds of that set, unless the folder has no sets or also holds a shop log, which may be newer."""
+    if not files.exists(spark, f"{folder}/sets") or files.find(spark, f"{folder}/offline_log.*"):
+        return None
+    found = stages.StageFolder.as_found(spark, folder)
+    return found.table(name).read_parts(found.set_folds()[name])
+
+
 def _logs_for(spark: SparkSession, data_dir: str, folds: Sequence[Fold]) -> tuple[DataFrame, DataFrame | None]:
     """The scoring log is opened only when a fold needs it, so training works in a folder without one."""
     scoring = None if all(fold.is_labelled for fold in folds) else raw_table(spark, data_dir, "scoring_log")

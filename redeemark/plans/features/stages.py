@@ -20,8 +20,9 @@ from redeemark.operators.coupons import coupon_table
 from redeemark.operators.folds import FOLDS, Fold, candidate_rows, fold_numbers, history_rows
 from redeemark.operators.profiles import Profiles, activity, merchant_profile, pair_profile, user_profile
 from redeemark.parallel import run_together
+from redeemark.sources import files
 from redeemark.sources.formats import CSV, FREE_TEXT_CSV, PARQUET, FileFormat
-from redeemark.sources.tables import StoredTable
+from redeemark.sources.tables import StoredTable, csv_header, read_csv_table
 from redeemark.sources.workspace import fresh_folder
 
 HISTORY, CANDIDATE = "history", "candidate"
@@ -52,6 +53,16 @@ FEATURE_TABLES = {
 _SETS = {TRAINING_SET: schemas.TRAINING_SET, SCORING_SET: schemas.SCORING_SET}
 
 
+def read_stage_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a split, feature table or assembled set from any CSV file or folder; its header tells which it is."""
+    header = set(csv_header(spark, path))
+    known = [schemas.OFFLINE_LOG, *(feature.columns for feature in FEATURE_TABLES.values()), *_SETS.values()]
+    columns = max((columns for columns in known if header >= set(columns)), key=len, default=None)
+    if columns is None:
+        raise ValueError(f"The header of {path} is that of no stage table.")
+    return read_csv_table(spark, path, columns, FREE_TEXT_CSV if columns is schemas.OFFLINE_LOG else CSV)
+
+
 @dataclass(frozen=True)
 class StageFolder:
     """A folder of stage tables. CSV suits people and other tools; Parquet is several times cheaper."""
@@ -68,6 +79,11 @@ class StageFolder:
         """The folder ``out_dir``, or a fresh one."""
         return cls(spark, out_dir or fresh_folder(spark, "stages"), file_format, folds)
 
+    @classmethod
+    def as_found(cls, spark: SparkSession, path: str) -> StageFolder:
+        """The folder ``path`` in the format of the stages that it holds, and in Parquet if it holds none."""
+        return cls(spark, path, CSV if files.find(spark, f"{path}/{{splits,features,sets}}/*.csv") else PARQUET)
+
     def table(self, name: str) -> StoredTable:
         """A split, feature table or assembled set, with one part per fold."""
         file_format = self.file_format

@@ -17,6 +17,9 @@ from redeemark.sources.literals import literal_table
 from redeemark.sources.tables import publish
 from redeemark.sources.workspace import fresh_folder, materialize
 
+# The knots are shipped to every task. Of n labelled rows there can be only about n^(2/3) level stretches.
+MAX_KNOTS = 1_000_000
+
 _KNOTS = {"raw_score": DOUBLE, "probability": DOUBLE}
 
 
@@ -40,13 +43,15 @@ def fit_calibration(scored: DataFrame) -> DataFrame:
     by_score, knots = materialize(by_score), []
     if not by_score.isEmpty():
         fitted = IsotonicRegression(featuresCol="raw_score", weightCol="weight").fit(by_score)
+        _check_size(len(fitted.boundaries))
         knots = zip(fitted.boundaries.toArray().tolist(), fitted.predictions.toArray().tolist())
     return literal_table(scored.sparkSession, _KNOTS, knots).coalesce(1)
 
 
 def calibrated(score: Column, knots: DataFrame) -> Column:
     """The probability at ``score``: linear between the knots, level outside them, and null without any."""
-    points = np.array(sorted(knots.select(*_KNOTS).collect()))
+    points = np.array(sorted(knots.select(*_KNOTS).limit(MAX_KNOTS + 1).collect()))
+    _check_size(len(points))
     if not len(points):
         return F.lit(None).cast("double")
 
@@ -55,3 +60,8 @@ def calibrated(score: Column, knots: DataFrame) -> Column:
         return pa.array(np.interp(scores, points[:, 0], points[:, 1]))
 
     return interpolate(score)
+
+
+def _check_size(knots: int) -> None:
+    if knots > MAX_KNOTS:
+        raise ValueError(f"The calibration has more than {MAX_KNOTS:,} knots, too many to ship to every task.")

@@ -18,7 +18,7 @@ from redeemark.operators.matrix import input_values
 from redeemark.operators.ordering import exact_quantiles, scale_to_unit, top_per_group
 from redeemark.operators.validation import OFFLINE, SCORING
 from redeemark.parallel import run_together
-from redeemark.plans.features.inputs import scoring_input
+from redeemark.plans.features.inputs import stored_or_built_scoring_input
 from redeemark.plans.ingest.exports import ingest, log_table
 from redeemark.schemas import INT, LINE_KEY, LONG, PREDICTIONS, RECEIPT_KEY, TEXT
 from redeemark.sources.exports import export_lines
@@ -76,8 +76,8 @@ def predict(rows: DataFrame, model: Ensemble) -> DataFrame:
 
 
 def stored_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The stored model's predictions for the scoring log, in no order."""
-    return predict(scoring_input(spark, data_dir), stored_model(spark, data_dir, model_dir))
+    """The stored model's predictions for the scoring log, or for a stage folder's scoring set, in no order."""
+    return predict(stored_or_built_scoring_input(spark, data_dir), stored_model(spark, data_dir, model_dir))
 
 
 def in_export_order(predictions: DataFrame) -> DataFrame:

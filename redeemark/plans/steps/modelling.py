@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from redeemark.models.boosting import fit_model
 from redeemark.models.dump import split_counts
 from redeemark.models.scoring import raw_score
-from redeemark.models.settings import QUICK_RANKER, BoostSettings
+from redeemark.models.settings import RANKER, BoostSettings
 from redeemark.models.store import ModelStore, stored_model, stored_trees
-from redeemark.plans.features.inputs import model_input, scoring_input
+from redeemark.plans.features.inputs import model_input, scoring_input, stored_or_built_model_input
 from redeemark.plans.ranking.predictions import in_export_order, stored_predictions
 from redeemark.plans.training.runs import CURVE, holdout, save_fit
 from redeemark.schemas import MODEL_INPUTS, RECEIPT_KEY
@@ -29,18 +31,19 @@ def assemble_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.select("fold", "user_id", "label", vector_to_array("features").alias("features"))
 
 
-def train_pairwise_ranker(spark: SparkSession, data_dir: str, settings: BoostSettings = QUICK_RANKER) -> DataFrame:
+def train_pairwise_ranker(spark: SparkSession, data_dir: str, settings: BoostSettings = RANKER) -> DataFrame:
     """Fit the ranker to the first labelled fold and score the second, which it has not seen."""
     folds = holdout(spark, data_dir)
     return folds.valid.select("user_id", "label", raw_score(fit_model(folds.train, settings).model).alias("score"))
 
 
 def fit_redemption_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostSettings = QUICK_RANKER
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostSettings = RANKER
 ) -> DataFrame:
     """Fit a model with either loss to both labelled folds, save it, and return its training AUC after each round."""
-    fit = fit_model(materialize(model_input(spark, data_dir)), settings)
-    save_fit(spark, fit, settings, out_dir or fresh_folder(spark, "model"))
+    rows, out_dir = materialize(stored_or_built_model_input(spark, data_dir)), out_dir or fresh_folder(spark, "model")
+    fit = fit_model(rows, replace(settings, exact_training_auc=True), out_dir=out_dir)
+    save_fit(spark, fit, settings, out_dir)
     return literal_table(spark, CURVE, fit.curve).drop("valid_auc")
 
 

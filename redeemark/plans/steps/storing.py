@@ -9,7 +9,7 @@ from redeemark.models.dump import split_counts
 from redeemark.models.store import stored_trees
 from redeemark.operators.folds import LABELLED_FOLDS
 from redeemark.operators.joins import stack
-from redeemark.plans.features.stages import CANDIDATE, HISTORY, StageFolder
+from redeemark.plans.features.stages import CANDIDATE, HISTORY, StageFolder, read_stage_csv
 from redeemark.plans.features.tables import store_feature_table
 from redeemark.plans.ranking.predictions import export_ranking, export_split_counts, stored_predictions
 from redeemark.sources.formats import CSV
@@ -24,7 +24,10 @@ def sink_stage_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def scan_stage_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read each fold's merchant table from its CSV files by their header, after writing those that are missing."""
-    return store_feature_table(StageFolder.at(spark, out_dir, CSV), data_dir, "merchant_features")
+    stages = StageFolder.at(spark, out_dir, CSV)
+    store_feature_table(stages, data_dir, "merchant_features")
+    folders = stages.table("merchant_features").parts()
+    return stack(read_stage_csv(spark, path).select(F.lit(fold).alias("fold"), "*") for fold, path in folders.items())
 
 
 def sink_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

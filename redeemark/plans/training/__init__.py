@@ -1,5 +1 @@
-"""Train, validate and compare models.
-
-Called with a data folder alone, the jobs run the short schedules of :mod:`redeemark.models.settings`. Pass
-``settings``, or use the command line, for a production run.
-"""
+"""Train, validate and compare models. The ranker's jobs run the production schedules; ``trials`` has short ones."""

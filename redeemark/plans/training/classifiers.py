@@ -43,7 +43,7 @@ def train_boosted_classifier(
 ) -> DataFrame:
     """Fit and save the classifier with a table of its nodes, and give each later receipt a redemption probability."""
     folds, out_dir = holdout(spark, data_dir), out_dir or fresh_folder(spark, "model")
-    store = save_fit(spark, fit_model(folds.train, settings, folds.valid), settings, out_dir)
+    store = save_fit(spark, fit_model(folds.train, settings, folds.valid, out_dir=out_dir), settings, out_dir)
     publish(node_table(store.trees()), f"{out_dir}/model_nodes")
     return folds.valid.select("user_id", "label", probability(raw_score(store.load())).alias("probability"))
 
@@ -83,7 +83,8 @@ def compare(folds: Holdout, trials: Mapping[str, BoostSettings], out_dir: str) -
     if not folds.is_measurable():
         return {}
     inputs = list(dict.fromkeys(name for trial in trials.values() for name in trial.inputs))
-    with training_data(folds.train, folds.valid, inputs, prior_model(folds.train)) as data:
+    bins = max(trial.value_bins for trial in trials.values())
+    with training_data(folds.train, folds.valid, inputs, bins, prior_model(folds.train)) as data:
         runs = (partial(boost, data, trial) for trial in trials.values())
         fits = dict(zip(trials, run_together(folds.train.sparkSession, runs)))
     scores = folds.valid.select("user_id", "label", *(raw_score(fit.model).alias(name) for name, fit in fits.items()))

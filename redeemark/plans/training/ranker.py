@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from redeemark.functions.outcomes import redeemed_in_time
 from redeemark.models.boosting import best_round, fit_model
 from redeemark.models.scoring import raw_score
-from redeemark.models.settings import QUICK_EARLY_STOPPING, QUICK_RANKER, RANKER, REFIT, BoostSettings
+from redeemark.models.settings import EARLY_STOPPING, RANKER, REFIT, BoostSettings
 from redeemark.models.store import stored_model
 from redeemark.operators.assembly import model_rows, rows_to_score
 from redeemark.operators.feed import with_reported_date
-from redeemark.plans.features.inputs import model_input, scoring_input
+from redeemark.plans.features.inputs import scoring_input, stored_or_built_model_input
 from redeemark.plans.features.stages import SCORING_SET, TRAINING_SET, StageFolder
 from redeemark.plans.ranking.predictions import export_results, predict
 from redeemark.plans.training.runs import CURVE, holdout, save_fit
@@ -36,34 +36,37 @@ def train_ranker(
 
 
 def fit_redemption_ranker(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostSettings = QUICK_RANKER
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostSettings = RANKER
 ) -> DataFrame:
-    """Fit the ranker to both labelled folds, save it, and return the reloaded model's scores of those rows."""
-    rows = materialize(model_input(spark, data_dir))
-    store = save_fit(spark, fit_model(rows, settings), settings, out_dir or fresh_folder(spark, "model"))
+    """Fit the ranker to both labelled folds, save it, and return the reloaded model's scores of those rows.
+
+    ``data_dir`` holds the logs or an assembled training set. A stopped fit resumes if given the same ``out_dir``.
+    """
+    rows, out_dir = materialize(stored_or_built_model_input(spark, data_dir)), out_dir or fresh_folder(spark, "model")
+    store = save_fit(spark, fit_model(rows, settings, out_dir=out_dir), settings, out_dir)
     return rows.select("fold", "user_id", "label", raw_score(store.load()).alias("score"))
 
 
 def train_and_rank(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostSettings = QUICK_RANKER
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostSettings = RANKER
 ) -> DataFrame:
     """Run everything: stage tables that are not complete yet, a newly trained ranker, and the exported ranking."""
-    stages = StageFolder(spark, out_dir or fresh_folder(spark, "run"))
+    stages = StageFolder.as_found(spark, out_dir or fresh_folder(spark, "run"))
     stages.write_all(*shop_logs(spark, data_dir))
     rows = materialize(model_rows(stages.table(TRAINING_SET).read_parts()))
-    store = save_fit(spark, fit_model(rows, settings), settings, stages.path)
+    store = save_fit(spark, fit_model(rows, settings, out_dir=stages.path), settings, stages.path)
     ranking = predict(rows_to_score(stages.table(SCORING_SET).read()), store.load())
     return export_results(ranking, store.trees(), stages.path)
 
 
 def validate_early_stop(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostSettings = QUICK_EARLY_STOPPING
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostSettings = EARLY_STOPPING
 ) -> DataFrame:
     """Train on the first fold until the AUC on the second stops improving, and save the model of the best round."""
-    folds, report = holdout(spark, data_dir), []
+    folds, report, out_dir = holdout(spark, data_dir), [], out_dir or fresh_folder(spark, "model")
     if folds.is_measurable():
-        fit = fit_model(folds.train, settings, folds.valid)
-        save_fit(spark, fit, settings, out_dir or fresh_folder(spark, "model"))
+        fit = fit_model(folds.train, settings, folds.valid, out_dir=out_dir)
+        save_fit(spark, fit, settings, out_dir)
         best = best_round(fit.curve)
         report = [(*entry, entry.round_no == best) for entry in fit.curve]
     return literal_table(spark, {**CURVE, "is_best": FLAG}, report)

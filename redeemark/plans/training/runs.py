@@ -12,7 +12,7 @@ from redeemark.models.boosting import Fit
 from redeemark.models.settings import BoostSettings
 from redeemark.models.store import ModelStore
 from redeemark.operators.folds import FIRST_FOLD, SECOND_FOLD
-from redeemark.plans.features.inputs import model_input
+from redeemark.plans.features.inputs import stored_or_built_model_input
 from redeemark.schemas import DOUBLE, INT
 from redeemark.sources.literals import literal_table
 from redeemark.sources.tables import StoredTable
@@ -35,7 +35,7 @@ class Holdout(NamedTuple):
 
 def holdout(spark: SparkSession, data_dir: str) -> Holdout:
     """The model input of the two labelled folds, computed once."""
-    rows = materialize(model_input(spark, data_dir))
+    rows = materialize(stored_or_built_model_input(spark, data_dir))
     return Holdout(*(rows.where(F.col("fold") == fold.number) for fold in (FIRST_FOLD, SECOND_FOLD)))
 
 

@@ -1,12 +1,13 @@
 """The learner on small made-up tables, against brute force."""
 
 from dataclasses import replace
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pytest
 
-from redeemark.models import blocks, boosting, losses
+from redeemark.models import blocks, boosting, growing, losses
 from redeemark.models.boosting import best_round, fit_model
 from redeemark.models.dump import dump_table, read_ensemble
 from redeemark.models.scoring import raw_score
@@ -76,13 +77,49 @@ def test_trees_equal_those_of_an_exhaustive_search(spark):
     assert scores_of(model, matrix[:, :2]) == pytest.approx(expected, abs=1e-4)
 
 
-def test_the_pairwise_slope_averages_to_that_of_all_pairs():
+def test_the_pairwise_slope_is_that_of_all_pairs():
     scores, positive = np.array([0.5, -1.0, 0.0, 2.0, 0.3]), np.array([True, True, False, False, False])
-    random = np.random.default_rng(0)
-    sampled = np.mean([losses.pairwise(scores, positive, random)[0] for _ in range(20000)], axis=0)
+    slope, _ = losses.pairwise(losses.score_histogram(scores, positive))(scores, positive)
     misordered = 1 / (1 + np.exp(scores[positive, None] - scores[~positive]))
     over_all_pairs = np.concatenate([-misordered.sum(axis=1), misordered.sum(axis=0)])
-    assert sampled == pytest.approx(over_all_pairs * len(scores) / misordered.size, abs=0.02)
+    assert slope == pytest.approx(over_all_pairs * len(scores) / misordered.size, abs=0.001)
+
+
+def test_twelve_positives_among_200000_rows_give_every_row_a_slope(spark):
+    rows = spark.range(200_000).selectExpr("CAST(id < 12 AS INT) AS label", "id", "id DIV 1000 AS steps")
+    with boosting.training_data(rows, None, ["steps"], 255, Ensemble()) as data:
+        table = data.sets["train"]
+        draw = partial(growing._draw_rows, [], losses.pairwise(table.histogram([])), [0], 1, 0, 1.0)
+        slopes = np.concatenate([derivatives[0] for _, derivatives in table.current.map(draw).collect()])
+    assert ((slopes < 0).sum(), (slopes > 0).sum()) == (12, 199_988)
+    assert slopes.sum() == pytest.approx(0, abs=10)
+
+
+def test_values_that_fit_keep_a_bin_each_and_others_use_all_bins(spark):
+    rows = spark.range(100_000).selectExpr("least(id, 254) AS rare", "least(id, 999) AS many", "id AS even")
+    edges = blocks.bin_edges(rows, rows.columns, 255)
+    assert edges["rare"].tolist() == list(range(255))
+    assert len(edges["many"]) == len(edges["even"]) == 255 and edges["many"][-1] == 999
+    assert np.diff(edges["even"]).max() < 2 * 100_000 / 255
+
+
+def test_a_stopped_fit_resumes_to_the_same_model(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    rows, settings = table_of(spark, *made_up(9)), replace(SMALL, rounds=7)
+    unbroken, grow, grown = fit_model(rows, settings), boosting.grow_tree, []
+
+    def grow_or_stop(*arguments):
+        grown.append(arguments[-2])
+        if len(grown) == 6:
+            raise RuntimeError("stopped by the test")
+        return grow(*arguments)
+
+    monkeypatch.setattr(boosting, "grow_tree", grow_or_stop)
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        fit_model(rows, settings, out_dir=out_dir)
+    assert fit_model(rows, settings, out_dir=out_dir) == unbroken
+    assert grown == [1, 2, 3, 4, 5, 6, 5, 6, 7]
+    assert fit_model(rows.where("id > 0"), settings, out_dir=out_dir) != unbroken
 
 
 def test_reported_auc_is_exact_across_checkpoints(spark, monkeypatch):
@@ -109,11 +146,12 @@ def test_the_model_depends_on_neither_partitions_nor_validation_rows(spark, monk
 
 def test_losing_every_cached_block_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
-    rows, settings = table_of(spark, *made_up(8)), replace(SMALL, watch_training_auc=False)
+    rows, settings = table_of(spark, *made_up(8)), SMALL
     undisturbed, grow = fit_model(rows, settings), boosting.grow_tree
 
     def grow_after_loss(*arguments):
-        spark.catalog.clearCache()
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
         return grow(*arguments)
 
     monkeypatch.setattr(boosting, "grow_tree", grow_after_loss)

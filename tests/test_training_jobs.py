@@ -8,10 +8,12 @@ import pytest
 
 from redeemark.models.settings import QUICK_RANKER
 from redeemark.models.store import ModelStore
+from redeemark.plans.features.builds import assemble_model_sets
+from redeemark.plans.ranking import calibration
 from redeemark.plans.ranking.calibration import calibrate_scores
-from redeemark.plans.ranking.predictions import stored_predictions
-from redeemark.plans.steps.modelling import fit_redemption_model, train_pairwise_ranker
-from redeemark.plans.training import classifiers, ranker
+from redeemark.plans.ranking.predictions import rank_redemptions, stored_predictions
+from redeemark.plans.steps.modelling import fit_redemption_model, sort_feature_scores, train_pairwise_ranker
+from redeemark.plans.training import classifiers, ranker, trials
 from redeemark.plans.training.baseline import WEIGHT_PENALTY, logistic_baseline
 from redeemark.schemas import MODEL_INPUTS
 from tests import brute_force
@@ -35,14 +37,14 @@ def test_the_saved_ranker_orders_its_training_rows(spark, odd_dir, out_dir):
     assert_same_rows([row[:3] for row in rows], stated_rows("model_input", "fold, user_id, label", odd_dir))
     curve = sorted(spark.read.parquet(f"{out_dir}/auc_by_round").collect())
     assert [row.round_no for row in curve] == list(range(1, 21))
-    assert curve[-1].train_auc == pytest.approx(auc_of(rows, "score")) and curve[-1].train_auc >= 0.72
+    assert curve[-1].train_auc == pytest.approx(auc_of(rows, "score"), abs=2e-4) and curve[-1].train_auc >= 0.72
 
     model = ModelStore(spark, out_dir).load()
     assert model.inputs == MODEL_INPUTS and max(node.depth for tree in model.trees for node in tree) == 5
 
 
 def test_the_whole_run_ranks_later_outcomes(spark, medium_dir, out_dir):
-    ranking = ranker.train_and_rank(spark, medium_dir, out_dir).collect()
+    ranking = trials.trial_train_and_rank(spark, medium_dir, out_dir).collect()
     outcomes = {row[:3]: row[4] for row in stated_rows("stream_receipt_labels", "*", medium_dir)}
     scores = [row.label for row in ranking]
     assert (min(scores), max(scores)) == (0.0, 1.0)
@@ -53,6 +55,27 @@ def test_the_whole_run_ranks_later_outcomes(spark, medium_dir, out_dir):
     assert sum(int(line.split(",")[1]) for line in csv_lines(f"{out_dir}/feature_scores")[1:]) == splits
 
 
+def test_a_folder_of_csv_sets_alone_gives_the_same_model_and_ranking_as_the_logs(spark, odd_dir, tmp_path):
+    work, brief, rankings = str(tmp_path / "work"), replace(QUICK_RANKER, rounds=3), []
+    assemble_model_sets(spark, odd_dir, work)
+    for number, source in enumerate((work, odd_dir)):
+        ranker.fit_redemption_ranker(spark, source, f"{tmp_path}/{number}", brief)
+        rankings.append(rank_redemptions(spark, source, model_dir=f"{tmp_path}/{number}"))
+    assert ModelStore(spark, f"{tmp_path}/0").load() == ModelStore(spark, f"{tmp_path}/1").load()
+    assert_same_rows(*rankings)
+
+
+def test_feature_scores_come_most_used_first(spark, odd_dir):
+    expected = stated_rows("feature_split_counts", "feature, score", odd_dir, "true ORDER BY score DESC, feature")
+    assert sort_feature_scores(spark, odd_dir).collect() == expected
+
+
+def test_an_oversized_calibration_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(calibration, "MAX_KNOTS", 1)
+    with pytest.raises(ValueError, match="too many"):
+        calibration.fit_calibration(spark.range(2).selectExpr("CAST(id AS DOUBLE) AS raw_score", "id AS label"))
+
+
 def test_the_classifier_gives_fair_probabilities_for_the_later_fold(spark, medium_dir, out_dir):
     rows = classifiers.train_boosted_classifier(spark, medium_dir, out_dir).collect()
     assert_same_rows([row[:2] for row in rows], stated_rows("model_input", "user_id, label", medium_dir, "fold = 2"))
@@ -63,7 +86,7 @@ def test_the_classifier_gives_fair_probabilities_for_the_later_fold(spark, mediu
 
 
 def test_early_stopping_saves_the_best_round(spark, medium_dir, out_dir):
-    curve = sorted(ranker.validate_early_stop(spark, medium_dir, out_dir).collect())
+    curve = sorted(trials.trial_early_stop(spark, medium_dir, out_dir).collect())
     (best,) = (row for row in curve if row.is_best)
     assert best == max(curve, key=lambda row: row.valid_auc) and best.valid_auc >= 0.72
     assert [row.round_no for row in curve] == list(range(1, min(30, best.round_no + 5) + 1))
@@ -125,9 +148,9 @@ def test_calibration_is_the_isotonic_fit_of_the_later_fold(spark, odd_dir):
 @pytest.mark.parametrize(
     "job",
     [
-        ranker.validate_early_stop,
+        trials.trial_early_stop,
         classifiers.tune_boosted_model,
-        ranker.train_and_rank,
+        trials.trial_train_and_rank,
         logistic_baseline,
         calibrate_scores,
     ],
