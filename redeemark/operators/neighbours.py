@@ -1,18 +1,21 @@
 """Each merchant's exact closest merchants by shared customers, even when some cards are used nearly everywhere.
 
 An ordinary customer visits a bounded number of merchants, so matching those costs a constant per visit. The merchants
-of a busy card are never matched with each other. Instead:
+of a busy card are never joined with each other. Instead:
 
-* Merchants with the same set of busy customers form a *circle*, and overlaps are counted between circles.
-* Two customers must be shared, so each circle's busiest one is left out of the matching and added back by lookup.
-* Partners from one circle that share no ordinary customer differ only in size, so its smallest few stand in for it.
+* Ordinary customers alone give each merchant a floor that a partner must reach, which rules most others out.
+* Merchants with the same busy customers form a *circle*. They differ only in size, so the smallest few stand in for it.
+* The merchants that remain are compared with the stand-ins block by block, and a task keeps only the best of each.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redeemark.operators.joins import lookup, stack
@@ -24,68 +27,135 @@ MIN_SHARED = 2
 # A customer of more merchants than this is busy. The value affects speed only.
 BUSY_ABOVE = 64
 
-# A busy customer's matches are spread over one task for every so many merchants.
-MERCHANTS_PER_SALT = 1000
+# Of n visits by busy customers, a block holds about this many times the root of n.
+BLOCK_FACTOR = 256
+
+_PAIR = ["merchant_id", "partner_id"]
 
 
 def closest_merchants(
     rows: DataFrame, count: int, rank_by: Sequence[str] = ("jaccard",), busy_above: int = BUSY_ABOVE
 ) -> DataFrame:
-    """Up to ``count`` partners per merchant among those sharing two customers or more, from user-merchant ``rows``.
+    """The result of :meth:`SharedCustomers.closest` for user-merchant ``rows``."""
+    return SharedCustomers(rows, busy_above).closest(count, rank_by)
+
 
-    Gives ``rank_no``, ``partner_id``, ``shared``, ``jaccard`` and the merchant's own ``customers``. Partners are ranked
-    by the ``rank_by`` measures descending, the last of which must be ``jaccard``, and then by id.
+class SharedCustomers:
+    """Who deals with whom, counted once from user-merchant rows for any number of searches.
+
+    ``visits`` are the distinct pairs. ``sizes`` has each merchant's ``customers``, how many of them are ``roaming`` to
+    other merchants, and how many are ``busy``.
     """
-    visits = rows.select("user_id", "merchant_id").distinct()
-    visits = materialize(lookup(visits, visits.groupBy("user_id").agg(F.count("*").alias("reach")), ["user_id"]))
-    sizes = visits.groupBy("merchant_id").agg(F.count("*").alias("customers"))
-
-    pairs = _shared_users(visits.where(F.col("reach").between(2, busy_above)), "merchant_id", "partner_id")
-    busy = visits.where(F.col("reach") > busy_above)
-    if not busy.isEmpty():
-        pairs = _add_busy_customers(pairs, busy, sizes, count)
-    pairs = pairs.where((F.col("merchant_id") != F.col("partner_id")) & (F.col("shared") >= MIN_SHARED))
-
-    sized = lookup(lookup(pairs, sizes, ["merchant_id"]), sizes.toDF("partner_id", "partner_customers"), ["partner_id"])
-    either = F.col("customers") + F.col("partner_customers") - F.col("shared")
-    measured = sized.withColumn("jaccard", F.col("shared") / either).drop("partner_customers")
-    return top_per_group(measured, ["merchant_id"], [*map(F.desc, rank_by), F.asc("partner_id")], count)
-
-
-def _shared_users(members: DataFrame, owner: str, partner: str) -> DataFrame:
-    """How many users every two owners with any in common share; an owner is also its own partner."""
-    salts = F.ceil(F.col("reach") / MERCHANTS_PER_SALT)
-    one_salt, every_salt = F.pmod(F.xxhash64(owner), salts), F.explode(F.sequence(F.lit(0), salts - 1))
-    left = members.select("user_id", one_salt.alias("salt"), owner)
-    right = members.select("user_id", every_salt.alias("salt"), F.col(owner).alias(partner))
-    return left.join(right, ["user_id", "salt"]).groupBy(owner, partner).agg(F.count("*").alias("shared"))
-
-
-def _add_busy_customers(pairs: DataFrame, busy: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """Add the pairs that may rank through busy customers alone, and count the busy customers of every pair."""
-    # A set of users is named by two independent 64-bit digests, which need no list of its members.
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "user_id")).alias(half) for half in ("high", "low")))
-    circles = busy.groupBy("merchant_id").agg(digest.alias("circle"), F.max(F.struct("reach", "user_id")).alias("top"))
-    circles = materialize(circles)
-    members = materialize(lookup(busy, circles, ["merchant_id"]).drop("merchant_id").distinct())
-    overlaps = _shared_users(members.where(F.col("user_id") != F.col("top.user_id")), "circle", "partner_circle")
-    overlaps = materialize(overlaps.withColumnRenamed("shared", "overlap"))
-
-    # One more than ``count``, since a merchant may be among the smallest of its own circle.
-    by_size = [F.asc("customers"), F.asc("merchant_id")]
-    smallest = top_per_group(circles.join(sizes, "merchant_id"), ["circle"], by_size, count + 1)
-    stand_ins = smallest.select(F.col("circle").alias("partner_circle"), F.col("merchant_id").alias("partner_id"))
-    offers = lookup(overlaps, stand_ins, ["partner_circle"], "inner").select("circle", "partner_id")
-    further = lookup(circles, offers, ["circle"], "inner").select("merchant_id", "partner_id", F.lit(0).alias("shared"))
-    pairs = stack([pairs, further]).groupBy("merchant_id", "partner_id").agg(F.sum("shared").alias("shared"))
-
-    pairs = lookup(pairs, circles, ["merchant_id"])
-    pairs = lookup(pairs, circles.toDF("partner_id", "partner_circle", "partner_top"), ["partner_id"])
-    pairs = lookup(pairs, overlaps, ["circle", "partner_circle"])
-    # Of the two customers that were left out, only the less busy one can belong to both circles.
-    other_circle = F.when(F.col("top") <= F.col("partner_top"), F.col("partner_circle"))
-    other_circle = other_circle.when(F.col("top") > F.col("partner_top"), F.col("circle"))
-    pairs = pairs.withColumns({"circle": other_circle, "user_id": F.least("top", "partner_top")["user_id"]})
-    pairs = lookup(pairs, members.select("circle", "user_id", F.lit(1).alias("left_out")), ["circle", "user_id"])
-    shared = F.col("shared") + F.zeroifnull("overlap") + F.zeroifnull("left_out")
-    return pairs.select("merchant_id", "partner_id", shared.alias("shared"))
+
+    def __init__(self, rows: DataFrame, busy_above: int = BUSY_ABOVE) -> None:
+        visits, reach = rows.select("user_id", "merchant_id").distinct(), F.col("reach")
+        self.visits = materialize(
+            lookup(visits, visits.groupBy("user_id").agg(F.count("*").alias("reach")), ["user_id"])
+        )
+        self.sizes = self.visits.groupBy("merchant_id").agg(
+            F.count("*").alias("customers"), F.count_if(reach > 1).alias("roaming"), F.count_if(
+                reach > busy_above
+            ).alias("busy")
+        )
+        self._busy = self.visits.where(reach > busy_above).drop("reach")
+        self._busy_visits = self._busy.count()
+        ordinary = self.visits.where(reach.between(2, busy_above)).drop("reach")
+        met = ordinary.join(ordinary.withColumnRenamed(*_PAIR), "user_id").where("merchant_id != partner_id")
+        self._pairs = materialize(met.groupBy(*_PAIR).agg(F.count("*").alias("shared")))
+
+    def closest(self, count: int, rank_by: Sequence[str] = ("jaccard",), only: DataFrame | None = None) -> DataFrame:
+        """Up to ``count`` partners, among those sharing two customers or more, of every merchant or ``only`` of some.
+
+        Gives ``rank_no``, ``partner_id``, ``shared``, ``jaccard`` and the merchant's own sizes. Partners are ranked by
+        the ``rank_by`` measures descending, the last of which must be ``jaccard``, and then by id.
+        """
+        pairs, owners = (
+            rows if only is None else lookup(rows, only, ["merchant_id"], "semi") for rows in (self._pairs, self.sizes)
+        )
+        if self._busy_visits:
+            pairs = self._with_busy_customers(pairs, owners, count, rank_by)
+        return self._best(pairs, count, rank_by).drop("partner_customers", "partner_busy")
+
+    def _sized(self, pairs: DataFrame) -> DataFrame:
+        partners = self.sizes.drop("roaming").toDF("partner_id", "partner_customers", "partner_busy")
+        return lookup(lookup(pairs, self.sizes, ["merchant_id"]), partners, ["partner_id"])
+
+    def _best(self, pairs: DataFrame, count: int, rank_by: Sequence[str]) -> DataFrame:
+        sized = self._sized(pairs.where(F.col("shared") >= MIN_SHARED))
+        measured = sized.withColumns(_measures(*map(F.col, ("shared", "customers", "partner_customers"))))
+        return top_per_group(measured, ["merchant_id"], [*map(F.desc, rank_by), F.asc("partner_id")], count)
+
+    def _with_busy_customers(
+        self, pairs: DataFrame, owners: DataFrame, count: int, rank_by: Sequence[str]
+    ) -> DataFrame:
+        """The pairs that may rank, those without an ordinary customer included, with all their customers counted."""
+        last_places = self._best(pairs, count, rank_by).where(F.col("rank_no") == count)
+        floors = materialize(last_places.select("merchant_id", F.col(rank_by[0]).alias("floor")))
+
+        def may_rank(rows: DataFrame, most_shared: Column, partner_size: Column) -> DataFrame:
+            at_best = _measures(most_shared, F.col("customers"), partner_size)[rank_by[0]]
+            return lookup(rows, floors, ["merchant_id"]).where(
+                (most_shared >= MIN_SHARED) & (at_best >= F.zeroifnull("floor"))
+            )
+
+        offers = self._offers(may_rank(owners, F.col("busy"), F.col("busy")), count, rank_by)
+        further = self._best(offers, count, rank_by).select(*_PAIR, F.lit(0).alias("shared"))
+        pairs = self._sized(stack([pairs, further]).groupBy(*_PAIR).agg(F.sum("shared").alias("shared")))
+        pairs = materialize(
+            may_rank(pairs, F.col("shared") + F.least("busy", "partner_busy"), F.col("partner_customers"))
+        )
+
+        # The busy customers of the side that has fewer are looked up at the other.
+        sides = F.when(F.col("busy") <= F.col("partner_busy"), F.array(*_PAIR)).otherwise(F.array(*_PAIR[::-1]))
+        probes = pairs.select(*_PAIR, sides[0].alias("fewer"), sides[1].alias("other"))
+        probes = lookup(probes, self._busy.withColumnRenamed("merchant_id", "fewer"), ["fewer"], "inner")
+        found = lookup(probes, self._busy.withColumnRenamed("merchant_id", "other"), ["other", "user_id"], "semi")
+        counted = stack([pairs, found.withColumn("shared", F.lit(1))])
+        return counted.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+
+    def _offers(self, seekers: DataFrame, count: int, rank_by: Sequence[str]) -> DataFrame:
+        """From each block of stand-ins, every seeker's ``count`` best partners by busy customers alone."""
+        # A set of users is named by two independent 64-bit digests, which need no list of its members.
+        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "user_id")).alias(half) for half in ("high", "low")))
+        circles = self._busy.groupBy("merchant_id").agg(digest.alias("circle")).join(self.sizes, "merchant_id")
+        # One more than ``count``, since a merchant may be among the smallest of its own circle.
+        by_size = [F.asc("customers"), F.asc("merchant_id")]
+        stand_ins = top_per_group(circles.where(F.col("busy") >= MIN_SHARED), ["circle"], by_size, count + 1)
+        blocks = math.ceil(math.sqrt(self._busy_visits) / BLOCK_FACTOR)
+
+        def in_blocks(merchants: DataFrame, own: str, other: str) -> DataFrame:
+            visits = materialize(
+                lookup(self._busy, merchants.select("merchant_id", "customers"), ["merchant_id"], "inner")
+            )
+            dealt = visits.withColumn(own, F.pmod(F.hash("merchant_id"), F.lit(blocks)))
+            return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+        def compare(seeking: pa.Table, offered: pa.Table) -> pa.Table:
+            return _best_in_block(seeking, offered, count, rank_by)
+
+        left = in_blocks(seekers, "row", "column").groupBy("row", "column")
+        right = in_blocks(stand_ins, "column", "row").groupBy("row", "column")
+        return left.cogroup(right).applyInArrow(compare, "merchant_id long, partner_id long, shared long")
+
+
+def _measures(shared: Column | np.ndarray, size: Column | int, partner_size: Column | np.ndarray) -> dict:
+    return {"shared": shared, "jaccard": shared / (size + partner_size - shared)}
+
+
+def _best_in_block(seeking: pa.Table, offered: pa.Table, count: int, rank_by: Sequence[str]) -> pa.Table:
+    """Two customers must be shared, so a seeker's longest list of partners is never scanned but only searched."""
+    ids, firsts, places = np.unique(offered["merchant_id"].to_numpy(), return_index=True, return_inverse=True)
+    sizes = offered["customers"].to_numpy()[firsts]
+    by_user = pa.table({"user": offered["user_id"], "place": places}).group_by("user").aggregate([("place", "list")])
+    partners_of = {user.as_py(): np.sort(listed.values) for user, listed in zip(by_user["user"], by_user["place_list"])}
+    found = [np.empty((3, 0), np.int64)]
+    for seeker in seeking.group_by(["merchant_id", "customers"]).aggregate([("user_id", "list")]).to_pylist():
+        lists = sorted((partners_of[user] for user in seeker["user_id_list"] if user in partners_of), key=len)
+        if len(lists) >= MIN_SHARED:
+            met, shared = np.unique(np.concatenate(lists[:-1]), return_counts=True)
+            shared += lists[-1].take(np.searchsorted(lists[-1], met), mode="clip") == met
+            measures = _measures(shared, seeker["customers"], sizes[met])
+            order = np.lexsort([-measures[name] for name in reversed(rank_by)])
+            best = order[(shared[order] >= MIN_SHARED) & (ids[met[order]] != seeker["merchant_id"])][:count]
+            found.append(np.array([np.full(len(best), seeker["merchant_id"]), ids[met[best]], shared[best]]))
+    return pa.table(list(np.hstack(found)), [*_PAIR, "shared"])

@@ -25,13 +25,13 @@ def tally(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
 
 
 def untally(tallies: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times. A large tally is first cut into pieces that are dealt to all cores.
+    """Repeat each row ``copies`` times. A large tally is first cut into pieces that are dealt to many tasks.
 
     Small and large tallies take separate branches, so cache them first if their last step is costly.
     """
-    copies, cores = F.col(COPIES), tallies.sparkSession.sparkContext.defaultParallelism
+    copies, tasks = F.col(COPIES), int(tallies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     remaining = F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_PIECE)))
-    pieces = tallies.where(copies > COPIES_PER_PIECE).withColumn(COPIES, remaining).repartition(cores)
+    pieces = tallies.where(copies > COPIES_PER_PIECE).withColumn(COPIES, remaining).repartition(tasks)
     small = tallies.where(copies <= COPIES_PER_PIECE).unionByName(pieces)
     each_copy = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(COPIES_PER_PIECE))))
     return small.withColumn(COPIES, each_copy).drop(COPIES)

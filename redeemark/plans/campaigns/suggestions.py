@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from redeemark.operators.folds import SCORING_FOLD, Fold
 from redeemark.operators.joins import lookup, stack
-from redeemark.operators.neighbours import closest_merchants
-from redeemark.operators.ordering import top_per_group
+from redeemark.operators.neighbours import MIN_SHARED, SharedCustomers
+from redeemark.operators.ordering import top_per_group, with_running_totals
 from redeemark.plans.features.inputs import history
 from redeemark.sources.workspace import materialize
 
@@ -23,6 +23,8 @@ DAMPING_CUSTOMERS = 10
 # How much deeper each pass reads the lists. It affects speed only.
 _DEEPENING = 4
 
+_VISIT = ["user_id", "merchant_id"]
+
 
 def recommend_merchants(spark: SparkSession, data_dir: str, count: int = 5, fold: Fold = SCORING_FOLD) -> DataFrame:
     """Suggest to each user of a fold's history the unvisited merchants they are most likely to take to."""
@@ -33,41 +35,49 @@ def suggest_merchants(rows: DataFrame, count: int) -> DataFrame:
     """Each user's exact ``count`` unvisited merchants of highest ``affinity``, learnt from user-merchant ``rows``.
 
     Ties go to the merchant that stands higher on its list, and then to the smaller id. The heads of the lists settle
-    nearly every user; they are read deeper only for those whom an unread entry could still suit better.
+    nearly every user; only a list whose unread entries could still suit somebody better is read deeper.
     """
-    visits = materialize(rows.select("user_id", "merchant_id").distinct())
-    pending, depth, settled = visits, count, []
-    while not settled or not pending.isEmpty():
+    customers = SharedCustomers(rows)
+    visits, by_size = customers.visits.select(*_VISIT), _list_for_everyone(customers)
+    unread, depth, settled, leading = stack([visits, visits.select("user_id").distinct()]), count, [], []
+    while not settled or not unread.isEmpty():
         depth *= _DEEPENING
-        best = materialize(_best_unvisited(pending, _list_heads(visits, depth), count))
-        unsure = best.where(F.col("merchant_id").isNull()).select("user_id")
+        heads = _list_heads(customers, by_size, unread.select("merchant_id").distinct(), depth)
+        entries = lookup(unread, heads.where(F.col("partner_id").isNotNull()), ["merchant_id"], "inner")
+        offers = stack([entries.select("user_id", F.col("partner_id").alias("merchant_id"), "merit"), *leading])
+        unvisited = offers.groupBy(*_VISIT).agg(F.max("merit").alias("merit")).join(visits, _VISIT, "left_anti")
+        best = materialize(top_per_group(unvisited, ["user_id"], [F.desc("merit"), F.asc("merchant_id")], count))
+
+        last_places = best.where(F.col("rank_no") == count).select("user_id", F.col("merit").alias("to_beat"))
+        rests = lookup(unread, heads.where(F.col("partner_id").isNull()), ["merchant_id"], "inner")
+        promising = F.col("to_beat").isNull() | (F.col("merit") >= F.col("to_beat"))
+        unread = materialize(lookup(rests, last_places, ["user_id"]).where(promising).select(*_VISIT))
+        unsure = unread.select("user_id").distinct()
         settled.append(best.join(unsure, "user_id", "left_anti"))
-        pending = lookup(visits, unsure, ["user_id"], "left_semi")
-    return stack(settled)
+        leading = [best.join(unsure, "user_id", "left_semi")]
+    return stack(settled).select("user_id", "rank_no", "merchant_id", "merit.affinity")
+
+
+def _list_for_everyone(customers: SharedCustomers) -> DataFrame:
+    """All merchants by size, numbered across many tasks. This list belongs to the merchant null."""
+    share = F.col("customers") / customers.visits.agg(F.count_distinct("user_id")).scalar()
+    shares = customers.sizes.select(F.col("merchant_id").alias("partner_id"), share.alias("affinity"))
+    entries = shares.withColumns({"merchant_id": F.lit(None).cast("bigint"), "entries": F.lit(1)})
+    numbered = with_running_totals(entries, ["merchant_id"], F.struct(-F.col("affinity"), "partner_id"), ["entries"])
+    return numbered.withColumn("rank_no", F.col("entries_before") + 1)
 
 
-def _list_heads(visits: DataFrame, depth: int) -> DataFrame:
-    """The first ``depth`` entries of every list. In a longer list the next one, without its id, stands for the rest.
+def _list_heads(customers: SharedCustomers, by_size: DataFrame, owners: DataFrame, depth: int) -> DataFrame:
+    """The first ``depth`` entries of the owners' lists. In a longer list an entry without id bounds the rest.
 
-    The list that holds for everyone belongs to the merchant null.
+    A user is no customer of a merchant that they could be offered, so it shares at most the owner's other roaming ones.
     """
-    partners = closest_merchants(visits, depth + 1, rank_by=("shared", "jaccard"))
-    partners = partners.withColumn("affinity", F.col("shared") / (F.col("customers") + DAMPING_CUSTOMERS))
-
-    sizes = visits.groupBy(F.col("merchant_id").alias("partner_id")).agg(F.count("*").alias("customers"))
-    users = visits.agg(F.count_distinct("user_id")).scalar()
-    shares = sizes.withColumns({"merchant_id": F.lit(None).cast("bigint"), "affinity": F.col("customers") / users})
-    largest = top_per_group(shares, ["merchant_id"], [F.desc("customers"), F.asc("partner_id")], depth + 1)
-
-    named = F.when(F.col("rank_no") <= depth, F.col("partner_id")).alias("partner_id")
-    return stack([partners, largest]).select("merchant_id", named, "affinity", "rank_no")
-
-
-def _best_unvisited(visits: DataFrame, heads: DataFrame, count: int) -> DataFrame:
-    own_lists = stack([visits, visits.select("user_id").distinct()])
-    entries = lookup(own_lists, heads, ["merchant_id"], "inner")
-    merit = F.max(F.struct("affinity", -F.col("rank_no"))).alias("merit")
-    offers = entries.groupBy("user_id", F.col("partner_id").alias("merchant_id")).agg(merit)
-    unvisited = offers.join(visits, ["user_id", "merchant_id"], "left_anti")
-    best = top_per_group(unvisited, ["user_id"], [F.desc("merit"), F.asc("merchant_id")], count)
-    return best.select("user_id", "rank_no", "merchant_id", "merit.affinity")
+    is_rest, shared = F.col("rank_no") > depth, F.col("shared")
+    partners = customers.closest(depth + 1, ("shared", "jaccard"), owners)
+    partners = partners.withColumn("shared", F.when(is_rest, F.least(shared, F.col("roaming") - 1)).otherwise(shared))
+    partners = partners.where(shared >= MIN_SHARED).withColumn(
+        "affinity", shared / (F.col("customers") + DAMPING_CUSTOMERS)
+    )
+    entries = stack([partners, by_size.where(F.col("rank_no") <= depth + 1)])
+    merit = F.struct("affinity", (-F.col("rank_no")).alias("height")).alias("merit")
+    return materialize(entries.select("merchant_id", F.when(~is_rest, F.col("partner_id")).alias("partner_id"), merit))

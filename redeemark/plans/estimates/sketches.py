@@ -1,9 +1,12 @@
-"""Distinct counts, quantiles and frequent keys from Spark's built-in sketches."""
+"""Distinct counts, quantiles and frequent keys from summaries that each task makes of its rows."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from redeemark.functions.days import month_text
 from redeemark.functions.outcomes import is_dated_receipt
 from redeemark.operators.joins import stack
 from redeemark.operators.matrix import input_name, input_values
+from redeemark.operators.ordering import top_per_group
 from redeemark.plans.features.inputs import model_input
 from redeemark.schemas import MODEL_INPUTS
 from redeemark.sources.logs import LOG_NAMES, offline_log, raw_table
@@ -20,6 +24,9 @@ from redeemark.sources.workspace import fresh_folder
 # A theta sketch keeps the 2^14 smallest hashes. It is exact up to that many users, and then has a 0.8% standard error.
 SKETCH_BITS = 14
 
+# The sketches of this many tasks are merged first, so that no task receives one from every task of a scan.
+TASKS_PER_MERGE = 512
+
 # The rank of an approximate quantile is off by at most one in this many values.
 QUANTILE_ACCURACY = 2000
 
@@ -28,10 +35,9 @@ KEY_COLUMNS = {"user": "user_id", "merchant": "merchant_id", "coupon": "coupon_i
 
 def approx_merchant_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate how many users each merchant's coupons reach, per month and overall, from stored monthly sketches."""
-    receipts = _one_task_per_core(offline_log(spark, data_dir).where(is_dated_receipt()))
-    monthly = receipts.groupBy("merchant_id", month_text(F.col("date_received")).alias("period")).agg(
-        F.count("*").alias("receipts"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users")
-    )
+    receipts = offline_log(spark, data_dir).where(is_dated_receipt())
+    dated = receipts.withColumn("period", month_text(F.col("date_received")))
+    monthly = user_sketches(dated, "merchant_id", "period").withColumnRenamed("rows", "receipts")
     stored = publish(monthly, f"{out_dir or fresh_folder(spark, 'estimates')}/merchant_reach_sketches")
     periods = stored.withColumn("period", F.explode(F.array("period", F.lit("all"))))
     return periods.groupBy("merchant_id", "period").agg(
@@ -42,8 +48,9 @@ def approx_merchant_reach(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def approx_log_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many users every two logs share, without shuffling any user, to see whether a join pays."""
-    users = F.theta_sketch_agg("user_id", SKETCH_BITS)
-    sketches = stack(_one_task_per_core(raw_table(spark, data_dir, name)).agg(users.alias(name)) for name in LOG_NAMES)
+    sketches = stack(
+        user_sketches(raw_table(spark, data_dir, name)).withColumnRenamed("users", name) for name in LOG_NAMES
+    )
 
     def overlap(one: str, other: str) -> Column:
         users_a, users_b = F.theta_sketch_estimate(one), F.theta_sketch_estimate(other)
@@ -77,11 +84,24 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.005)
 
 
 def heavy_keys(log: DataFrame, share: float) -> DataFrame:
-    """Two scans and no shuffle of the log: a sketch names at most ``2 / share`` suspects a kind, which are counted."""
-    suspects = _one_task_per_core(log).stat.freqItems(list(KEY_COLUMNS.values()), share / 2).first()
+    """Two scans and no shuffle of the log: the first names at most ``2 / share`` suspects a kind, which are counted.
+
+    A batch reports the keys that hold half that share of it. A heavy key has over half its rows in such batches.
+    """
+
+    def frequent_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind, column in KEY_COLUMNS.items():
+                keys, counts = batch[column].drop_null().value_counts().flatten()
+                found = pa.record_batch({"kind": pa.repeat(kind, len(keys)), "key": keys, "rows": counts})
+                yield found.filter(counts.to_numpy() >= share / 2 * len(batch))
+
+    reported = log.select(*KEY_COLUMNS.values()).mapInArrow(frequent_in_batch, "kind string, key long, rows long")
+    summed = reported.groupBy("kind", "key").agg(F.sum("rows").alias("rows"))
+    suspects = top_per_group(summed, ["kind"], [F.desc("rows")], math.ceil(2 / share)).collect()
     watched = (
-        F.when(F.col(column).isin([key for key in suspects[f"{column}_freqItems"] if key is not None]), F.col(column))
-        for column in KEY_COLUMNS.values()
+        F.when(F.col(column).isin([row.key for row in suspects if row.kind == kind]), F.col(column))
+        for kind, column in KEY_COLUMNS.items()
     )
     keys = log.select(*watched).toDF(*KEY_COLUMNS).unpivot([], list(KEY_COLUMNS), "key_kind", "key_id")
     counts = keys.groupBy("key_kind", "key_id").agg(F.count("*").alias("approx_rows"))
@@ -89,6 +109,10 @@ def heavy_keys(log: DataFrame, share: float) -> DataFrame:
     return counts.where(F.col("key_id").isNotNull() & (F.col("approx_rows") / F.col("total_rows") >= share))
 
 
-def _one_task_per_core(rows: DataFrame) -> DataFrame:
-    """Every task sends its own sketch to one place, so let their number follow the cluster and not the data."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+def user_sketches(log: DataFrame, *keys: str) -> DataFrame:
+    """Each group's number of ``rows`` and a sketch of its ``users``, scanned at full width and merged in two levels."""
+    bundled = log.withColumn("bundle", F.floor(F.spark_partition_id() / TASKS_PER_MERGE)).groupBy(*keys, "bundle")
+    bundles = bundled.agg(F.count("*").alias("rows"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+    return bundles.groupBy(*keys).agg(
+        F.sum("rows").alias("rows"), F.theta_union_agg("users", SKETCH_BITS).alias("users")
+    )

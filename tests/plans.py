@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,20 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
             spark.conf.set(name, value)
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's record of every stage that the action runs, those behind its working tables included."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run the query and return its plan as adaptive execution left it."""
     rows.toArrow()

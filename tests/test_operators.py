@@ -124,7 +124,7 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
 
 @pytest.mark.parametrize(("busy_above", "rank_by"), [(1, ["jaccard"]), (4, ["jaccard"]), (4, ["shared", "jaccard"])])
 def test_closest_merchants_are_exact_with_cards_used_everywhere(spark, monkeypatch, busy_above, rank_by):
-    monkeypatch.setattr(neighbours, "MERCHANTS_PER_SALT", 16)
+    monkeypatch.setattr(neighbours, "BLOCK_FACTOR", 6)
     random = Random(busy_above)
     reaches = [80, 80, 60, 40, 40, 9, 5, *random.choices([1, 2, 3, 4], k=60)]
     visits = [(user, merchant) for user, reach in enumerate(reaches) for merchant in random.sample(range(90), reach)]

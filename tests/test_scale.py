@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from redeemark.catalog import jobs
 from redeemark.operators.assembly import featured_receipts
 from redeemark.operators.folds import LABELLED_FOLDS
+from redeemark.operators.neighbours import closest_merchants
 from redeemark.operators.ordering import top_per_group
+from redeemark.plans.campaigns.suggestions import suggest_merchants
+from redeemark.plans.estimates.sketches import user_sketches
 from redeemark.plans.features.inputs import candidates, model_input
 from redeemark.plans.steps.groups import merchant_counts
 from redeemark.sources.workspace import materialize
-from tests.plans import configured, final_plan
+from tests.plans import configured, final_plan, stages_of
 
 # Makes Spark plan small tables the way it plans huge ones.
 AS_IF_HUGE = {
@@ -69,6 +72,26 @@ def test_top_lists_are_cut_before_the_shuffle(spark):
     assert re.search(r"Exchange[\s\S]*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize(("search", "cards", "percent"), [(closest_merchants, 24, 50), (suggest_merchants, 2, 97)])
+def test_twice_the_merchants_of_busy_cards_quadruple_no_stored_or_shuffled_table(spark, search, cards, percent):
+    def largest_table(merchants):
+        every_visit = spark.range(cards * merchants).selectExpr(
+            f"id % {cards} AS user_id", f"id DIV {cards} AS merchant_id"
+        )
+        visits = every_visit.where(F.pmod(F.xxhash64("*"), 100) < percent)
+        stages = stages_of(spark, lambda: search(visits, 5).collect())
+        return max(max(stage.shuffleWriteRecords(), stage.outputRecords()) for stage in stages)
+
+    assert largest_table(600) < 2.5 * largest_table(300)
+
+
+def test_sketches_scan_at_full_width(spark):
+    users = spark.range(0, 6000, numPartitions=600).selectExpr("id % 5000 AS user_id")
+    estimate = user_sketches(users).select("rows", F.theta_sketch_estimate("users"))
+    assert max(stage.numTasks() for stage in stages_of(spark, estimate.collect)) == 600
+    assert estimate.collect() == [(6000, 5000)]
+
+
 @pytest.mark.parametrize(
     "name",
     [
