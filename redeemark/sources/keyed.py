@@ -2,24 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemark.operators.joins import lookup
-from redeemark.schemas import FLAG, Columns
+from redeemark.schemas import FLAG, INT, Columns, struct_of
+from redeemark.sources import files
+from redeemark.sources.literals import literal_table
 from redeemark.sources.tables import StoredTable
 
-REMOVED = "removed"
+REMOVED, SECTION = "removed", "section"
 BATCHES_PER_SNAPSHOT = 16
 
+# A batch with more keys than this is joined by a shuffle.
+MAX_BROADCAST_KEYS = 2_000_000
+
+# The session setting for the number of key buckets of new tables. A table keeps the number that it started with.
+BUCKETS_SETTING = "spark.redeemark.keyBuckets"
+
+# Numbers the section that a key lies in, given the table's number of buckets.
+Layout = Callable[[int], Column]
+
+
+def by_key(key: str) -> Layout:
+    """One section per bucket of a key column."""
+    return lambda buckets: F.pmod(F.hash(key), F.lit(buckets))
+
+
+def by_receipt_week(buckets: int) -> Column:
+    """Sections by week of receipt, since news is mostly about recent ones. A week has one for every eight buckets."""
+    per_week, week = max(buckets // 8, 1), F.floor(F.unix_date("date_received") / 7)
+    return F.zeroifnull(week).cast("int") * per_week + by_key("user_id")(per_week)
+
 
 class KeyedTable:
     """A table that numbered batches change, each replacing all rows of the keys it names.
 
-    A batch writes only its changes, in one step, and a batch number is applied only once. Readers lay the changes
-    over the newest snapshot; a new snapshot is taken every ``batches_per_snapshot`` batches to keep that cheap.
+    A batch writes only its changes, in one step, and a batch number is applied only once. Readers lay the changes over
+    the newest snapshot, which is cut into sections by ``layout``, by default along the first key. Every
+    ``batches_per_snapshot`` batches, the sections that they touched are written anew.
     """
 
     def __init__(
@@ -29,15 +52,19 @@ class KeyedTable:
         columns: Columns,
         keys: Sequence[str],
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        layout: Layout | None = None,
     ) -> None:
         self.keys = list(keys)
+        self._spark, self._columns, self._layout = spark, columns, layout or by_key(self.keys[0])
         self._batches_per_snapshot = batches_per_snapshot
-        self._snapshots = StoredTable(spark, f"{path}/snapshots", columns, "batch")
+        self._snapshots = StoredTable(
+            spark, f"{path}/snapshots", {**columns, SECTION: INT}, "batch", split_by=(SECTION,)
+        )
         self._changes = StoredTable(spark, f"{path}/changes", {**columns, REMOVED: FLAG}, "batch")
 
     def load(self, rows: DataFrame) -> None:
         """Store the first content as batch 0, unless that has been done."""
-        self._snapshots.write(rows, 0)
+        self._write_snapshot(rows, 0, self._newest_snapshot()[1], {})
 
     def has(self, batch: int) -> bool:
         """Whether the changes of that batch have been applied."""
@@ -50,8 +77,12 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Replace the rows of the keys in ``rows``. A row whose column ``removed`` is true deletes its key."""
         self._changes.write(rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)), batch)
-        if batch and batch % self._batches_per_snapshot == 0:
-            self._snapshots.write(self.read(), batch)
+        snapshot, buckets, sections = self._newest_snapshot()
+        if len(newer := self._batches_after(snapshot)) >= self._batches_per_snapshot:
+            touched = dict(self.changes(newer).groupBy(self._layout(buckets)).count().collect())
+            current = self._current([folder for section, folder in sections.items() if section in touched], newer)
+            untouched = {section: folder for section, folder in sections.items() if section not in touched}
+            self._write_snapshot(current, max(newer), buckets, untouched)
 
     def changes(self, batches: Collection[int]) -> DataFrame:
         """The rows that these batches wrote, with the column ``removed``."""
@@ -59,18 +90,54 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot = sorted(self._snapshots.parts())[-1:]
-        newer = [batch for batch in self._changes.parts() if batch > max(snapshot, default=-1)]
-        if not newer:
-            return self._snapshots.read(snapshot)
-        changes = self._changes.read_parts(newer)
+        snapshot, _, sections = self._newest_snapshot()
+        return self._current(sections.values(), self._batches_after(snapshot))
+
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``wanted``, which has some key columns, among them those of the layout.
+
+        Only their sections are read, and unless they are very many no other row is shuffled. ``wanted`` is read twice.
+        """
+        snapshot, buckets, sections = self._newest_snapshot()
+        touched = dict(wanted.groupBy(self._layout(buckets)).count().collect())
+        folders = [folder for section, folder in sections.items() if section in touched]
+        is_small = sum(touched.values()) <= MAX_BROADCAST_KEYS
+        return self._current(folders, self._batches_after(snapshot), F.broadcast(wanted) if is_small else wanted)
+
+    def _batches_after(self, snapshot: int) -> list[int]:
+        return [batch for batch in self._changes.parts() if batch > snapshot]
+
+    def _newest_snapshot(self) -> tuple[int, int, dict[int, str]]:
+        """Its batch, the table's number of buckets, and the folder of each section below that of all snapshots."""
+        parts = self._snapshots.parts()
+        if not parts:
+            return -1, int(self._spark.conf.get(BUCKETS_SETTING, "8")), {}
+        about = self._snapshots.about(batch := max(parts))
+        own = ("/".join(path.split("/")[-3:]) for path in files.find(self._spark, f"{parts[batch]}/{SECTION}=*"))
+        return batch, about["buckets"], {
+            int(folder.rpartition("=")[2]): folder for folder in (*about["untouched"], *own)
+        }
+
+    def _write_snapshot(self, rows: DataFrame, batch: int, buckets: int, untouched: Mapping[int, str]) -> None:
+        placed = rows.withColumn(SECTION, self._layout(buckets)).hint("rebalance", SECTION)
+        self._snapshots.write(placed, batch, {"buckets": buckets, "untouched": list(untouched.values())})
+
+    def _current(self, folders: Collection[str], batches: list[int], wanted: DataFrame | None = None) -> DataFrame:
+        def cut(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else lookup(rows, wanted, wanted.columns, "left_semi")
+
+        paths, reader = [f"{self._snapshots.path}/{folder}" for folder in folders], self._spark.read
+        stored = reader.schema(struct_of(self._columns)).parquet(*paths) if paths else literal_table(
+            self._spark, self._columns
+        )
+        if not batches:
+            return cut(stored)
+        changes = cut(self._changes.read_parts(batches))
         newest = changes.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
-        if len(newer) > 1:
+        if len(batches) > 1:
             changes = lookup(changes, newest, [*self.keys, "batch"], "left_semi")
         changed = changes.where(~F.col(REMOVED)).drop("batch", REMOVED)
-        if not snapshot:
-            return changed
-        return lookup(self._snapshots.read(snapshot), newest, self.keys, "left_anti").unionByName(changed)
+        return lookup(cut(stored), newest, self.keys, "left_anti").unionByName(changed) if paths else changed
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from redeemark.functions.days import period_number
 from redeemark.schemas import Columns, columns_of, struct_of
+from redeemark.sources import files
 from redeemark.sources.formats import PARQUET, FileFormat
 from redeemark.sources.logs import STORED_COLUMNS, raw_table
 from redeemark.sources.tables import StoredTable
@@ -42,13 +44,22 @@ def replay(folder: StreamFolder, data_dir: str, name: str, batches: int = REPLAY
     return _stream_of(copy, batches)
 
 
-def replay_in_periods(folder: StreamFolder, rows: DataFrame, name: str, day: Column, cuts: Sequence[date]) -> DataFrame:
-    """All ``rows`` as a stream in the order of time: those whose ``day`` is before the first cut, and so on."""
-    copy = _copy_table(folder, name, rows, PARQUET)
-    # A file stream takes the oldest files first, so the periods are written one after the other.
-    for period in range(len(cuts) + 1):
-        copy.write(rows.where(period_number(day, cuts) == period), period)
-    return _stream_of(copy, len(cuts) + 1)
+def replay_in_periods(
+    folder: StreamFolder, rows: DataFrame, name: str, day: Column, cuts: Sequence[date], handle: Callable[
+        [DataFrame, int], None
+    ]
+) -> StreamingQuery:
+    """Give ``handle`` all ``rows`` in the order of time: batch 0 has those whose ``day`` is before the first cut.
+
+    The stream itself carries one small file per period, so a period is one batch however many files hold its rows.
+    """
+    spark, copy, periods = folder.spark, _copy_table(folder, name, rows, PARQUET), range(len(cuts) + 1)
+    copy.write_parts(rows.withColumn("period", period_number(day, cuts)), periods)
+    for period in periods:
+        if not files.exists(spark, notice := f"{copy.path}_periods/{period}"):
+            files.write_text(spark, notice, str(period))
+    notices = spark.readStream.option("maxFilesPerTrigger", 1).text(f"{copy.path}_periods")
+    return folder.for_each_batch(notices, name, lambda _, batch: handle(copy.read([batch]), batch))
 
 
 def _copy_table(folder: StreamFolder, name: str, rows: DataFrame, file_format: FileFormat) -> StoredTable:

@@ -1,7 +1,7 @@
 """Per-user views of the stream of new receipts, in which a late receipt revises earlier rows.
 
-One state row per user would have to hold everything a shared card ever collects. Each batch is instead stored as
-tallies, and the users it touches are recomputed from their tallies by the batch operators, which spread such a card.
+One state row per user would have to hold everything a shared card ever collects. Each batch is instead added to the
+stored tallies of the users it touches, whose rows the batch operators recompute; these spread such a card.
 """
 
 from __future__ import annotations
@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from redeemark.operators.context import receipt_context
 from redeemark.operators.folds import receipts_to_score
-from redeemark.operators.joins import lookup
+from redeemark.operators.joins import lookup, stack
 from redeemark.operators.tallies import COPIES, tally
 from redeemark.schemas import CONTEXT_TABLE, DAY, LONG, RECEIPT_KEY, Columns
-from redeemark.sources.keyed import KeyedTable
-from redeemark.sources.tables import StoredTable
+from redeemark.sources.keyed import REMOVED, KeyedTable
 from redeemark.streaming.arrivals import replay
 from redeemark.streaming.sinks import RunningJob, StreamFolder
 
@@ -67,12 +66,12 @@ def receipt_bursts(tallies: DataFrame, max_pause: int = MAX_PAUSE_DAYS) -> DataF
 def _start_user_view(
     receipts: DataFrame, folder: StreamFolder, name: str, columns: Columns, derive: Callable[[DataFrame], DataFrame]
 ) -> RunningJob:
-    tallies = StoredTable(folder.spark, f"{folder.path}/{name}_tallies", {**_RECEIPTS, COPIES: LONG}, "batch")
+    tallies = KeyedTable(folder.spark, f"{folder.path}/{name}_tallies", {**_RECEIPTS, COPIES: LONG}, ["user_id"])
     view = KeyedTable(folder.spark, f"{folder.path}/{name}", columns, ["user_id"])
 
     def revise(arrived: DataFrame, batch: int) -> None:
-        tallies.write(tally(arrived, _RECEIPTS), batch)
-        touched = tallies.read([batch]).select("user_id").distinct()
-        view.upsert(derive(lookup(tallies.read(), touched, ["user_id"], "left_semi")), batch)
+        earlier = tallies.rows_of(arrived.select("user_id").distinct())
+        tallies.upsert(tally(stack([earlier, tally(arrived, _RECEIPTS)])), batch)
+        view.upsert(derive(tallies.changes([batch]).drop(REMOVED)), batch)
 
     return RunningJob([folder.for_each_batch(receipts_to_score(receipts), name, revise)], view.read)

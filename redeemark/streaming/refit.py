@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemark.functions.fields import read_day
-from redeemark.functions.outcomes import HORIZON_DAYS, redeemed_in_time
+from redeemark.functions.outcomes import HORIZON_DAYS, is_dated_receipt, redeemed_in_time
 from redeemark.models.boosting import fit_model
 from redeemark.models.scoring import raw_score
 from redeemark.models.settings import REFIT, BoostSettings
@@ -18,15 +18,16 @@ from redeemark.models.store import ModelStore, stored_model
 from redeemark.models.trees import Ensemble
 from redeemark.operators.feed import with_reported_date
 from redeemark.operators.joins import stack
-from redeemark.operators.profiles import Profiles
 from redeemark.operators.tallies import COPIES, untally
 from redeemark.plans.training.runs import has_both_classes
-from redeemark.schemas import INT, LONG, OFFLINE_FEED, SCORING_SET
+from redeemark.schemas import DAY, INT, LONG, OFFLINE_FEED, RECEIPT_KEY, SCORING_SET
+from redeemark.sources.keyed import REMOVED, KeyedTable, by_receipt_week
+from redeemark.sources.literals import literal_table
 from redeemark.sources.logs import raw_table, typed_log
 from redeemark.sources.tables import StoredTable
-from redeemark.sources.workspace import materialize
+from redeemark.sources.workspace import materialize, working_tables
 from redeemark.streaming.arrivals import replay_in_periods
-from redeemark.streaming.scoring import SCORES, on_arrival, stored_profiles
+from redeemark.streaming.scoring import SCORES, StoredProfiles, on_arrival, stored_profiles
 from redeemark.streaming.sinks import RunningJob, StreamFolder
 from redeemark.streaming.till_feed import CLOSING_DAYS
 
@@ -38,7 +39,7 @@ UPDATE = replace(REFIT, rounds=3)
 # The days on which a replay starts a new batch.
 REPLAY_CUTS = (date(2016, 7, 22), date(2016, 7, 27))
 
-_RECEIPTS = {"merchant_id": LONG, **SCORING_SET, COPIES: LONG}
+_RECEIPTS = {"merchant_id": LONG, **SCORING_SET, COPIES: LONG, "arrived_in": INT}
 
 
 def stream_refit_ranker(
@@ -57,11 +58,17 @@ def stream_refit_ranker(
     profiles, model = stored_profiles(folder, data_dir), stored_model(spark, data_dir, model_dir)
     both = stack(raw_table(spark, data_dir, name) for name in ("offline_feed", "scoring_log"))
     day = F.coalesce(F.col("sent_at").cast("date"), read_day(F.col("date_received")))
-    return start_refitting(replay_in_periods(folder, both, "arrivals", day, cuts), profiles, model, folder).finish()
+    learner = OnlineRanker(folder, profiles, model, UPDATE)
+    query = replay_in_periods(folder, both, "arrivals", day, cuts, learner.take_batch)
+    return RunningJob([query], learner.scores.read).finish()
 
 
 def start_refitting(
-    arrivals: DataFrame, profiles: Profiles, model: Ensemble, folder: StreamFolder, settings: BoostSettings = UPDATE
+    arrivals: DataFrame,
+    profiles: StoredProfiles,
+    model: Ensemble,
+    folder: StreamFolder,
+    settings: BoostSettings = UPDATE,
 ) -> RunningJob:
     """Score and learn from one stream of till messages and receipts; a receipt is a row without ``message_id``."""
     learner = OnlineRanker(folder, profiles, model, settings)
@@ -69,17 +76,27 @@ def start_refitting(
 
 
 class OnlineRanker:
-    """Scores a batch's receipts, and then adds trees for the receipt days that have matured.
+    """Scores a batch's receipts, and then adds trees if a further receipt day has matured.
 
     All it knows lies in its folder. Batch n may save model version n + 1, and is itself scored by an earlier one, so
     a score uses only what had arrived before its receipt, and a repeated batch gives the same result.
     """
 
-    def __init__(self, folder: StreamFolder, profiles: Profiles, start: Ensemble, settings: BoostSettings) -> None:
+    def __init__(
+        self, folder: StreamFolder, profiles: StoredProfiles, start: Ensemble, settings: BoostSettings
+    ) -> None:
         spark, path = folder.spark, folder.path
         self._profiles, self._settings = profiles, settings
-        self._receipts = StoredTable(spark, f"{path}/receipts", _RECEIPTS, "batch")
-        self._messages = StoredTable(spark, f"{path}/messages", OFFLINE_FEED, "batch")
+        self._receipts = KeyedTable(
+            spark,
+            f"{path}/receipts",
+            _RECEIPTS,
+            ["date_received", "arrived_in"],
+            layout=lambda _: F.unix_date("date_received"),
+        )
+        self._messages = KeyedTable(
+            spark, f"{path}/messages", OFFLINE_FEED, ["message_id", *RECEIPT_KEY], layout=by_receipt_week
+        )
         self.scores = StoredTable(spark, f"{path}/scores", {**SCORES, "model_version": INT}, "batch")
         self.models = ModelStore(spark, path)
         self.models.save(start, {"learnt_through": None}, version=0)
@@ -87,31 +104,40 @@ class OnlineRanker:
     def take_batch(self, arrivals: DataFrame, batch: int) -> None:
         """Store, score and learn from one batch."""
         is_message = F.col("message_id").isNotNull()
-        self._messages.write(typed_log(arrivals.where(is_message)), batch)
-        self._receipts.write(on_arrival(arrivals.where(~is_message), self._profiles), batch)
+        self._messages.upsert(typed_log(arrivals.where(is_message)).where(is_dated_receipt()), batch)
+        receipts = on_arrival(arrivals.where(~is_message), self._profiles)
+        self._receipts.upsert(receipts.withColumn("arrived_in", F.lit(batch)), batch)
 
         version = max(number for number in self.models.versions.parts() if number <= batch)
         model = self.models.load(version)
-        scored = untally(self._receipts.read([batch])).withColumn("raw_score", raw_score(model))
+        scored = untally(self._receipts.changes([batch])).withColumn("raw_score", raw_score(model))
         self.scores.write(scored.withColumn("model_version", F.lit(version)), batch)
-        if not self.models.versions.has(batch + 1):
-            self._learn(model, version, batch)
-
-    def _learn(self, model: Ensemble, version: int, batch: int) -> None:
-        # The feed's clock is a high quantile of its sending days, which one till with a wrong clock cannot move.
-        today = self._messages.read([batch]).agg(F.percentile_approx(F.col("sent_at").cast("date"), 0.99)).first()[0]
-        if today is None:
-            return
-        day, matured = F.col("date_received"), today - timedelta(days=MATURING_DAYS)
-        unlearnt = self._receipts.read_parts()
-        if learnt_through := self.models.versions.about(version)["learnt_through"]:
-            learnt_through = date.fromisoformat(learnt_through)
-            matured = max(matured, learnt_through)
-            unlearnt = unlearnt.where((day > learnt_through) | (F.col("batch") >= version))
+        if not self.models.versions.has(batch + 1) and (today := _feed_clock(arrivals)):
+            with working_tables():
+                self._learn(model, version, batch, today - timedelta(days=MATURING_DAYS))
 
-        ripe = unlearnt.where(day <= matured).drop("batch", COPIES).distinct()
-        reported = with_reported_date(ripe, self._messages.read().where(day <= matured))
+    def _learn(self, model: Ensemble, version: int, batch: int, matured: date) -> None:
+        """Learn from the receipts that came since the model ``version`` was fitted, and those that matured since."""
+        unlearnt = [self._receipts.changes(range(version, batch + 1)).drop(REMOVED)]
+        if learnt_through := self.models.versions.about(version)["learnt_through"]:
+            new_days = [
+                matured - timedelta(back) for back in range((matured - date.fromisoformat(learnt_through)).days)
+            ]
+            if not new_days:
+                return
+            unlearnt.append(
+                self._receipts.rows_of(literal_table(self.scores.spark, {"date_received": DAY}, zip(new_days)))
+            )
+
+        ripe = stack(unlearnt).where(F.col("date_received") <= matured).drop("arrived_in", COPIES)
+        reported = with_reported_date(ripe.distinct(), self._messages.rows_of(ripe.select(*RECEIPT_KEY)))
         rows = materialize(reported.withColumn("label", redeemed_in_time().cast("int")))
         if has_both_classes(rows):
             fit = fit_model(rows, self._settings, start=model)
             self.models.save(fit.model, {"learnt_through": matured.isoformat()}, batch + 1)
+
+
+def _feed_clock(arrivals: DataFrame) -> date | None:
+    """The exact 99th percentile of the messages' sending days, which one till with a wrong clock cannot move."""
+    day_number = F.percentile(F.unix_date(F.col("sent_at").cast("date")), 0.99)
+    return arrivals.agg(F.date_from_unix_date(day_number.cast("int"))).first()[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from redeemark.operators.tallies import COPIES, tally, untally
 from redeemark.parallel import run_together
 from redeemark.plans.features.inputs import history
 from redeemark.schemas import CONTEXT_FEATURES, DAY, DOUBLE, LONG, columns_of
+from redeemark.sources.keyed import KeyedTable
 from redeemark.sources.tables import StoredTable
 from redeemark.sources.workspace import cached
 from redeemark.streaming.arrivals import replay
@@ -25,6 +27,20 @@ from redeemark.streaming.sinks import RunningJob, StreamFolder
 
 SCORES = {"user_id": LONG, "merchant_id": LONG, "coupon_id": LONG, "date_received": DAY, "raw_score": DOUBLE}
 
+_PROFILE_KEYS = (["merchant_id"], ["user_id"], ["user_id", "merchant_id"])
+
+
+class StoredProfiles(NamedTuple):
+    """The three profile tables, from which a batch reads only the rows of its own keys."""
+
+    merchants: KeyedTable
+    users: KeyedTable
+    pairs: KeyedTable
+
+    def of(self, receipts: DataFrame) -> Profiles:
+        """The profiles that these receipts need."""
+        return Profiles(*(table.rows_of(receipts.select(*table.keys).distinct()) for table in self))
+
 
 def stream_score_receipts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
@@ -35,7 +51,7 @@ def stream_score_receipts(
     return start_scoring(replay(folder, data_dir, "scoring_log"), profiles, model, folder).finish()
 
 
-def start_scoring(receipts: DataFrame, profiles: Profiles, model: Ensemble, folder: StreamFolder) -> RunningJob:
+def start_scoring(receipts: DataFrame, profiles: StoredProfiles, model: Ensemble, folder: StreamFolder) -> RunningJob:
     """Append each receipt's raw score to the table ``scores``. The stream keeps no state."""
     scores, score = StoredTable(folder.spark, f"{folder.path}/scores", SCORES, "batch"), raw_score(model)
 
@@ -46,19 +62,23 @@ def start_scoring(receipts: DataFrame, profiles: Profiles, model: Ensemble, fold
     return RunningJob([folder.for_each_batch(receipts, "scores", score_batch)], scores.read)
 
 
-def on_arrival(receipts: DataFrame, profiles: Profiles) -> DataFrame:
+def on_arrival(receipts: DataFrame, profiles: StoredProfiles) -> DataFrame:
     """Tallies of the receipts with the model inputs known on arrival. Context needs later receipts, and is null."""
     decoded = add_calendar_fields(decode_discounts(tally(receipts_to_score(receipts))))
     unknown = {name: F.lit(None).cast(kind) for name, kind in CONTEXT_FEATURES.items()}
-    return add_weekday_flags(attach_profiles(decoded, profiles)).withColumns(unknown)
+    return add_weekday_flags(attach_profiles(decoded, profiles.of(receipts))).withColumns(unknown)
 
 
-def stored_profiles(folder: StreamFolder, data_dir: str, fold: Fold = SCORING_FOLD) -> Profiles:
+def stored_profiles(folder: StreamFolder, data_dir: str, fold: Fold = SCORING_FOLD) -> StoredProfiles:
     """The fold's profiles, written to the job's folder on its first start so that no batch computes them again."""
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        table = StoredTable(folder.spark, f"{folder.path}/profiles/{name}", columns_of(rows.schema), "fold")
-        return table.read([table.write(rows, fold.number)])
+    def store(name: str, rows: DataFrame, keys: list[str]) -> KeyedTable:
+        table = KeyedTable(
+            folder.spark, f"{folder.path}/profiles/fold_{fold.number}/{name}", columns_of(rows.schema), keys
+        )
+        table.load(rows)
+        return table
 
     profiles = Profiles.of(activity(history(folder.spark, data_dir, [fold]).drop("fold")))
-    return Profiles(*run_together(folder.spark, (partial(store, *named) for named in profiles._asdict().items())))
+    writes = (partial(store, *table) for table in zip(StoredProfiles._fields, profiles, _PROFILE_KEYS))
+    return StoredProfiles(*run_together(folder.spark, writes))

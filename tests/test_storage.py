@@ -9,14 +9,17 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from redeemark.schemas import FLAG, INT, TEXT
+from redeemark.plans.features.stages import read_stage_csv
+from redeemark.schemas import FLAG, INT, MERCHANT_TABLE, TEXT, columns_of
+from redeemark.sources import files, keyed
 from redeemark.sources.formats import CSV, FREE_TEXT_CSV, PARQUET
 from redeemark.sources.keyed import KeyedTable, differences
 from redeemark.sources.literals import literal_table
-from redeemark.sources.logs import offline_log, raw_table
+from redeemark.sources.logs import HEADER_SETTING, LOG_NAMES, STORED_COLUMNS, offline_log, raw_table
 from redeemark.sources.tables import COMPLETE_MARKER, StoredTable, publish
-from redeemark.sources.workspace import fresh_folder, materialize, shared_folder
+from redeemark.sources.workspace import fresh_folder, materialize, shared_folder, working_tables
 from tests.comparison import assert_same_rows
+from tests.plans import configured, final_plan
 from tests.tables import csv_lines, file_times
 
 COLUMNS = {"key": INT, "text": TEXT}
@@ -87,6 +90,33 @@ def test_a_log_may_be_a_csv_file_with_or_without_header(spark, tmp_path, header)
     assert_same_rows(offline_log(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("name", LOG_NAMES)
+@pytest.mark.parametrize("with_header", [0, 2])
+def test_files_with_and_without_header_may_share_a_folder(spark, tmp_path, name, with_header):
+    columns, folder = STORED_COLUMNS[name], tmp_path / f"{name}.csv"
+    folder.mkdir()
+    for number in range(3):
+        lines = [",".join([str(user)] * len(columns)) for user in (2 * number, 2 * number + 1)]
+        (folder / f"{number}.csv").write_text("\n".join([",".join(columns).title()] * (number == with_header) + lines))
+    assert sorted(row.user_id for row in raw_table(spark, str(tmp_path), name).collect()) == list(range(6))
+
+
+def test_a_header_of_other_names_must_be_declared(spark, tmp_path):
+    (tmp_path / "scoring_log.csv").write_text("customer,shop,offer,discount,distance,day\n1,2,3,0.9,0,20160701\n")
+    with pytest.raises(SparkRuntimeException, match="Malformed user_id"):
+        raw_table(spark, str(tmp_path), "scoring_log").collect()
+    declared = spark.newSession()
+    declared.conf.set(HEADER_SETTING, "true")
+    assert raw_table(declared, str(tmp_path), "scoring_log").collect() == [(1, 2, 3, "0.9", "0", "20160701")]
+
+
+def test_a_stage_table_is_read_from_any_csv_file(spark, tmp_path):
+    names = ["note", *reversed(MERCHANT_TABLE)]
+    (tmp_path / "shops.csv").write_text(",".join(names) + "\n" + "null," * (len(names) - 1) + "7\n")
+    rows = read_stage_csv(spark, str(tmp_path / "shops.csv"))
+    assert columns_of(rows.schema) == MERCHANT_TABLE and rows.first().merchant_id == 7
+
+
 def test_an_absent_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="scoring_log is absent"):
         raw_table(spark, str(tmp_path), "scoring_log")
@@ -104,6 +134,27 @@ def test_batches_replace_and_delete_the_rows_of_their_keys(spark, out_dir, batch
     assert_same_rows(table.read(), [(1, "e"), (3, "h"), (3, "i"), (None, "g"), (5, "kept"), (5, "kept")])
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_section(spark, out_dir, monkeypatch):
+    table, wanted = KeyedTable(spark, out_dir, COLUMNS, ["key"], 2), rows_of(spark, (7, None)).select("key")
+    table.load(rows_of(spark, *((key, "old") for key in range(1000))))
+    loaded = set(table.read().inputFiles())
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = table.rows_of(wanted)
+        assert (len(loaded), len(found.inputFiles())) == (8, 1) and "hashpartitioning" not in final_plan(found)
+    for batch in (1, 2):
+        table.upsert(rows_of(spark, (7, f"new {batch}")), batch)
+    assert len(set(table.read().inputFiles()) - loaded) == 1 and table.read().count() == 1000
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
+    assert table.rows_of(wanted).collect() == [(7, "new 2")]
+
+
+def test_working_tables_go_at_the_end_of_their_block(spark):
+    with working_tables():
+        inside = materialize(spark.range(3)).inputFiles()[0]
+        assert files.exists(spark, inside)
+    assert not files.exists(spark, inside) and materialize(spark.range(3)).count() == 3
+
+
 def test_differences_take_null_as_equal_to_null(spark):
     old = rows_of(spark, (1, None), (2, None), (3, "x"), (4, None))
     new = rows_of(spark, (1, None), (2, "y"), (3, None), (5, None))

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from redeemark.models.store import ModelStore, stored_model
 from redeemark.operators.validation import LAYOUTS
 from redeemark.plans.ingest.exports import log_table, quarantine_table
+from redeemark.sources import files
 from redeemark.sources.tables import StoredTable
+from redeemark.sources.workspace import shared_folder
 from redeemark.statements import statement
 from redeemark.streaming import exports, receipts, scoring, shop_log, till_feed
 from redeemark.streaming.arrivals import replay, watch
@@ -52,6 +54,12 @@ def stop_after_first_write_of_batch(monkeypatch, batch):
     monkeypatch.setattr(StoredTable, "write", write_then_stop)
 
 
+def forget_last_commit(out_dir, name):
+    """Leave the checkpoint as a stop would that comes after the batch's rows are written."""
+    for path in Path(out_dir, "checkpoints", name, "commits").glob(f"*{WAVES - 2}*"):
+        path.unlink()
+
+
 def run_with_a_stop(spark, data_dir, tmp_path, monkeypatch, start, names):
     landing, folder = Landing(spark, data_dir, tmp_path / "landing", names), StreamFolder(spark, str(tmp_path / "out"))
     landing.deliver(0)
@@ -93,20 +101,22 @@ def test_late_sales_are_set_aside_once(spark, odd_dir, tmp_path, out_dir, monkey
     assert_matches_sql(spark.read.parquet(f"{out_dir}/late_messages"), late, odd_dir)
 
 
-def test_copies_of_a_message_are_dropped_across_restarts(spark, odd_dir, tmp_path, out_dir):
+def test_copies_of_a_message_are_dropped_across_restarts_and_a_stop(spark, odd_dir, tmp_path, out_dir):
     landing = Landing(spark, odd_dir, tmp_path / "landing", ["offline_feed"])
     for wave in range(WAVES):
         landing.deliver(wave)
         messages = till_feed.start_message_log(*landing.streams(), StreamFolder(spark, out_dir)).finish()
+        if wave == WAVES - 2:
+            forget_last_commit(out_dir, "messages")
     assert_matches_sql(messages, statement("stream_feed_dedupe"), odd_dir)
 
 
-def test_each_receipt_is_scored_once_across_restarts(spark, odd_dir, tmp_path, out_dir):
-    landing, folder = Landing(spark, odd_dir, tmp_path / "landing", ["scoring_log"]), StreamFolder(spark, out_dir)
-    profiles, model = scoring.stored_profiles(folder, odd_dir), stored_model(spark, odd_dir)
-    for wave in range(WAVES):
-        landing.deliver(wave)
-        scores = scoring.start_scoring(*landing.streams(), profiles, model, folder).finish()
+def test_each_receipt_is_scored_once_despite_a_stop(spark, odd_dir, tmp_path, monkeypatch):
+    def start(arrivals, folder):
+        profiles = scoring.stored_profiles(folder, odd_dir)
+        return scoring.start_scoring(arrivals, profiles, stored_model(spark, odd_dir), folder)
+
+    scores = run_with_a_stop(spark, odd_dir, tmp_path, monkeypatch, start, ["scoring_log"])
     assert_matches_sql(scores, statement("stream_score_receipts"), odd_dir)
 
 
@@ -131,8 +141,14 @@ def test_a_replay_delivers_every_row_in_several_batches_and_none_again(spark, sm
     assert Path(out_dir, "replayed").exists() == (files == 1)
 
 
-def test_the_online_ranker_learns_only_from_matured_days(spark, medium_dir, out_dir):
-    scores = stream_refit_ranker(spark, medium_dir, out_dir).collect()
+@pytest.fixture(scope="module")
+def refitted(spark, medium_dir, tmp_path_factory):
+    out_dir = str(tmp_path_factory.mktemp("refitted"))
+    return out_dir, stream_refit_ranker(spark, medium_dir, out_dir).collect()
+
+
+def test_the_online_ranker_learns_only_from_matured_days(spark, medium_dir, refitted):
+    out_dir, scores = refitted
     _, by_stored_model = run_sql(statement("stream_score_receipts"), medium_dir)
     assert_same_rows([row[:4] for row in scores], [row[:4] for row in by_stored_model])
     assert {(*row[:4], row.raw_score) for row in scores if row.model_version == 0} <= set(by_stored_model)
@@ -149,5 +165,25 @@ def test_the_online_ranker_learns_only_from_matured_days(spark, medium_dir, out_
     labels = {row[:3]: row[4] for row in run_sql(statement("stream_receipt_labels"), medium_dir)[1]}
     updated = [row for row in scores if row.model_version > 0]
     outcomes = [labels[row.user_id, row.coupon_id, row.date_received] for row in updated]
-    assert brute_force.auc([row.raw_score for row in updated], outcomes) >= 0.67
+    keys = {row[:4] for row in updated}
+    before, same_outcomes = zip(*((row[4], labels[row[0], *row[2:4]]) for row in by_stored_model if row[:4] in keys))
+    assert brute_force.auc(
+        [row.raw_score for row in updated], outcomes
+    ) > brute_force.auc(before, same_outcomes) >= 0.67
     assert_same_rows(stream_refit_ranker(spark, medium_dir, out_dir), scores)
+
+
+def test_the_online_ranker_depends_on_neither_files_nor_a_stop(
+    spark, medium_dir, refitted, tmp_path, out_dir, monkeypatch
+):
+    for name in ("offline_log", "scoring_log", "offline_feed", "model_trees"):
+        rows = read_table(medium_dir, name)
+        for number in range(8):
+            write_rows(tmp_path / f"{name}.parquet" / f"{number}.parquet", name, rows[number::8])
+    working_tables = f"{shared_folder(spark)}/redeemark/scratch-*"
+    before = files.find(spark, working_tables)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        stop_after_first_write_of_batch(patch, 2)
+        stream_refit_ranker(spark, str(tmp_path), out_dir)
+    assert_same_rows(stream_refit_ranker(spark, str(tmp_path), out_dir), refitted[1])
+    assert files.find(spark, working_tables) == before
