@@ -65,8 +65,10 @@ def judge_urls(
     are judged alike, and columns named like the results are replaced.
     """
     located = pages.select(carried(pages, *_RESULTS), url_host("url").alias("host"), url_path("url").alias("path"))
-    hosts = stage(host_reputation(located, outcomes, settings))
-    judged = lookup(located, lookup(hosts, _rules_by_host(hosts, rules), ["host"]), ["host"])
+    hosts = host_reputation(located, outcomes, settings)
+    # Stored, so that the join below has a plain shuffle on either side and Spark can split a hot host.
+    known = stage(lookup(hosts, _rules_by_host(hosts, rules), ["host"]))
+    judged = lookup(located, known, ["host"])
 
     best = F.array_max(F.filter("rules", lambda rule: F.startswith("path", rule["path"])))
     by_reputation = F.when(F.col("bad_rate_bound") > settings.most_bad_rate, BLOCK).otherwise(ALLOW)
