@@ -8,20 +8,24 @@ from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
-# What markup says about a branch: the article, a piece of running text, page furniture, probably furniture, nothing.
-ARTICLE, PART, FURNITURE, SUSPECT, BOX = "article", "part", "furniture", "suspect", "box"
+# What markup says about a branch: it is the article, the page's main area, a piece of running text or of a table,
+# page furniture, probably furniture, or just a box.
+ARTICLE, MAIN, PART, CELL, FURNITURE, SUSPECT, BOX = "article", "main", "part", "cell", "furniture", "suspect", "box"
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | set("address caption dd dt figcaption legend li p pre summary tbody tfoot thead tr".split())
 _KINDS = {
-    **dict.fromkeys("article main".split(), ARTICLE),
+    "article": ARTICLE,
+    "main": MAIN,
     **dict.fromkeys([*_PARAGRAPHS, *"blockquote details dl figure hgroup ol section ul".split()], PART),
     **dict.fromkeys("aside dialog footer header menu nav search".split(), FURNITURE),
     **dict.fromkeys("fieldset form".split(), SUSPECT),
-    **dict.fromkeys("center div table td th".split(), BOX),
+    **dict.fromkeys("td th".split(), CELL),
+    **dict.fromkeys("center div table".split(), BOX),
 }
 _ROLE_KINDS = {
-    **dict.fromkeys("article main".split(), ARTICLE),
+    "article": ARTICLE,
+    "main": MAIN,
     **dict.fromkeys(
         "alert alertdialog banner complementary contentinfo dialog menu navigation search".split(), FURNITURE
     ),
@@ -56,8 +60,11 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile("class|id|role|style|itemprop", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ARTICLE_NAME = re.compile("article|entry|post|story")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_SERIAL_NUMBER = re.compile(r"[-_]\d+\b")
+
+# Serial numbers, and classes that tell an element's state or topic instead of what it is.
+_INCIDENTAL = re.compile(r"[-_]\d+\b|(?<!\S)(?:category|has|is|no|tag|with)-\S+")
 
 
 @dataclass(slots=True)
@@ -151,9 +158,10 @@ class _Reader:
         around = branches[number]
         if around.style[-1:] != [label]:
             around.style.append(label)
-        if tag in _HEADINGS and kind == PART:
+        if tag == "h1" or tag in _HEADINGS and kind == PART:
             # The headline in an article's own header belongs to the article.
-            if "header" in around.label and branches[around.parent].kind == ARTICLE:
+            in_article = branches[around.parent].kind in (ARTICLE, MAIN) or _ARTICLE_NAME.search(around.label)
+            if "header" in around.label and in_article:
                 number = around.parent
             branches[number].titled |= tag == "h1"
         elif tag not in _PARAGRAPHS or label != tag or kind != PART:
@@ -177,7 +185,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, str, bool]:
     if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
         return tag, kind, False
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    names = _SERIAL_NUMBER.sub("", f"{values.get('id', '')} {values.get('class', '')}").split()
+    names = _INCIDENTAL.sub("", f"{values.get('id', '')} {values.get('class', '')}").split()
     kind = ARTICLE if values.get("itemprop") == "articleBody" else _ROLE_KINDS.get(values.get("role"), kind)
     if kind != FURNITURE and any(word.lower() in _FURNITURE_NAMES for word in _NAME_WORD.findall(" ".join(names))):
         kind = SUSPECT

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from redeemark.llm.html_pages import ARTICLE, FURNITURE, PART, SUSPECT
+from redeemark.llm.html_pages import ARTICLE, CELL, FURNITURE, MAIN, PART, SUSPECT
 
 # With each further style of a node, what lies below it counts so much less against the variety of its presentation.
 ATTENUATION = 0.9
@@ -36,7 +36,7 @@ def kept_branches(nodes: Sequence[Node], least_importance: float) -> list[bool]:
     """For each node, listed after its parent, whether its own text is main text.
 
     The core is the node with the most informative text. Kept is the article around it, less every branch whose
-    composite importance is under ``least_importance`` times the core's.
+    composite importance is under ``least_importance`` times the core's. A table stays or goes as a whole.
     """
     live = _outside_furniture(nodes)
     chars = [node.chars if node.has_text and alive else 0.0 for node, alive in zip(nodes, live)]
@@ -53,7 +53,8 @@ def kept_branches(nodes: Sequence[Node], least_importance: float) -> list[bool]:
     on_path, kept = set(path), [False] * len(nodes)
     kept[root] = True
     for number, node in enumerate(nodes[root + 1 :], root + 1):
-        kept[number] = kept[node.parent] and live[number] and (number in on_path or importance[number] >= floor)
+        matters = number in on_path or node.kind == CELL or importance[number] >= floor
+        kept[number] = kept[node.parent] and live[number] and matters
 
     # A headline may stand just outside the branch that holds the text.
     if root and not any(node.titled for node, is_kept in zip(nodes, kept) if is_kept):
@@ -73,7 +74,7 @@ def _outside_furniture(nodes: Sequence[Node]) -> list[bool]:
         int(node.titled and node.kind != FURNITURE) for node in nodes
     ]
     for number in range(len(nodes) - 1, 0, -1):
-        if nodes[number].kind != FURNITURE:
+        if nodes[number].kind != FURNITURE and (nodes[number].kind != SUSPECT or titles[number]):
             chars[nodes[number].parent] += chars[number]
             titles[nodes[number].parent] += titles[number]
     live = [True]
@@ -86,19 +87,21 @@ def _outside_furniture(nodes: Sequence[Node]) -> list[bool]:
 def _core(nodes: Sequence[Node], chars: Sequence[float]) -> int:
     in_article, weights = [], []
     for node, size in zip(nodes, chars):
-        in_article.append(node.kind == ARTICLE or node.parent >= 0 and in_article[node.parent])
+        in_article.append(node.kind in (ARTICLE, MAIN) or node.parent >= 0 and in_article[node.parent])
         under_title = node.titled or node.parent > 0 and nodes[node.parent].titled
         weights.append(size * node.content**2 * MARKED_WEIGHT ** (in_article[-1] + 0.5 * under_title))
     return weights.index(max(weights))
 
 
 def _article_root(nodes: Sequence[Node], path: Sequence[int]) -> int:
-    """Going up from the core: the declared article, or else the first branch that is no piece of a larger one."""
-    declared = (number for number in path if nodes[number].kind == ARTICLE)
-    whole = (
-        number for number in path if nodes[number].titled or nodes[number].kind != PART and not nodes[number].twins
-    )
-    return next(declared, None) or next(whole)
+    """Going up from the core: the declared article, or else the first branch that is no piece of a larger one.
+
+    If that has no title and lies in a declared main area, the article is that whole area.
+    """
+    article, main = (next((number for number in path if nodes[number].kind == kind), 0) for kind in (ARTICLE, MAIN))
+    is_piece = {number: nodes[number].kind == PART or nodes[number].twins for number in path}
+    whole = next(number for number in path if nodes[number].titled or not is_piece[number])
+    return article or (whole if nodes[whole].titled else main or whole)
 
 
 def _composite_importance(nodes: Sequence[Node], chars: Sequence[float]) -> list[float]:

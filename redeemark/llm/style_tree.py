@@ -108,9 +108,7 @@ def _merged_form(host: int, page: Page) -> tuple:
         above = nodes[branch.parent] if nodes else host
         nodes.append(_hash(f"{above}/{branch.label}/{seen[key]}/{siblings[key]}".encode()))
 
-    features = {
-        (number, _hash(text.encode().translate(None, b"0123456789"))): len(text) for number, text in page.blocks
-    }
+    features = {(number, _feature(text.encode())): len(text) for number, text in page.blocks}
     with_text = {number for number, _ in features}
     outline, styles = [], []
     for number, (node, branch) in enumerate(zip(nodes, page.branches)):
@@ -121,5 +119,11 @@ def _merged_form(host: int, page: Page) -> tuple:
     return _hash(repr(outline).encode()), outline, styles, listed, page.blocks
 
 
+def _feature(block: bytes) -> int:
+    """Dates and counters don't make a template's text new, so digits count only in a block made mostly of them."""
+    words = block.translate(None, b"0123456789")
+    return _hash(words if 2 * len(words) > len(block) else block)
+
+
 def _hash(data: bytes) -> int:
     return xxhash.xxh3_64_intdigest(data) >> 1

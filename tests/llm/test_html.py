@@ -32,6 +32,8 @@ TEMPLATES = {
         <div class="x3">{other}</div>""",
     "table": """<table><tr><td colspan=2>{fixed}
         <tr><td>{links}<td><h2>{title}</h2>{one}<br><br>{two}<td>{other}</table>""",
+    "main": """<main><div class="q1 has-comments tag-social"><div class="post-header"><h1>{title}</h1>{other}</div>
+        <p>{one}<blockquote>{two}</blockquote></div><div class="q2"><div><p>{long}</div></div></main>""",
     "twins": """<div class="k"><div class="top"><h1>{title}</h1></div><div class="story"><div class="t">{one}</div>
         <div class="t">{two}</div></div><div class="z">{other}</div></div>""",
 }
@@ -90,6 +92,13 @@ def test_templates_are_removed_whatever_their_markup(spark):
     assert wrong_pages(spark, [row for name in TEMPLATES for row in site(name, 8)]) == {}
 
 
+def test_a_table_of_figures_stays_whole_although_its_head_repeats(spark):
+    table_of = "<article><p>{}<table><tr><th>Year<th>Sum<tr><td>{}<td>{}</table></article>".format
+    cells = [(prose(number, 30), 2000 + number, 12345 * number) for number in range(1, 9)]
+    rows = [("http://a.test/", table_of(*row), "{}\nYear\nSum\n{}\n{}".format(*row)) for row in cells]
+    assert wrong_pages(spark, rows) == {}
+
+
 def test_it_takes_other_pages_of_the_host_to_see_an_unmarked_template(spark):
     alone = wrong_pages(spark, [row for name in ("semantic", "named", "unnamed", "untitled") for row in site(name, 1)])
     assert sorted(alone) == ["http://unnamed.test/0", "http://untitled.test/0"]
