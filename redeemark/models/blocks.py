@@ -9,6 +9,7 @@ them are checkpointed on their own and rejoin them without a shuffle.
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -36,6 +37,7 @@ MAX_BLOCKS_PER_TASK = 128
 # How many tasks' partial sums are added up in one place.
 FAN_IN = 32
 
+_LIBRARY_OBJECTS = 10_000
 _STORED_BLOCK = "number int, positive binary, bins binary, scores binary"
 
 BinEdges = Mapping[str, np.ndarray]
@@ -70,8 +72,16 @@ def _merged(starts: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarray:
 
 def total(items: RDD, measure: Callable[[Any], np.ndarray], shape: int | tuple[int, ...]) -> np.ndarray:
     """The sum of ``measure`` over all items: within each task first, then up a tree of tasks."""
+
+    def measured(of_task: Iterator) -> Iterator[np.ndarray]:
+        # A worker collects garbage after every task, and going through its libraries takes longer than a short pass.
+        if gc.get_freeze_count() < _LIBRARY_OBJECTS:
+            gc.collect()
+            gc.freeze()
+        return map(measure, of_task)
+
     depth = max(1, math.ceil(math.log(max(items.getNumPartitions(), 1), FAN_IN)))
-    return np.zeros(shape) + items.map(measure).treeAggregate(0, operator.add, operator.add, depth)
+    return np.zeros(shape) + items.mapPartitions(measured).treeAggregate(0, operator.add, operator.add, depth)
 
 
 @dataclass(frozen=True)
