@@ -34,7 +34,8 @@ from redeemark.streaming.till_feed import CLOSING_DAYS
 # A receipt's label is trusted once its last day for redemption has been closed.
 MATURING_DAYS = HORIZON_DAYS + CLOSING_DAYS + 1
 
-UPDATE = replace(REFIT, rounds=3)
+# An update may see a single day's receipts, so each leaf needs the weight of some thirty rows.
+UPDATE = replace(REFIT, rounds=3, min_child_weight=30.0)
 
 # The days on which a replay starts a new batch.
 REPLAY_CUTS = (date(2016, 7, 22), date(2016, 7, 27))

@@ -9,9 +9,7 @@ from pyspark.errors import StreamingQueryException
 from redeemark.models.store import ModelStore, stored_model
 from redeemark.operators.validation import LAYOUTS
 from redeemark.plans.ingest.exports import log_table, quarantine_table
-from redeemark.sources import files
 from redeemark.sources.tables import StoredTable
-from redeemark.sources.workspace import shared_folder
 from redeemark.statements import statement
 from redeemark.streaming import exports, receipts, scoring, shop_log, till_feed
 from redeemark.streaming.arrivals import replay, watch
@@ -167,9 +165,8 @@ def test_the_online_ranker_learns_only_from_matured_days(spark, medium_dir, refi
     outcomes = [labels[row.user_id, row.coupon_id, row.date_received] for row in updated]
     keys = {row[:4] for row in updated}
     before, same_outcomes = zip(*((row[4], labels[row[0], *row[2:4]]) for row in by_stored_model if row[:4] in keys))
-    assert brute_force.auc(
-        [row.raw_score for row in updated], outcomes
-    ) > brute_force.auc(before, same_outcomes) >= 0.67
+    after = brute_force.auc([row.raw_score for row in updated], outcomes)
+    assert after > brute_force.auc(before, same_outcomes) >= 0.67
     assert_same_rows(stream_refit_ranker(spark, medium_dir, out_dir), scores)
 
 
@@ -180,10 +177,9 @@ def test_the_online_ranker_depends_on_neither_files_nor_a_stop(
         rows = read_table(medium_dir, name)
         for number in range(8):
             write_rows(tmp_path / f"{name}.parquet" / f"{number}.parquet", name, rows[number::8])
-    working_tables = f"{shared_folder(spark)}/redeemark/scratch-*"
-    before = files.find(spark, working_tables)
+    monkeypatch.setattr("redeemark.sources.workspace.shared_folder", lambda _: str(tmp_path / "shared"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         stop_after_first_write_of_batch(patch, 2)
         stream_refit_ranker(spark, str(tmp_path), out_dir)
     assert_same_rows(stream_refit_ranker(spark, str(tmp_path), out_dir), refitted[1])
-    assert files.find(spark, working_tables) == before
+    assert list((tmp_path / "shared" / "redeemark").iterdir()) == []
