@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ class SharedCustomers:
         self._busy_visits = self._busy.count()
         ordinary = self.visits.where(reach.between(2, busy_above)).drop("reach")
         met = ordinary.join(ordinary.withColumnRenamed(*_PAIR), "user_id").where("merchant_id != partner_id")
-        self._pairs = materialize(met.groupBy(*_PAIR).agg(F.count("*").alias("shared")))
+        self._pairs = met.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
     def closest(self, count: int, rank_by: Sequence[str] = ("jaccard",), only: DataFrame | None = None) -> DataFrame:
         """Up to ``count`` partners, among those sharing two customers or more, of every merchant or ``only`` of some.
@@ -69,13 +70,17 @@ class SharedCustomers:
         Gives ``rank_no``, ``partner_id``, ``shared``, ``jaccard`` and the merchant's own sizes. Partners are ranked by
         the ``rank_by`` measures descending, the last of which must be ``jaccard``, and then by id.
         """
-        pairs, owners = (
-            rows if only is None else lookup(rows, only, ["merchant_id"], "semi") for rows in (self._pairs, self.sizes)
-        )
+        pairs, owners = self._stored_pairs if self._busy_visits else self._pairs, self.sizes
+        if only is not None:
+            pairs, owners = (lookup(rows, only, ["merchant_id"], "semi") for rows in (self._stored_pairs, owners))
         if self._busy_visits:
             pairs = self._with_busy_customers(pairs, owners, count, rank_by)
         return self._best(pairs, count, rank_by).drop("partner_customers", "partner_busy")
 
+    @cached_property
+    def _stored_pairs(self) -> DataFrame:
+        return materialize(self._pairs)
+
     def _sized(self, pairs: DataFrame) -> DataFrame:
         partners = self.sizes.drop("roaming").toDF("partner_id", "partner_customers", "partner_busy")
         return lookup(lookup(pairs, self.sizes, ["merchant_id"]), partners, ["partner_id"])
