@@ -1,7 +1,7 @@
 """The staged build: splits, then feature tables, then assembled sets, each stored per fold.
 
 Every stage reads the stored tables of the one before and builds only the folds that are not complete, all of them in
-one Spark job. Running a build again therefore resumes it.
+one Spark job. Running a build again therefore resumes it. Each derived part notes which stored parts it was made from.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from redeemark.operators.profiles import Profiles, activity, merchant_profile, p
 from redeemark.parallel import run_together
 from redeemark.sources import files
 from redeemark.sources.formats import CSV, FREE_TEXT_CSV, PARQUET, FileFormat
-from redeemark.sources.tables import StoredTable, csv_header, read_csv_table
+from redeemark.sources.tables import PartNotes, StoredTable, csv_header, read_csv_table
 from redeemark.sources.workspace import fresh_folder
 
 HISTORY, CANDIDATE = "history", "candidate"
@@ -107,14 +107,35 @@ class StageFolder:
             SCORING_SET: [fold.number for fold in self.folds if not fold.is_labelled],
         }
 
-    def complete(self, wanted: Mapping[str, tuple[Collection[int], Builder]]) -> Built:
-        """Build, side by side, the wanted folds that each named table lacks."""
+    def derive(self, name: str, numbers: list[int]) -> DataFrame:
+        """These folds of a feature table or assembled set, computed from the stored tables of the stage before."""
+        if feature := FEATURE_TABLES.get(name):
+            return feature.derive(self.table(feature.split).read_parts(numbers))
+        stored = {source: self.table(source).read_parts(numbers) for source in FEATURE_TABLES}
+        profiles = Profiles(stored["merchant_features"], stored["user_features"], stored["pair_features"])
+        return assemble(stored["coupon_features"].distinct(), stored["receipt_context_features"], profiles)
+
+    def origins(self, name: str, numbers: Collection[int]) -> PartNotes:
+        """For each of these folds, the ids of the stored parts that :meth:`derive` would read now."""
+        sources = [FEATURE_TABLES[name].split] if name in FEATURE_TABLES else FEATURE_TABLES
+        attempts = {source: self.table(source).attempts() for source in sources}
+        return {number: {source: found.get(number) for source, found in attempts.items()} for number in numbers}
+
+    def split_builders(self, log: DataFrame, scoring: DataFrame | None) -> dict[str, Builder]:
+        """How the history and the candidates are cut from the logs."""
+        return {
+            HISTORY: lambda numbers: history_rows(log, self.numbered(numbers)),
+            CANDIDATE: lambda numbers: candidate_rows(log, scoring, self.numbered(numbers)),
+        }
+
+    def complete(self, wanted: Mapping[str, tuple[Collection[int], Builder]], derived: bool = False) -> Built:
+        """Build, side by side, the wanted folds that each named table lacks. ``derived`` ones note their origins."""
 
         def complete_table(name: str, numbers: Collection[int], build: Builder) -> list[int]:
             table = self.table(name)
             missing = sorted(set(numbers) - set(table.parts()))
             if missing:
-                table.write_parts(build(missing), missing)
+                table.write_parts(build(missing), missing, self.origins(name, missing) if derived else None)
             return missing
 
         actions = (partial(complete_table, name, *plan) for name, plan in wanted.items())
@@ -123,32 +144,21 @@ class StageFolder:
     def write_splits(self, log: DataFrame, scoring: DataFrame | None) -> Built:
         """Store each fold's history and candidates."""
         numbers = fold_numbers(self.folds)
-        return self.complete(
-            {
-                HISTORY: (numbers, lambda missing: history_rows(log, self.numbered(missing))),
-                CANDIDATE: (numbers, lambda missing: candidate_rows(log, scoring, self.numbered(missing))),
-            }
-        )
+        return self.complete({name: (numbers, build) for name, build in self.split_builders(log, scoring).items()})
 
     def write_feature_tables(self, only: Collection[int] | None = None) -> Built:
         """Store the five feature tables of every fold whose splits are found in the folder, or ``only`` of some."""
-
-        def plan(feature: FeatureTable) -> tuple[Collection[int], Builder]:
-            split = self.table(feature.split)
-            return only or split.parts(), lambda numbers: feature.derive(split.read_parts(numbers))
-
-        return self.complete({name: plan(feature) for name, feature in FEATURE_TABLES.items()})
+        wanted = {name: only or self.table(feature.split).parts() for name, feature in FEATURE_TABLES.items()}
+        return self._write_derived(wanted)
 
     def write_model_sets(self) -> Built:
         """Store each fold's training or scoring set, from its five stored feature tables."""
-
-        def build(numbers: list[int]) -> DataFrame:
-            stored = {name: self.table(name).read_parts(numbers) for name in FEATURE_TABLES}
-            profiles = Profiles(stored["merchant_features"], stored["user_features"], stored["pair_features"])
-            return assemble(stored["coupon_features"].distinct(), stored["receipt_context_features"], profiles)
-
-        return self.complete({name: (numbers, build) for name, numbers in self.set_folds().items()})
+        return self._write_derived(self.set_folds())
 
     def write_all(self, log: DataFrame, scoring: DataFrame | None) -> Built:
         """Run or resume the whole build."""
         return {**self.write_splits(log, scoring), **self.write_feature_tables(), **self.write_model_sets()}
+
+    def _write_derived(self, wanted: Mapping[str, Collection[int]]) -> Built:
+        plans = {name: (numbers, partial(self.derive, name)) for name, numbers in wanted.items()}
+        return self.complete(plans, derived=True)

@@ -42,13 +42,14 @@ STORED_COLUMNS = {
 }
 
 
-def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as it is stored, in one file or a folder of them."""
+def raw_table(spark: SparkSession, data_dir: str, name: str, header: bool | None = None) -> DataFrame:
+    """An input table as it is stored, in one file or a folder of them. ``header`` overrides the session's setting."""
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if files.exists(spark, parquet):
         return spark.read.schema(struct_of(STORED_COLUMNS[name])).parquet(parquet)
     if name in LOG_NAMES and files.exists(spark, csv):
-        return read_log_csv(spark, csv, name, _HEADER_CHOICES[spark.conf.get(HEADER_SETTING, "detect")])
+        usual = _HEADER_CHOICES[spark.conf.get(HEADER_SETTING, "detect")]
+        return read_log_csv(spark, csv, name, usual if header is None else header)
     raise FileNotFoundError(f"The input table {name} is absent: there is nothing at {parquet}.")
 
 
@@ -60,9 +61,8 @@ def read_log_csv(spark: SparkSession, path: str, name: str, header: bool | None
     Exports that may be damaged belong in a drop folder, whose ingestion sets bad lines aside.
     """
     files.refuse_hidden_csv(spark, path)
-    columns, reader = STORED_COLUMNS[name], HEADERLESS_CSV.reader(spark).options(
-        header=bool(header), enforceSchema=True
-    )
+    columns = STORED_COLUMNS[name]
+    reader = HEADERLESS_CSV.reader(spark).options(header=bool(header), enforceSchema=True)
     if header is not None:
         return reader.schema(struct_of(columns)).load(path)
 
@@ -96,9 +96,9 @@ def may_lie_in(log: DataFrame, column: str, days: DayRange) -> Column:
     return days.holds(F.col(column))
 
 
-def shop_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def shop_logs(spark: SparkSession, data_dir: str, header: bool | None = None) -> tuple[DataFrame, DataFrame]:
     """The shop log and the scoring log as they are stored, which is how the fold operators like them."""
-    return raw_table(spark, data_dir, "offline_log"), raw_table(spark, data_dir, "scoring_log")
+    return raw_table(spark, data_dir, "offline_log", header), raw_table(spark, data_dir, "scoring_log", header)
 
 
 def offline_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,17 +8,20 @@ a plain Spark read of the table sees each part once. A table has one writer at a
 
 from __future__ import annotations
 
+import csv
 import json
 import re
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from redeemark.schemas import INT, TEXT, Columns, columns_of, struct_of
+from redeemark.functions.fields import NULL_WORD, read_field
+from redeemark.schemas import DAY, DOUBLE, INT, TEXT, Columns, columns_of, struct_of
 from redeemark.sources import files
 from redeemark.sources.formats import CSV, PARQUET, FileFormat
 from redeemark.sources.literals import literal_table
@@ -26,10 +29,13 @@ from redeemark.sources.literals import literal_table
 COMPLETE_MARKER = "_COMPLETE"
 ABOUT_FILE = "_about.json"
 
+# What to keep beside each part, by its number.
+PartNotes = Mapping[int, Mapping[str, Any]]
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of write-once parts, numbered by ``part_column``. Each has subfolders by the columns ``split_by``."""
+    """A table of parts that are written whole, numbered by ``part_column``. Each has subfolders by ``split_by``."""
 
     spark: SparkSession
     path: str
@@ -45,6 +51,10 @@ class StoredTable:
         name = re.compile(rf"(.*/{self.part_column}=([0-9]+)/attempt=[^/]+)/{COMPLETE_MARKER}")
         return {int(found[2]): found[1] for found in map(name.fullmatch, markers) if found}
 
+    def attempts(self) -> dict[int, str]:
+        """For each complete part an id that changes whenever the part is written anew."""
+        return {number: _attempt(folder) for number, folder in self.parts().items()}
+
     def has(self, number: int) -> bool:
         """Whether that part is complete."""
         return bool(self.parts([number]))
@@ -65,29 +75,36 @@ class StoredTable:
             number = max(self.parts(), default=0) + 1
         elif self.has(number):
             return number
-        draft, writer = self._hidden("unfinished"), self.file_format.writer(rows.selectExpr(*self.columns))
-        (writer.partitionBy(*self.split_by) if self.split_by else writer).save(draft)
-        if about is not None:
-            files.write_text(self.spark, f"{draft}/{ABOUT_FILE}", json.dumps(about))
-        self._complete(number, draft)
+        self._complete(number, self._annotated(self._draft(rows), about))
         return number
 
-    def write_parts(self, rows: DataFrame, numbers: Collection[int]) -> None:
+    def write_parts(self, rows: DataFrame, numbers: Collection[int], about: PartNotes | None = None) -> None:
         """Store the rows of these parts in one Spark job, by their part column. Complete parts stay as they are."""
         missing = sorted(set(numbers) - set(self.parts()))
         if not missing:
             return
         if len(missing) < len(numbers):
             rows = rows.where(F.col(self.part_column).isin(missing))
-        drafts, placed = self._hidden("unfinished"), rows.selectExpr(*self.columns, self.part_column)
-        self.file_format.writer(placed).partitionBy(self.part_column, *self.split_by).save(drafts)
-        for number in missing:
-            if files.exists(self.spark, draft := f"{drafts}/{self.part_column}={number}"):
-                self._complete(number, draft)
-            else:
-                self.write(literal_table(self.spark, self.columns), number)
-        file_system, own_folder = files.locate(self.spark, drafts)
-        file_system.delete(own_folder, True)
+        for number, draft in self._drafts(rows, missing, about or {}):
+            self._complete(number, draft)
+
+    def replace_parts(self, rows: DataFrame, numbers: Collection[int], about: PartNotes | None = None) -> StoredTable:
+        """Store these parts anew in one Spark job, and return their former rows as a table that readers skip.
+
+        An old part moves out only once the new one is complete, so after a stop exactly one of the two counts.
+        """
+        former, old_parts = replace(self, path=self._hidden("replaced")), self.parts(numbers)
+        for number, draft in self._drafts(rows, numbers, about or {}):
+            self._complete(number, draft, beside=old_parts.get(number))
+            if number in old_parts:
+                files.rename(self.spark, old_parts[number], former._folder(number, _attempt(old_parts[number])))
+        return former
+
+    def set_aside_leftovers(self) -> None:
+        """Hide what a stopped replacement left beside the attempt that counts."""
+        for number, counted in self.parts().items():
+            for leftover in set(files.find(self.spark, self._folder(number, "*"))) - {counted}:
+                files.rename(self.spark, leftover, self._hidden("stopped"))
 
     def read_parts(self, numbers: Collection[int] | None = None) -> DataFrame:
         """The given parts, by default all complete ones, with the part column in front."""
@@ -110,8 +127,9 @@ class StoredTable:
         return list(self._columns_in(self.parts([number])[number]))
 
     def about(self, number: int) -> dict[str, Any]:
-        """What was stored beside that part."""
-        return json.loads(files.first_line(self.spark, f"{self.parts([number])[number]}/{ABOUT_FILE}"))
+        """What was stored beside that part, if anything."""
+        path = f"{self.parts([number])[number]}/{ABOUT_FILE}"
+        return json.loads(files.first_line(self.spark, path)) if files.exists(self.spark, path) else {}
 
     def _folder(self, number: int | str, attempt: str) -> str:
         return f"{self.path}/{self.part_column}={number}/attempt={attempt}"
@@ -119,9 +137,31 @@ class StoredTable:
     def _hidden(self, state: str) -> str:
         return f"{self.path}/_{state}-{uuid.uuid4().hex}"
 
-    def _complete(self, number: int, draft: str) -> None:
-        """Publish a draft. An attempt that was stopped on its way in is kept, under a name that readers skip."""
-        for stopped in files.find(self.spark, self._folder(number, "*")):
+    def _draft(self, rows: DataFrame, *leading: str) -> str:
+        """A new hidden folder with the rows, in subfolders by the ``leading`` columns and then by ``split_by``."""
+        draft, writer = self._hidden("unfinished"), self.file_format.writer(rows.selectExpr(*self.columns, *leading))
+        levels = [*leading, *self.split_by]
+        (writer.partitionBy(*levels) if levels else writer).save(draft)
+        return draft
+
+    def _drafts(self, rows: DataFrame, numbers: Collection[int], about: PartNotes) -> Iterator[tuple[int, str]]:
+        """The draft of each part, for the caller to publish. A part without rows gets an empty one."""
+        drafts = self._draft(rows, self.part_column)
+        for number in numbers:
+            if not files.exists(self.spark, draft := f"{drafts}/{self.part_column}={number}"):
+                draft = self._draft(literal_table(self.spark, self.columns))
+            yield number, self._annotated(draft, about.get(number))
+        file_system, own_folder = files.locate(self.spark, drafts)
+        file_system.delete(own_folder, True)
+
+    def _annotated(self, draft: str, about: Mapping[str, Any] | None) -> str:
+        if about is not None:
+            files.write_text(self.spark, f"{draft}/{ABOUT_FILE}", json.dumps(about))
+        return draft
+
+    def _complete(self, number: int, draft: str, beside: str | None = None) -> None:
+        """Publish a draft, if need be ``beside`` the attempt it replaces. Stopped attempts are kept, but hidden."""
+        for stopped in set(files.find(self.spark, self._folder(number, "*"))) - {beside}:
             if files.exists(self.spark, f"{stopped}/{COMPLETE_MARKER}"):
                 raise FileExistsError(f"Another writer has completed {stopped} meanwhile.")
             files.rename(self.spark, stopped, self._hidden("stopped"))
@@ -138,12 +178,32 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is nothing at {path}.")
     first_file = next(iter(files.find(spark, f"{path}/*.csv")), path)
-    return files.first_line(spark, first_file).removeprefix("\ufeff").split(",")
+    names = next(csv.reader([files.first_line(spark, first_file).removeprefix("\ufeff")]))
+    # Spark reads the empty name of a column of row numbers like any other empty field.
+    return [name or NULL_WORD for name in names]
 
 
 def read_csv_table(spark: SparkSession, path: str, columns: Columns, file_format: FileFormat = CSV) -> DataFrame:
-    """The ``columns`` of any CSV file with a header, or of a folder of such files, found by their names."""
-    return file_format.reader(spark).schema(struct_of(_by_header(spark, path, columns))).load(path).select(*columns)
+    """The ``columns`` of any CSV file with a header, or of a folder of such files, found by their names.
+
+    An empty field and the word ``null`` are null. Whole numbers and days may end in ``.0``, as from tools that hold a
+    column with gaps as floats. Any other value that doesn't fit its column stops the job.
+    """
+    fields = file_format.reader(spark).schema(struct_of(dict.fromkeys(_by_header(spark, path, columns), TEXT)))
+    return fields.load(path).select(*(_parsed(name, kind, path).alias(name) for name, kind in columns.items()))
+
+
+def _parsed(name: str, kind: DataType, path: str) -> Column:
+    text = read_field(F.col(name), TEXT)
+    if kind == TEXT:
+        return text
+    digits = text if kind == DOUBLE else F.regexp_replace(text, r"\.0+\z", "")
+    value = read_field(digits, DAY) if kind == DAY else digits.try_cast(kind)
+    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(F.concat(F.lit(f"Bad {name} in {path}: "), text))))
+
+
+def _attempt(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _by_header(spark: SparkSession, path: str, columns: Columns) -> Columns:

@@ -28,8 +28,8 @@ def statement_names() -> set[str]:
 
 
 def statement(name: str, **stand_ins: str) -> str:
-    """The named statement as one self-contained query. ``stand_ins`` name statements to read in place of tables."""
+    """The named statement as one self-contained query. ``stand_ins`` are read in place of tables or statements."""
     steps = {table: statement(stand_in) for table, stand_in in stand_ins.items()}
-    steps |= {step: _texts()[step] for step in _with_sources(name)}
+    steps |= {step: _texts()[step] for step in _with_sources(name) if step not in stand_ins}
     definitions = ",\n".join(f"{step} AS (\n{text}\n)" for step, text in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
