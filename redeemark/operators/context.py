@@ -13,7 +13,7 @@ from redeemark.functions.fields import day_number
 from redeemark.operators.folds import fold_key
 from redeemark.operators.joins import lookup
 from redeemark.operators.tallies import COPIES, tally
-from redeemark.schemas import CONTEXT_TABLE, RECEIPT_KEY
+from redeemark.schemas import CONTEXT_FEATURES, CONTEXT_TABLE, RECEIPT_KEY
 
 # The value of a flag or gap when the user has no other receipt of the coupon to compare with.
 NO_OTHER_RECEIPT = -1
@@ -35,6 +35,12 @@ def receipt_context(candidates: DataFrame) -> DataFrame:
     return lookup(_same_coupon_context(receipts), user_days, user_day).select(*folds, *CONTEXT_TABLE)
 
 
+def as_only_receipts(receipts: DataFrame) -> DataFrame:
+    """Give every row the context that it would have as its user's only receipt."""
+    alone = {name: F.lit(1 if name.endswith("_count") else NO_OTHER_RECEIPT) for name in CONTEXT_FEATURES}
+    return receipts.withColumns({name: value.cast(CONTEXT_FEATURES[name]) for name, value in alone.items()})
+
+
 def _same_coupon_context(receipts: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("user_id", "coupon_id", *fold_key(receipts)).orderBy("date_received")
     all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
