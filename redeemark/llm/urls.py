@@ -28,6 +28,9 @@ COMPOUND_SUFFIXES = (
 # A prior's strength counts as so many pages: at least, where there are no siblings to estimate it from, and at most.
 _WEAKEST_PRIOR, _DEFAULT_PRIOR, _STRONGEST_PRIOR = 4.0, 20.0, 200.0
 
+# The bound's approximation needs at least this much weight of good pages. Assuming it only lowers the bound.
+_SMALLEST_SHAPE = 0.25
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _RESULTS = ("host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
@@ -81,8 +84,8 @@ def host_reputation(
 ) -> DataFrame:
     """The posterior mean ``bad_rate`` and its lower ``bad_rate_bound`` of each listed or labelled ``host``.
 
-    ``outcomes`` are labelled pages with a ``url`` and a boolean ``bad``; null is no label. The bound takes the beta
-    posterior as a normal distribution. Without any label it lies below every reasonable limit.
+    ``outcomes`` are labelled pages with a ``url`` and a boolean ``bad``; null is no label. The bound is a quantile of
+    the beta posterior. Without any label it lies below every reasonable limit.
     """
     labelled = stack([outcomes.select(url_host("url").alias("host"), "bad"), hosts.select("host")])
     counts = labelled.groupBy("host").agg(F.count("bad").alias("host_pages"), F.count_if("bad").alias("host_bad"))
@@ -103,9 +106,25 @@ def host_reputation(
             F.col(f"{level}_{name}") - (F.col(f"{child}_{name}") if child else 0) for name in ("bad", "pages")
         )
         rate = (own_bad + strength[level] * rate) / (own_pages + strength[level])
-    deviation = F.sqrt(rate * (1 - rate) / (F.col("host_pages") + strength["host"] + 1))
-    bound = F.greatest(rate - NormalDist().inv_cdf(settings.confidence) * deviation, F.lit(0.0))
-    return levels.select("host", "domain", "suffix", rate.alias("bad_rate"), bound.alias("bad_rate_bound"))
+    mean, evidence = F.col("bad_rate"), F.col("host_pages") + strength["host"]
+    bound = beta_lower_bound(mean * evidence, (1 - mean) * evidence, settings.confidence).alias("bad_rate_bound")
+    return levels.withColumn("bad_rate", rate).select("host", "domain", "suffix", "bad_rate", bound)
+
+
+def beta_lower_bound(bad: Column, good: Column, confidence: float) -> Column:
+    """The value that a beta variable of these two shapes exceeds with the given ``confidence``.
+
+    This is the cube-root approximation of Paulson (1942). Unlike a normal bound it follows the skew that the posterior
+    has when a host has few pages or nearly all are bad, which is where a host would otherwise be blocked too early.
+    """
+    if not 0.5 <= confidence < 1:
+        raise ValueError("The confidence must be at least 0.5 and below 1.")
+    z, good = NormalDist().inv_cdf(confidence), F.greatest(good, F.lit(_SMALLEST_SHAPE))
+    bad_variance, good_variance = 1 / (9 * bad), 1 / (9 * good)
+    bad_mean, good_mean = 1 - bad_variance, 1 - good_variance
+    margin = bad_mean**2 - z**2 * bad_variance
+    root = margin / (bad_mean * good_mean + z * F.sqrt(bad_variance * good_mean**2 + good_variance * margin))
+    return F.when(bad_mean > z * F.sqrt(bad_variance), 1 - good / (bad * root**3 + good)).otherwise(0.0)
 
 
 def stuffed_page_outcomes(pages: DataFrame, most_per_thousand: float = 10.0) -> DataFrame:

@@ -1,9 +1,10 @@
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from redeemark.llm.jobs import url_verdicts
-from redeemark.llm.urls import host_reputation, judge_urls, stuffed_page_outcomes
+from redeemark.llm.urls import beta_lower_bound, host_reputation, judge_urls, stuffed_page_outcomes
 from redeemark.statements import statement
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import assert_clashes_kept, prose, table, with_clashes
@@ -17,6 +18,10 @@ def outcomes(spark, counts):
     return table(spark, OUTCOMES, [*rows, ("http://unlabelled.test/", None)])
 
 
+def beta_quantile(bad, good, share=0.05):
+    return np.quantile(np.random.default_rng(0).beta(bad, good, 400_000), share)
+
+
 def test_rules_match_their_statement(spark, odd_corpus):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{odd_corpus}/pages.parquet").create_view("pages")
@@ -47,13 +52,19 @@ def test_hosts_borrow_evidence_from_their_domain_and_suffix(spark):
 
 
 def test_a_lone_host_worked_by_hand(spark):
-    found = host_reputation(
-        table(spark, "host string"), outcomes(spark, {"a.b.com": (6, 8)})
-    ).where("suffix = 'com'").first()
-    mean = (6 + 20 * 6.5 / 10) / 28
-    assert (found.bad_rate, found.bad_rate_bound) == pytest.approx(
-        (mean, mean - 1.644854 * (mean * (1 - mean) / 29) ** 0.5)
-    )
+    hosts = host_reputation(table(spark, "host string"), outcomes(spark, {"a.b.com": (6, 8)}))
+    found, mean = hosts.where("suffix = 'com'").first(), (6 + 20 * 6.5 / 10) / 28
+    assert found.bad_rate == pytest.approx(mean)
+    assert found.bad_rate_bound == pytest.approx(beta_quantile(28 * mean, 28 * (1 - mean)), abs=0.001)
+
+
+def test_the_bound_follows_skewed_posteriors(spark):
+    shapes = [(bad, good) for bad in (0.01, 0.5, 2.0, 4.5, 300.0) for good in (0.3, 2.0, 4.0, 900.0) if bad + good >= 4]
+    bound = beta_lower_bound(F.col("bad"), F.col("good"), 0.95)
+    for bad, good, found in table(spark, "bad double, good double", shapes).select("*", bound).collect():
+        assert found == pytest.approx(beta_quantile(bad, good), abs=0.015)
+    (hardly_any_good,) = spark.range(1).select(beta_lower_bound(F.lit(8.0), F.lit(0.001), 0.95)).first()
+    assert 0.8 < hardly_any_good < beta_quantile(8.0, 0.001)
 
 
 def test_registered_domains(spark):
