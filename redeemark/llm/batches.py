@@ -54,7 +54,8 @@ def byte_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes behind a binary array without nulls, uncopied, and the offsets at which its values start and end."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
-    return np.frombuffer(data or b"", np.uint8), np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.Array:

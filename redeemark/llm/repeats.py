@@ -26,7 +26,7 @@ from redeemark.llm.anchors import Stretches, stretches
 from redeemark.llm.batches import binary_array, byte_buffer, bytes_of, changes, offsets_of, ranges, with_computed
 from redeemark.llm.suffix_arrays import first_occurrences, found_in_earlier_run
 from redeemark.llm.tables import DOCUMENT_KEY, carried, document_key, first_per_key, stage
-from redeemark.operators.joins import lookup, stack
+from redeemark.operators.joins import stack
 
 # A row without ``text`` says that the bytes from ``start`` to ``end`` are a repeat. Any other row is a run: ``order``
 # lists places in ``text`` by the strings that start there, each of which is in at most ``copies`` runs.
@@ -105,7 +105,8 @@ def _shared_stretches(texts: DataFrame, length: int, until: ExitStack) -> DataFr
         columns = "id_key long, text_key long, start long, strings long, anchor long, periodic boolean"
         found = stage(texts.mapInArrow(find, columns), counting)
         counts = found.groupBy("anchor").agg(F.sum(1 + F.col("periodic").cast("int")).alias("copies"))
-        shared = lookup(found, counts.where(F.col("copies") > 1), ["anchor"], "inner")
+        # Stored, so that the count's shuffle is freed first, and the join sorts on one key yet can split a hot anchor.
+        shared = found.join(stage(counts.where(F.col("copies") > 1), counting), "anchor")
         listed = F.sort_array(F.collect_set(F.struct("start", "strings", "anchor", "copies")))
         return stage(shared.groupBy(*DOCUMENT_KEY).agg(listed.alias("stretches")), until)
 
@@ -149,8 +150,8 @@ def _laid_sizes(begins: np.ndarray, counts: np.ndarray, length: int) -> np.ndarr
 def _merge_runs(length: int, runs_per_merge: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs in order within their groups become repeats, and single strings that have other groups yet to meet."""
     for batch in _whole_groups(batches):
-        (data, offsets), (orders, bounds) = byte_buffer(batch["text"]), byte_buffer(batch["order"])
-        runs, places = np.repeat(np.arange(len(batch)), np.diff(bounds)), orders[bounds[0] : bounds[-1]]
+        (data, offsets), (places, bounds) = byte_buffer(batch["text"]), byte_buffer(batch["order"])
+        runs = np.repeat(np.arange(len(batch)), np.diff(bounds))
         positions, shift = offsets[runs] + places, batch["start"].to_numpy() - offsets[:-1]
         repeated = found_in_earlier_run(data, positions, runs, _opens_group(batch), length)
         yield _spans(batch, runs[repeated], np.sort(positions[repeated]) + shift[runs[repeated]], length)

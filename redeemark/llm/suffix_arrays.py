@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from redeemark.llm.batches import changes
 
@@ -54,21 +53,28 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     """
     size = len(data)
     words = np.ndarray(size + 1, "<u8", np.pad(data, (0, 8)), strides=(1,)).copy()
-    neighbour, shared = np.empty(size, np.int64), np.zeros(size, np.int64)
+    neighbour, shared = np.empty(size, np.int32), np.empty(size, np.min_scalar_type(depth))
     neighbour[order] = np.append(size, order[:-1])
+
+    def equal_bytes(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        difference = words.take(ones) ^ words.take(others)
+        return np.bitwise_count(~difference & (difference - 1)) >> 3
+
+    there = matched = np.zeros(-(-size // _LANE), np.int64)
     for step in range(min(_LANE, size)):
         here = np.arange(step, size, _LANE)
-        there, last = neighbour[here], shared[here - 1]
+        last, last_there, there = matched[: len(here)], there[: len(here)], neighbour[step::_LANE].astype(np.int64)
         # Beyond ``depth`` the array is not sorted, so a full match carries over only if the neighbour moves along too.
-        matched = np.maximum(last - 1, 0) * ((last < depth) | (neighbour[here - 1] + 1 == there))
+        matched = np.maximum(last - 1, 0) * ((last < depth) | (last_there + 1 == there))
         room = np.minimum(size - np.maximum(here, there), depth)
-        lanes = np.flatnonzero(matched < room)
+        matched = np.minimum(matched, room)
+        matched += (gained := equal_bytes(here + matched, there + matched))
+        lanes = np.flatnonzero((gained == 8) & (matched < room))
         while len(lanes):
             done = matched[lanes]
-            difference = words[here[lanes] + done] ^ words[there[lanes] + done]
-            matched[lanes] = done = done + (np.bitwise_count(~difference & (difference - 1)) >> 3)
-            lanes = lanes[(difference == 0) & (done < room[lanes])]
-        shared[here] = np.minimum(matched, room)
+            matched[lanes] = done = done + (gained := equal_bytes(here[lanes] + done, there[lanes] + done))
+            lanes = lanes[(gained == 8) & (done < room[lanes])]
+        shared[step::_LANE] = matched = np.minimum(matched, room)
     return shared[order]
 
 
@@ -92,15 +98,19 @@ def found_in_earlier_run(
     ``opens_group`` tells for each run whether it is the first of a group. Neighbouring runs are merged in pairs until
     each group has one: a binary search for every string of the later run either finds it or tells where it belongs.
     """
-    strings = sliding_window_view(data, length)
+    # Each string is read with spare bytes before it: four for a number, and as many more as fill whole words.
+    spare = 4 + -(4 + length) % 8
+    records = np.ndarray(len(data) - length + 1, f"S{spare + length}", np.pad(data, (spare, 0)), strides=(1,))
     group = np.cumsum(opens_group) - 1
     place = (np.arange(len(group)) - np.flatnonzero(opens_group)[group])[runs]
     group_size = np.bincount(group)[group][runs]
 
     def keys(chosen: np.ndarray, width: int) -> np.ndarray:
         """The strings behind the number of their pair of runs, which lets one search serve all pairs."""
-        pair = (runs[chosen] - place[chosen] % (2 * width)).astype(">u4")
-        return np.hstack([pair.view(np.uint8).reshape(-1, 4), strings[starts[chosen]]]).view(f"S{4 + length}").ravel()
+        gathered = records[starts[chosen]]
+        gathered[:, None].view(np.uint8)[:, 4:spare] = 0
+        gathered[:, None].view(">u4")[:, 0] = runs[chosen] - (place[chosen] & (2 * width - 1))
+        return gathered
 
     repeated, merged, width = np.zeros(len(starts), bool), np.arange(len(starts)), 1
     while len(merged := merged[group_size[merged] > width]):
@@ -108,7 +118,7 @@ def found_in_earlier_run(
         earlier, later = merged[~is_later], merged[is_later]
         known, sought = keys(earlier, width), keys(later, width)
         slots = np.searchsorted(known, sought)
-        found = known.take(slots, mode="clip") == sought
+        found = (known.take(slots, mode="clip")[:, None].view(np.uint64) == sought[:, None].view(np.uint64)).all(axis=1)
         repeated[later[found]] = True
         merged, width = np.insert(earlier, slots[~found], later[~found]), 2 * width
     return repeated
