@@ -108,6 +108,8 @@ class Encoder:
         places[places < 0] = len(self.words) + np.arange(len(new))
         encoded = [self._encode_words(new[low : low + _WORDS_PER_CALL]) for low in range(0, len(new), _WORDS_PER_CALL)]
         self.words, self.word_ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.word_ids, *encoded])
+        # Arrow would otherwise hold on to the memory of the cache's earlier copies.
+        pa.default_memory_pool().release_unused()
         return self.word_ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
