@@ -36,9 +36,12 @@ class _Split(NamedTuple):
 
 
 def grow_tree(
-    blocks: BlockTable, edges: BinEdges, recent: Sequence[
-        TreeArrays
-    ], loss: Derivatives, round_no: int, settings: BoostSettings
+    blocks: BlockTable,
+    edges: BinEdges,
+    recent: Sequence[TreeArrays],
+    loss: Derivatives,
+    round_no: int,
+    settings: BoostSettings,
 ) -> list[Node]:
     """The next tree, with bin numbers as thresholds. ``recent`` are the trees not yet in the blocks' scores.
 
@@ -94,9 +97,13 @@ def _leaf(node_id: int, depth: int, sums: np.ndarray, settings: BoostSettings) -
 
 
 def _draw_rows(
-    recent: Sequence[
-        TreeArrays
-    ], loss: Derivatives, columns: list[int], round_no: int, seed: int, share: float, block: Block
+    recent: Sequence[TreeArrays],
+    loss: Derivatives,
+    columns: list[int],
+    round_no: int,
+    seed: int,
+    share: float,
+    block: Block,
 ) -> _Draw:
     """The bins in ``columns`` and the loss derivatives of the rows that the round uses.
 

@@ -45,9 +45,12 @@ def replay(folder: StreamFolder, data_dir: str, name: str, batches: int = REPLAY
 
 
 def replay_in_periods(
-    folder: StreamFolder, rows: DataFrame, name: str, day: Column, cuts: Sequence[date], handle: Callable[
-        [DataFrame, int], None
-    ]
+    folder: StreamFolder,
+    rows: DataFrame,
+    name: str,
+    day: Column,
+    cuts: Sequence[date],
+    handle: Callable[[DataFrame, int], None],
 ) -> StreamingQuery:
     """Give ``handle`` all ``rows`` in the order of time: batch 0 has those whose ``day`` is before the first cut.
 
