@@ -72,13 +72,13 @@ class KeyedTable:
 
     def last_batch(self) -> int:
         """The number of the newest batch of changes; 0 if there is none."""
-        return max(self._changes.parts(), default=0)
+        return self._changes.latest(default=0)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Replace the rows of the keys in ``rows``. A row whose column ``removed`` is true deletes its key."""
         self._changes.write(rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)), batch)
         snapshot, buckets, sections = self._newest_snapshot()
-        if len(newer := self._batches_after(snapshot)) >= self._batches_per_snapshot:
+        if len(newer := self._changes.numbers_after(snapshot)) >= self._batches_per_snapshot:
             touched = dict(self.changes(newer).groupBy(self._layout(buckets)).count().collect())
             current = self._current([folder for section, folder in sections.items() if section in touched], newer)
             untouched = {section: folder for section, folder in sections.items() if section not in touched}
@@ -91,7 +91,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         snapshot, _, sections = self._newest_snapshot()
-        return self._current(sections.values(), self._batches_after(snapshot))
+        return self._current(sections.values(), self._changes.numbers_after(snapshot))
 
     def rows_of(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which has some key columns, among them those of the layout.
@@ -101,22 +101,19 @@ class KeyedTable:
         snapshot, buckets, sections = self._newest_snapshot()
         touched = dict(wanted.groupBy(self._layout(buckets)).count().collect())
         folders = [folder for section, folder in sections.items() if section in touched]
-        is_small = sum(touched.values()) <= MAX_BROADCAST_KEYS
-        return self._current(folders, self._batches_after(snapshot), F.broadcast(wanted) if is_small else wanted)
-
-    def _batches_after(self, snapshot: int) -> list[int]:
-        return [batch for batch in self._changes.parts() if batch > snapshot]
+        if sum(touched.values()) <= MAX_BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
+        return self._current(folders, self._changes.numbers_after(snapshot), wanted)
 
     def _newest_snapshot(self) -> tuple[int, int, dict[int, str]]:
         """Its batch, the table's number of buckets, and the folder of each section below that of all snapshots."""
-        parts = self._snapshots.parts()
-        if not parts:
-            return -1, int(self._spark.conf.get(BUCKETS_SETTING, "8")), {}
-        about = self._snapshots.about(batch := max(parts))
-        own = ("/".join(path.split("/")[-3:]) for path in files.find(self._spark, f"{parts[batch]}/{SECTION}=*"))
-        return batch, about["buckets"], {
-            int(folder.rpartition("=")[2]): folder for folder in (*about["untouched"], *own)
-        }
+        batch = self._snapshots.latest(default=-1)
+        if batch < 0:
+            return batch, int(self._spark.conf.get(BUCKETS_SETTING, "8")), {}
+        about, part = self._snapshots.about(batch), self._snapshots.parts([batch])[batch]
+        own = ("/".join(path.split("/")[-3:]) for path in files.find(self._spark, f"{part}/{SECTION}=*"))
+        sections = {int(folder.rpartition("=")[2]): folder for folder in (*about["untouched"], *own)}
+        return batch, about["buckets"], sections
 
     def _write_snapshot(self, rows: DataFrame, batch: int, buckets: int, untouched: Mapping[int, str]) -> None:
         placed = rows.withColumn(SECTION, self._layout(buckets)).hint("rebalance", SECTION)
@@ -126,10 +123,9 @@ class KeyedTable:
         def cut(rows: DataFrame) -> DataFrame:
             return rows if wanted is None else lookup(rows, wanted, wanted.columns, "left_semi")
 
-        paths, reader = [f"{self._snapshots.path}/{folder}" for folder in folders], self._spark.read
-        stored = reader.schema(struct_of(self._columns)).parquet(*paths) if paths else literal_table(
-            self._spark, self._columns
-        )
+        paths = [f"{self._snapshots.path}/{folder}" for folder in folders]
+        reader = self._spark.read.schema(struct_of(self._columns))
+        stored = reader.parquet(*paths) if paths else literal_table(self._spark, self._columns)
         if not batches:
             return cut(stored)
         changes = cut(self._changes.read_parts(batches))

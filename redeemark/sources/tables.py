@@ -59,12 +59,17 @@ class StoredTable:
         """Whether that part is complete."""
         return bool(self.parts([number]))
 
-    def latest(self) -> int:
-        """The highest number of a complete part."""
-        parts = self.parts()
-        if not parts:
+    def latest(self, default: int | None = None, up_to: int | None = None) -> int:
+        """The highest number of a complete part, at most ``up_to``; else ``default``. Older parts are not opened."""
+        begun = [number for number in self._begun() if up_to is None or number <= up_to]
+        number = next(filter(self.has, reversed(begun)), default)
+        if number is None:
             raise FileNotFoundError(f"There is no complete {self.part_column} in {self.path}.")
-        return max(parts)
+        return number
+
+    def numbers_after(self, number: int) -> list[int]:
+        """The numbers of the complete parts above that one, ascending. Older parts are not opened."""
+        return sorted(self.parts([later for later in self._begun() if later > number]))
 
     def write(self, rows: DataFrame, number: int | None = None, about: Mapping[str, Any] | None = None) -> int:
         """Store ``rows``, in their order, as one part (by default the next) and return its number.
@@ -72,7 +77,7 @@ class StoredTable:
         A part that is complete already is left as it is. ``about`` is kept beside the rows as JSON.
         """
         if number is None:
-            number = max(self.parts(), default=0) + 1
+            number = self.latest(default=0) + 1
         elif self.has(number):
             return number
         self._complete(number, self._annotated(self._draft(rows), about))
@@ -131,6 +136,11 @@ class StoredTable:
         path = f"{self.parts([number])[number]}/{ABOUT_FILE}"
         return json.loads(files.first_line(self.spark, path)) if files.exists(self.spark, path) else {}
 
+    def _begun(self) -> list[int]:
+        """The ascending numbers of all parts, complete or not. This takes one listing, however many there are."""
+        names = (folder.rpartition("=")[2] for folder in files.find(self.spark, f"{self.path}/{self.part_column}=*"))
+        return sorted(int(name) for name in names if name.isdecimal())
+
     def _folder(self, number: int | str, attempt: str) -> str:
         return f"{self.path}/{self.part_column}={number}/attempt={attempt}"
 

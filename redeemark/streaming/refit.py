@@ -109,7 +109,7 @@ class OnlineRanker:
         receipts = on_arrival(arrivals.where(~is_message), self._profiles)
         self._receipts.upsert(receipts.withColumn("arrived_in", F.lit(batch)), batch)
 
-        version = max(number for number in self.models.versions.parts() if number <= batch)
+        version = self.models.versions.latest(up_to=batch)
         model = self.models.load(version)
         scored = untally(self._receipts.changes([batch])).withColumn("raw_score", raw_score(model))
         self.scores.write(scored.withColumn("model_version", F.lit(version)), batch)

@@ -1,7 +1,9 @@
 """Stored tables keep their values and survive stops, reruns and replays."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import example, given, settings
@@ -148,6 +150,30 @@ def test_a_small_batch_reads_and_rewrites_only_its_own_section(spark, out_dir, m
     assert table.rows_of(wanted).collect() == [(7, "new 2")]
 
 
+def test_a_read_opens_no_batch_older_than_the_newest_snapshot(spark, out_dir, monkeypatch):
+    table = KeyedTable(spark, out_dir, COLUMNS, ["key"], 2)
+    table.load(rows_of(spark, (1, "loaded")))
+    for batch in (1, 9, 10):
+        table.upsert(rows_of(spark, (batch, "changed")), batch)
+    monkeypatch.setattr(files, "find", find := Mock(wraps=files.find))
+    assert table.last_batch() == 10
+    assert_same_rows(table.read(), [(1, "changed"), (9, "changed"), (10, "changed")])
+    patterns = " ".join(call.args[1] for call in find.call_args_list)
+    assert set(re.findall(r"(\w+/batch=[\d*]+)/", patterns)) == {"snapshots/batch=9", "changes/batch=10"}
+
+
+def test_the_newest_parts_are_found_among_stopped_writes_and_stray_folders(spark, out_dir):
+    table = StoredTable(spark, out_dir, COLUMNS)
+    assert (table.latest(default=0), table.numbers_after(-1)) == (0, [])
+    for number in (0, 2, 10):
+        table.write(rows_of(spark, (number, "a")), number)
+    for leftover in ("version=5/attempt=stopped", "version=11/attempt=stopped", "version=12.old"):
+        Path(out_dir, leftover).mkdir(parents=True)
+    assert (table.latest(), table.latest(up_to=9), table.latest(up_to=0)) == (10, 2, 0)
+    assert (table.numbers_after(0), table.numbers_after(10)) == ([2, 10], [])
+    assert table.write(rows_of(spark, (11, "b"))) == 11
+
+
 def test_working_tables_go_at_the_end_of_their_block(spark):
     with working_tables():
         inside = materialize(spark.range(3)).inputFiles()[0]
