@@ -13,14 +13,20 @@ def sha256(data: bytes | str) -> str:
     return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()
 
 
-def repeated_spans(docs: list[tuple], length: int = 100) -> dict[tuple, list[tuple[int, int]]]:
-    """The spans of each distinct pair of id and text."""
+def document_order(doc: tuple) -> tuple:
+    return doc[0] is None, doc[0], int.from_bytes(xxhash.xxh64_digest(doc[1] or "", 42), "big", signed=True)
+
+
+def plain_words(text: str | None) -> tuple[str, ...]:
+    """The words without ASCII punctuation, with A to Z in lower case."""
+    lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
+    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
 
-    def order(doc: tuple) -> tuple:
-        return doc[0] is None, doc[0], int.from_bytes(xxhash.xxh64_digest(doc[1] or "", 42), "big", signed=True)
 
+def repeated_spans(docs: list[tuple], length: int = 100) -> dict[tuple, list[tuple[int, int]]]:
+    """The spans of each distinct pair of id and text."""
     seen, spans = set(), {}
-    for doc in sorted(set(docs), key=order):
+    for doc in sorted(set(docs), key=document_order):
         data = (doc[1] or "").encode()
         removed = bytearray(len(data))
         for start in range(len(data) - length + 1):
@@ -79,16 +85,12 @@ def near_duplicates(docs: list[tuple]) -> list[tuple]:
 
 
 def benchmark_overlap(docs: list[tuple], items: list[tuple]) -> list[tuple]:
-    def words_of(text: str | None) -> tuple[str, ...]:
-        lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
-        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
-
     windows, rows = defaultdict(set), []
-    for item_id, words in ((item_id, words_of(text)) for item_id, text in items if words_of(text)):
+    for item_id, words in ((item_id, plain_words(text)) for item_id, text in items if plain_words(text)):
         for first in range(max(len(words) - 9, 1)):
             windows[words[first : first + 10]].add(str(item_id))
     sizes = set(map(len, windows))
-    for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in docs):
+    for doc_id, words in ((doc_id, plain_words(text)) for doc_id, text in docs):
         hit, found = set(), set()
         for size in sizes:
             for first in range(len(words) - size + 1):
