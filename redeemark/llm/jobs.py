@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from redeemark.llm.alignment import align_tokens, with_link_support
 from redeemark.llm.batches import bytes_of
 from redeemark.llm.contamination import with_benchmark_hits
 from redeemark.llm.language import fit_languages, identify_languages
 from redeemark.llm.packing import pack_pieces
 from redeemark.llm.quality import judge_quality
 from redeemark.llm.repeats import with_kept_bytes, with_repeated_spans
+from redeemark.llm.resampling import with_draw, with_importance
 from redeemark.llm.simhash import near_duplicate_groups
 from redeemark.llm.style_tree import extract_main_text
+from redeemark.llm.substrings import with_kept_text, with_repeated_words
 from redeemark.llm.tables import corpus_table
 from redeemark.llm.tokens import token_pieces
 from redeemark.llm.toxicity import fit_toxicity, score_toxicity
@@ -24,6 +27,7 @@ from redeemark.sources.literals import literal_table
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+ALIGNED_TOKENIZER_NAMES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # Host, path and verdict.
 URL_RULES = (
@@ -72,8 +76,7 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' pieces of token ids, and the checksum of each. The folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = token_pieces(docs, tokenizer_file, END_OF_DOCUMENT)
+    pieces = token_pieces(docs, _tokenizer_file(tokenizer_dir, TOKENIZER_NAME), END_OF_DOCUMENT)
     return pieces.select("doc_id", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
 
 
@@ -112,6 +115,37 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages.select("page_id", "url"), rules, stuffed_page_outcomes(pages)).drop("url")
 
 
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and the ranks of the tenth that is drawn by those weights."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    weighted = with_importance(docs, corpus_table(spark, data_dir, "benchmark")).drop("text")
+    return with_draw(weighted).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words repeat 20 earlier ones, and the digest of the words that remain."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("repeated_words", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    spaced = F.trim(F.regexp_replace("kept_text", r"[\t-\r ]{2,}|[\t-\r]", " "))
+    return with_kept_text(with_repeated_words(docs)).select(
+        "doc_id", "n_words", removed.alias("n_removed"), F.sha2(spaced, 256).alias("kept_sha256")
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For every document, how the tokens of two tokenizers line up, and how usual its links are in the corpus."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, *(_tokenizer_file(tokenizer_dir, name) for name in ALIGNED_TOKENIZER_NAMES))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a checksum of ``doc_id`` falls into that fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

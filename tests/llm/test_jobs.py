@@ -17,6 +17,9 @@ OTHERS = [
     jobs.near_duplicates,
     jobs.benchmark_overlap,
     jobs.url_verdicts,
+    jobs.benchmark_like_sample,
+    jobs.repeated_word_windows,
+    jobs.token_alignments,
 ]
 
 
