@@ -7,7 +7,7 @@ one Spark job. Running a build again therefore resumes it. Each derived part not
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -21,11 +21,12 @@ from redeemark.operators.folds import FOLDS, Fold, candidate_rows, fold_numbers,
 from redeemark.operators.profiles import Profiles, activity, merchant_profile, pair_profile, user_profile
 from redeemark.parallel import run_together
 from redeemark.sources import files
+from redeemark.sources.csv_files import csv_header, read_csv_table
 from redeemark.sources.formats import CSV, FREE_TEXT_CSV, PARQUET, FileFormat
-from redeemark.sources.tables import PartNotes, StoredTable, csv_header, read_csv_table
+from redeemark.sources.split_files import CANDIDATE, HISTORY
+from redeemark.sources.tables import PartNotes, StoredTable
 from redeemark.sources.workspace import fresh_folder
 
-HISTORY, CANDIDATE = "history", "candidate"
 TRAINING_SET, SCORING_SET = "training_set", "scoring_set"
 
 # Makes the rows of the given fold numbers.
@@ -35,6 +36,13 @@ Builder = Callable[[list[int]], DataFrame]
 Built = dict[str, list[int]]
 
 
+class GivenFold(NamedTuple):
+    """A fold whose splits another tool has cut, so that its windows are not known."""
+
+    number: int
+    is_labelled: bool
+
+
 class FeatureTable(NamedTuple):
     """The split that a feature table is made from, how, and with which columns."""
 
@@ -54,13 +62,20 @@ _SETS = {TRAINING_SET: schemas.TRAINING_SET, SCORING_SET: schemas.SCORING_SET}
 
 
 def read_stage_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a split, feature table or assembled set from any CSV file or folder; its header tells which it is."""
+    """Read any CSV file or folder whole by its header, with ``yyyyMMdd`` columns as days.
+
+    If the header has all columns of a split, feature table or assembled set, these come first and have their usual
+    types. The types of all other columns are inferred from their values.
+    """
     header = set(csv_header(spark, path))
-    known = [schemas.OFFLINE_LOG, *(feature.columns for feature in FEATURE_TABLES.values()), *_SETS.values()]
-    columns = max((columns for columns in known if header >= set(columns)), key=len, default=None)
-    if columns is None:
-        raise ValueError(f"The header of {path} is that of no stage table.")
-    return read_csv_table(spark, path, columns, FREE_TEXT_CSV if columns is schemas.OFFLINE_LOG else CSV)
+    if not header:
+        raise ValueError(f"{path} has no header.")
+    tables = [*(feature.columns for feature in FEATURE_TABLES.values()), *_SETS.values()]
+    # The candidates to score have no day of purchase, and other tools leave that column out.
+    undated = {name: kind for name, kind in schemas.COUPON_TABLE.items() if name != "date"}
+    known = [schemas.OFFLINE_LOG, schemas.SCORING_LOG, undated, *tables]
+    columns = max((columns for columns in known if header >= set(columns)), key=len, default={})
+    return read_csv_table(spark, path, columns, whole=True)
 
 
 @dataclass(frozen=True)
@@ -70,19 +85,26 @@ class StageFolder:
     spark: SparkSession
     path: str
     file_format: FileFormat = PARQUET
-    folds: Sequence[Fold] = FOLDS
+    folds: Sequence[Fold | GivenFold] = FOLDS
 
     @classmethod
     def at(
-        cls, spark: SparkSession, out_dir: str | None, file_format: FileFormat = PARQUET, folds: Sequence[Fold] = FOLDS
+        cls,
+        spark: SparkSession,
+        out_dir: str | None,
+        file_format: FileFormat = PARQUET,
+        folds: Sequence[Fold | GivenFold] = FOLDS,
     ) -> StageFolder:
         """The folder ``out_dir``, or a fresh one."""
         return cls(spark, out_dir or fresh_folder(spark, "stages"), file_format, folds)
 
     @classmethod
     def as_found(cls, spark: SparkSession, path: str) -> StageFolder:
-        """The folder ``path`` in the format of the stages that it holds, and in Parquet if it holds none."""
-        return cls(spark, path, CSV if files.find(spark, f"{path}/{{splits,features,sets}}/*.csv") else PARQUET)
+        """The folder ``path`` in the format of its stages, else in Parquet, and with the folds that it was given."""
+        stages = cls(spark, path, CSV if files.find(spark, f"{path}/{{splits,features,sets}}/*.csv") else PARQUET)
+        candidates = stages.table(CANDIDATE)
+        given = [GivenFold(**notes) for notes in map(candidates.about, candidates.parts()) if notes]
+        return replace(stages, folds=given or FOLDS)
 
     def table(self, name: str) -> StoredTable:
         """A split, feature table or assembled set, with one part per fold."""
@@ -97,7 +119,9 @@ class StageFolder:
         return StoredTable(self.spark, f"{self.path}/{stage}/{name}.{file_format.source}", columns, "fold", file_format)
 
     def numbered(self, numbers: Collection[int]) -> list[Fold]:
-        """The folds with these numbers."""
+        """The folds with these numbers, to be cut from the logs."""
+        if any(isinstance(fold, GivenFold) for fold in self.folds):
+            raise ValueError(f"The splits in {self.path} came from files, so the windows of their folds are not known.")
         return [fold for fold in self.folds if fold.number in numbers]
 
     def set_folds(self) -> dict[str, list[int]]:
@@ -134,9 +158,10 @@ class StageFolder:
         def complete_table(name: str, numbers: Collection[int], build: Builder) -> list[int]:
             table = self.table(name)
             missing = sorted(set(numbers) - set(table.parts()))
-            if missing:
-                table.write_parts(build(missing), missing, self.origins(name, missing) if derived else None)
-            return missing
+            if not missing:
+                table.list_files()
+                return []
+            return table.write_parts(build(missing), missing, self.origins(name, missing) if derived else None)
 
         actions = (partial(complete_table, name, *plan) for name, plan in wanted.items())
         return dict(zip(wanted, run_together(self.spark, actions)))

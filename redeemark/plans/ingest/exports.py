@@ -76,3 +76,4 @@ def _ingest_one_kind(spark: SparkSession, source: str, out_dir: str | None, layo
 def _append_new_lines(table: StoredTable, rows: DataFrame) -> None:
     """Each table is checked on its own, so a rerun also completes a run that stopped between two tables."""
     table.write(rows.join(table.read(), list(LINE_KEY), "left_anti") if table.parts() else rows)
+    table.list_files()

@@ -17,8 +17,8 @@ from redeemark.plans.ranking.predictions import export_results, predict
 from redeemark.plans.training.runs import CURVE, save_fit
 from redeemark.schemas import SCORING_SET, TRAINING_SET
 from redeemark.sources import files
+from redeemark.sources.csv_files import read_csv_table
 from redeemark.sources.literals import literal_table
-from redeemark.sources.tables import read_csv_table
 from redeemark.sources.workspace import fresh_folder, materialize
 
 

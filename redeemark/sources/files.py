@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+import uuid
+from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
+# The capability and option by which Hadoop's S3 connector stores an object only if its name is free.
+_CONDITIONAL_CREATE = "fs.option.create.conditional.overwrite"
+
+
+class DataFile(NamedTuple):
+    """A file's path, the same as an escaped URI, its bytes, and when it was written in milliseconds."""
+
+    path: str
+    uri: str
+    size: int
+    modified: int
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for ``path``."""
@@ -35,6 +52,15 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
+    """The file at ``path``, or by name the files directly in that folder which Spark would read."""
+    file_system, location = locate(spark, path)
+    statuses = {status.getPath().toString(): status for status in file_system.listStatus(location)}
+    for name, status in sorted(statuses.items()):
+        if not posixpath.basename(name).startswith(("_", ".")) and status.isFile():
+            yield DataFile(name, status.getPath().toUri().toString(), status.getLen(), status.getModificationTime())
+
+
 def literal(path: str) -> str:
     """A glob pattern that matches just this path."""
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
@@ -54,8 +80,38 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Move a file or folder to a path that does not exist yet."""
     file_system, target = locate(spark, new_path)
     file_system.mkdirs(target.getParent())
-    if not file_system.rename(locate(spark, path)[1], target):
-        raise OSError(f"{path} could not be moved to {new_path}.")
+    if file_system.exists(target) or not file_system.rename(locate(spark, path)[1], target):
+        raise (FileExistsError if file_system.exists(target) else OSError)(f"{path} could not be moved to {new_path}.")
+
+
+def claim(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file, alone in its folder, unless another writer has; and tell whether it now holds ``text``.
+
+    Of any number of writers exactly one succeeds, and the file is never seen half-written.
+    """
+    file_system, location = locate(spark, path)
+    if _stores_objects_conditionally(file_system, location):
+        builder = file_system.createFile(location).recursive().overwrite(False).opt(_CONDITIONAL_CREATE, "true")
+        try:
+            with closing(builder.build()) as stream:
+                stream.write(text.encode())
+        except Py4JJavaError:
+            if not file_system.exists(location):
+                raise
+    else:
+        # A renamed file may replace another, but a renamed folder never replaces one that holds a file. The rename then
+        # fails, or puts the folder inside the other.
+        (folder, name), draft = posixpath.split(path), f"_claim-{uuid.uuid4().hex}"
+        beside, inside = f"{posixpath.dirname(folder)}/{draft}", f"{folder}/{draft}"
+        write_text(spark, f"{beside}/{name}", text)
+        file_system.rename(locate(spark, beside)[1], location.getParent())
+        for own_draft in (beside, inside):
+            file_system.delete(locate(spark, own_draft)[1], True)
+    return read_text(spark, path) == text
+
+
+def _stores_objects_conditionally(file_system: JavaObject, location: JavaObject) -> bool:
+    return file_system.getUri().getScheme() == "gs" or file_system.hasPathCapability(location, _CONDITIONAL_CREATE)
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
@@ -65,6 +121,20 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """All of a small text file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to that many bytes from the start of a file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a text file, without its line end."""
     file_system, location = locate(spark, path)

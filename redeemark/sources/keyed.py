@@ -111,7 +111,8 @@ class KeyedTable:
         if batch < 0:
             return batch, int(self._spark.conf.get(BUCKETS_SETTING, "8")), {}
         about, part = self._snapshots.about(batch), self._snapshots.parts([batch])[batch]
-        own = ("/".join(path.split("/")[-3:]) for path in files.find(self._spark, f"{part}/{SECTION}=*"))
+        names = (path.rpartition("/")[2] for path in files.find(self._spark, f"{files.literal(part)}/{SECTION}=*"))
+        own = (f"{part}/{name}".removeprefix(f"{self._snapshots.path}/") for name in names)
         sections = {int(folder.rpartition("=")[2]): folder for folder in (*about["untouched"], *own)}
         return batch, about["buckets"], sections
 

@@ -1,33 +1,35 @@
-"""Output tables that are safe to stop, rerun and replay.
+"""Output tables that are safe to stop, rerun, replay and write from several jobs at once.
 
-A table is a folder of numbered parts: folds, stream batches or versions. Each write goes to a draft folder that Spark's
-readers skip. When it is whole it moves to ``<table>/<part column>=<number>/attempt=<id>`` and gets a marker file,
-without which it doesn't count. A rerun thus replaces a half-written part without overwriting or deleting anything, and
-a plain Spark read of the table sees each part once. A table has one writer at a time.
+A table is a set of numbered parts: folds, stream batches or versions. Spark writes a part's files once, to
+``_data/attempt=<id>/<part column>=<number>``, and they never move. The part exists from the moment that a one-line file
+``<part column>=<number>/_commit-<n>/pointer`` names that folder. Each pointer can be created only once, and the one with
+the highest ``n`` counts. So a stop at any point leaves the old part or the new one, of two writers exactly one wins,
+and a reader that has begun is never disturbed.
 """
 
 from __future__ import annotations
 
-import csv
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from redeemark.functions.fields import NULL_WORD, read_field
-from redeemark.schemas import DAY, DOUBLE, INT, TEXT, Columns, columns_of, struct_of
+from redeemark.schemas import INT, TEXT, Columns, columns_of, struct_of
 from redeemark.sources import files
-from redeemark.sources.formats import CSV, PARQUET, FileFormat
+from redeemark.sources.csv_files import columns_by_header
+from redeemark.sources.file_lists import publish_file_list
+from redeemark.sources.formats import PARQUET, FileFormat
 from redeemark.sources.literals import literal_table
 
-COMPLETE_MARKER = "_COMPLETE"
-ABOUT_FILE = "_about.json"
+DATA_FOLDER, POINTER_FILE, ABOUT_FILE = "_data", "pointer", "_about.json"
+
+# Tables of these parts are few enough to have their files listed for plain Spark readers after every commit.
+_ALWAYS_LISTED = ("fold", "version")
 
 # What to keep beside each part, by its number.
 PartNotes = Mapping[int, Mapping[str, Any]]
@@ -45,19 +47,16 @@ class StoredTable:
     split_by: tuple[str, ...] = ()
 
     def parts(self, among: Collection[int] | None = None) -> dict[int, str]:
-        """The folder of each complete part, or of those ``among`` some numbers. Partial writes are ignored."""
-        patterns = (f"{self._folder(number, '*')}/{COMPLETE_MARKER}" for number in (["*"] if among is None else among))
-        markers = [marker for pattern in patterns for marker in files.find(self.spark, pattern)]
-        name = re.compile(rf"(.*/{self.part_column}=([0-9]+)/attempt=[^/]+)/{COMPLETE_MARKER}")
-        return {int(found[2]): found[1] for found in map(name.fullmatch, markers) if found}
+        """The folder of each complete part, or of those ``among`` some numbers. Any tool can read these."""
+        return {number: self._folder_of(number, commit) for number, commit in self._commits(among).items()}
 
     def attempts(self) -> dict[int, str]:
         """For each complete part an id that changes whenever the part is written anew."""
-        return {number: _attempt(folder) for number, folder in self.parts().items()}
+        return {number: folder.split("/")[-2] for number, folder in self.parts().items()}
 
     def has(self, number: int) -> bool:
         """Whether that part is complete."""
-        return bool(self.parts([number]))
+        return bool(self._commits([number]))
 
     def latest(self, default: int | None = None, up_to: int | None = None) -> int:
         """The highest number of a complete part, at most ``up_to``; else ``default``. Older parts are not opened."""
@@ -69,59 +68,44 @@ class StoredTable:
 
     def numbers_after(self, number: int) -> list[int]:
         """The numbers of the complete parts above that one, ascending. Older parts are not opened."""
-        return sorted(self.parts([later for later in self._begun() if later > number]))
+        return list(self._commits([later for later in self._begun() if later > number]))
 
     def write(self, rows: DataFrame, number: int | None = None, about: Mapping[str, Any] | None = None) -> int:
         """Store ``rows``, in their order, as one part (by default the next) and return its number.
 
-        A part that is complete already is left as it is. ``about`` is kept beside the rows as JSON.
+        A part with the given number is left as it is, even if another writer completes it meanwhile. But losing the
+        next number to another writer is an error, since these rows would be lost. ``about`` is kept as JSON.
         """
-        if number is None:
-            number = self.latest(default=0) + 1
-        elif self.has(number):
+        if number is not None and self.has(number):
+            self._keep_listed()
             return number
-        self._complete(number, self._annotated(self._draft(rows), about))
-        return number
-
-    def write_parts(self, rows: DataFrame, numbers: Collection[int], about: PartNotes | None = None) -> None:
-        """Store the rows of these parts in one Spark job, by their part column. Complete parts stay as they are."""
-        missing = sorted(set(numbers) - set(self.parts()))
-        if not missing:
-            return
+        part = self.latest(default=0) + 1 if number is None else number
+        folder = f"{self._new_attempt()}/{self.part_column}={part}"
+        self._save(rows, folder)
+        if not self._commit({part: folder}, {}, {} if about is None else {part: about}) and number is None:
+            raise FileExistsError(f"Another writer has completed {self.part_column} {part} of {self.path} meanwhile.")
+        return part
+
+    def write_parts(self, rows: DataFrame, numbers: Collection[int], about: PartNotes | None = None) -> list[int]:
+        """Store those of these parts that are absent, in one Spark job, and return the ones that this call added."""
+        missing = sorted(set(numbers) - set(self._commits(numbers)))
         if len(missing) < len(numbers):
             rows = rows.where(F.col(self.part_column).isin(missing))
-        for number, draft in self._drafts(rows, missing, about or {}):
-            self._complete(number, draft)
-
-    def replace_parts(self, rows: DataFrame, numbers: Collection[int], about: PartNotes | None = None) -> StoredTable:
-        """Store these parts anew in one Spark job, and return their former rows as a table that readers skip.
+        return self._commit(self._save_parts(rows, missing), {}, about or {})
 
-        An old part moves out only once the new one is complete, so after a stop exactly one of the two counts.
-        """
-        former, old_parts = replace(self, path=self._hidden("replaced")), self.parts(numbers)
-        for number, draft in self._drafts(rows, numbers, about or {}):
-            self._complete(number, draft, beside=old_parts.get(number))
-            if number in old_parts:
-                files.rename(self.spark, old_parts[number], former._folder(number, _attempt(old_parts[number])))
-        return former
-
-    def set_aside_leftovers(self) -> None:
-        """Hide what a stopped replacement left beside the attempt that counts."""
-        for number, counted in self.parts().items():
-            for leftover in set(files.find(self.spark, self._folder(number, "*"))) - {counted}:
-                files.rename(self.spark, leftover, self._hidden("stopped"))
+    def replace_parts(self, rows: DataFrame, numbers: Collection[int], about: PartNotes | None = None) -> DataFrame:
+        """Store these parts anew in one Spark job, and return their former rows, whose files stay where they are."""
+        commits = self._commits(numbers)
+        if lost := set(numbers) - set(self._commit(self._save_parts(rows, numbers), commits, about or {})):
+            raise FileExistsError(f"Another writer has replaced {self.part_column} {min(lost)} of {self.path}.")
+        return self._read({number: self._folder_of(number, commit) for number, commit in commits.items()})
 
     def read_parts(self, numbers: Collection[int] | None = None) -> DataFrame:
         """The given parts, by default all complete ones, with the part column in front."""
         parts = self.parts(numbers)
-        numbers = sorted(parts if numbers is None else numbers)
-        if absent := [number for number in numbers if number not in parts]:
+        if absent := sorted(set(numbers or ()) - set(parts)):
             raise FileNotFoundError(f"{self.path} has no complete {self.part_column} {', '.join(map(str, absent))}.")
-        if not numbers:
-            return literal_table(self.spark, {self.part_column: INT, **self.columns})
-        stored = {**self._columns_in(parts[numbers[0]]), self.part_column: INT, "attempt": TEXT}
-        reader = self.file_format.reader(self.spark).schema(struct_of(stored)).option("basePath", self.path)
-        return reader.load([parts[number] for number in numbers]).selectExpr(self.part_column, *self.columns)
+        return self._read(parts)
 
     def read(self, numbers: Collection[int] | None = None) -> DataFrame:
         """The rows of the given parts, by default of all complete ones."""
@@ -134,94 +118,88 @@ class StoredTable:
     def about(self, number: int) -> dict[str, Any]:
         """What was stored beside that part, if anything."""
         path = f"{self.parts([number])[number]}/{ABOUT_FILE}"
-        return json.loads(files.first_line(self.spark, path)) if files.exists(self.spark, path) else {}
+        return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else {}
+
+    def list_files(self) -> None:
+        """Let a plain ``spark.read`` of the table's folder see exactly the parts that are complete now."""
+        listed = {}
+        while listed != (parts := self.parts()):
+            publish_file_list(self.spark, self.path, parts.values())
+            listed = parts
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced parts and of writes that are stopped or still running, for retention rules."""
+        used = {tuple(folder.split("/")[-2:]) for folder in self.parts().values()}
+        found = files.find(self.spark, f"{files.literal(self.path)}/{DATA_FOLDER}/*/{{{self.part_column}=*,_temporary}}")
+        return [folder for folder in found if tuple(folder.split("/")[-2:]) not in used]
 
     def _begun(self) -> list[int]:
         """The ascending numbers of all parts, complete or not. This takes one listing, however many there are."""
-        names = (folder.rpartition("=")[2] for folder in files.find(self.spark, f"{self.path}/{self.part_column}=*"))
-        return sorted(int(name) for name in names if name.isdecimal())
-
-    def _folder(self, number: int | str, attempt: str) -> str:
-        return f"{self.path}/{self.part_column}={number}/attempt={attempt}"
-
-    def _hidden(self, state: str) -> str:
-        return f"{self.path}/_{state}-{uuid.uuid4().hex}"
-
-    def _draft(self, rows: DataFrame, *leading: str) -> str:
-        """A new hidden folder with the rows, in subfolders by the ``leading`` columns and then by ``split_by``."""
-        draft, writer = self._hidden("unfinished"), self.file_format.writer(rows.selectExpr(*self.columns, *leading))
-        levels = [*leading, *self.split_by]
-        (writer.partitionBy(*levels) if levels else writer).save(draft)
-        return draft
-
-    def _drafts(self, rows: DataFrame, numbers: Collection[int], about: PartNotes) -> Iterator[tuple[int, str]]:
-        """The draft of each part, for the caller to publish. A part without rows gets an empty one."""
-        drafts = self._draft(rows, self.part_column)
-        for number in numbers:
-            if not files.exists(self.spark, draft := f"{drafts}/{self.part_column}={number}"):
-                draft = self._draft(literal_table(self.spark, self.columns))
-            yield number, self._annotated(draft, about.get(number))
-        file_system, own_folder = files.locate(self.spark, drafts)
-        file_system.delete(own_folder, True)
-
-    def _annotated(self, draft: str, about: Mapping[str, Any] | None) -> str:
-        if about is not None:
-            files.write_text(self.spark, f"{draft}/{ABOUT_FILE}", json.dumps(about))
-        return draft
-
-    def _complete(self, number: int, draft: str, beside: str | None = None) -> None:
-        """Publish a draft, if need be ``beside`` the attempt it replaces. Stopped attempts are kept, but hidden."""
-        for stopped in set(files.find(self.spark, self._folder(number, "*"))) - {beside}:
-            if files.exists(self.spark, f"{stopped}/{COMPLETE_MARKER}"):
-                raise FileExistsError(f"Another writer has completed {stopped} meanwhile.")
-            files.rename(self.spark, stopped, self._hidden("stopped"))
-        folder = self._folder(number, uuid.uuid4().hex)
-        files.rename(self.spark, draft, folder)
-        files.write_text(self.spark, f"{folder}/{COMPLETE_MARKER}")
+        folders = files.find(self.spark, f"{files.literal(self.path)}/{self.part_column}=*")
+        return sorted(int(name) for name in (folder.rpartition("=")[2] for folder in folders) if name.isdecimal())
+
+    def _commits(self, among: Collection[int] | None) -> dict[int, int]:
+        """The newest commit of each complete part, by ascending part."""
+        table, name = files.literal(self.path), re.compile(rf"=([0-9]+)/_commit-([0-9]+)/{POINTER_FILE}\Z")
+        numbers = ["*"] if among is None else among
+        patterns = (f"{table}/{self.part_column}={number}/_commit-*/{POINTER_FILE}" for number in numbers)
+        pointers = (name.search(path) for pattern in patterns for path in files.find(self.spark, pattern))
+        return dict(sorted((int(found[1]), int(found[2])) for found in pointers if found))
+
+    def _pointer(self, number: int, commit: int) -> str:
+        return f"{self.path}/{self.part_column}={number}/_commit-{commit}/{POINTER_FILE}"
+
+    def _folder_of(self, number: int, commit: int) -> str:
+        return f"{self.path}/{files.read_text(self.spark, self._pointer(number, commit)).strip()}"
+
+    def _new_attempt(self) -> str:
+        return f"{self.path}/{DATA_FOLDER}/attempt={uuid.uuid4().hex}"
+
+    def _save(self, rows: DataFrame, folder: str, *leading: str) -> None:
+        """Write the rows to a new folder, in subfolders by the ``leading`` columns and then by ``split_by``."""
+        writer, levels = self.file_format.writer(rows.selectExpr(*self.columns, *leading)), [*leading, *self.split_by]
+        (writer.partitionBy(*levels) if levels else writer).save(folder)
+
+    def _save_parts(self, rows: DataFrame, numbers: Collection[int]) -> dict[int, str]:
+        """Write these parts and return their folders. A part without rows gets an empty file."""
+        attempt = self._new_attempt()
+        folders = {number: f"{attempt}/{self.part_column}={number}" for number in numbers}
+        if folders:
+            self._save(rows, attempt, self.part_column)
+        for folder in folders.values():
+            if not files.exists(self.spark, folder):
+                self._save(literal_table(self.spark, self.columns), folder)
+        return folders
+
+    def _commit(self, written: Mapping[int, str], after: Mapping[int, int], about: PartNotes) -> list[int]:
+        """Claim for each folder just written the commit ``after`` the one seen. Where that is lost, the folder goes."""
+        won = []
+        for number, own_folder in written.items():
+            if number in about:
+                files.write_text(self.spark, f"{own_folder}/{ABOUT_FILE}", json.dumps(about[number]))
+            pointer = self._pointer(number, after.get(number, 0) + 1)
+            if files.claim(self.spark, pointer, own_folder.removeprefix(f"{self.path}/") + "\n"):
+                won.append(number)
+            else:
+                file_system, location = files.locate(self.spark, own_folder)
+                file_system.delete(location, True)
+        self._keep_listed()
+        return won
+
+    def _keep_listed(self) -> None:
+        if self.part_column in _ALWAYS_LISTED:
+            self.list_files()
+
+    def _read(self, parts: Mapping[int, str]) -> DataFrame:
+        if not parts:
+            return literal_table(self.spark, {self.part_column: INT, **self.columns})
+        folders = list(parts.values())
+        stored = struct_of({**self._columns_in(folders[0]), "attempt": TEXT, self.part_column: INT})
+        reader = self.file_format.reader(self.spark).schema(stored).option("basePath", f"{self.path}/{DATA_FOLDER}")
+        return reader.load(list(map(files.literal, folders))).selectExpr(self.part_column, *self.columns)
 
     def _columns_in(self, folder: str) -> Columns:
-        return _by_header(self.spark, folder, self.columns) if self.file_format.has_header else self.columns
-
-
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV file, or of the first in a folder."""
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"There is nothing at {path}.")
-    first_file = next(iter(files.find(spark, f"{path}/*.csv")), path)
-    names = next(csv.reader([files.first_line(spark, first_file).removeprefix("\ufeff")]))
-    # Spark reads the empty name of a column of row numbers like any other empty field.
-    return [name or NULL_WORD for name in names]
-
-
-def read_csv_table(spark: SparkSession, path: str, columns: Columns, file_format: FileFormat = CSV) -> DataFrame:
-    """The ``columns`` of any CSV file with a header, or of a folder of such files, found by their names.
-
-    An empty field and the word ``null`` are null. Whole numbers and days may end in ``.0``, as from tools that hold a
-    column with gaps as floats. Any other value that doesn't fit its column stops the job.
-    """
-    fields = file_format.reader(spark).schema(struct_of(dict.fromkeys(_by_header(spark, path, columns), TEXT)))
-    return fields.load(path).select(*(_parsed(name, kind, path).alias(name) for name, kind in columns.items()))
-
-
-def _parsed(name: str, kind: DataType, path: str) -> Column:
-    text = read_field(F.col(name), TEXT)
-    if kind == TEXT:
-        return text
-    digits = text if kind == DOUBLE else F.regexp_replace(text, r"\.0+\z", "")
-    value = read_field(digits, DAY) if kind == DAY else digits.try_cast(kind)
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(F.concat(F.lit(f"Bad {name} in {path}: "), text))))
-
-
-def _attempt(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _by_header(spark: SparkSession, path: str, columns: Columns) -> Columns:
-    """The columns in the order of the first file's header. Spark checks every other file against it."""
-    header = csv_header(spark, path)
-    if lacking := [name for name in columns if name not in header]:
-        raise ValueError(f"The files in {path} lack the columns {', '.join(lacking)}.")
-    return {name: columns.get(name, TEXT) for name in header}
+        return columns_by_header(self.spark, folder, self.columns) if self.file_format.has_header else self.columns
 
 
 def publish(

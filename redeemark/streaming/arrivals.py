@@ -75,8 +75,7 @@ def _files_per_batch(file_count: int, batches: int) -> int:
 
 def _stream_of(copy: StoredTable, batches: int) -> DataFrame:
     files_per_batch = _files_per_batch(len(copy.read().inputFiles()), batches)
-    complete_parts = ",".join(path.rpartition("/")[2] for path in copy.parts().values())
-    return _file_stream(copy.spark, f"{copy.path}/*/{{{complete_parts}}}", copy.columns, files_per_batch)
+    return _file_stream(copy.spark, copy.parts()[0], copy.columns, files_per_batch)
 
 
 def _file_stream(spark: SparkSession, path: str, columns: Columns, files_per_batch: int) -> DataFrame:

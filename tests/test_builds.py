@@ -28,7 +28,7 @@ def test_a_stopped_build_keeps_complete_tables_and_ends_like_an_unbroken_one(spa
     stages.write_splits(*shop_logs(spark, odd_dir))
     stages.write_feature_tables(only=[1])
     # A file cut off in mid-line, made up for the test.
-    partial = Path(stages.table("user_features").path, "fold=2", "attempt=stopped", "part-0.csv")
+    partial = Path(stages.table("user_features").path, "_data", "attempt=stopped", "fold=2", "part-0.csv")
     partial.parent.mkdir(parents=True)
     partial.write_text("user_id,count_merchant\n17,")
     before = file_times(out_dir)
@@ -51,8 +51,8 @@ def test_a_stopped_build_keeps_complete_tables_and_ends_like_an_unbroken_one(spa
 
 def test_splits_are_found_by_their_whole_fold_number_among_other_files(spark, small_dir, out_dir):
     history = Path(StageFolder(spark, out_dir, CSV).table(HISTORY).path)
-    (history / "fold=old" / "attempt=1").mkdir(parents=True)
-    (history / "fold=old" / "attempt=1" / "_COMPLETE").touch()
+    (history / "fold=old" / "_commit-1").mkdir(parents=True)
+    (history / "fold=old" / "_commit-1" / "pointer").touch()
     (history / "readme.txt").write_text("not a split")
 
     report = extract_feature_tables(spark, small_dir, out_dir, folds=[replace(FIRST_FOLD, number=12)]).collect()

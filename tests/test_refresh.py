@@ -56,7 +56,7 @@ def test_a_correction_that_keeps_all_sizes_is_found_and_counted(spark, tmp_path,
     assert len(report) == 24 and changed == {(1, "history"): (3, 3, 2, 2), **profiles}
 
 
-@pytest.mark.parametrize(("operation", "calls_before"), [("rename", 0), ("write_text", 0), ("rename", 1)])
+@pytest.mark.parametrize(("operation", "calls_before"), [("claim", 0), ("write_text", 0), ("rename", 0)])
 def test_a_stop_in_a_replacement_leaves_the_old_or_the_new_part(spark, out_dir, monkeypatch, operation, calls_before):
     table, old, new = StoredTable(spark, out_dir, {"id": LONG}), [(0,), (1,)], [(5,), (6,), (7,)]
     table.write(spark.range(2), 1)
@@ -65,7 +65,7 @@ def test_a_stop_in_a_replacement_leaves_the_old_or_the_new_part(spark, out_dir,
         patch.setattr(files, operation, lambda *given: (proceed if next(calls) < calls_before else stop)(*given))
         table.replace_parts(rows, [1])
     assert sorted(table.read().collect()) in (old, new)
+    assert sorted(spark.read.parquet(out_dir).select("id").collect()) in (old, new)
 
-    table.set_aside_leftovers()
     table.replace_parts(rows, [1])
     assert sorted(spark.read.parquet(out_dir).select("id").collect()) == new

@@ -12,7 +12,7 @@ from redeemark.models.settings import QUICK_RANKER
 from redeemark.plans.training.ranker import train_and_rank
 from redeemark.plans.training.set_files import fit_training_files, rank_scoring_file
 from redeemark.schemas import DAY, DOUBLE, LONG
-from redeemark.sources.tables import read_csv_table
+from redeemark.sources.csv_files import read_csv_table
 from redeemark.statements import statement
 from tests.comparison import assert_same_rows, run_sql
 from tests.tables import csv_lines

@@ -18,7 +18,7 @@ from redeemark.sources.formats import CSV, FREE_TEXT_CSV, PARQUET
 from redeemark.sources.keyed import KeyedTable, differences
 from redeemark.sources.literals import literal_table
 from redeemark.sources.logs import HEADER_SETTING, LOG_NAMES, STORED_COLUMNS, offline_log, raw_table
-from redeemark.sources.tables import COMPLETE_MARKER, StoredTable, publish
+from redeemark.sources.tables import StoredTable, publish
 from redeemark.sources.workspace import fresh_folder, materialize, shared_folder, working_tables
 from tests.comparison import assert_same_rows
 from tests.plans import configured, final_plan
@@ -71,10 +71,10 @@ def test_a_failed_write_is_invisible_and_is_replaced(spark, out_dir):
 
 
 def test_csv_columns_are_found_by_the_header(spark, out_dir):
-    folder = Path(out_dir, "fold=7", "attempt=elsewhere")
+    folder = Path(out_dir, "_data", "attempt=elsewhere", "fold=7")
     folder.mkdir(parents=True)
     (folder / "rows.csv").write_text("extra,text,key\nx,null,4\n")
-    (folder / COMPLETE_MARKER).touch()
+    files.write_text(spark, f"{out_dir}/fold=7/_commit-1/pointer", "_data/attempt=elsewhere/fold=7")
     assert_same_rows(StoredTable(spark, out_dir, COLUMNS, "fold", CSV).read_parts(), [(7, 4, None)])
     with pytest.raises(ValueError, match="lack the columns other"):
         StoredTable(spark, out_dir, {"other": INT}, "fold", CSV).read()
@@ -116,7 +116,7 @@ def test_a_stage_table_is_read_from_any_csv_file(spark, tmp_path):
     names = ["note", *reversed(MERCHANT_TABLE)]
     (tmp_path / "shops.csv").write_text(",".join(names) + "\n" + "null," * (len(names) - 1) + "7\n")
     rows = read_stage_csv(spark, str(tmp_path / "shops.csv"))
-    assert columns_of(rows.schema) == MERCHANT_TABLE and rows.first().merchant_id == 7
+    assert columns_of(rows.schema) == {**MERCHANT_TABLE, "note": TEXT} and rows.first().merchant_id == 7
 
 
 def test_an_absent_input_is_named(spark, tmp_path):
@@ -158,7 +158,7 @@ def test_a_read_opens_no_batch_older_than_the_newest_snapshot(spark, out_dir, mo
     monkeypatch.setattr(files, "find", find := Mock(wraps=files.find))
     assert table.last_batch() == 10
     assert_same_rows(table.read(), [(1, "changed"), (9, "changed"), (10, "changed")])
-    patterns = " ".join(call.args[1] for call in find.call_args_list)
+    patterns = re.sub(r"_data/attempt=\w+/", "", " ".join(call.args[1] for call in find.call_args_list))
     assert set(re.findall(r"(\w+/batch=[\d*]+)/", patterns)) == {"snapshots/batch=9", "changes/batch=10"}
 
 
@@ -167,7 +167,7 @@ def test_the_newest_parts_are_found_among_stopped_writes_and_stray_folders(spark
     assert (table.latest(default=0), table.numbers_after(-1)) == (0, [])
     for number in (0, 2, 10):
         table.write(rows_of(spark, (number, "a")), number)
-    for leftover in ("version=5/attempt=stopped", "version=11/attempt=stopped", "version=12.old"):
+    for leftover in ("version=5/_claim-stopped", "version=11/_claim-stopped", "version=12.old"):
         Path(out_dir, leftover).mkdir(parents=True)
     assert (table.latest(), table.latest(up_to=9), table.latest(up_to=0)) == (10, 2, 0)
     assert (table.numbers_after(0), table.numbers_after(10)) == ([2, 10], [])
