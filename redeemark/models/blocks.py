@@ -23,7 +23,8 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redeemark.models.losses import SCORE_CELLS, score_histogram
+from redeemark.models.forest import Forest
+from redeemark.models.losses import SCORE_CELLS, merge_summaries, score_summary
 from redeemark.models.scoring import ROUND_COUNTS, counts_after_each_tree
 from redeemark.models.trees import MISSING_BIN, Ensemble, TreeArrays, add_trees
 from redeemark.operators.matrix import as_matrix, input_array, input_values
@@ -70,8 +71,13 @@ def _merged(starts: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarray:
     return starts
 
 
-def total(items: RDD, measure: Callable[[Any], np.ndarray], shape: int | tuple[int, ...]) -> np.ndarray:
-    """The sum of ``measure`` over all items: within each task first, then up a tree of tasks."""
+def total(
+    items: RDD, measure: Callable[[Any], np.ndarray], shape: int | tuple[int, ...], merge: Callable = operator.add
+) -> np.ndarray:
+    """``measure`` merged over all items: within each task first, then up a tree of tasks. No items give zeros."""
+
+    def merged(one: np.ndarray | None, other: np.ndarray | None) -> np.ndarray | None:
+        return other if one is None else one if other is None else merge(one, other)
 
     def measured(of_task: Iterator) -> Iterator[np.ndarray]:
         # A worker collects garbage after every task, and going through its libraries takes longer than a short pass.
@@ -81,7 +87,8 @@ def total(items: RDD, measure: Callable[[Any], np.ndarray], shape: int | tuple[i
         return map(measure, of_task)
 
     depth = max(1, math.ceil(math.log(max(items.getNumPartitions(), 1), FAN_IN)))
-    return np.zeros(shape) + items.mapPartitions(measured).treeAggregate(0, operator.add, operator.add, depth)
+    found = items.mapPartitions(measured).treeAggregate(None, merged, merged, depth)
+    return np.zeros(shape) if found is None else found.astype(float)
 
 
 @dataclass(frozen=True)
@@ -100,7 +107,7 @@ class BlockTable:
     def pack(cls, rows: DataFrame, edges: BinEdges, start: Ensemble) -> BlockTable:
         """Bin distinct, labelled ``rows`` and give them the scores of the model ``start``. Reads them twice."""
         inputs, base_score = list(edges), start.base_score
-        trees = [TreeArrays(nodes, inputs) for nodes in start.trees]
+        forest = Forest(start.trees, inputs)
 
         def pack_block(members: pa.Table) -> pa.Table:
             members = members.sort_by("hash")
@@ -108,7 +115,7 @@ class BlockTable:
             # Bins count from 1; a value below the first edge joins the first bin.
             above = [np.searchsorted(edges[name][1:], values, "right") for name, values in zip(inputs, matrix.T)]
             bins = np.where(np.isnan(matrix), MISSING_BIN, np.transpose(above) + 1).astype(np.uint8)
-            positive, scores = np.array(members["label"]) == 1, add_trees(base_score, trees, matrix)
+            positive, scores = np.array(members["label"]) == 1, forest.scores(matrix, base_score)
             parts = {"positive": positive, "bins": bins, "scores": scores}
             return pa.table(
                 {"number": members["number"][:1], **{name: [part.tobytes()] for name, part in parts.items()}}
@@ -135,14 +142,14 @@ class BlockTable:
         finally:
             items.unpersist()
 
-    def histogram(self, trees: Sequence[TreeArrays]) -> np.ndarray:
-        """The histogram of all scores by class, after the further ``trees``."""
+    def summary(self, trees: Sequence[TreeArrays]) -> np.ndarray:
+        """The summary of all scores after the further ``trees``. Its first two lines are their histogram by class."""
 
-        def count(block: Block) -> np.ndarray:
+        def summarize(block: Block) -> np.ndarray:
             _, positive, bins, scores = block
-            return score_histogram(add_trees(scores, trees, bins), positive)
+            return score_summary(add_trees(scores, trees, bins), positive)
 
-        return total(self.current, count, (2, SCORE_CELLS))
+        return total(self.current, summarize, (4, SCORE_CELLS), merge_summaries)
 
     def counts_by_round(self, trees: Sequence[TreeArrays]) -> DataFrame:
         """Class counts by score after each of the further ``trees``, ready for an exact AUC."""
@@ -150,7 +157,7 @@ class BlockTable:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
                 _, positive, bins, scores = _as_block(row.values())
-                yield from counts_after_each_tree(scores, trees, bins, positive)
+                yield from counts_after_each_tree(scores, (tree.predict(bins) for tree in trees), positive)
 
         rows = self.current.map(lambda block: (block[0], *(part.tobytes() for part in block[1:])))
         return self.spark.createDataFrame(rows, _STORED_BLOCK).mapInArrow(count, ROUND_COUNTS)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from redeemark.models.blocks import BinEdges, BlockTable, bin_edges
 from redeemark.models.growing import grow_tree, with_value_thresholds
-from redeemark.models.losses import LOSSES, histogram_auc
+from redeemark.models.losses import LOSSES, summary_auc
 from redeemark.models.progress import Progress
 from redeemark.models.settings import BoostSettings
 from redeemark.models.trees import Ensemble, Node, TreeArrays
@@ -33,11 +33,15 @@ ROUNDS_PER_CHECKPOINT = 10
 
 
 class RoundReport(NamedTuple):
-    """The AUC after a boosting round; null for a set that is not given or lacks a class."""
+    """The AUC after a boosting round; null for a set that is not given or lacks a class.
+
+    The exact training AUC is certain to lie within ``train_auc_error`` of ``train_auc``. ``valid_auc`` is always exact.
+    """
 
     round_no: int
     train_auc: float | None
     valid_auc: float | None
+    train_auc_error: float | None
 
 
 @dataclass(frozen=True)
@@ -145,20 +149,24 @@ def _run_rounds(
     data: TrainingData, sets: Mapping[str, BlockTable], rounds_before: int, steps: int, settings: BoostSettings
 ) -> tuple[list[list[Node]], list[RoundReport]]:
     """Grow the trees up to the next checkpoint, and measure the sets after each."""
-    trees, recent, auc, histogram = [], [], {}, sets["train"].histogram([])
-    for step in range(1, steps + 1):
-        round_no, loss = len(data.start.trees) + rounds_before + step, LOSSES[settings.loss](histogram)
-        trees.append(grow_tree(sets["train"], data.edges, recent, loss, round_no, settings))
+    trees, recent, reports, summary = [], [], [], sets["train"].summary([])
+    for round_no in range(rounds_before + 1, rounds_before + steps + 1):
+        loss = LOSSES[settings.loss](summary[:2])
+        trees.append(grow_tree(sets["train"], data.edges, recent, loss, len(data.start.trees) + round_no, settings))
         recent.append(TreeArrays(trees[-1], list(data.edges)))
-        histogram = sets["train"].histogram(recent)
-        auc["train", step] = histogram_auc(histogram)
+        summary = sets["train"].summary(recent)
+        auc, error = summary_auc(summary)
+        reports.append(RoundReport(round_no, auc, None, error))
     if settings.exact_training_auc or "valid" in sets:
         counts = (blocks.counts_by_round(recent).withColumn("set_name", F.lit(name)) for name, blocks in sets.items())
         measured = exact_auc(stack(counts), ["round_no", "set_name"]).collect()
-        auc |= {(row.set_name, row.round_no): row.auc for row in measured}
-    reports = [RoundReport(rounds_before + n, auc["train", n], auc.get(("valid", n))) for n in range(1, steps + 1)]
+        exact = {(row.set_name, rounds_before + row.round_no): row.auc for row in measured}
+        reports = [
+            RoundReport(number, exact.get(("train", number)), exact.get(("valid", number)), None if auc is None else 0.0)
+            for number, auc, _, _ in reports
+        ]
     for report in reports:
-        logger.info("Boosting round %d: training AUC %s, validation AUC %s", *report)
+        logger.info("Boosting round %d: training AUC %s, validation AUC %s, the former within %s", *report)
     return trees, reports
 
 

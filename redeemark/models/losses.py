@@ -21,16 +21,37 @@ _CELLS_PER_KNOT = 16
 
 def score_histogram(scores: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """How many negatives, and how many positives, have their score in each cell."""
+    return score_summary(scores, positive)[:2]
+
+
+def score_summary(scores: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """The two lines of :func:`score_histogram`, then each cell's highest score and the negative of its lowest."""
     share = np.arcsinh(scores / _LINEAR_UP_TO) / (2 * _REACH) + 0.5
     cells = np.clip(share * SCORE_CELLS, 0, SCORE_CELLS - 1).astype(int)
-    return np.bincount(cells + SCORE_CELLS * positive, minlength=2 * SCORE_CELLS).reshape(2, -1)
+    summary = np.full((4, SCORE_CELLS), -np.inf)
+    summary[:2] = np.bincount(cells + SCORE_CELLS * positive, minlength=2 * SCORE_CELLS).reshape(2, -1)
+    np.maximum.at(summary[2], cells, scores)
+    np.maximum.at(summary[3], cells, -scores)
+    return summary
+
 
+def merge_summaries(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The :func:`score_summary` of the rows of both."""
+    return np.vstack([one[:2] + other[:2], np.maximum(one[2:], other[2:])])
 
-def histogram_auc(histogram: np.ndarray) -> float | None:
-    """The AUC if scores in one cell are taken as tied; none without both classes."""
-    negatives, positives = histogram.astype(float)
+
+def summary_auc(summary: np.ndarray) -> tuple[float | None, float | None]:
+    """The AUC if scores in one cell are taken as tied, and the most by which it can be off; none without both classes.
+
+    Pairs from different cells are ordered by their cells, and those in a cell with a single score do tie. Each other
+    pair is counted half, which is off by at most one half.
+    """
+    negatives, positives, highest, negated_lowest = summary
     pairs = negatives.sum() * positives.sum()
-    return float(positives @ (negatives.cumsum() - negatives / 2) / pairs) if pairs else None
+    if not pairs:
+        return None, None
+    undecided = positives @ np.where(highest > -negated_lowest, negatives, 0)
+    return float(positives @ (negatives.cumsum() - negatives / 2) / pairs), float(undecided / 2 / pairs)
 
 
 def logistic(histogram: np.ndarray) -> Derivatives:

@@ -1,19 +1,20 @@
 """Apply a model to rows.
 
-Trees are walked with numpy over Arrow batches. As SQL expressions, a few dozen trees already outgrow what the JVM
+Trees are applied with numpy to Arrow batches. As SQL expressions, a few dozen trees already outgrow what the JVM
 compiles well, and a full model has thousands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from redeemark.models.trees import Ensemble, TreeArrays, add_trees
+from redeemark.models.forest import Forest
+from redeemark.models.trees import Ensemble
 from redeemark.operators.matrix import as_matrix, input_array
 
 ROUND_COUNTS = "round_no int, score double, positives bigint, negatives bigint"
@@ -21,13 +22,18 @@ ROUND_COUNTS = "round_no int, score double, positives bigint, negatives bigint"
 
 def raw_score(model: Ensemble) -> Column:
     """The model's raw score of a row that has the model's input columns."""
-    trees, base_score, width = model.arrays(), model.base_score, len(model.inputs)
+    return score_from(F.lit(float(model.base_score)), Forest(model.trees, model.inputs), model.inputs)
+
+
+def score_from(start: Column, forest: Forest, inputs: Sequence[str]) -> Column:
+    """The score ``start`` plus what the forest's trees add for a row that has the columns ``inputs``."""
+    width = len(inputs)
 
     @F.arrow_udf("double")
-    def walk_trees(inputs: pa.Array) -> pa.Array:
-        return pa.array(add_trees(base_score, trees, as_matrix(inputs, width)))
+    def add_trees(scores: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(as_matrix(values, width), scores.to_numpy()))
 
-    return walk_trees(input_array(model.inputs))
+    return add_trees(start, input_array(inputs))
 
 
 def probability(score: Column) -> Column:
@@ -43,27 +49,11 @@ def class_counts(scores: np.ndarray, positive: np.ndarray) -> dict[str, np.ndarr
 
 
 def counts_after_each_tree(
-    start: float | np.ndarray, trees: Iterable[TreeArrays], matrix: np.ndarray, positive: np.ndarray
+    start: np.ndarray, outputs: Iterable[np.ndarray], positive: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """The :func:`class_counts` of a batch after each further tree, with ``round_no`` counting from 1."""
+    """The :func:`class_counts` of a batch after each further tree's output, with ``round_no`` counting from 1."""
     scores = start
-    for round_no, tree in enumerate(trees, 1):
-        scores = scores + tree.predict(matrix)
+    for round_no, output in enumerate(outputs, 1):
+        scores = scores + output
         counts = class_counts(scores, positive)
         yield pa.record_batch({"round_no": np.full(len(counts["score"]), round_no, np.int32), **counts})
-
-
-def counts_by_round(labelled: DataFrame, model: Ensemble) -> DataFrame:
-    """Class counts per ``fold``, ``round_no`` and ``score``, where the score uses the trees up to that round."""
-    trees, base_score, width = model.arrays(), model.base_score, len(model.inputs)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix, folds, labels = as_matrix(batch["inputs"], width), np.array(batch["fold"]), np.array(batch["label"])
-            for fold in np.unique(folds):
-                rows = folds == fold
-                for counts in counts_after_each_tree(base_score, trees, matrix[rows], labels[rows] == 1):
-                    yield counts.append_column("fold", pa.array(np.full(counts.num_rows, fold)))
-
-    packed = labelled.select("fold", "label", input_array(model.inputs).alias("inputs"))
-    return packed.mapInArrow(count, f"{ROUND_COUNTS}, fold int")

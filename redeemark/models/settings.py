@@ -13,8 +13,8 @@ class BoostSettings:
     """How to grow a model. The defaults are those of the production ranker.
 
     With ``patience``, training stops that many rounds after the best validation AUC so far. Splits are searched over
-    ``value_bins`` bins per input. The training AUC is read from a fine histogram, unless there is a validation set or
-    ``exact_training_auc`` is set: the exact figure takes a shuffle of all scores per round.
+    ``value_bins`` bins per input. The training AUC is read from a fine histogram and comes with a bound on its error.
+    It is exact with a validation set or ``exact_training_auc``, which takes a shuffle of all scores per round.
     """
 
     loss: str = "pairwise"

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from redeemark.functions.outcomes import REDEEMED, has_coupon, redeemed_in_time
+from redeemark.models.curves import auc_after_each_round
 from redeemark.models.explain import knockout_counts
-from redeemark.models.scoring import counts_by_round, raw_score
+from redeemark.models.scoring import raw_score
 from redeemark.models.store import stored_model
 from redeemark.operators.auc import bounded_auc, exact_auc, with_classes
 from redeemark.operators.feed import with_reported_date
@@ -39,9 +40,8 @@ def approx_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None)
 
 def auc_by_round(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Trace the stored model's AUC after each boosting round, to see where more trees stop helping."""
-    counts = counts_by_round(model_input(spark, data_dir), stored_model(spark, data_dir, model_dir))
-    best_so_far = F.max("auc").over(Window.partitionBy("fold").orderBy("round_no"))
-    return exact_auc(counts, ["round_no", "fold"]).select("fold", "round_no", "auc", best_so_far.alias("best_auc"))
+    curve = auc_after_each_round(model_input(spark, data_dir), stored_model(spark, data_dir, model_dir))
+    return curve.withColumn("best_auc", F.max("auc").over(Window.partitionBy("fold").orderBy("round_no")))
 
 
 def coupon_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

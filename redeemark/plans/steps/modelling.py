@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +38,13 @@ def train_pairwise_ranker(spark: SparkSession, data_dir: str, settings: BoostSet
 def fit_redemption_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostSettings = RANKER
 ) -> DataFrame:
-    """Fit a model with either loss to both labelled folds, save it, and return its training AUC after each round."""
+    """Fit a model with either loss to both labelled folds, save it, and return its training AUC after each round.
+
+    The exact AUC lies within ``train_auc_error``, and no score is shuffled for it unless the settings ask for an exact
+    figure. A stopped fit resumes if given the same ``out_dir``.
+    """
     rows, out_dir = materialize(stored_or_built_model_input(spark, data_dir)), out_dir or fresh_folder(spark, "model")
-    fit = fit_model(rows, replace(settings, exact_training_auc=True), out_dir=out_dir)
+    fit = fit_model(rows, settings, out_dir=out_dir)
     save_fit(spark, fit, settings, out_dir)
     return literal_table(spark, CURVE, fit.curve).drop("valid_auc")
 

@@ -69,7 +69,7 @@ def validate_early_stop(
         save_fit(spark, fit, settings, out_dir)
         best = best_round(fit.curve)
         report = [(*entry, entry.round_no == best) for entry in fit.curve]
-    return literal_table(spark, {**CURVE, "is_best": FLAG}, report)
+    return literal_table(spark, {**CURVE, "is_best": FLAG}, report).drop("train_auc_error")
 
 
 def refit_with_new_outcomes(

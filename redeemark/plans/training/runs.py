@@ -19,7 +19,7 @@ from redeemark.sources.tables import StoredTable
 from redeemark.sources.workspace import materialize
 
 AUC_COLUMNS = {"train_auc": DOUBLE, "valid_auc": DOUBLE}
-CURVE = {"round_no": INT, **AUC_COLUMNS}
+CURVE = {"round_no": INT, **AUC_COLUMNS, "train_auc_error": DOUBLE}
 
 
 class Holdout(NamedTuple):

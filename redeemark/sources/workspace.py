@@ -5,17 +5,20 @@ Whatever is kept here outlives any executor, so a lost executor costs a re-read
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from redeemark.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("working_tables", default=None)
 
@@ -56,6 +59,20 @@ def materialize(rows: DataFrame, until: ExitStack | None = None, **options: str)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def self_cleaning(materialized: DataFrame) -> DataFrame:
+    """The same table in a session of its own, in which every query removes its shuffle files as soon as it ends.
+
+    Spark otherwise leaves that to garbage collection, so a long loop could fill the disks. The caller's session keeps
+    its settings, and passes them on.
+    """
+    spark = materialized.sparkSession
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, SHUFFLE_CLEANUP_SETTING: "true"}.items():
+        if own.conf.get(name, None) != value:
+            own.conf.set(name, value)
+    return own.read.schema(materialized.schema).parquet(unquote(posixpath.dirname(materialized.inputFiles()[0])))
+
+
 @contextmanager
 def working_tables() -> Iterator[None]:
     """Remove, at the end of the block, the tables that this thread materialized inside it."""

@@ -19,6 +19,7 @@ from redeemark.sources.literals import literal_table
 from redeemark.sources.workspace import materialize
 from tests import brute_force
 from tests.odd_rows import DAMAGED_TREES
+from tests.plans import stages_of
 
 INPUTS = ("steps", "gappy", "smooth", "constant", "empty")
 SMALL = BoostSettings(rounds=3, learning_rate=0.3, max_depth=2, inputs=INPUTS)
@@ -89,7 +90,7 @@ def test_twelve_positives_among_200000_rows_give_every_row_a_slope(spark):
     rows = spark.range(200_000).selectExpr("CAST(id < 12 AS INT) AS label", "id", "id DIV 1000 AS steps")
     with boosting.training_data(rows, None, ["steps"], 255, Ensemble()) as data:
         table = data.sets["train"]
-        draw = partial(growing._draw_rows, [], losses.pairwise(table.histogram([])), [0], 1, 0, 1.0)
+        draw = partial(growing._draw_rows, [], losses.pairwise(table.summary([])[:2]), [0], 1, 0, 1.0)
         slopes = np.concatenate([derivatives[0] for _, derivatives in table.current.map(draw).collect()])
     assert ((slopes < 0).sum(), (slopes > 0).sum()) == (12, 199_988)
     assert slopes.sum() == pytest.approx(0, abs=10)
@@ -130,10 +131,32 @@ def test_reported_auc_is_exact_across_checkpoints(spark, monkeypatch):
         (rounds, *(brute_force.auc(scores_of(fit.model, matrix, rounds), labels) for matrix, labels in (train, valid)))
         for rounds in range(1, 6)
     ]
-    assert np.array(fit.curve) == pytest.approx(np.array(expected))
+    assert np.array(fit.curve) == pytest.approx(np.array([(*report, 0.0) for report in expected]))
     assert fit.curve[-1].valid_auc > 0.8
 
 
+@pytest.mark.parametrize(("spread", "widest_bound"), [(1e-6, 0.5), (0.01, 0.002), (1.0, 0.0003), (500.0, 0.5)])
+def test_the_exact_auc_lies_within_the_bound_of_the_histogram(spread, widest_bound):
+    random = np.random.default_rng(0)
+    positive = random.random(2000) < 0.3
+    scores = spread * (random.normal(size=2000) + positive)
+    summary = losses.merge_summaries(*map(losses.score_summary, np.split(scores, 2), np.split(positive, 2)))
+    auc, error = losses.summary_auc(summary)
+    assert abs(auc - (scores[positive, None] > scores[~positive]).mean()) <= error <= widest_bound
+    assert losses.summary_auc(losses.score_summary(np.sign(scores), positive))[1] == 0
+
+
+def test_rounds_shuffle_nothing_unless_the_exact_auc_is_asked_for(spark):
+    fits, shuffled = [], []
+    with boosting.training_data(table_of(spark, *made_up(0)), None, INPUTS, 255, Ensemble()) as data:
+        for settings in (SMALL, replace(SMALL, exact_training_auc=True)):
+            stages = stages_of(spark, lambda: fits.append(boosting.boost(data, settings)))
+            shuffled.append(sum(stage.shuffleWriteRecords() for stage in stages))
+    assert shuffled[0] == 0 < shuffled[1] and fits[0].model == fits[1].model
+    for bounded, exact in zip(fits[0].curve, fits[1].curve, strict=True):
+        assert abs(bounded.train_auc - exact.train_auc) <= bounded.train_auc_error + 1e-12 < 0.01
+
+
 def test_the_model_depends_on_neither_partitions_nor_validation_rows(spark, monkeypatch):
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 100)
     rows = table_of(spark, *made_up(3))
