@@ -45,7 +45,9 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments for ``job``. Training runs the production schedule unless the options change it."""
     parameters = inspect.signature(job).parameters
     keywords = _given(out_dir=options.out, model_dir=options.model, file_format=_FORMATS.get(options.format))
+    keywords |= _given(single_file=options.single_file)
     schedule = _given(rounds=options.rounds, learning_rate=options.learning_rate, patience=options.patience)
+    schedule |= _given(exact_training_auc=options.exact_auc)
     if "settings" in parameters:
         keywords["settings"] = replace(parameters["settings"].default, **schedule)
     else:
@@ -70,12 +72,14 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("job", choices=available, metavar="job", help="one of the jobs listed below")
     parser.add_argument("folder", help="the folder to read: a data folder, drop folder or stage folder")
     parser.add_argument("--out", help="where the job keeps its tables; give the same folder again to resume")
-    parser.add_argument("--model", help="a training job's --out folder, to use instead of the table model_trees")
+    parser.add_argument("--model", help="a training job's --out folder, or another folder with a table model_trees")
     parser.add_argument("--format", choices=_FORMATS, help="the file format of stage tables")
     parser.add_argument("--header", choices=["true", "false", "detect"], help="whether CSV logs start with a header")
     parser.add_argument("--rounds", type=int, help="the number of boosting rounds")
     parser.add_argument("--learning-rate", type=float, help="the weight of each new tree")
     parser.add_argument("--patience", type=int, help="boosting rounds without gain before training stops")
+    parser.add_argument("--exact-auc", action="store_true", default=None, help="rank all training scores every round")
+    parser.add_argument("--single-file", action="store_true", default=None, help="write the ranking as one CSV file")
     parser.add_argument("--save", help="also store the returned rows as a Parquet table here")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     return parser

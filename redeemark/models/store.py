@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from redeemark.models.dump import dump_table, read_ensemble
 from redeemark.models.trees import Ensemble
 from redeemark.schemas import MODEL_TREES
+from redeemark.sources import files
 from redeemark.sources.logs import raw_table
 from redeemark.sources.tables import StoredTable
 
@@ -38,14 +39,20 @@ class ModelStore:
 
 
 def stored_trees(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The tree dumps of the newest model in ``model_dir``, or without one the data folder's ``model_trees``."""
-    if model_dir is None:
-        return raw_table(spark, data_dir, "model_trees")
-    return ModelStore(spark, model_dir).trees()
+    """The tree dumps of the model that :func:`stored_model` loads."""
+    if _is_store(spark, model_dir):
+        return ModelStore(spark, model_dir).trees()
+    return raw_table(spark, model_dir or data_dir, "model_trees")
 
 
 def stored_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Ensemble:
-    """The newest model in ``model_dir``, or without one the data folder's ``model_trees``."""
+    """The newest model saved in ``model_dir``, or else the table ``model_trees`` of that folder or the data folder."""
+    if _is_store(spark, model_dir):
+        return ModelStore(spark, model_dir).load()
+    return read_ensemble(stored_trees(spark, data_dir, model_dir))
+
+
+def _is_store(spark: SparkSession, model_dir: str | None) -> bool:
     if model_dir is None:
-        return read_ensemble(stored_trees(spark, data_dir))
-    return ModelStore(spark, model_dir).load()
+        return False
+    return files.exists(spark, f"{model_dir}/model") or not files.exists(spark, f"{model_dir}/model_trees.parquet")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from redeemark.parallel import run_together
 from redeemark.plans.features.inputs import stored_or_built_scoring_input
 from redeemark.plans.ingest.exports import ingest, log_table
 from redeemark.schemas import INT, LINE_KEY, LONG, PREDICTIONS, RECEIPT_KEY, TEXT
+from redeemark.sources import files
+from redeemark.sources.csv_files import read_numbered_lines, write_csv_file
 from redeemark.sources.exports import export_lines
 from redeemark.sources.formats import CSV, HEADERLESS_CSV
 from redeemark.sources.literals import literal_table
@@ -36,11 +39,15 @@ _FEATURE_SCORES = {"feature": TEXT, "score": LONG}
 
 
 def rank_redemptions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
     """Score the new receipts with the stored model, scale the scores to 0..1, and export the ranking and reports."""
-    ranking = stored_predictions(spark, data_dir, model_dir)
-    return export_results(ranking, stored_trees(spark, data_dir, model_dir), out_dir or fresh_folder(spark, "ranking"))
+    ranking, trees = stored_predictions(spark, data_dir, model_dir), stored_trees(spark, data_dir, model_dir)
+    return export_results(ranking, trees, out_dir or fresh_folder(spark, "ranking"), single_file)
 
 
 def files_to_ranked_predictions(
@@ -85,9 +92,19 @@ def in_export_order(predictions: DataFrame) -> DataFrame:
     return predictions.orderBy("coupon_id", "label", "user_id", "date_received")
 
 
-def export_ranking(predictions: DataFrame, out_dir: str) -> DataFrame:
-    """Write the ranking as CSV without a header and read it back. Its files, taken by name, form one sorted list."""
-    return publish(in_export_order(predictions), f"{out_dir}/predictions", HEADERLESS_CSV)
+def export_ranking(predictions: DataFrame, out_dir: str, single_file: bool = False) -> DataFrame:
+    """Write the ranking as CSV without a header and read it back. Its files, taken by name, form one sorted list.
+
+    A ``single_file`` is named ``predictions-<n>.csv`` by the first free number, and is read back with ``line_no``.
+    """
+    spark, ranking = predictions.sparkSession, in_export_order(predictions)
+    if not single_file:
+        return publish(ranking, f"{out_dir}/predictions", HEADERLESS_CSV)
+    names = (f"{out_dir}/predictions-{number}.csv" for number in itertools.count(1))
+    path = next(name for name in names if not files.exists(spark, name))
+    write_csv_file(ranking, path, HEADERLESS_CSV)
+    logger.info("The ranking is in %s", path)
+    return read_numbered_lines(spark, path, PREDICTIONS, HEADERLESS_CSV)
 
 
 def export_split_counts(counts: DataFrame, out_dir: str) -> DataFrame:
@@ -96,7 +113,7 @@ def export_split_counts(counts: DataFrame, out_dir: str) -> DataFrame:
     return table.read([table.write(counts.coalesce(1).sortWithinPartitions("rank_no"))])
 
 
-def export_results(predictions: DataFrame, trees: DataFrame, out_dir: str) -> DataFrame:
+def export_results(predictions: DataFrame, trees: DataFrame, out_dir: str, single_file: bool = False) -> DataFrame:
     """Write the ranking, its summary and the model's split counts, and return the ranking as read back."""
 
     def report_summary() -> None:
@@ -105,7 +122,7 @@ def export_results(predictions: DataFrame, trees: DataFrame, out_dir: str) -> Da
             logger.info("Predictions: %s", statistics.asDict())
 
     exports = [
-        lambda: export_ranking(predictions, out_dir),
+        lambda: export_ranking(predictions, out_dir, single_file),
         lambda: export_split_counts(split_counts(trees), out_dir),
         report_summary,
     ]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from redeemark.models.dump import split_counts
 from redeemark.models.store import stored_trees
 from redeemark.operators.folds import LABELLED_FOLDS
-from redeemark.operators.joins import stack
-from redeemark.plans.features.stages import CANDIDATE, HISTORY, StageFolder, read_stage_csv
+from redeemark.plans.features.exchange import scan_split_files
+from redeemark.plans.features.stages import StageFolder
 from redeemark.plans.features.tables import store_feature_table
 from redeemark.plans.ranking.predictions import export_ranking, export_split_counts, stored_predictions
 from redeemark.sources.formats import CSV
@@ -22,14 +22,6 @@ def sink_stage_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store_feature_table(StageFolder.at(spark, out_dir, CSV), data_dir, "coupon_features")
 
 
-def scan_stage_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read each fold's merchant table from its CSV files by their header, after writing those that are missing."""
-    stages = StageFolder.at(spark, out_dir, CSV)
-    store_feature_table(stages, data_dir, "merchant_features")
-    folders = stages.table("merchant_features").parts()
-    return stack(read_stage_csv(spark, path).select(F.lit(fold).alias("fold"), "*") for fold, path in folders.items())
-
-
 def sink_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the merchant tables that training needs and then all of them, which adds only the scoring fold's."""
     training = StageFolder.at(spark, out_dir, folds=LABELLED_FOLDS)
@@ -37,17 +29,21 @@ def sink_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return store_feature_table(StageFolder(spark, training.path), data_dir, "merchant_features")
 
 
-def scan_fold_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the rows of every split in a folder, taking role and fold from its name, after writing missing ones."""
-    stages = StageFolder.at(spark, out_dir, CSV)
-    stages.write_splits(*shop_logs(spark, data_dir))
-    found = stack(stages.table(role).read_parts().withColumn("role", F.lit(role)) for role in (HISTORY, CANDIDATE))
-    return found.groupBy("role", "fold").agg(F.count("*").alias("row_count"))
+def count_split_rows(spark: SparkSession, split_dir: str) -> DataFrame:
+    """Count the rows of every split CSV in a folder, taking role and fold from its name."""
+    return scan_split_files(spark, split_dir).groupBy("role", "fold").agg(F.count("*").alias("row_count"))
+
+
+def sink_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Write the sorted predictions as CSV without a header, in parts or as a single file."""
+    return export_ranking(stored_predictions(spark, data_dir), out_dir or fresh_folder(spark, "ranking"), single_file)
 
 
-def sink_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the sorted predictions as CSV without a header."""
-    return export_ranking(stored_predictions(spark, data_dir), out_dir or fresh_folder(spark, "ranking"))
+def sink_prediction_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sorted predictions as one CSV file, and number its lines."""
+    return sink_predictions(spark, data_dir, out_dir, single_file=True)
 
 
 def sink_feature_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

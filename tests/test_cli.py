@@ -10,7 +10,8 @@ from tests.tables import csv_lines
 
 
 def options(**given):
-    return Namespace(**dict.fromkeys(["out", "model", "format", "rounds", "learning_rate", "patience"]) | given)
+    names = ["out", "model", "format", "rounds", "learning_rate", "patience", "exact_auc", "single_file"]
+    return Namespace(**dict.fromkeys(names) | given)
 
 
 def test_training_defaults_to_the_production_schedule():
@@ -20,6 +21,13 @@ def test_training_defaults_to_the_production_schedule():
     assert (stopping.rounds, stopping.patience, stopping.learning_rate) == (7, 300, 0.01)
 
 
+def test_exact_figures_and_a_single_file_come_on_request():
+    fit = jobs()["fit_redemption_model"]
+    assert not job_arguments(fit, options())["settings"].exact_training_auc
+    assert job_arguments(fit, options(exact_auc=True))["settings"].exact_training_auc
+    assert job_arguments(jobs()["rank_redemptions"], options(single_file=True)) == {"single_file": True}
+
+
 def test_a_job_writes_to_the_given_folder_and_shows_its_result(spark, small_dir, out_dir, capsys):
     main(["feature_split_counts", small_dir, "--out", out_dir, "--save", f"{out_dir}/saved"])
     assert "rank_no" in capsys.readouterr().out
