@@ -74,10 +74,10 @@ def self_cleaning(materialized: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_tables() -> Iterator[None]:
-    """Remove, at the end of the block, the tables that this thread materialized inside it."""
+def working_tables(until: ExitStack | None = None) -> Iterator[None]:
+    """Remove the tables that this thread materializes inside the block when ``until`` closes, or else at its end."""
     with ExitStack() as scope:
-        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        scope.callback(_open_scope.reset, _open_scope.set(until or scope))
         yield
 
 
