@@ -1,66 +1,150 @@
-"""A second-order factorization machine (Rendle, 2010) for features that are either present or absent."""
+"""A second-order factorization machine (Rendle, 2010) over a fixed table of hashed features, fitted on sparse rows.
+
+A row has hundreds of features, of which a handful matter in pairs. Plain gradient steps would let the factors of all the
+others fit noise first. So a feature's factors move in proportion to the size that they have reached, and shrink a
+little at every step: pairs that the labels keep confirming grow exponentially, and the rest stay near zero.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from redeemark.llm.batches import offsets_of
+
+SLOT_BITS = 22
+
+# The G statistic at which a feature's own association with the label is half trusted, and the number of rows in which
+# it must occur to learn pairs at half speed.
+_HALF_TRUSTED_EVIDENCE, _HALF_SPEED_ROWS = 15.0, 30.0
+
+# Factors stop gaining speed at this size.
+_FULL_GROWN = 0.3
+
 
 class Machine(NamedTuple):
-    """Each present feature adds its weight to the log odds, and each present pair the dot product of its factors."""
+    """Each present feature adds its weight to the log odds, and each present pair the dot product of its factors.
+
+    Only the ``slots`` of the table whose values can be other than zero are stored, with one column of ``factors`` each.
+    One more place, the last, stands for all the others.
+    """
 
     bias: float
+    slots: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def chances(self, present: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row of zeros and ones. Pairs are summed without being listed."""
-        linear = self.weights - 0.5 * np.square(self.factors).sum(axis=1)
-        log_odds = self.bias + present @ linear + 0.5 * np.square(present @ self.factors).sum(axis=1)
-        return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+    def places(self) -> np.ndarray:
+        """For every slot of the table, where its values are stored."""
+        places = np.full(1 << SLOT_BITS, len(self.slots), np.int32)
+        places[self.slots] = np.arange(len(self.slots))
+        return places
+
+    def chances(self, rows: Sequence[np.ndarray], places: np.ndarray) -> np.ndarray:
+        """The probability of label 1 for each row of distinct slots."""
+        present, sizes = _laid_out(rows, places, len(self.slots))
+        return _chances(self.bias, self.weights[present], self.factors.take(present, axis=1), sizes)[0]
 
 
 @dataclass(frozen=True)
 class MachineSettings:
-    """The factors per feature and the schedule of the fit. ``penalty`` weighs against the summed log loss."""
+    """The factors per feature, and the schedule of the fit.
+
+    The fit makes whole shuffled passes over all rows: ``least_passes``, or as many as it takes to reach ``least_steps``.
+    Factors step by ``factor_learning_rate`` plus ``growth`` times their size, and lose ``shrinkage`` times that step.
+    """
 
     rank: int = 8
-    steps: int = 800
+    least_passes: int = 3
+    least_steps: int = 400
     batch_rows: int = 128
-    learning_rate: float = 0.05
-    factor_learning_rate: float = 0.02
-    penalty: float = 0.3
+    learning_rate: float = 0.5
+    factor_learning_rate: float = 0.003
+    growth: float = 0.4
+    shrinkage: float = 0.02
     seed: int = 0
 
 
-def fit_machine(bits: np.ndarray, labels: np.ndarray, scales: np.ndarray, settings: MachineSettings) -> Machine:
-    """Minimise the penalised log loss with Adam. ``bits`` holds each row's features packed eight to a byte.
+def fit_machine(rows: Sequence[np.ndarray], labels: np.ndarray, settings: MachineSettings) -> Machine:
+    """Minimise the log loss over ``rows`` of distinct slots, which have both labels.
 
-    A feature's weight is learnt in units of its scale, so a large scale lets it grow fast and at little penalty.
+    A step touches only the features of its batch. Long rows weigh less, as they tell less about each of their features.
     """
-    random = np.random.default_rng(settings.seed)
-    scales, prior = scales.astype(np.float32), (labels.sum() + 0.5) / (len(labels) + 1)
-    bias, scaled_weights, factors = parameters = (
-        np.array(np.log(prior / (1 - prior)), np.float32),
-        np.zeros_like(scales),
-        0.01 * random.standard_normal((len(scales), settings.rank), np.float32),
-    )
-    rates = settings.learning_rate, settings.learning_rate, settings.factor_learning_rate
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    decay = settings.penalty / len(labels)
-
-    for step in range(1, settings.steps + 1):
-        rows = random.integers(len(labels), size=settings.batch_rows)
-        present = np.unpackbits(bits[rows], axis=1, count=len(scales)).astype(np.float32)
-        errors = (Machine(bias, scaled_weights * scales, factors).chances(present) - labels[rows]) / len(rows)
-        by_feature = errors @ present
-        by_pair = present.T @ (errors[:, None] * (present @ factors)) - by_feature[:, None] * factors
-        slopes = errors.sum(), by_feature * scales + decay * scaled_weights, by_pair + decay * factors
-        pace = (1 - (step - 1) / settings.steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for values, slope, rate, mean, square in zip(parameters, slopes, rates, means, squares):
-            mean += 0.1 * (slope - mean)
-            square += 0.001 * (slope * slope - square)
-            values -= rate * pace * mean / (np.sqrt(square) + 1e-6)
-    return Machine(float(bias), (scaled_weights * scales).astype(float), factors.astype(float))
+    random, (slots, weight_scales, factor_scales) = np.random.default_rng(settings.seed), _scales(rows, labels)
+    factors = 0.01 * factor_scales * random.standard_normal((settings.rank, len(slots) + 1), np.float32)
+    machine = Machine(math.log(labels.sum() / (~labels).sum()), slots, np.zeros_like(weight_scales), factors)
+    bias, weights, places = machine.bias, machine.weights, machine.places()
+    bias_squares, weight_squares, factor_squares = 1.0, np.full_like(weights, 0.01), np.zeros_like(weights)
+    usual_size, local = np.median(list(map(len, rows))) + 1, np.zeros(len(weights), np.intp)
+
+    per_pass = math.ceil(len(rows) / settings.batch_rows)
+    passes = max(settings.least_passes, math.ceil(settings.least_steps / per_pass))
+    batches = (batch for _ in range(passes) for batch in np.array_split(random.permutation(len(rows)), per_pass))
+    for step, batch in enumerate(batches):
+        present, sizes = _laid_out([rows[row] for row in batch], places, len(slots))
+        local[present] = np.arange(len(present))
+        seen = present[local[present] == np.arange(len(present))]
+        local[seen] = np.arange(len(seen))
+        which, own = local[present], factors.take(seen, axis=1)
+
+        chances, sums = _chances(bias, weights[present], own.take(which, axis=1), sizes)
+        errors = (chances - labels[batch]) * 2 / (1 + sizes / usual_size)
+        slopes = np.float32([np.bincount(which, np.repeat(errors * by, sizes)) for by in (1, *sums)])
+        bias_squares += errors.sum() ** 2
+        bias -= 0.3 * errors.sum() / math.sqrt(bias_squares)
+        weight_squares[seen] += slopes[0] ** 2
+        weights[seen] -= settings.learning_rate * weight_scales[seen] * slopes[0] / np.sqrt(weight_squares[seen])
+
+        by_pair, pace = slopes[1:] - slopes[0] * own, min(1, 2 - 2 * step / (passes * per_pass))
+        factor_squares[seen] = 0.9 * factor_squares[seen] + _sizes(by_pair) ** 2
+        rates = settings.factor_learning_rate + settings.growth * np.minimum(_sizes(own), _FULL_GROWN)
+        strides = pace * factor_scales[seen] * rates
+        own -= strides * by_pair / np.sqrt(factor_squares[seen] + 1e-4)
+        factors[:, seen] = own * np.maximum(1 - settings.shrinkage * strides / (_sizes(own) + 1e-9), 0.5)
+    return machine._replace(bias=float(bias))
+
+
+def _laid_out(rows: Sequence[np.ndarray], places: np.ndarray, unused: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all rows' features and their number per row. Each row gets the unused place, so none is empty."""
+    sizes = np.array(list(map(len, rows)))
+    return np.insert(places[np.concatenate(rows)], offsets_of(sizes)[:-1], unused).astype(np.intp), sizes + 1
+
+
+def _chances(bias: float, weights: np.ndarray, factors: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's probability, and the sums of its factors. Pairs are added up without being listed."""
+    starts = offsets_of(sizes)[:-1]
+    sums = np.add.reduceat(factors, starts, axis=1)
+    alone = np.add.reduceat(weights - 0.5 * np.einsum("ij,ij->j", factors, factors), starts, dtype=float)
+    return 0.5 + 0.5 * np.tanh(0.5 * (bias + alone + 0.5 * np.square(sums).sum(axis=0))), sums
+
+
+def _sizes(columns: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->j", columns, columns) / max(len(columns), 1))
+
+
+def _scales(rows: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slots that can learn, and the speed of each one's weight and factors; one seen once could only memorise.
+
+    A weight learns by its log ratio between the classes (Wang and Manning, 2012), as far as the evidence bears that
+    out. Factors learn whatever a feature tells alone, but slowly if it is very rare or in nearly every row.
+    """
+    counts, totals = np.zeros((2, 1 << SLOT_BITS), np.int32), np.bincount(labels)[:, None]
+    for row, label in zip(rows, labels):
+        counts[int(label), row] += 1
+    slots = np.flatnonzero(counts[0] + counts[1] > 1)
+    by_class = np.pad(counts[:, slots], ((0, 0), (0, 1))).astype(float)
+    seen = by_class.sum(axis=0)
+
+    def surprise(cells: np.ndarray) -> np.ndarray:
+        expected = cells.sum(axis=0) * totals / len(rows)
+        return 2 * (cells * np.log(np.maximum(cells, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+
+    trust = 0.5 + 0.5 * np.tanh(0.5 * (surprise(by_class) + surprise(totals - by_class) - _HALF_TRUSTED_EVIDENCE))
+    log_ratio = np.abs(np.diff(np.log(by_class / totals + 1 / len(rows)), axis=0)[0])
+    of_weights = trust * log_ratio + 0.02 * seen / (seen + _HALF_SPEED_ROWS)
+    of_factors = seen**2 / (seen**2 + _HALF_SPEED_ROWS**2) / np.sqrt(1 + 10 * seen / len(rows))
+    return slots.astype(np.int32), of_weights.astype(np.float32), of_factors.astype(np.float32)

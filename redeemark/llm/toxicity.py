@@ -2,22 +2,22 @@
 
 Beside a weight per term, the machine learns what pairs of terms mean together, such as an insult and the name of a
 group, neither of which need be toxic alone. A term counts by being present, so one abusive word weighs as much in a
-long text as in a short one. The model is fitted on a bounded sample of the labels, and scoring shuffles nothing.
+long text as in a short one. Every term is hashed into one fixed table, so none is chosen or left out beforehand. The
+model is fitted on a bounded sample of the labels, and scoring shuffles nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redeemark.llm.batches import GAP, bytes_of, changes, with_computed, word_codes
-from redeemark.llm.factorization import Machine, MachineSettings, fit_machine
+from redeemark.llm.factorization import SLOT_BITS, Machine, MachineSettings, fit_machine
 from redeemark.llm.tables import carried, first_per_key, stage
 from redeemark.operators.joins import lookup, stack
 
@@ -28,36 +28,22 @@ STEM_LENGTHS = (4, 6)
 
 _LETTERS_MARKS_AND_DIGITS = "LMN"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_HASH_BITS = 48
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The bounds of training.
 
-    At most ``rows_per_class`` toxic and as many clean documents are drawn, by a hash of their id. The machine sees the
-    ``telling_terms`` most associated with the label, if their G statistic reaches ``least_evidence``, and the
-    ``context_terms`` most frequent in toxic documents, which may matter only in pairs. So what is collected is at most
-    2 * rows_per_class * (telling_terms + context_terms) bits.
+    At most ``rows_per_class`` toxic and as many clean documents are drawn, by a hash of their id. Of each, four bytes
+    per distinct term are collected.
     """
 
     rows_per_class: int = 20_000
-    telling_terms: int = 4096
-    least_evidence: float = 15.0
-    context_terms: int = 256
     machine: MachineSettings = MachineSettings()
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The sorted hashes of the ``terms`` that are the machine's features."""
-
-    terms: np.ndarray
-    machine: Machine
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> Machine:
     """Learn from the whole ``text`` of documents whose ``doc_id`` has a label: ``toxic`` is 1 or 0.
 
     Null ids and labels are ignored, a document with both labels is toxic, and copies of a text count once. Unless both
@@ -65,45 +51,55 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     """
     drawn, drawn_shares = _drawn_labels(docs, labels, settings.rows_per_class)
     labelled = docs.select("doc_id", bytes_of("text").alias("text")).join(F.broadcast(drawn), "doc_id")
-    with ExitStack() as fitting:
-        examples = labelled.select("text", "toxic", F.xxhash64("text").alias("hash"))
-        examples = stage(first_per_key(examples, ["hash"], F.desc("toxic")), fitting)
-        toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        if not toxic or not clean:
-            return ToxicityModel(np.empty(0, np.int64), Machine(-np.inf, np.empty(0), np.empty((0, 0))))
-        terms, scales = _vocabulary(examples, toxic, clean, settings, fitting)
-
-        def pack(texts: pa.Array) -> Iterator[tuple]:
-            return ((row.tobytes(),) for present in _presence(texts, terms) for row in np.packbits(present, axis=1))
-
-        rows = with_computed(examples, "bits binary", pack, F.col("text")).drop("text").toArrow().sort_by("hash")
-    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(len(rows), (len(terms) + 7) // 8)
-    machine = fit_machine(bits, rows["toxic"].to_numpy(), scales, settings.machine)
+    examples = labelled.select("text", "toxic", F.xxhash64("text").alias("hash"))
+
+    def pack(texts: pa.Array) -> Iterator[tuple]:
+        return ((row.tobytes(),) for rows in term_slots(texts) for row in rows)
+
+    packed = with_computed(examples, "slots binary", pack, F.col("text")).drop("text")
+    sample = first_per_key(packed, ["hash"], F.desc("toxic")).toArrow()
+    order = np.argsort(sample["hash"].to_numpy())
+    toxic = sample["toxic"].to_numpy()[order]
+    if toxic.all() or not toxic.any():
+        return Machine(-np.inf, np.empty(0, np.int32), np.zeros(1), np.zeros((0, 1)))
+    rows = [np.frombuffer(slots.as_buffer(), np.int32) for slots in sample["slots"]]
+    machine = fit_machine([rows[row] for row in order], toxic, settings.machine)
     # Drawing the classes at different rates shifts the log odds by exactly this much.
-    return ToxicityModel(terms, machine._replace(bias=machine.bias - np.log(drawn_shares[True] / drawn_shares[False])))
+    return machine._replace(bias=machine.bias - np.log(drawn_shares[True] / drawn_shares[False]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: Machine) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, and ``predicted``: 1 from 0.5 up, else 0.
 
-    Null and empty texts score like any text without a known term. Every row is kept, and columns with these two names
-    are replaced.
+    Null and empty texts score like any text without a known term, and a very long one is read in pieces. Every row is
+    kept, no rows give none, and columns with these two names are replaced. The table's size bounds the broadcast model.
     """
-    terms, machine = model.terms, model.machine
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> Iterator[tuple]:
-        return ((chance,) for present in _presence(texts, terms) for chance in machine.chances(present.astype(float)))
+        places = shared.value.places()
+        return ((chance,) for rows in term_slots(texts) for chance in shared.value.chances(rows, places))
 
     scored = with_computed(docs, "score double", score, bytes_of("text"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: Machine) -> DataFrame:
     """The rows, unchanged, that :func:`score_toxicity` does not predict to be toxic."""
     scored = score_toxicity(docs.select("text", carried(docs)), model)
     return scored.where(F.col("predicted") == 0).select("carried.*")
 
 
+def term_slots(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """For some texts at a time, the distinct slots of the table that each one's words and stems are hashed to."""
+    for low in range(0, len(texts), _ROWS_AT_ONCE):
+        some = texts.slice(low, _ROWS_AT_ONCE)
+        pairs = np.sort(np.concatenate([rows << SLOT_BITS | slots for rows, slots in _terms(some)]))
+        pairs = pairs[changes(pairs)]
+        slots = (pairs & (1 << SLOT_BITS) - 1).astype(np.int32)
+        yield np.split(slots, np.searchsorted(pairs, np.arange(1, len(some)) << SLOT_BITS))
+
+
 def _drawn_labels(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> tuple[DataFrame, dict[bool, float]]:
     """At most ``rows_per_class`` labels of each class among those with a document, and each class's share drawn."""
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(
@@ -116,59 +112,6 @@ def _drawn_labels(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> tu
     return drawn, {toxic: min(rows_per_class / size, 1.0) for toxic, size in sizes.items()}
 
 
-def _vocabulary(
-    examples: DataFrame, toxic: int, clean: int, settings: ToxicitySettings, until: ExitStack
-) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen terms, sorted, and as the scale of each its log ratio between the classes (Wang and Manning, 2012)."""
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    counts = examples.mapInArrow(_count_terms, "term long, in_toxic long, in_clean long").groupBy("term")
-    counts = counts.agg(F.sum(in_toxic).alias("in_toxic"), F.sum(in_clean).alias("in_clean"))
-    counts = stage(counts.where(in_toxic + in_clean > 1), until)
-
-    def surprise(among_toxic: Column, among_clean: Column) -> Column:
-        share = (among_toxic + among_clean) / (toxic + clean)
-        cells = ((among_toxic, toxic), (among_clean, clean))
-        return 2 * sum(F.when(seen > 0, seen * F.log(seen / (size * share))).otherwise(0) for seen, size in cells)
-
-    evidence = surprise(in_toxic, in_clean) + surprise(toxic - in_toxic, clean - in_clean)
-    is_telling, smoothing = evidence >= settings.least_evidence, 1 / (toxic + clean)
-    log_ratio = F.abs(F.log((in_toxic / toxic + smoothing) / (in_clean / clean + smoothing)))
-    scale = F.when(is_telling, log_ratio).otherwise(0.1)
-    telling = counts.where(is_telling).orderBy(evidence.desc(), "term").limit(settings.telling_terms)
-    context = counts.orderBy(in_toxic.desc(), "term").limit(settings.context_terms)
-    chosen = telling.union(context).select("term", scale.alias("scale")).toArrow()
-    terms, firsts = np.unique(chosen["term"].to_numpy(), return_index=True)
-    return terms, chosen["scale"].to_numpy()[firsts]
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term, in how many toxic and clean texts it is, a few thousand texts at a time."""
-    row_bits = 11
-    for batch in (whole.slice(low, 1 << row_bits) for whole in batches for low in range(0, len(whole), 1 << row_bits)):
-        pairs = np.sort(np.concatenate([terms << row_bits | rows for rows, terms in _terms(batch["text"])]))
-        pairs = pairs[changes(pairs)]
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[pairs & ((1 << row_bits) - 1)]
-        starts = np.flatnonzero(changes(pairs >> row_bits))
-        in_toxic, in_clean = (np.add.reduceat(marks, starts, dtype=np.int64) for marks in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"term": pairs[starts] >> row_bits, "in_toxic": in_toxic, "in_clean": in_clean})
-
-
-def _presence(texts: pa.Array, vocabulary: np.ndarray) -> Iterator[np.ndarray]:
-    """Which terms of the vocabulary each text has, as one matrix per some hundred texts."""
-    # Most terms are in no vocabulary, and their first bits tell so without a search.
-    may_be_known = np.zeros(1 << 16, bool)
-    may_be_known[vocabulary >> (_HASH_BITS - 16)] = True
-    for low in range(0, len(texts), _ROWS_AT_ONCE):
-        some = texts.slice(low, _ROWS_AT_ONCE)
-        present = np.zeros((len(some), len(vocabulary)), bool)
-        for rows, terms in _terms(some):
-            likely = may_be_known[terms >> (_HASH_BITS - 16)]
-            places = np.searchsorted(vocabulary, terms[likely])
-            known = vocabulary.take(places, mode="clip") == terms[likely]
-            present[rows[likely][known], places[known]] = True
-        yield present
-
-
 def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row and hash of every word and stem. A hash is the sum of its characters', each mixed with its place."""
     for rows, piece_starts, codes in word_codes(texts, _LETTERS_MARKS_AND_DIGITS):
@@ -178,9 +121,8 @@ def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         mixed = (places << 21 | codes).view(np.uint64) * _MULTIPLIER
         sums = np.cumsum((mixed ^ mixed >> 32) * _MULTIPLIER)
         owners = rows[np.searchsorted(piece_starts, starts, "right") - 1]
-        # A whole word includes the gap after it, which tells it from a stem of the same letters.
-        yield owners, ((sums[ends + 1] - sums[starts]) >> (64 - _HASH_BITS)).view(np.int64)
+        yield owners, ((sums[ends] - sums[starts]) >> (64 - SLOT_BITS)).view(np.int64)
         for length in STEM_LENGTHS:
             long_enough = ends - starts >= length
             stems = sums[starts[long_enough] + length] - sums[starts[long_enough]]
-            yield owners[long_enough], (stems >> (64 - _HASH_BITS)).view(np.int64)
+            yield owners[long_enough], (stems >> (64 - SLOT_BITS)).view(np.int64)

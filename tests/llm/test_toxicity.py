@@ -1,10 +1,15 @@
 """The abusive words and groups here are made up."""
 
+import random
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from redeemark.llm.factorization import MachineSettings
+from redeemark.llm.factorization import Machine, MachineSettings
 from redeemark.llm.jobs import document_toxicity
-from redeemark.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
+from redeemark.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity, term_slots
 from tests.llm.corpora import assert_clashes_kept, prose, stored_rows, table, with_clashes
 
 COLUMNS = "doc_id long, text string, toxic int"
@@ -37,6 +42,40 @@ def test_pairs_are_learnt_that_no_sum_of_weights_can_tell(spark):
     assert accuracy(spark, phrases, ToxicitySettings(machine=MachineSettings(rank=0))) < 0.8
 
 
+def test_twenty_sets_of_words_that_matter_only_in_pairs_are_found_inside_documents(spark, medium_dir):
+    draw, rows = random.Random(0), []
+    sets = [["".join(draw.choices("bcdfgkmpvz", k=7)) for _ in range(4)] for _ in range(20)]
+    for doc_id, (text,) in enumerate(stored_rows(medium_dir, "documents", "text") * 5):
+        words, insult, group = draw.choice(sets), draw.randrange(2), draw.randrange(2)
+        rows.append((doc_id, f"{words[insult]} {text} {words[2 + group]}", int(insult == group)))
+    training, fresh = (table(spark, COLUMNS, [row for row in rows if (row[0] % 5 > 0) == seen]) for seen in (1, 0))
+    right = score_toxicity(fresh, fit_toxicity(training, training)).where("predicted = toxic")
+    assert right.count() >= 0.9 * len(rows) / 5
+
+
+def test_scores_equal_a_plain_sum_over_the_pairs_of_words_and_stems(spark):
+    texts = ["Grubby, grubby zorks!", "grub GRUBBIER été", "a", ""]
+    (rows,) = term_slots(pa.array(texts, pa.binary()))
+    words = [text.lower().replace(",", "").replace("!", "").split() for text in texts]
+    terms = [{word[:size] for word in own for size in (4, 6, 99)} for own in words]
+    assert [len(set(a) & set(b)) for a in rows for b in rows] == [len(a & b) for a in terms for b in terms]
+
+    slots, draw = np.unique(np.concatenate(rows)), np.random.default_rng(0)
+    weights, *factors = np.pad(draw.normal(0, 0.4, (4, len(slots))), ((0, 0), (0, 1)))
+    model, expected = Machine(-1.0, slots, weights, np.array(factors)), {}
+    for text, places in zip(texts, map(slots.searchsorted, rows)):
+        pairs = sum(model.factors[:, a] @ model.factors[:, b] for a, b in combinations(places, 2))
+        expected[text] = 1 / (1 + np.exp(1 - weights[places].sum() - pairs))
+    scored = score_toxicity(table(spark, "text string", zip(texts)), model)
+    assert dict(scored.select("text", "score").collect()) == pytest.approx(expected)
+
+
+def test_a_document_with_both_labels_is_toxic(spark):
+    docs = labelled(spark, [("grubby", 1), ("nice", 0)], range(60))
+    labels = docs.union(docs.selectExpr("doc_id", "text", "0"))
+    assert score_toxicity(docs, fit_toxicity(docs, labels)).where("predicted = toxic").count() == 60
+
+
 def test_one_word_at_the_end_of_a_long_text_is_enough(spark):
     training = labelled(spark, [("Grubby!", 1), ("nice", 0), ("", 0), ("", 0)], range(600))
     model = fit_toxicity(training, training, ToxicitySettings(rows_per_class=200))
