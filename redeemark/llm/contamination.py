@@ -1,39 +1,51 @@
 """Find the passages of test sets in training documents with an Aho-Corasick automaton.
 
-Questions and answers are normalised and cut into windows of consecutive words. One automaton holds all windows, so each
-document is scanned once however many items there are, and nothing is shuffled.
+Questions and answers are normalised and cut into windows of consecutive words. One automaton over word numbers holds
+all windows, so each document is scanned once however many items there are, and nothing is shuffled or stored.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import islice
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redeemark.llm.batches import bytes_of, pieces, with_computed
-from redeemark.llm.tables import carried, stage
+from redeemark.llm.automaton import UNKNOWN, Automaton
+from redeemark.llm.batches import bytes_of, changes, offsets_of, ranges, with_computed
+from redeemark.llm.tables import carried
+from redeemark.llm.words import LOWER_ALPHANUMERIC, WordBlock, Words, word_blocks
 
-# Words consist of ASCII letters and digits and of everything beyond ASCII.
-_SEPARATORS = rb"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_SEPARATOR, _WORD = re.compile(b"[%s]" % _SEPARATORS), re.compile(b"[^%s]+" % _SEPARATORS)
-_NORMAL_BYTES = _SEPARATOR.sub(b" ", bytes(range(256)).lower())
+# Bounds all that is broadcast. A benchmark takes about 25 times the size of its text.
+MAX_INDEX_BYTES = 1 << 30
 
+_WORD = re.compile(b"[^ ]+")
 _HITS = "array<struct<first_word: long, words: long, start: long, end: long>>"
 
 
+class _Index(NamedTuple):
+    """The benchmark's distinct ``words``, its automaton, and between ``owner_bounds`` the items of each window."""
+
+    words: pa.Array
+    automaton: Automaton
+    owner_bounds: np.ndarray
+    owners: np.ndarray
+    item_ids: pa.Array
+
+
 def with_benchmark_hits(
     docs: DataFrame,
     items: DataFrame,
     window_words: int = 10,
     item_columns: Sequence[str] = ("text",),
-    automaton_chars: int = 4_000_000,
+    index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
     """Add ``n_words``, the ``hits`` of benchmark windows in the whole ``text``, and their sorted ``item_ids``.
 
@@ -42,15 +54,23 @@ def with_benchmark_hits(
     ``first_word`` on, which are the code points ``start`` to ``end`` of the original text.
 
     Null texts have no words, and items without words no window. Rows with one ``item_id`` are one item; one with a null
-    id causes hits but is not listed. Every row is kept, and columns with the three names are replaced.
+    id causes hits but is not listed. A very long text is scanned in blocks. Every row is kept, no rows give none, no
+    items give no hits, and columns with the three names are replaced.
 
-    ``automaton_chars`` bounds what is broadcast. A benchmark whose windows exceed it is matched in several passes, with
-    the same result.
+    A benchmark whose automaton, words and ids together need more than ``index_bytes`` is refused.
     """
-    scanned = docs.withColumns({"hits": F.array().cast(_HITS), "item_ids": F.array().cast("array<string>")})
-    for number, windows in enumerate(_window_sets(items, item_columns, window_words, automaton_chars)):
-        scanned = _scanned(stage(scanned) if number else scanned, windows)
-    return scanned
+    shared = docs.sparkSession.sparkContext.broadcast(_index(items, item_columns, window_words, index_bytes))
+
+    def scan(texts: pa.Array) -> Iterator[tuple]:
+        index, n_words, found = shared.value, np.zeros(len(texts), np.int64), defaultdict(list)
+        for block in word_blocks(texts, window_words - 1, LOWER_ALPHANUMERIC):
+            np.add.at(n_words, block.rows, np.diff(block.bounds) - block.shared)
+            for row, occurrences in _occurrences(index, block):
+                found[row].append(occurrences)
+        for row, count in enumerate(n_words.tolist()):
+            yield count, *(_hits(index, texts[row].as_py(), *np.hstack(found[row])) if row in found else ([], []))
+
+    return with_computed(docs, f"n_words long, hits {_HITS}, item_ids array<string>", scan, bytes_of("text"))
 
 
 def drop_contaminated(
@@ -61,71 +81,56 @@ def drop_contaminated(
     return scanned.where(F.size("hits") == 0).select("carried.*")
 
 
-def _window_sets(items: DataFrame, columns: Sequence[str], size: int, most_chars: int) -> Iterator[dict[str, set]]:
-    """The items of every window, in as few sets as ``most_chars`` allows and at least one."""
-    texts = items.select(F.col("item_id").cast("string"), F.explode(F.array(*map(bytes_of, columns))))
-    windows, chars = defaultdict(set), 0
-    for item_id, text in texts.toLocalIterator():
-        words = bytes(text).translate(_NORMAL_BYTES).split()
-        for first in range(max(len(words) - size + 1, 1) if words else 0):
-            window = _spaced(words[first : first + size])
-            if chars >= most_chars:
-                yield windows
-                windows, chars = defaultdict(set), 0
-            chars += 0 if window in windows else len(window)
-            windows[window].add(item_id)
-    yield windows
-
-
-def _scanned(docs: DataFrame, windows: dict[str, set]) -> DataFrame:
-    """The documents with the occurrences of ``windows`` added to the hits and items they have."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, window in enumerate(windows):
-        automaton.add_word(window, number)
-    automaton.make_automaton()
-    sizes = np.array([window.count(" ") - 1 for window in windows])
-    owners = [tuple(item_ids - {None}) for item_ids in windows.values()]
-    shared = docs.sparkSession.sparkContext.broadcast((automaton if windows else None, sizes, owners))
-
-    def scan(texts: pa.Array, earlier_hits: pa.Array, earlier_items: pa.Array) -> Iterator[tuple]:
-        matcher, window_sizes, window_items = shared.value
-        for cell, hits, item_ids in zip(texts, earlier_hits.to_pylist(), earlier_items.to_pylist()):
-            text = cell.as_py()
-            normal = _normalised(text)
-            matches = np.fromiter(matcher.iter(normal) if matcher else (), np.dtype((np.int64, 2)))
-            if len(matches):
-                last_chars, found = matches.T
-                spaces = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == ord(" "))
-                ends = np.searchsorted(spaces, last_chars)
-                hits = _located(text, _covered_runs(ends - window_sizes[found], ends, hits, len(spaces)))
-                item_ids = sorted(set(item_ids).union(*(window_items[number] for number in np.unique(found))))
-            yield normal.count(" ") - 1, hits, item_ids
-
-    fields = f"n_words long, hits {_HITS}, item_ids array<string>"
-    return with_computed(docs, fields, scan, bytes_of("text"), F.col("hits"), F.col("item_ids"))
-
-
-def _spaced(words: Iterable[bytes]) -> str:
-    """The words with one space around each, so that only whole words match. One character stands for one byte."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
-
-
-def _normalised(text: bytes) -> str:
-    parts = (b" ".join(piece.translate(_NORMAL_BYTES).split()) for piece in pieces(text, border=_SEPARATOR))
-    return _spaced(filter(None, parts))
-
-
-def _covered_runs(firsts: np.ndarray, ends: np.ndarray, earlier_hits: list[dict], size: int) -> list[list[int]]:
-    """The first word and the end of each maximal run of words that the ranges or the earlier hits cover."""
-    covered = np.cumsum(np.bincount(firsts, minlength=size) - np.bincount(ends, minlength=size)) > 0
-    for hit in earlier_hits:
-        covered[hit["first_word"] : hit["first_word"] + hit["words"]] = True
-    return np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).tolist()
+def _index(items: DataFrame, columns: Sequence[str], size: int, most_bytes: int) -> _Index:
+    def check(needed: int) -> None:
+        if needed > most_bytes:
+            raise ValueError(f"The benchmark needs about {needed:,} bytes, but index_bytes allows {most_bytes:,}.")
+
+    texts = items.select(F.col("item_id").cast("string"), F.explode(F.array(*map(bytes_of, columns))).alias("text"))
+    check(texts.agg(F.sum(F.length("text") + F.length(bytes_of("item_id")) + 8)).first()[0] or 0)
+    ids, cells = (column.combine_chunks() for column in texts.toArrow().columns)
+    spaced = [b" ".join([*cell.as_py().translate(LOWER_ALPHANUMERIC).split(), b""]) for cell in cells]
+    counts = np.array([text.count(b" ") for text in spaced], np.int64)
+    windows = np.maximum(counts - size + 1, counts > 0)
+    lengths = np.repeat(np.minimum(counts, size), windows)
+    check(16 * int(lengths.sum()))
+
+    coded = Words.of(np.frombuffer(b"".join(spaced), np.uint8)).coded()
+    starts = ranges(offsets_of(counts)[:-1], windows)
+    automaton = Automaton(coded.indices.to_numpy() + 1, starts, lengths, len(coded.dictionary))
+    owners = np.repeat(np.arange(len(ids), dtype=np.int32), windows)[np.argsort(automaton.numbers)]
+    index = _Index(coded.dictionary, automaton, offsets_of(np.bincount(automaton.numbers)), owners, ids)
+    check(sum(part.nbytes for part in index))
+    return index
+
+
+def _occurrences(index: _Index, block: WordBlock) -> Iterator[tuple[int, np.ndarray]]:
+    """For the rows that have any: the number of the word after each occurrence, and that of its window."""
+    coded = block.words.coded()
+    asked_as = pc.index_in(index.words, coded.dictionary).fill_null(-1).to_numpy()
+    symbols = np.full(len(coded.dictionary) + 1, UNKNOWN)
+    symbols[asked_as] = np.arange(len(asked_as)) + 1
+    # An unknown word in front of every segment keeps windows from reaching across texts.
+    text = np.insert(symbols[coded.indices.to_numpy()], block.bounds[:-1], UNKNOWN)
+    for lasts, windows in index.automaton.matches(text):
+        segments = np.searchsorted(block.bounds + np.arange(len(block.bounds)), lasts) - 1
+        found, heads = np.stack([block.places(segments, lasts - segments), windows]), np.flatnonzero(changes(segments))
+        yield from zip(block.rows[segments[heads]].tolist(), np.hsplit(found, heads[1:]))
+
+
+def _hits(index: _Index, text: bytes, ends: np.ndarray, windows: np.ndarray) -> tuple[list[dict], list[str]]:
+    """The maximal runs of words that the occurrences cover, and the sorted ids of their items."""
+    closing = np.bincount(ends)
+    covered = np.cumsum(np.bincount(ends - index.automaton.sizes[windows], minlength=len(closing)) - closing) > 0
+    runs, distinct = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).tolist(), np.unique(windows)
+    lows, highs = index.owner_bounds[distinct], index.owner_bounds[distinct + 1]
+    item_ids = index.item_ids.take(index.owners[ranges(lows, highs - lows)]).unique().drop_null()
+    return _located(text, runs), sorted(item_ids.to_pylist())
 
 
 def _located(text: bytes, runs: list[list[int]]) -> list[dict]:
     """Map runs of words back to code points of the original text."""
-    words, borders, words_read = _WORD.finditer(text), [], 0
+    words, borders, words_read = _WORD.finditer(text.translate(LOWER_ALPHANUMERIC)), [], 0
     for first, end in runs:
         opening = next(islice(words, first - words_read, None))
         closing = next(islice(words, end - first - 2, None)) if end - first > 1 else opening

@@ -1,9 +1,17 @@
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from redeemark.llm.automaton import Automaton
+from redeemark.llm.batches import offsets_of
 from redeemark.llm.contamination import drop_contaminated, with_benchmark_hits
 from redeemark.llm.jobs import benchmark_overlap
 from redeemark.llm.tables import corpus_table
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpora import assert_clashes_kept, stored_rows, table, with_clashes
+from tests.llm.corpora import assert_clashes_kept, prose, stored_rows, table, with_clashes, write_folder
+from tests.plans import final_plan
 
 
 def test_job_matches_brute_force(spark, odd_corpus):
@@ -24,9 +32,38 @@ def test_hits_of_questions_and_answers_point_into_the_original(spark):
     assert (row.n_words, row.item_ids) == (11, ["q1"])
 
 
-def test_a_benchmark_beyond_the_bound_gives_the_same_result(spark, odd_corpus):
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.integers(1, 2), min_size=1, max_size=6)), st.lists(st.integers(0, 3)), st.integers(1, 30))
+def test_the_automaton_finds_every_occurrence(patterns, phrase, times):
+    text, lengths = [*phrase, *sum(patterns, [])] * times, np.array(list(map(len, patterns)), int)
+    automaton = Automaton(np.array(sum(patterns, []), int), offsets_of(lengths)[:-1], lengths, 3)
+    found = [pair for matches in automaton.matches(np.array(text, int)) for pair in zip(*matches)]
+    assert sorted(found) == sorted(
+        (start + len(pattern) - 1, number)
+        for number, pattern in dict(zip(automaton.numbers, patterns)).items()
+        for start in range(len(text))
+        if text[start : start + len(pattern)] == pattern
+    )
+
+
+def test_five_megabytes_of_items_take_one_scan_of_the_stored_documents(spark, tmp_path):
+    words = np.random.default_rng(0).choice(prose(0, 5000).split(), (8200, 100)).tolist()
+    items = list(enumerate(map(" ".join, words)))
+    quotes = [" ".join(words[number * 97][number : 2 * number]).upper() for number in range(40)]
+    docs = [(number, f"{prose(number, 9)}, {quote}!") for number, quote in enumerate(quotes)]
+    docs.append((-1, " ".join(text for _, text in items[:2000])))
+    assert sum(len(text.encode()) for _, text in items) > 5_000_000
+    result = benchmark_overlap(spark, write_folder(tmp_path, documents=docs, benchmark=items))
+    assert_same_rows(result, brute_force.benchmark_overlap(docs, items))
+    assert final_plan(result).count("ArrowEvalPython") == 1
+    assert result.inputFiles() == [(tmp_path / "documents.parquet").as_uri()]
+
+
+def test_a_benchmark_beyond_the_bound_is_refused(spark, odd_corpus):
     docs, items = (corpus_table(spark, odd_corpus, name) for name in ("documents", "benchmark"))
-    assert_same_rows(with_benchmark_hits(docs, items, automaton_chars=20_000), with_benchmark_hits(docs, items))
+    for index_bytes in (100, 100_000):
+        with pytest.raises(ValueError, match="index_bytes allows"):
+            with_benchmark_hits(docs, items, index_bytes=index_bytes)
 
 
 def test_only_contaminated_rows_go(spark):
