@@ -9,19 +9,19 @@ from html import unescape
 from typing import NamedTuple
 
 # What markup says about a branch: it is the article, the page's main area, a piece of running text or of a table,
-# page furniture, probably furniture, or just a box.
-ARTICLE, MAIN, PART, CELL, FURNITURE, SUSPECT, BOX = "article", "main", "part", "cell", "furniture", "suspect", "box"
+# page furniture, or just a box.
+ARTICLE, MAIN, PART, CELL, FURNITURE, BOX = "article", "main", "part", "cell", "furniture", "box"
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CAPTIONS = _HEADINGS | {"caption", "dt", "summary"}
 _PARAGRAPHS = _HEADINGS | set("address caption dd dt figcaption legend li p pre summary tbody tfoot thead tr".split())
 _KINDS = {
     "article": ARTICLE,
     "main": MAIN,
     **dict.fromkeys([*_PARAGRAPHS, *"blockquote details dl figure hgroup ol section ul".split()], PART),
     **dict.fromkeys("aside dialog footer header menu nav search".split(), FURNITURE),
-    **dict.fromkeys("fieldset form".split(), SUSPECT),
     **dict.fromkeys("td th".split(), CELL),
-    **dict.fromkeys("center div table".split(), BOX),
+    **dict.fromkeys("center div fieldset form table".split(), BOX),
 }
 _ROLE_KINDS = {
     "article": ARTICLE,
@@ -36,6 +36,9 @@ _FURNITURE_NAMES = frozenset(
     notice pager pagination popup promo rail recommended related replies reply share sharing side sidebar signup social
     sponsor sponsored subscribe topbar widget""".split()
 )
+# How "comment" begins in most European languages.
+_COMMENT_NAME = re.compile("[ck]omm?ent(?!ary|ator)")
+_FORMS = frozenset(["fieldset", "form"])
 _LINE_BREAKS = frozenset(["br", "hr"])
 _NEVER_OPEN = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _NEVER_TEXT = frozenset("audio button canvas datalist object select svg template video".split())
@@ -69,21 +72,29 @@ _INCIDENTAL = re.compile(r"[-_]\d+\b|(?<!\S)(?:category|has|is|no|tag|with)-\S+"
 
 @dataclass(slots=True)
 class Branch:
-    """An element that groups text. Its ``style`` is the series of its children's labels, without immediate repeats."""
+    """An element that groups text. Its ``style`` is the series of its children's labels, without immediate repeats.
+
+    It is ``suspect`` if it is a form, or has a name that page furniture often has.
+    """
 
     label: str
     kind: str
     parent: int
+    suspect: bool = False
     style: list[str] = field(default_factory=list)
     titled: bool = False
     link_chars: int = 0
 
 
 class Page(NamedTuple):
-    """Branches in page order, the body first, and for each block of text the number of its branch."""
+    """Branches in page order, the body first, and for each block of text the number of its branch.
+
+    ``captions`` are the numbers of the blocks that are headings or terms, and so belong to the text that follows them.
+    """
 
     branches: list[Branch]
     blocks: list[tuple[int, str]]
+    captions: set[int]
 
 
 class _Open(NamedTuple):
@@ -113,7 +124,7 @@ class _Reader:
     """Tracks the open elements. Inline ones are tracked only if they hide their text."""
 
     def __init__(self) -> None:
-        self.page = Page([Branch("body", BOX, parent=-1)], [])
+        self.page = Page([Branch("body", BOX, parent=-1)], [], set())
         self.stack, self.open_tags = [_Open("body", 0, False)], Counter()
         self.pending, self.in_link = [], False
 
@@ -126,6 +137,8 @@ class _Reader:
     def end_block(self) -> None:
         if self.pending:
             if text := " ".join("".join(self.pending).split()):
+                if self.stack[-1].tag in _CAPTIONS:
+                    self.page.captions.add(len(self.page.blocks))
                 self.page.blocks.append((self.stack[-1].branch, text))
             self.pending = []
 
@@ -136,8 +149,10 @@ class _Reader:
             self.end_block()
         elif tag not in _NEVER_OPEN and (tag == "a" or not attributes.endswith("/")):
             self.in_link = self.in_link or tag == "a" and "href" in attributes.lower()
-            _, kind, hidden = _describe(tag, attributes)
-            is_furniture = kind in (FURNITURE, SUSPECT) and not self.open_tags["pre"]
+            label, kind, _, hidden = _describe(tag, attributes)
+            # Words of a sentence are never furniture, nor is a mere part of a name, as in "share-price", enough.
+            is_named = label.partition(".")[2] in _FURNITURE_NAMES and self.stack[-1].tag not in _PARAGRAPHS
+            is_furniture = kind == FURNITURE or is_named and not "".join(self.pending).strip()
             if hidden or is_furniture or tag in _NEVER_TEXT or self.stack[-1].muted:
                 self._push(tag, self.stack[-1].branch, muted=True)
 
@@ -150,7 +165,7 @@ class _Reader:
             while self._pop() != tag:
                 pass
 
-    def _open_block(self, tag: str, label: str, kind: str, hidden: bool) -> None:
+    def _open_block(self, tag: str, label: str, kind: str, suspect: bool, hidden: bool) -> None:
         self.end_block()
         while self.stack[-1].tag == "p" or self.stack[-1].tag in _ENDED_BY.get(tag, ()):
             self._pop()
@@ -158,14 +173,14 @@ class _Reader:
         around = branches[number]
         if around.style[-1:] != [label]:
             around.style.append(label)
-        if tag == "h1" or tag in _HEADINGS and kind == PART:
+        if tag == "h1" or tag in _HEADINGS and kind == PART and not suspect:
             # The headline in an article's own header belongs to the article.
             in_article = branches[around.parent].kind in (ARTICLE, MAIN) or _ARTICLE_NAME.search(around.label)
             if "header" in around.label and in_article:
                 number = around.parent
             branches[number].titled |= tag == "h1"
         elif tag not in _PARAGRAPHS or label != tag or kind != PART:
-            branches.append(Branch(label, kind, parent=number))
+            branches.append(Branch(label, kind, number, suspect))
             number = len(branches) - 1
         self._push(tag, number, muted or hidden)
 
@@ -179,17 +194,19 @@ class _Reader:
         return tag
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, str, bool]:
-    """An element's label, which is alike on all pages of one template, its kind, and whether it is hidden."""
+def _describe(tag: str, attributes: str) -> tuple[str, str, bool, bool]:
+    """An element's label, which is alike on all pages of one template, its kind, and if it is suspect and hidden."""
     kind = _KINDS.get(tag, BOX)
     if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
-        return tag, kind, False
+        return tag, kind, tag in _FORMS, False
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    names = _INCIDENTAL.sub("", f"{values.get('id', '')} {values.get('class', '')}").split()
+    own_id = values.get("id", "")
+    # The id of a section or heading is an anchor that tells its topic.
+    if (tag in _HEADINGS or tag == "section") and not _COMMENT_NAME.match(own_id):
+        own_id = ""
+    names = _INCIDENTAL.sub("", f"{own_id} {values.get('class', '')}").split()
     kind = ARTICLE if values.get("itemprop") == "articleBody" else _ROLE_KINDS.get(values.get("role"), kind)
-    if kind != FURNITURE and any(word.lower() in _FURNITURE_NAMES for word in _NAME_WORD.findall(" ".join(names))):
-        kind = SUSPECT
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or bool(
-        _INVISIBLE.search(values.get("style", ""))
-    )
-    return ".".join([tag, *names]), kind, hidden
+    words = (word.lower() for word in _NAME_WORD.findall(" ".join(names)))
+    suspect = tag in _FORMS or any(word in _FURNITURE_NAMES or _COMMENT_NAME.match(word) for word in words)
+    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    return ".".join([tag, *names]), kind, suspect, bool(hidden)

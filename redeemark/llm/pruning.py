@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from redeemark.llm.html_pages import ARTICLE, CELL, FURNITURE, MAIN, PART, SUSPECT
+from redeemark.llm.html_pages import ARTICLE, BOX, CELL, FURNITURE, MAIN, PART
 
 # With each further style of a node, what lies below it counts so much less against the variety of its presentation.
 ATTENUATION = 0.9
@@ -13,99 +14,112 @@ ATTENUATION = 0.9
 # How many times more a text counts in the search for the core if markup calls it the article or gives it a title.
 MARKED_WEIGHT = 10.0
 
+# Entropy can't tell changing adverts or comments from an article. A name or shape like theirs weighs on the importance.
+SUSPECT_WEIGHT = 0.2
+
+# A branch beside the article that is unlike it must have this share of its text to count as more than a teaser.
+LEAST_SIBLING_SHARE = 0.2
+
 
 class Node(NamedTuple):
     """A branch of the layout, and what the style tree knows of it over all pages of the site.
 
-    ``twins`` tells whether a sibling has the same class. ``presentation`` is the entropy of the node's ``styles``.
-    ``content`` is the importance of its own text, from 0 to 1, and ``chars`` that text's mean length.
+    ``presentation`` is the entropy of the node's ``styles``. ``content`` is the importance of its own text, from 0 to
+    1, and ``chars`` that text's mean length. ``recurring`` are its leaves: the blocks that most of its pages have, each
+    with its ``feature`` and ``importance``.
     """
 
     parent: int
+    label: int
     kind: str
+    suspect: bool
     titled: bool
-    twins: bool
     has_text: bool
     styles: int
     presentation: float
     content: float
     chars: float
+    recurring: list[dict]
 
 
-def kept_branches(nodes: Sequence[Node], least_importance: float) -> list[bool]:
-    """For each node, listed after its parent, whether its own text is main text.
+def prune(nodes: Sequence[Node], least_importance: float) -> tuple[list[bool], list[int]]:
+    """For each node, listed after its parent, whether its own text is main text; and the features of noisy blocks.
 
-    The core is the node with the most informative text. Kept is the article around it, less every branch whose
-    composite importance is under ``least_importance`` times the core's. A table stays or goes as a whole.
+    The core is the node with the most informative text. Kept is the article around it, less every branch and block
+    whose importance is under ``least_importance`` times the core's. A table stays or goes as a whole.
     """
-    live = _outside_furniture(nodes)
-    chars = [node.chars if node.has_text and alive else 0.0 for node, alive in zip(nodes, live)]
-    core = _core(nodes, chars)
+    trust = []
+    for node in nodes:
+        own = 0.0 if node.kind == FURNITURE else SUSPECT_WEIGHT if node.suspect else 1.0
+        trust.append(own * (trust[node.parent] if trust else 1.0))
+    chars = [node.chars if node.has_text and trusted else 0.0 for node, trusted in zip(nodes, trust)]
+    core = _core(nodes, chars, trust)
     if not chars[core] * nodes[core].content:
-        return [False] * len(nodes)
-    floor = least_importance * nodes[core].content
-    importance = _composite_importance(nodes, chars)
-
-    path = [core]
+        return [False] * len(nodes), []
+    floor, path = least_importance * nodes[core].content, _path_up(nodes, core)
+    importance, sizes = _composite_importance(nodes, chars)
+
+    titles = (number for number in range(core, -1, -1) if nodes[number].titled and trust[number] >= trust[core])
+    title = next((number for number in titles if nodes[number].content >= floor), None)
+    whole, root = _article_bounds(nodes, path, title)
+    towards_core, lists = {nodes[number].parent: number for number in path}, _labelled_lists(nodes, floor)
+    kept = [number == root for number in range(len(nodes))]
+    for number, node in enumerate(nodes[root + 1 :], root + 1):
+        beside = towards_core.get(node.parent)
+        is_alike = beside is not None and node.label == nodes[beside].label and node.kind != CELL
+        is_suspect = not is_alike and (node.suspect or number > core and number in lists)
+        matters = importance[number] * (SUSPECT_WEIGHT if is_suspect else 1) >= floor
+        if beside is not None and node.parent < whole:
+            leads_in = title is not None and number < core and (number >= title or number in _path_up(nodes, title))
+            matters &= is_alike or leads_in or sizes[number] >= LEAST_SIBLING_SHARE * sizes[beside]
+        else:
+            matters |= node.kind == CELL and not node.suspect
+        kept[number] = kept[node.parent] and (number == beside or matters)
+    blocks = (block for node in nodes if node.kind != CELL for block in node.recurring)
+    return kept, [block["feature"] for block in blocks if block["importance"] < floor]
+
+
+def _path_up(nodes: Sequence[Node], number: int) -> list[int]:
+    path = [number]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
-    root = _article_root(nodes, path)
-    on_path, kept = set(path), [False] * len(nodes)
-    kept[root] = True
-    for number, node in enumerate(nodes[root + 1 :], root + 1):
-        matters = number in on_path or node.kind == CELL or importance[number] >= floor
-        kept[number] = kept[node.parent] and live[number] and matters
+    return path
 
-    # A headline may stand just outside the branch that holds the text.
-    if root and not any(node.titled for node, is_kept in zip(nodes, kept) if is_kept):
-        above = nodes[root].parent
-        for number, node in enumerate(nodes[above:root], above):
-            kept[number] = node.titled and live[number] and node.content >= floor
-    return kept
 
-
-def _outside_furniture(nodes: Sequence[Node]) -> list[bool]:
-    """Entropy can't tell changing adverts or comments from an article, so declared furniture has no importance.
-
-    A name alone may mislead, as on a wrapper of class ``has-sidebar``. A suspect stays if it holds the page's only
-    headlines and most of its text.
-    """
-    chars, titles = [node.chars * node.has_text for node in nodes], [
-        int(node.titled and node.kind != FURNITURE) for node in nodes
-    ]
-    for number in range(len(nodes) - 1, 0, -1):
-        if nodes[number].kind != FURNITURE and (nodes[number].kind != SUSPECT or titles[number]):
-            chars[nodes[number].parent] += chars[number]
-            titles[nodes[number].parent] += titles[number]
-    live = [True]
-    for number, node in enumerate(nodes[1:], 1):
-        wraps_page = 0 < titles[number] == titles[0] and 2 * chars[number] > chars[0]
-        live.append(live[node.parent] and node.kind != FURNITURE and (node.kind != SUSPECT or wraps_page))
-    return live
-
-
-def _core(nodes: Sequence[Node], chars: Sequence[float]) -> int:
+def _core(nodes: Sequence[Node], chars: Sequence[float], trust: Sequence[float]) -> int:
     in_article, weights = [], []
-    for node, size in zip(nodes, chars):
+    for node, size, trusted in zip(nodes, chars, trust):
         in_article.append(node.kind in (ARTICLE, MAIN) or node.parent >= 0 and in_article[node.parent])
         under_title = node.titled or node.parent > 0 and nodes[node.parent].titled
-        weights.append(size * node.content**2 * MARKED_WEIGHT ** (in_article[-1] + 0.5 * under_title))
+        weights.append(size * node.content**2 * trusted * MARKED_WEIGHT ** (in_article[-1] + 0.5 * under_title))
     return weights.index(max(weights))
 
 
-def _article_root(nodes: Sequence[Node], path: Sequence[int]) -> int:
-    """Going up from the core: the declared article, or else the first branch that is no piece of a larger one.
+def _article_bounds(nodes: Sequence[Node], path: Sequence[int], title: int | None) -> tuple[int, int]:
+    """Going up from the core: the branch that is surely one text, and the one among whose children it may go on.
 
-    If that has no title and lies in a declared main area, the article is that whole area.
+    The first is the declared article, or else the lowest box that is no piece of a larger one. The second reaches up
+    to the title, or without one to the declared main area or one level.
     """
     article, main = (next((number for number in path if nodes[number].kind == kind), 0) for kind in (ARTICLE, MAIN))
-    is_piece = {number: nodes[number].kind == PART or nodes[number].twins for number in path}
-    whole = next(number for number in path if nodes[number].titled or not is_piece[number])
-    return article or (whole if nodes[whole].titled else main or whole)
+    if article:
+        return article, article
+    whole = next(number for number in path if nodes[number].titled or nodes[number].kind != PART)
+    if title is None:
+        return whole, min(whole, main or max(nodes[whole].parent, 0))
+    root = min(whole, max(set(path) & set(_path_up(nodes, title))))
+    return root if root == title != 0 else whole, root
+
+
+def _labelled_lists(nodes: Sequence[Node], floor: float) -> set[int]:
+    """The boxes with a fixed caption over several boxes of one kind, as reader comments have in any language."""
+    entries = Counter((node.parent, node.label) for node in nodes if node.kind in (BOX, ARTICLE))
+    holders = {parent: nodes[parent] for (parent, _), count in entries.items() if count > 1}
+    return {number for number, node in holders.items() if node.kind == BOX and node.has_text and node.content < floor}
 
 
-def _composite_importance(nodes: Sequence[Node], chars: Sequence[float]) -> list[float]:
-    """Bottom up, each node's presentation entropy blended with the mean importance of the text in and below it."""
+def _composite_importance(nodes: Sequence[Node], chars: Sequence[float]) -> tuple[list[float], list[float]]:
+    """Bottom up, each node's presentation entropy blended with the mean importance of all its text; and that size."""
     sizes, weighted = list(chars), [size * node.content for node, size in zip(nodes, chars)]
     importance = [0.0] * len(nodes)
     for number in range(len(nodes) - 1, -1, -1):
@@ -116,4 +130,4 @@ def _composite_importance(nodes: Sequence[Node], chars: Sequence[float]) -> list
         if number:
             sizes[node.parent] += sizes[number]
             weighted[node.parent] += sizes[number] * importance[number]
-    return importance
+    return importance, sizes

@@ -19,27 +19,30 @@ from pyspark.sql import functions as F
 
 from redeemark.llm.batches import bytes_of, with_computed
 from redeemark.llm.html_pages import Page, parse_page
-from redeemark.llm.pruning import Node, kept_branches
+from redeemark.llm.pruning import Node, prune
 from redeemark.llm.tables import carried, first_per_key, stage
 from redeemark.llm.urls import url_host
 from redeemark.operators.joins import lookup
 
 _PARSED = """
     layout long,
-    outline array<struct<node: long, parent: int, kind: string, titled: boolean, twins: boolean, has_text: boolean>>,
+    outline array<struct<
+        node: long, parent: int, label: long, kind: string, suspect: boolean, titled: boolean, has_text: boolean
+    >>,
     styles array<struct<node: long, style: long, link_chars: long>>,
     features array<struct<node: long, feature: long, chars: long>>,
-    blocks array<struct<branch: int, text: string>>
+    blocks array<struct<branch: int, feature: long, text: string>>
 """
 
 
 def extract_main_text(pages: DataFrame, least_importance: float = 0.3) -> DataFrame:
     """Every page with its main ``text`` in place of its ``html``: the kept blocks in page order, one per line.
 
-    Branches with less than ``least_importance`` times the importance of the page's core are removed. Null or empty html
-    and pages of nothing but furniture give the empty text. Pages whose ``url`` has no host form one site. On a host
-    with one page, or with copies of one, markup and the amount of text decide alone, and ties go to the earlier branch.
-    Repeated rows are all returned, and a column ``text`` is replaced.
+    Branches with less than ``least_importance`` times the importance of the page's core are removed, and so are such
+    blocks if most pages have them. Null or empty html and pages of nothing but furniture give the empty text. Pages
+    whose ``url`` has no host form one site. On a host with one page, or with copies of one, markup and the amount of
+    text decide alone, and of two equal branches the earlier is the core. A very long page is parsed whole in one task.
+    Repeated rows are all returned, no pages give no rows, and a column ``text`` is replaced.
     """
     parsed = stage(parse_pages(pages.select("url", "html", carried(pages, "html", "text"))).drop("url", "html"))
     outlines = first_per_key(parsed.select("layout", "outline"), ["layout"])
@@ -47,15 +50,16 @@ def extract_main_text(pages: DataFrame, least_importance: float = 0.3) -> DataFr
     rated = lookup(nodes, node_importance(parsed), ["node"])
     layouts = rated.groupBy("layout").agg(F.sort_array(F.collect_list(F.struct("pos", *Node._fields))).alias("nodes"))
 
-    def prune(trees: pa.Array) -> Iterator[tuple]:
+    def decide(trees: pa.Array) -> Iterator[tuple]:
         for tree in trees:
             fields = (tree.values.field(name).to_pylist() for name in Node._fields)
-            yield (kept_branches(list(map(Node, *fields)), least_importance),)
+            yield prune(list(map(Node, *fields)), least_importance)
 
-    pruned = stage(with_computed(layouts, "kept array<boolean>", prune, F.col("nodes")).drop("nodes"))
-    kept_blocks = F.filter("blocks", lambda block: F.get("kept", block["branch"]))
+    decisions = "kept array<boolean>, noise array<long>"
+    pruned = stage(with_computed(layouts, decisions, decide, F.col("nodes")).drop("nodes"))
+    kept = F.filter("blocks", lambda block: F.get("kept", block.branch) & ~F.array_contains("noise", block.feature))
     joined = lookup(parsed.select("carried", "layout", "blocks"), pruned, ["layout"])
-    return joined.withColumn("text", F.array_join(kept_blocks["text"], "\n")).select("carried.*", "text")
+    return joined.withColumn("text", F.array_join(kept["text"], "\n")).select("carried.*", "text")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -74,6 +78,7 @@ def node_importance(parsed: DataFrame) -> DataFrame:
     ``presentation`` is the entropy of the node's styles over its pages. ``content`` is one less the mean entropy with
     which its features spread over those pages, times its share of text outside links. A feature is a block of text
     without its digits. Entropies are taken to the base of one page more than were seen, so two pages prove little.
+    ``recurring`` lists the features on over half of the pages, of which there are at most twice a mean page's blocks.
     """
     pages = F.col("pages")
     by_style = parsed.select(F.inline("styles")).groupBy("node", "style")
@@ -86,8 +91,14 @@ def node_importance(parsed: DataFrame) -> DataFrame:
     )
     by_feature = parsed.select(F.inline("features")).groupBy("node", "feature")
     by_feature = by_feature.agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
-    texts = by_feature.groupBy("node").agg(
-        F.sum("chars").alias("chars"), (F.sum(F.col("chars") * F.log(pages)) / F.sum("chars")).alias("text_entropy")
+    # Features of a single page are added up first, so that few rows need to learn the size of their node.
+    by_feature = by_feature.groupBy("node", "pages", F.when(pages > 1, F.col("feature")).alias("feature"))
+    by_feature = by_feature.agg(F.sum("chars").alias("chars"))
+    leaf = F.struct("feature", (1 - F.log(pages) / F.log1p("of_node")).alias("importance"))
+    texts = lookup(by_feature, looks.select("node", pages.alias("of_node")), ["node"]).groupBy("node").agg(
+        F.sum("chars").alias("chars"),
+        (F.sum(F.col("chars") * F.log(pages)) / F.sum("chars")).alias("text_entropy"),
+        F.collect_list(F.when((pages > 1) & (2 * pages > F.col("of_node")), leaf)).alias("recurring"),
     )
     outside_links = F.greatest(1 - F.col("link_chars") / F.col("chars"), F.lit(0.0))
     return lookup(looks, texts, ["node"]).select(
@@ -97,6 +108,7 @@ def node_importance(parsed: DataFrame) -> DataFrame:
         (F.col("style_entropy") / F.log1p(pages)).alias("presentation"),
         F.coalesce((1 - F.col("text_entropy") / F.log1p(pages)) * outside_links, F.lit(0.0)).alias("content"),
         F.coalesce(F.col("chars") / pages, F.lit(0.0)).alias("chars"),
+        F.coalesce("recurring", F.array()).alias("recurring"),
     )
 
 
@@ -108,15 +120,20 @@ def _merged_form(host: int, page: Page) -> tuple:
         above = nodes[branch.parent] if nodes else host
         nodes.append(_hash(f"{above}/{branch.label}/{seen[key]}/{siblings[key]}".encode()))
 
-    features = {(number, _feature(text.encode())): len(text) for number, text in page.blocks}
+    leaves = [_feature(text.encode()) ^ nodes[number] for number, text in page.blocks]
+    features = {(number, leaf): len(text) for (number, text), leaf in zip(page.blocks, leaves)}
     with_text = {number for number, _ in features}
     outline, styles = [], []
     for number, (node, branch) in enumerate(zip(nodes, page.branches)):
-        twins = "." in branch.label and siblings[branch.parent, branch.label] > 1
-        outline.append((node, branch.parent, branch.kind, branch.titled, twins, number in with_text))
+        marks = branch.kind, branch.suspect, branch.titled, number in with_text
+        # Elements without a name are of one sort only if they also begin alike.
+        sort = branch.label if "." in branch.label else " ".join([branch.label, *branch.style[:1]])
+        outline.append((node, branch.parent, _hash(sort.encode()), *marks))
         styles.append((node, _hash(" ".join(branch.style).encode()), branch.link_chars))
     listed = [(nodes[number], feature, chars) for (number, feature), chars in features.items()]
-    return _hash(repr(outline).encode()), outline, styles, listed, page.blocks
+    # A heading may recur on every page and still be part of each article.
+    blocks = [(number, leaves[at] * (at not in page.captions), text) for at, (number, text) in enumerate(page.blocks)]
+    return _hash(repr(outline).encode()), outline, styles, listed, blocks
 
 
 def _feature(block: bytes) -> int:

@@ -1,7 +1,9 @@
 """All pages here are made up."""
 
 import html
+import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -16,7 +18,7 @@ from tests.llm.corpora import assert_clashes_kept, prose, stored_rows, table, wi
 LINKS = "".join(f'<a href="/{word}">{word}</a> ' for word in prose(-1, 30).split())
 FIXED = prose(-2, 150)
 
-# Page templates, whose main text is the title and the paragraphs one and two.
+# Page templates, whose main text is the title, the heading and the paragraphs one, priced, two and end.
 TEMPLATES = {
     "semantic": """<header><h1>Site</h1></header><nav>{links}</nav><main><article><header><h1>{title}</h1>
         <p>By {other}</header><p>{one}<div class="inlineAd">{other}</div><section><p>{two}</section>
@@ -36,17 +38,31 @@ TEMPLATES = {
         <p>{one}<blockquote>{two}</blockquote></div><div class="q2"><div><p>{long}</div></div></main>""",
     "twins": """<div class="k"><div class="top"><h1>{title}</h1></div><div class="story"><div class="t">{one}</div>
         <div class="t">{two}</div></div><div class="z">{other}</div></div>""",
+    "wrapped": """<h1>Site</h1><div class="content-sidebar-wrap"><main><article><h2>{title}</h2><p>{one}<p>{two}
+        </article></main><div class="sidebar">{other}</div></div><div>{fixed}</div>""",
+    "form": """<form action="/"><div>{links}</div><div><h2>{title}</h2><p>{one}<p>{two}</div><div>{fixed}</div></form>""",
+    "divs": "<div>{links}</div><h1>{title}</h1><div>{one}</div><div>{two}</div><div>{end}</div><div>{fixed}</div>",
+    "lead": """<div class="top">{links}</div><h1>{title}</h1><div class="lead">{end}</div>
+        <div class="body"><p>{one}<p>{two}</div><div class="base">{fixed}</div>""",
+    "paper": """<article><h1>{title}</h1><section id="intro"><p>{end}</section><section id="discussion"><p>{one}
+        </section><section id="related-work"><p>{two}</section><section id="comments"><p>{long}</section></article>""",
+    "anchors": """<article><h1>{title}</h1><p>{one}<h2 id="side-effects">{heading}</h2><p>{two}</article>""",
+    "inline": """<article><h1>{title}</h1><span class="ad">{other}</span><p>{priced}<p>{two}</article>""",
+    "notice": "<article><h1>{title}</h1><p>{one}<p>All rights reserved since {number}.<p>{two}<p>{fixed}</article>",
+    "german": """<main><h1>{title}</h1><p>{one}<p>{two}<div id="kommentare"><p>{long}</div></main>""",
+    "finnish": """<main><div class="juttu"><h2>{title}</h2><p>{one}<p>{two}</div>
+        <div id="viestit"><h3>Viestit</h3><div class="v">{reply}</div><div class="v">{other}</div></div></main>""",
 }
 
 
 def site(name, pages):
     for number in range(pages):
-        parts = {
-            key: prose(10 * number + place, words)
-            for place, (key, words) in enumerate(dict(title=5, one=50, two=30, other=8, long=120).items())
-        }
+        sizes = dict(title=5, one=50, two=30, other=8, long=120, end=6, reply=40)
+        parts = {key: prose(10 * number + place, words) for place, (key, words) in enumerate(sizes.items())}
+        parts |= {"heading": "Side effects", "priced": f"{parts['one']} <span class='share-price'>7 €</span> today"}
         source = TEMPLATES[name].format(links=LINKS, fixed=FIXED, number=number, **parts)
-        yield f"http://{name}.test/{number}", source, "\n".join([parts["title"], parts["one"], parts["two"]])
+        main = re.findall("{(title|heading|one|priced|two|end)}", TEMPLATES[name])
+        yield f"http://{name}.test/{number}", source, re.sub("<.*?>", "", "\n".join(map(parts.get, main)))
 
 
 def wrong_pages(spark, rows):
@@ -93,6 +109,42 @@ def test_templates_are_removed_whatever_their_markup(spark):
     assert wrong_pages(spark, [row for name in TEMPLATES for row in site(name, 8)]) == {}
 
 
+def test_the_tree_alone_removes_the_furniture_of_stored_pages(spark, medium_dir):
+    pages = {page_id: (url, source) for page_id, url, source in stored_rows(medium_dir, "pages")}
+    hosts, rows = Counter(url.split("/")[2].lower() for url, _ in pages.values()), []
+    for page_id, url, text, _ in page_texts(spark, medium_dir).collect():
+        neutral = re.sub(r"<(/?)(nav|article|footer|div)\b[^>]*>", r"<\1div>", pages[page_id][1]).replace("h1>", "p>")
+        neutral = re.sub(r"</?a\b[^>]*>", "", neutral).replace("</body>", f"<div><p>{FIXED}</div>")
+        rows += [(url, neutral, text)] * (hosts[url.split("/")[2].lower()] >= 4)
+    apart = [(f"http://{number}.test/", source, text) for number, (_, source, text) in enumerate(rows)]
+    wrong = wrong_pages(spark, rows + apart)
+    together, alone = ([wrong[url] for url, _, _ in side if url in wrong] for side in (rows, apart))
+    assert len(rows) > 100 and len(together) < 0.03 * len(rows) and not any(FIXED in text for text in together)
+    assert sum(FIXED in text for text in alone) > 0.7 * len(rows)
+
+
+def test_importance_equals_that_of_a_plain_style_tree(spark):
+    rows, merged = [row for name in TEMPLATES for row in site(name, 3)], defaultdict(list)
+    for url, source, _ in rows:
+        page, paths = parse_page(source), []
+        for number, branch in enumerate(page.branches):
+            alike = [at for at, it in enumerate(page.branches) if (it.parent, it.label) == (branch.parent, branch.label)]
+            paths.append((paths[branch.parent] if paths else url[:-1], branch.label, alike.index(number), len(alike)))
+            blocks = {re.sub("[0-9]", "", text): len(text) for at, text in page.blocks if at == number}
+            merged[paths[-1]].append((tuple(branch.style), blocks, branch.link_chars))
+
+    expected = []
+    for styles, blocks, links in (zip(*pages) for pages in merged.values()):
+        count, chars = len(styles), sum(sum(page.values()) for page in blocks)
+        presentation = -sum(math.log(styles.count(style) / count, count + 1) for style in styles) / count
+        spread = {text: math.log(sum(text in page for page in blocks), count + 1) for page in blocks for text in page}
+        informative = sum(size * (1 - spread[text]) for page in blocks for text, size in page.items())
+        content = chars and informative / chars * (1 - sum(links) / chars)
+        expected.append((count, len(set(styles)), presentation, float(content), chars / count))
+    tree = node_importance(parse_pages(table(spark, "url string, html string", rows)))
+    assert_same_rows(tree.select("pages", "styles", "presentation", "content", "chars"), expected)
+
+
 def test_a_table_of_figures_stays_whole_although_its_head_repeats(spark):
     table_of = "<article><p>{}<table><tr><th>Year<th>Sum<tr><td>{}<td>{}</table></article>".format
     cells = [(prose(number, 30), 2000 + number, 12345 * number) for number in range(1, 9)]
@@ -125,7 +177,7 @@ def test_odd_pages(spark):
         ("http://a.test/", "<nav>menu</nav><footer>foot</footer>", ""),
         ("http://b.test/", "only\n text", "only text"),
         ("http://c.test/", "<div>" * 5000 + long_text, long_text),
-        ("http://d.test/", "<div>tied</div><div>also</div>", "tied"),
+        ("http://d.test/", "<div>tied</div><div>also</div>", "tied\nalso"),
         *[copied] * 50,
     ]
     assert wrong_pages(spark, rows) == {}
