@@ -49,7 +49,8 @@ def format_conversations(
     texts in the order of ``part_no`` make up the whole; spans count from the start of their part.
 
     A null role or text is empty, a null turn comes last, and ties go by role and then text. Repeated rows are repeated
-    turns, and rows with a null ``conv_id`` are one conversation. Other columns are ignored.
+    turns, and rows with a null ``conv_id`` are one conversation. Other columns are ignored, and no turns give no rows.
+    A part is rendered whole, so a very long text needs a few times its size in one task.
     """
     # A faulty template fails here, before any task starts.
     template.compile()
