@@ -58,14 +58,14 @@ SIGNALS = {
 class QualitySettings:
     """The two base rules, and how fences are drawn.
 
-    A fence lies ``reach`` spreads beyond a quartile. A source with fewer than ``least_documents`` in a language uses
-    the merged sketches of that language, and so rare a language those of the corpus.
+    A fence lies ``reach`` spreads beyond a quartile. A source's quartiles are blended with those of its language, and
+    these with the corpus's. A group's own count half at ``half_trusted_documents``, and nearly alone at four times that.
     """
 
     least_words: int = 10
     most_repeat_percent: int = 20
     reach: float = 3.0
-    least_documents: int = 50
+    half_trusted_documents: int = 15
 
     def base_failed(self) -> Column:
         """Whether a text is too short or too repetitive to be judged by its signals."""
@@ -77,13 +77,14 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()
     """Add to every row the counts of its whole ``text``, ``base_failed``, the ``failed_signals`` and ``kept``.
 
     Null and empty texts have counts of 0 and fail the base rule. A null ``lang`` or ``source`` is a group of its own,
-    repeated rows count each time, and a value on a fence passes. Columns named like the results are replaced. The text
-    is stored and shuffled with the counts, and returned, only with ``keep_text``.
+    repeated rows count each time, and a value on a fence passes. No documents give no rows. A very long text is held
+    in one row with all its words, at about ten times its size. Columns named like the results are replaced. The text is
+    stored and shuffled with the counts, and returned, only with ``keep_text``.
     """
     left_out = (*_COUNTS, *_VERDICTS) if keep_text else (*_COUNTS, *_VERDICTS, "text")
     measured = stage(docs.select(carried(docs, *left_out), *GROUP, F.inline(_counts(text_of("text")))))
     sketches = stage(signal_sketches(measured.where(~settings.base_failed())))
-    joined = lookup(measured, group_quartiles(sketches, settings.least_documents), GROUP)
+    joined = lookup(measured, group_quartiles(sketches, settings.half_trusted_documents), GROUP)
 
     outside = [F.when(_outside_fences(name, settings.reach), name) for name in SIGNALS]
     judged = joined.withColumns(
@@ -107,7 +108,7 @@ def signal_sketches(measured: DataFrame) -> DataFrame:
     return measured.groupBy(*GROUP).agg(F.count("*").alias("documents"), *sketches)
 
 
-def group_quartiles(sketches: DataFrame, least_documents: int) -> DataFrame:
+def group_quartiles(sketches: DataFrame, half_trusted_documents: int) -> DataFrame:
     """The ``quartiles`` that judge each language and source. Sketches of several deliveries may be given together."""
     names = ["n_words", *SIGNALS]
 
@@ -120,12 +121,18 @@ def group_quartiles(sketches: DataFrame, least_documents: int) -> DataFrame:
         quartiles = [F.kll_sketch_get_quantile_double(name, F.lit([0.25, 0.5, 0.75])).alias(name) for name in names]
         return summed.withColumn("quartiles", F.struct(*quartiles))
 
-    if_enough = F.when(F.col("documents") >= least_documents, F.col("quartiles"))
-    by_source = merged(*GROUP).select(*GROUP, if_enough.alias("of_source"))
-    by_language = merged("lang").select("lang", if_enough.alias("of_language"))
-    of_corpus = merged(F.lit("corpus")).select("quartiles").scalar()
-    chosen = F.coalesce("of_source", "of_language", of_corpus)
-    return lookup(by_source, by_language, ["lang"]).select(*GROUP, chosen.alias("quartiles"))
+    def blended(wider: Column) -> Column:
+        trust = 1 / (1 + (half_trusted_documents / F.col("documents")) ** 2)
+
+        def mixed(own: Column, other: Column) -> Column:
+            return other + trust * (own - other)
+
+        return F.struct(*(F.zip_with(F.col("quartiles")[name], wider[name], mixed).alias(name) for name in names))
+
+    languages = merged("lang").withColumn("of_corpus", merged(F.lit("corpus")).select("quartiles").scalar())
+    by_language = languages.select("lang", blended(F.col("of_corpus")).alias("of_language"))
+    by_source = lookup(merged(*GROUP), by_language, ["lang"])
+    return by_source.select(*GROUP, blended(F.col("of_language")).alias("quartiles"))
 
 
 def _outside_fences(name: str, reach: float) -> Column:

@@ -1,7 +1,8 @@
 import duckdb
+import numpy as np
 
 from redeemark.llm.jobs import document_quality
-from redeemark.llm.quality import drop_low_quality, judge_quality
+from redeemark.llm.quality import SIGNALS, QualitySettings, drop_low_quality, judge_quality
 from redeemark.statements import statement
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import assert_clashes_kept, prose, stored_rows, table, with_clashes
@@ -40,6 +41,33 @@ def test_fences_follow_the_source_and_fall_back_to_the_language(spark):
     assert all("symbols_per_word" in row.failed_signals for row in rejected)
 
 
+def test_verdicts_equal_those_of_plainly_blended_quartiles(spark, medium_dir):
+    rows = judge_quality(table(spark, "documents", stored_rows(medium_dir, "documents"))).toPandas()
+    rows = rows[~rows.base_failed]
+    ratios = {name: rows[signal.part] / rows[signal.whole] for name, signal in SIGNALS.items()}
+
+    def quartiles(values, group):
+        blended, language = np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf"), rows.lang == group[0]
+        for members in (language, language & (rows.source == group[1])):
+            own = np.quantile(values[members], [0.25, 0.5, 0.75], method="inverted_cdf")
+            blended = blended + (own - blended) * members.sum() ** 2 / (members.sum() ** 2 + 15**2)
+        return blended
+
+    for group, members in rows.groupby(["lang", "source"]):
+        scatter, kept = np.sqrt(np.maximum(quartiles(rows.n_words, group)[1] / members.n_words, 1)), True
+        for name, signal in SIGNALS.items():
+            lower, _, upper = quartiles((ratios[name] + 1e-12).round(2), group)
+            margin, values = 3 * scatter * max(upper - lower, signal.least_spread), ratios[name][members.index]
+            kept &= (values <= upper + margin) & ((values >= lower - margin) | (not signal.fails_when_low))
+        assert (members.kept == kept).all()
+
+
+def test_a_value_exactly_on_a_fence_passes(spark):
+    docs = table(spark, COLUMNS, [(1, "a b c d e f g h i j", "en", "a")] * 4 + [(2, "a b c d e f g h i jj", "en", "a")])
+    judged = judge_quality(docs, QualitySettings(reach=0.0))
+    assert dict(judged.select("doc_id", "kept").collect()) == {1: True, 2: False}
+
+
 def test_equal_rows_and_other_columns_stay(spark):
     rows = [(1, prose(1, 10), "en", "a")] * 3 + [(2, prose(2, 9), "de", "b"), (3, None, None, None)]
     docs = with_clashes(table(spark, COLUMNS, rows), "kept", "n_words", "quartiles")
