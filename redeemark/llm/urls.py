@@ -15,16 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redeemark.llm.batches import text_of
+from redeemark.llm.domains import usual_suffixes, with_ancestors
+from redeemark.llm.quality import judge_quality
 from redeemark.llm.tables import carried, stage
 from redeemark.operators.joins import lookup, stack
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common public suffixes of more than one label. Every last label is a suffix as well.
-COMPOUND_SUFFIXES = (
-    "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk"
-)
-
 # A prior's strength counts as so many pages: at least, where there are no siblings to estimate it from, and at most.
 _WEAKEST_PRIOR, _DEFAULT_PRIOR, _STRONGEST_PRIOR = 4.0, 20.0, 200.0
 
@@ -42,12 +39,11 @@ class ReputationSettings:
 
     most_bad_rate: float = 0.4
     confidence: float = 0.95
-    compound_suffixes: tuple[str, ...] = COMPOUND_SUFFIXES
 
 
 def url_host(column: str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; empty if there is none."""
-    return F.translate(F.regexp_extract(text_of(column), _HOST_AND_PATH, 1), _CAPITALS, _CAPITALS.lower())
+    return _lowered(F.regexp_extract(text_of(column), _HOST_AND_PATH, 1))
 
 
 def url_path(column: str) -> Column:
@@ -56,19 +52,23 @@ def url_path(column: str) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, outcomes: DataFrame, settings: ReputationSettings = ReputationSettings()
+    pages: DataFrame,
+    rules: DataFrame,
+    outcomes: DataFrame,
+    settings: ReputationSettings = ReputationSettings(),
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of every ``url``, the ``rule`` that fits, a ``verdict`` and the reputation.
 
     ``rules`` have a ``host``, ``path`` and ``verdict``. One fits its host and all subdomains if the path starts with
     its own. The longest wins, then that of the longer host, then block. A null path is empty, and a rule without host
-    or verdict is ignored. ``outcomes`` are as for :func:`host_reputation`.
+    or verdict is ignored. Hosts match in any case. ``outcomes`` and ``suffixes`` are as for :func:`host_reputation`.
 
     A URL that is null or lacks ``://`` has an empty host and path, and all those share one reputation. Repeated rows
-    are judged alike, and columns named like the results are replaced.
+    are judged alike, no pages give no rows, and columns named like the results are replaced.
     """
     located = pages.select(carried(pages, *_RESULTS), url_host("url").alias("host"), url_path("url").alias("path"))
-    hosts = host_reputation(located, outcomes, settings)
+    hosts = host_reputation(located, outcomes, settings, suffixes)
     # Stored, so that the join below has a plain shuffle on either side and Spark can split a hot host.
     known = stage(lookup(hosts, _rules_by_host(hosts, rules), ["host"]))
     judged = lookup(located, known, ["host"])
@@ -80,16 +80,20 @@ def judge_urls(
 
 
 def host_reputation(
-    hosts: DataFrame, outcomes: DataFrame, settings: ReputationSettings = ReputationSettings()
+    hosts: DataFrame,
+    outcomes: DataFrame,
+    settings: ReputationSettings = ReputationSettings(),
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """The posterior mean ``bad_rate`` and its lower ``bad_rate_bound`` of each listed or labelled ``host``.
 
     ``outcomes`` are labelled pages with a ``url`` and a boolean ``bad``; null is no label. The bound is a quantile of
-    the beta posterior. Without any label it lies below every reasonable limit.
+    the beta posterior. Without any label it lies below every reasonable limit. ``suffixes`` are lines of the Public
+    Suffix List; without them the usual ones are assumed.
     """
     labelled = stack([outcomes.select(url_host("url").alias("host"), "bad"), hosts.select("host")])
     counts = labelled.groupBy("host").agg(F.count("bad").alias("host_pages"), F.count_if("bad").alias("host_bad"))
-    counts = stage(counts.withColumns(_ancestors(settings.compound_suffixes)))
+    counts = stage(with_ancestors(counts, usual_suffixes(hosts.sparkSession) if suffixes is None else suffixes))
     pages, bad = (total or 0 for total in counts.agg(F.sum("host_pages"), F.sum("host_bad")).first())
 
     levels = counts.withColumns({"all_pages": F.lit(pages), "all_bad": F.lit(bad), "host_hosts": F.lit(1)})
@@ -127,31 +131,21 @@ def beta_lower_bound(bad: Column, good: Column, confidence: float) -> Column:
     return F.when(bad_mean > z * F.sqrt(bad_variance), 1 - good / (bad * root**3 + good)).otherwise(0.0)
 
 
-def stuffed_page_outcomes(pages: DataFrame, most_per_thousand: float = 10.0) -> DataFrame:
-    """Outcomes for a crawl that nobody has labelled: a page is bad if its ``html`` is stuffed with spam punctuation.
+def quality_outcomes(pages: DataFrame) -> DataFrame:
+    """Outcomes for a crawl that nobody has labelled: a page is bad if the quality rules reject the text in its ``html``.
 
-    That is more than ``most_per_thousand`` marks such as ``$$$``, ``!!`` or a lone ``|`` in a thousand characters. A
-    page without html has no label.
+    Pages are compared with all others of their declared language, so a host can't set its own standard. A page without
+    html has no label.
     """
-    marks = F.regexp_count("html", F.lit(r"[#*$%!]{2,}| \| "))
-    return pages.select("url", (1000.0 * marks > most_per_thousand * F.length("html")).alias("bad"))
-
-
-def _ancestors(compound_suffixes: tuple[str, ...]) -> dict[str, Column]:
-    """The registered domain and public suffix of a host, without user and port. An IP address is its own domain."""
-    name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?\z", "")
-    labels = F.lit(1)
-    for count in sorted({suffix.count(".") + 1 for suffix in compound_suffixes}):
-        labels = F.when(F.substring_index(name, ".", -count).isin(*compound_suffixes), count).otherwise(labels)
-    is_address = name.rlike(r"\A(\[.*\]|[\d.]+)\z")
-    return {
-        "domain": F.when(is_address, name).otherwise(_last_labels(name, labels + 1)),
-        "suffix": F.when(is_address, "").otherwise(_last_labels(name, labels)),
-    }
+    unseen = r"(?is)<(script|style|title|nav|footer|aside)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|<[^>]*>?"
+    text = F.regexp_replace(F.regexp_replace("html", unseen, "\n"), r"&#?\w+;", "&")
+    lang = F.lower(F.regexp_extract("html", r"""(?i)<html\b[^>]*?\slang=["']?([a-z]+)""", 1))
+    texts = pages.where(F.col("html").isNotNull()).select("url", text.alias("text"), lang.alias("lang"))
+    return judge_quality(texts.withColumn("source", F.lit("web"))).select("url", (~F.col("kept")).alias("bad"))
 
 
-def _last_labels(name: Column, count: Column) -> Column:
-    return F.call_function("substring_index", name, F.lit("."), -count)
+def _lowered(host: Column) -> Column:
+    return F.translate(host, _CAPITALS, _CAPITALS.lower())
 
 
 def _prior_strengths(levels: DataFrame) -> dict[str, float]:
@@ -175,7 +169,8 @@ def _prior_strengths(levels: DataFrame) -> dict[str, float]:
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """For each host the ``rules`` of itself and its parents, found by a join so that the list may be of any length."""
-    rules = rules.dropna(subset=["host", "verdict"]).withColumn("path", text_of("path"))
+    rules = rules.dropna(subset=["host", "verdict"])
+    rules = rules.withColumns({"host": _lowered(F.col("host")), "path": text_of("path")})
     deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     precedence = [F.length(F.concat("host", "path")).alias("length"), F.length("host").alias("host_length"), "verdict"]
     listed = rules.select(F.col("host").alias("parent"), F.struct(*precedence, "host", "path").alias("rule"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from redeemark.llm.jobs import url_verdicts
-from redeemark.llm.urls import beta_lower_bound, host_reputation, judge_urls, stuffed_page_outcomes
+from redeemark.llm.urls import beta_lower_bound, host_reputation, judge_urls, quality_outcomes
 from redeemark.statements import statement
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import assert_clashes_kept, prose, table, with_clashes
@@ -72,6 +72,8 @@ def test_registered_domains(spark):
         ("www.shop.co.uk", "shop.co.uk", "co.uk"),
         ("me@a.b.example.org.:80", "example.org", "org"),
         ("192.0.2.1:8080", "192.0.2.1", ""),
+        ("www.bank.com.tr", "bank.com.tr", "com.tr"),
+        ("me.github.io", "me.github.io", "github.io"),
         ("localhost", "localhost", "localhost"),
         ("", "", ""),
     ]
@@ -79,8 +81,50 @@ def test_registered_domains(spark):
     assert_same_rows(found.select("host", "domain", "suffix"), expected)
 
 
+def test_a_suffix_list_with_wildcards_and_exceptions(spark):
+    lines = table(spark, "value string", zip(["// a comment", "", None, "*.ck", "!www.ck", "K12.ma.us now", "ma.us"]))
+    expected = [
+        ("a.shop.co.ck", "shop.co.ck", "co.ck"),
+        ("a.www.ck", "www.ck", "ck"),
+        ("a.b.k12.ma.us", "b.k12.ma.us", "k12.ma.us"),
+        ("shop.co.uk", "co.uk", "uk"),
+    ]
+    found = host_reputation(table(spark, "host string", expected), table(spark, OUTCOMES), suffixes=lines)
+    assert_same_rows(found.select("host", "domain", "suffix"), expected)
+
+
+def test_three_levels_of_shrinkage_equal_a_plain_version(spark):
+    draw = np.random.default_rng(0)
+    rates = {f"d{domain}.s{suffix}": draw.beta(1 + 3 * suffix, 6) for domain in range(5) for suffix in range(3)}
+    sizes = {f"h{host}.{domain}": int(draw.integers(5, 40)) for host in range(4) for domain in rates}
+    counts = {host: (int(draw.binomial(size, rates[host[3:]])), size) for host, size in sizes.items()}
+
+    def total(ending):
+        return np.sum([count for host, count in counts.items() if host.endswith(ending)], axis=0)
+
+    def strength(cut):
+        excess = scale = 0
+        for member in {host[cut:] for host in counts}:
+            (bad, pages), (all_bad, all_pages) = total(member), total(member[3:])
+            if 0 < (rate := all_bad / all_pages) < 1:
+                excess += (bad - pages * rate) ** 2 / (pages * rate * (1 - rate)) - (1 - pages / all_pages)
+                scale += (pages - 1) * (1 - pages / all_pages)
+        return max(1 / max(excess / scale, 1 / 201) - 1, 4)
+
+    urls = table(spark, "url string", [[f"http://{host}/"] for host in counts])
+    judged = judge_urls(urls, table(spark, RULES), outcomes(spark, counts)).collect()
+    for row in judged:
+        rate = (total("")[0] + 0.5) / (total("")[1] + 2)
+        for cut in (6, 3, 0):
+            bad, pages = total(row.host[cut:]) - (total(row.host[cut - 3 :]) if cut else 0)
+            rate = (bad + strength(cut) * rate) / (evidence := pages + strength(cut))
+        bound = beta_quantile(rate * evidence, (1 - rate) * evidence)
+        assert row.bad_rate == pytest.approx(rate) and row.verdict == ("block" if bound > 0.4 else "allow")
+    assert {row.verdict for row in judged} == {"allow", "block"}
+
+
 def test_ties_between_rules_odd_rules_and_other_columns(spark):
-    rules = [("a.com", "/x", "allow"), ("a.com", "/x", "block"), ("b.com", None, "allow"), ("com", "/y", "block")]
+    rules = [("a.com", "/x", "allow"), ("a.com", "/x", "block"), ("B.com", None, "allow"), ("com", "/y", "block")]
     rules += [(None, "/", "block"), ("c.com", "/", None)]
     pages = table(spark, "url string", [["http://a.com/x1"], ["http://b.com/y"], ["http://c.com/"], [None]])
     judged = judge_urls(
@@ -92,7 +136,9 @@ def test_ties_between_rules_odd_rules_and_other_columns(spark):
     assert_clashes_kept(judged, "rules", "domain")
 
 
-def test_stuffed_pages_are_bad_outcomes(spark):
-    pages = [("a", prose(1, 300) + "!!"), ("b", prose(1, 300).replace(" ", "$$$ ")), ("c", None), ("d", "")]
-    found = stuffed_page_outcomes(table(spark, "url string, html string", pages))
-    assert_same_rows(found, [("a", False), ("b", True), ("c", None), ("d", False)])
+def test_pages_that_fail_the_quality_rules_are_bad_outcomes(spark):
+    page = '<html lang="en"><script>if (a < b) $$("#|#")</script><p>{}</p>'.format
+    pages = [(str(seed), page(prose(seed, 80))) for seed in range(20)]
+    odd = [("stuffed", page(prose(1, 80).replace(" ", "$$$ "))), ("unfetched", None), ("empty", "")]
+    found = quality_outcomes(table(spark, "url string, html string", pages + odd))
+    assert_same_rows(found, [*((url, False) for url, _ in pages), ("stuffed", True), ("empty", True)])
