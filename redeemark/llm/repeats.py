@@ -42,6 +42,7 @@ def with_repeated_spans(
     Earlier means in a document of smaller ``doc_id`` or further up in the same one. Strings are judged on the input,
     may overlap and never cross documents. Null, empty and short texts have no spans. Null and repeated ids are ordered
     as by ``document_key``, so repeated rows get equal spans. Every row is kept, and a column of that name is replaced.
+    No documents give no rows. A very long text is shuffled as one row, and indexed in as many shards as it fills.
     ``shard_bytes`` and ``runs_per_merge`` bound a task's memory and don't change the result.
     """
     if length < 1 or runs_per_merge < 2:

@@ -48,6 +48,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
 
     Fingerprints that differ in at most ``radius`` bits are linked, so all texts without words form one group. Repeated
     rows are returned each time. A null id joins its group like any other, and names it only if all its ids are null.
+    No documents give no rows.
     """
     members, leaders = _grouped(docs, shingle_words, radius)
     return lookup(members, leaders, ["group"]).select(
@@ -56,7 +57,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """Exactly one whole row of each group of :func:`near_duplicate_groups`: that of the smallest id."""
+    """Exactly one whole row of each group of :func:`near_duplicate_groups`: that of the smallest id.
+
+    A null id comes last. Under one id the text of the smaller hash wins, and of rows that agree in both the one whose
+    other columns come first as JSON. No rows give none.
+    """
     _, leaders = _grouped(docs, shingle_words, radius)
     other_columns = F.to_json(F.col("carried").dropFields("text"))
     distinct = first_per_key(docs.select(*document_key(), carried(docs)), DOCUMENT_KEY, other_columns)

@@ -8,7 +8,7 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from redeemark.sources.workspace import materialize
+from redeemark.sources.workspace import SHUFFLE_CLEANUP_SETTING, materialize
 
 CORPUS_COLUMNS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -21,7 +21,6 @@ CORPUS_COLUMNS = {
 DOCUMENT_KEY = ["id_key", "text_key"]
 
 _LAST_ID = 2**63 - 1
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,9 +54,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataF
 def stage(rows: DataFrame, until: ExitStack | None = None) -> DataFrame:
     """Materialize ``rows`` compactly and free the shuffle files behind them, so that the steps' disk doesn't add up."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         return materialize(rows, until, compression="zstd")
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        settings.set(SHUFFLE_CLEANUP_SETTING, before)

@@ -38,6 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int
     A piece has ``doc_id``, ``start`` (the ids before it), ``length``, its ``ids`` as ``ID_TYPE`` bytes, and
     ``doc_tokens``. A null or empty text gives one piece of the end id. Repeated rows and null ids give pieces like any
     other. ``tokenizer_file`` is read where the job is submitted, and must be in the format of ``tokenizers``.
+    A very long text is encoded in chunks, but all its ids, at four bytes each, pass through one row.
     """
     # A broadcast value lives as long as the worker serves this job, so the encoder's cache outlasts a task.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})

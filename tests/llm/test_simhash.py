@@ -57,3 +57,9 @@ def test_one_row_of_each_group_stays(spark):
     assert result.columns == given.columns
     assert_same_rows(result.select("doc_id", "text"), [*docs[1:4], *docs[5:]])
     assert_clashes_kept(result, "fingerprint", "group")
+
+
+def test_ties_under_one_id_go_by_the_hash_of_the_text_and_then_by_the_other_columns(spark):
+    rows = [(1, text, note) for text in ("a b", "A B", "a  b") for note in ("y", "x")]
+    result = drop_near_duplicates(table(spark, "doc_id long, text string, note string", rows))
+    assert result.collect() == [min(sorted(rows), key=brute_force.document_order)]
