@@ -3,10 +3,14 @@
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 documents with the columns they were given. Null and empty texts count as near duplicates of each other, so one of them
 stays and is packed as a lone end token. Repeated rows become one in the second stage, and no documents give no pieces.
+Wherever two documents tie, the one with the smaller ``doc_id`` stays, and a null id comes last. A very long text is
+processed whole and travels as one row. Further columns pass through unchanged, whatever their names, until packing.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from redeemark.llm.repeats import remove_repeats
 from redeemark.llm.simhash import drop_near_duplicates
 from redeemark.llm.tables import corpus_table, stage
 from redeemark.llm.toxicity import drop_toxic, fit_toxicity
+from redeemark.sources.workspace import working_tables
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
+    """Apply all stages to the folder's documents. Each result is written as Parquet to the shared folder and reread.
+
+    Once it is written, the stage's input and working tables are removed, so only the last result remains.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    with ExitStack() as handed_on:
+        for number, (_, apply) in enumerate(STAGES, 1):
+            with handed_on.pop_all() as spent:
+                with working_tables(until=spent):
+                    result = apply(spark, docs, sf_dir)
+                docs = stage(result, handed_on if number < len(STAGES) else None)
     return docs
