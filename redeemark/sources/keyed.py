@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemark.operators.joins import lookup
-from redeemark.schemas import FLAG, INT, Columns, struct_of
+from redeemark.schemas import FLAG, INT, LONG, Columns, struct_of
 from redeemark.sources import files
+from redeemark.sources.formats import FileFormat
 from redeemark.sources.literals import literal_table
 from redeemark.sources.tables import StoredTable
 
@@ -19,6 +21,13 @@ BATCHES_PER_SNAPSHOT = 16
 # A batch with more keys than this is joined by a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A batch with up to so many values of the first key names them to Parquet, which then reads only their pages.
+MAX_PUSHED_KEYS = 400
+
+# Sections are sorted by the first key and cut into small pages. Their files repeat the section, for Parquet to test.
+_PAGED = FileFormat("parquet", {"parquet.page.row.count.limit": 512})
+_SECTION_IN_FILE = "section_in_file"
+
 # The session setting for the number of key buckets of new tables. A table keeps the number that it started with.
 BUCKETS_SETTING = "spark.redeemark.keyBuckets"
 
@@ -41,8 +50,8 @@ class KeyedTable:
     """A table that numbered batches change, each replacing all rows of the keys it names.
 
     A batch writes only its changes, in one step, and a batch number is applied only once. Readers lay the changes over
-    the newest snapshot, which is cut into sections by ``layout``, by default along the first key. Every
-    ``batches_per_snapshot`` batches, the sections that they touched are written anew.
+    the newest snapshot, which is cut into sections by ``layout``, by default along the first key, and sorted by that
+    key. Every ``batches_per_snapshot`` batches, the sections that they touched are written anew.
     """
 
     def __init__(
@@ -58,7 +67,7 @@ class KeyedTable:
         self._spark, self._columns, self._layout = spark, columns, layout or by_key(self.keys[0])
         self._batches_per_snapshot = batches_per_snapshot
         self._snapshots = StoredTable(
-            spark, f"{path}/snapshots", {**columns, SECTION: INT}, "batch", split_by=(SECTION,)
+            spark, f"{path}/snapshots", {**columns, SECTION: INT, _SECTION_IN_FILE: INT}, "batch", _PAGED, (SECTION,)
         )
         self._changes = StoredTable(spark, f"{path}/changes", {**columns, REMOVED: FLAG}, "batch")
 
@@ -96,14 +105,26 @@ class KeyedTable:
     def rows_of(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which has some key columns, among them those of the layout.
 
-        Only their sections are read, and unless they are very many no other row is shuffled. ``wanted`` is read twice.
+        Only their sections are read, and if they are few only their pages. Unless they are very many, no other row is
+        shuffled. ``wanted`` is read up to three times.
         """
         snapshot, buckets, sections = self._newest_snapshot()
         touched = dict(wanted.groupBy(self._layout(buckets)).count().collect())
         folders = [folder for section, folder in sections.items() if section in touched]
+        nearby = self._page_filter(wanted, buckets) if 0 < sum(touched.values()) <= MAX_PUSHED_KEYS else "true"
         if sum(touched.values()) <= MAX_BROADCAST_KEYS:
             wanted = F.broadcast(wanted)
-        return self._current(folders, self._changes.numbers_after(snapshot), wanted)
+        return self._current(folders, self._changes.numbers_after(snapshot), wanted, nearby)
+
+    def _page_filter(self, wanted: DataFrame, buckets: int) -> str:
+        """A condition that all wanted rows of the snapshot meet. Of an IN list Parquet would use only the two ends."""
+        key = self.keys[0]
+        if key not in wanted.columns or self._columns[key] not in (INT, LONG):
+            return "true"
+        tests = defaultdict(set)
+        for section, value in wanted.select(self._layout(buckets), key).collect():
+            tests[section].add(f"{key} IS NULL" if value is None else f"{key} = {value}")
+        return _any_of([f"{_SECTION_IN_FILE} = {section} AND {_any_of(sorted(own))}" for section, own in tests.items()])
 
     def _newest_snapshot(self) -> tuple[int, int, dict[int, str]]:
         """Its batch, the table's number of buckets, and the folder of each section below that of all snapshots."""
@@ -118,15 +139,20 @@ class KeyedTable:
 
     def _write_snapshot(self, rows: DataFrame, batch: int, buckets: int, untouched: Mapping[int, str]) -> None:
         placed = rows.withColumn(SECTION, self._layout(buckets)).hint("rebalance", SECTION)
-        self._snapshots.write(placed, batch, {"buckets": buckets, "untouched": list(untouched.values())})
+        ordered = placed.withColumn(_SECTION_IN_FILE, F.col(SECTION)).sortWithinPartitions(SECTION, self.keys[0])
+        self._snapshots.write(ordered, batch, {"buckets": buckets, "untouched": list(untouched.values())})
 
-    def _current(self, folders: Collection[str], batches: list[int], wanted: DataFrame | None = None) -> DataFrame:
+    def _current(
+        self, folders: Collection[str], batches: list[int], wanted: DataFrame | None = None, nearby: str = "true"
+    ) -> DataFrame:
         def cut(rows: DataFrame) -> DataFrame:
             return rows if wanted is None else lookup(rows, wanted, wanted.columns, "left_semi")
 
         paths = [f"{self._snapshots.path}/{folder}" for folder in folders]
-        reader = self._spark.read.schema(struct_of(self._columns))
-        stored = reader.parquet(*paths) if paths else literal_table(self._spark, self._columns)
+        in_files = {**self._columns, _SECTION_IN_FILE: INT}
+        reader = self._spark.read.schema(struct_of(in_files))
+        stored = reader.parquet(*paths) if paths else literal_table(self._spark, in_files)
+        stored = stored.where(nearby).drop(_SECTION_IN_FILE)
         if not batches:
             return cut(stored)
         changes = cut(self._changes.read_parts(batches))
@@ -137,6 +163,12 @@ class KeyedTable:
         return lookup(cut(stored), newest, self.keys, "left_anti").unionByName(changed) if paths else changed
 
 
+def _any_of(conditions: Sequence[str]) -> str:
+    """The conditions joined by OR in a balanced tree, which stays shallow however many there are."""
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})" if half else conditions[0]
+
+
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The upsert that turns ``old`` into ``new``, both unique on non-null ``keys``; equal rows are left out.
 

@@ -96,7 +96,7 @@ class OnlineRanker:
             layout=lambda _: F.unix_date("date_received"),
         )
         self._messages = KeyedTable(
-            spark, f"{path}/messages", OFFLINE_FEED, ["message_id", *RECEIPT_KEY], layout=by_receipt_week
+            spark, f"{path}/messages", OFFLINE_FEED, [*RECEIPT_KEY, "message_id"], layout=by_receipt_week
         )
         self.scores = StoredTable(spark, f"{path}/scores", {**SCORES, "model_version": INT}, "batch")
         self.models = ModelStore(spark, path)

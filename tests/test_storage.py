@@ -21,7 +21,7 @@ from redeemark.sources.logs import HEADER_SETTING, LOG_NAMES, STORED_COLUMNS, of
 from redeemark.sources.tables import StoredTable, publish
 from redeemark.sources.workspace import fresh_folder, materialize, shared_folder, working_tables
 from tests.comparison import assert_same_rows
-from tests.plans import configured, final_plan
+from tests.plans import configured, final_plan, stages_of
 from tests.tables import csv_lines, file_times
 
 COLUMNS = {"key": INT, "text": TEXT}
@@ -150,6 +150,16 @@ def test_a_small_batch_reads_and_rewrites_only_its_own_section(spark, out_dir, m
     assert table.rows_of(wanted).collect() == [(7, "new 2")]
 
 
+def test_scattered_keys_read_a_small_share_of_a_large_table(spark, out_dir):
+    table, keys, found = KeyedTable(spark, out_dir, COLUMNS, ["key"]), [None, *range(7, 500_000, 10_000)], []
+    table.load(spark.range(500_000).selectExpr("nullif(CAST(id * 7919 % 500000 AS INT), 0) AS key", "'old' AS text"))
+    table.upsert(rows_of(spark, (7, "new"), (8, "unwanted")), 1)
+    rows = table.rows_of(rows_of(spark, *zip(keys)).select("key"))
+    read = sum(stage.inputRecords() for stage in stages_of(spark, lambda: found.extend(rows.collect())))
+    assert_same_rows(found, [(key, "new" if key == 7 else "old") for key in keys])
+    assert len(keys) < read < 0.06 * 500_000
+
+
 def test_a_read_opens_no_batch_older_than_the_newest_snapshot(spark, out_dir, monkeypatch):
     table = KeyedTable(spark, out_dir, COLUMNS, ["key"], 2)
     table.load(rows_of(spark, (1, "loaded")))
