@@ -17,8 +17,9 @@ from redeemark.plans.features.exchange import (
 )
 from redeemark.plans.features.inputs import stored_or_built_scoring_input
 from redeemark.plans.features.stages import FEATURE_TABLES, SCORING_SET, TRAINING_SET, StageFolder, read_stage_csv
+from redeemark.plans.features.tables import merchant_features
 from redeemark.plans.steps.storing import count_split_rows
-from redeemark.schemas import LONG, OFFLINE_LOG, SCORING_LOG, TEXT, columns_of
+from redeemark.schemas import LONG, MERCHANT_TABLE, OFFLINE_LOG, SCORING_LOG, TEXT, columns_of
 from redeemark.sources.csv_files import read_numbered_lines, write_csv_file
 from redeemark.sources.formats import HEADERLESS_CSV
 from redeemark.sources.tables import publish
@@ -116,6 +117,12 @@ def test_the_scoring_split_is_read_whole(spark, split_dir, odd_dir):
     assert_matches_sql(rows.drop("row.no"), expected, odd_dir)
 
 
+def test_a_feature_table_is_read_back_by_its_header(spark, odd_dir, tmp_path):
+    write_csv_file(merchant_features(spark, odd_dir), f"{tmp_path}/merchants.csv")
+    rows = read_stage_csv(spark, f"{tmp_path}/merchants.csv").selectExpr("CAST(fold AS INT)", *MERCHANT_TABLE)
+    assert_matches_sql(rows, statement("merchant_features"), odd_dir)
+
+
 def test_types_are_inferred_from_every_row_of_a_file_that_many_tasks_read(spark, tmp_path):
     # For each column: its usual field, the field of the last line, and the type and value that the latter is read as.
     cases = {
