@@ -22,7 +22,7 @@ from redeemark.llm.substrings import with_kept_text, with_repeated_words
 from redeemark.llm.tables import corpus_table
 from redeemark.llm.tokens import token_pieces
 from redeemark.llm.toxicity import fit_toxicity, score_toxicity
-from redeemark.llm.urls import ALLOW, BLOCK, judge_urls, stuffed_page_outcomes
+from redeemark.llm.urls import ALLOW, BLOCK, judge_urls, quality_outcomes
 from redeemark.sources.literals import literal_table
 
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -109,10 +109,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by ``URL_RULES``, or else by how many pages of its host are stuffed with spam."""
+    """Allow or block every page: by ``URL_RULES``, or else by how many pages of its host fail the quality rules."""
     pages = corpus_table(spark, data_dir, "pages")
     rules = literal_table(spark, dict.fromkeys(("host", "path", "verdict"), StringType()), URL_RULES)
-    return judge_urls(pages.select("page_id", "url"), rules, stuffed_page_outcomes(pages)).drop("url")
+    return judge_urls(pages.select("page_id", "url"), rules, quality_outcomes(pages)).drop("url")
 
 
 def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
