@@ -126,9 +126,8 @@ def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words repeat 20 earlier ones, and the digest of the words that remain."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     removed = F.aggregate("repeated_words", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    spaced = F.trim(F.regexp_replace("kept_text", r"[\t-\r ]{2,}|[\t-\r]", " "))
-    return with_kept_text(with_repeated_words(docs)).select(
-        "doc_id", "n_words", removed.alias("n_removed"), F.sha2(spaced, 256).alias("kept_sha256")
+    return with_kept_text(with_repeated_words(docs), single_spaces=True).select(
+        "doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256")
     )
 
 

@@ -1,14 +1,15 @@
 """Exact removal of repeated runs of words with prefix-partitioned suffix trees.
 
-1. A window's anchor is the smallest hash among its short runs of words. Where an anchor occurs once in the corpus, the
-   suffix can lie below no deep node, and is left out of the trees.
+1. Of equal texts only the earliest is indexed, as every window of the others is a repeat. A window's anchor is the
+   smallest hash among its short runs of words. Where an anchor occurs once, the suffix can lie below no deep node, and
+   is left out of the trees.
 2. Each task builds a tree over a block of its own suffixes. Those that are first there go on, stored as *passages*.
 3. Prefixes of variable length split the passages' suffixes into groups that fit in memory.
 4. Each group's subtree is built, and its deep internal nodes give the maximal repeats. The groups are dealt out in
    waves, so that the shuffle on disk stays about as large as the text.
 5. A window that is too frequent for one group is spread over several, whose earliest leaves then meet in a last one.
 
-Hashes only route and skip. The trees compare the words themselves.
+Whole texts are told apart by SHA-256. Other hashes only route and skip, and the trees compare the words themselves.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from redeemark.llm.batches import binary_array, byte_buffer, bytes_of, changes, ranges, with_computed
+from redeemark.llm.batches import binary_array, byte_buffer, bytes_of, changes, pieces, ranges, with_computed
 from redeemark.llm.prefixes import assign_prefixes, plan_prefixes
 from redeemark.llm.suffix_trees import NO_WORD, build_subtrees, deep_repeats
 from redeemark.llm.tables import DOCUMENT_KEY, carried, document_key, stage
 from redeemark.llm.words import BLOCK_BYTES, MULTIPLIER, Words, word_blocks
-from redeemark.operators.joins import stack
+from redeemark.operators.joins import lookup, stack
 
 _PLACE = [*DOCUMENT_KEY, "start"]
 
@@ -44,10 +45,13 @@ _SPANS = "array<struct<start: long, end: long>>"
 # The context at the ends of a passage, with its space. No word has a tab.
 _EDGE = b"\t "
 
-_SUFFIXES_AT_ONCE = 1 << 15
+_SUFFIXES_AT_ONCE = 1 << 14
 
+# About this much of the suffixes' bytes remains in a compressed shuffle.
+_COMPRESSED_SHARE = 0.7
 
-def with_repeated_words(docs: DataFrame, window: int = 20, group_suffixes: int = 1 << 14) -> DataFrame:
+
+def with_repeated_words(docs: DataFrame, window: int = 20, group_suffixes: int = 1 << 12) -> DataFrame:
     """Add ``repeated_words``: the maximal ranges of words covered by ``window`` words that also start earlier.
 
     Words are what ASCII white space separates in the whole ``text``, counted from 0. Earlier means in a document of
@@ -74,10 +78,11 @@ def with_repeated_words(docs: DataFrame, window: int = 20, group_suffixes: int =
     return marked.select("carried.*", F.coalesce("spans", F.array().cast(_SPANS)).alias("repeated_words"))
 
 
-def with_kept_text(marked: DataFrame) -> DataFrame:
+def with_kept_text(marked: DataFrame, single_spaces: bool = False) -> DataFrame:
     """Add ``n_words``, and ``kept_text``: the ``text`` without its ``repeated_words`` and the white space after them.
 
-    All other white space stays as it is. Null is taken as empty, and columns with the two names are replaced.
+    All other white space stays as it is, unless the kept words are to be joined by ``single_spaces``. Null is taken as
+    empty, and columns with the two names are replaced.
     """
 
     def cut(texts: pa.Array, spans: pa.Array) -> Iterator[tuple]:
@@ -86,25 +91,36 @@ def with_kept_text(marked: DataFrame) -> DataFrame:
             is_space = (values == ord(" ")) | (values - ord("\t") <= ord("\r") - ord("\t"))
             starts = np.append(np.flatnonzero(is_space[:-1] > is_space[1:]), len(text))
             borders = [0, *(starts[word] for span in removed for word in span.values()), len(text)]
-            yield len(starts) - 1, b"".join(text[low:high] for low, high in zip(borders[::2], borders[1::2]))
+            kept = b"".join(text[low:high] for low, high in zip(borders[::2], borders[1::2]))
+            spaced = filter(None, (b" ".join(piece.split()) for piece in pieces(kept)))
+            yield len(starts) - 1, b" ".join(spaced) if single_spaces else kept
 
     shortened = with_computed(marked, "n_words long, kept_text binary", cut, bytes_of("text"), F.col("repeated_words"))
     return shortened.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 def _shared_stretches(texts: DataFrame, window: int, until: ExitStack) -> tuple[DataFrame, int]:
-    """For each document that has any, the ranges of windows whose anchor occurs twice or more; and all text's bytes."""
+    """The documents that are a later copy or have ``stretches`` whose anchor occurs elsewhere; and all text's bytes."""
     size = Observation()
     with ExitStack() as counting:
         measured = texts.observe(size, F.sum(F.length("text")).alias("bytes"))
         columns = "id_key long, text_key long, start long, windows long, anchor long"
         found = stage(measured.mapInArrow(partial(_stretches, window), columns), counting)
-        repeated = stage(found.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"), counting)
-        listed = F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("stretches")
-        shared = stage(found.join(repeated, "anchor", "semi").groupBy(*DOCUMENT_KEY).agg(listed), until)
+        spot = F.xxhash64("text_key", "start")
+        anchors = found.groupBy("anchor").agg((F.min(spot) < F.max(spot)).alias("recurs"))
+        recurring = found.join(stage(anchors.where("recurs").select("anchor"), counting), "anchor", "semi")
+        marks = stack([recurring, _later_copies(texts, counting)]).groupBy(*DOCUMENT_KEY)
+        listed = F.sort_array(F.collect_set(F.when(F.col("windows") > 0, F.struct("start", "windows"))))
+        shared = stage(marks.agg(listed.alias("stretches"), F.bool_or(F.isnull("windows")).alias("is_copy")), until)
     return shared, size.get["bytes"] or 0
 
 
+def _later_copies(texts: DataFrame, until: ExitStack) -> DataFrame:
+    digests = stage(texts.select(F.struct(*DOCUMENT_KEY).alias("key"), F.sha2("text", 256).alias("digest")), until)
+    groups = digests.groupBy("digest").agg(F.min("key").alias("earliest"), F.count("*").alias("rows")).where("rows > 1")
+    return lookup(digests, groups, ["digest"], "inner").where(F.col("key") > F.col("earliest")).select("key.*")
+
+
 def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows whose anchor stands at one place. Equal windows never share one, as it would differ in place."""
     gram = max(window // 4, 1)
@@ -138,7 +154,10 @@ def _thin_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         for block in word_blocks(batch["text"], window - 1):
             segments, starts = block.windows(window)
             rows, numbers = block.rows[segments], block.places(segments, starts)
-            wanted = np.searchsorted(borders, rows << 32 | numbers, "right") % 2 == 1
+            copied = batch["is_copy"].to_numpy(zero_copy_only=False)[rows]
+            covering = copied & ((numbers % window == 0) | np.roll(changes(segments), -1))
+            yield _as_repeats(pa.record_batch(_places(batch, rows[covering], numbers[covering])))
+            wanted = ~copied & (np.searchsorted(borders, rows << 32 | numbers, "right") % 2 == 1)
             segments, starts = segments[wanted], starts[wanted]
             suffixes = pa.record_batch(_places(batch, rows[wanted], numbers[wanted]))
 
@@ -146,7 +165,7 @@ def _thin_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             before = np.where(starts > block.bounds[segments], symbols[starts - 1], NO_WORD)
             after = np.where(starts + window < block.bounds[segments + 1], symbols[starts + window], NO_WORD)
             reported, earliest = _search(suffixes, symbols, starts, np.zeros_like(starts), before, after, window)
-            yield suffixes.take(reported).append_column("text", pa.nulls(len(reported), pa.binary()))
+            yield _as_repeats(suffixes.take(reported))
 
             heads = np.flatnonzero(changes(segments[earliest]) | changes(starts[earliest] - np.arange(len(earliest))))
             first_words, words = starts[earliest[heads]], np.diff(heads, append=len(earliest)) + window - 1
@@ -156,6 +175,10 @@ def _thin_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield suffixes.take(earliest[heads]).append_column("text", framed)
 
 
+def _as_repeats(places: pa.RecordBatch) -> pa.RecordBatch:
+    return places.append_column("text", pa.nulls(len(places), pa.binary()))
+
+
 def _search(
     suffixes: pa.RecordBatch,
     symbols: np.ndarray,
@@ -188,7 +211,7 @@ def _suffix_waves(passages: DataFrame, window: int, group_suffixes: int, text_by
     passage_bytes = passages.agg(F.sum(F.length("text"))).first()[0] or 0
     # A word and its space take at least two bytes.
     plan = plan_prefixes(passages, read, passage_bytes // 2, group_suffixes, window)
-    waves = max(math.ceil(passage_bytes * window / max(text_bytes, 64 * BLOCK_BYTES)), 1)
+    waves = max(math.ceil(_COMPRESSED_SHARE * passage_bytes * window / max(text_bytes, 256 * BLOCK_BYTES)), 1)
     return [passages.mapInArrow(partial(_deal, window, plan, wave, waves), _SUFFIXES) for wave in range(waves)]
 
 

@@ -35,8 +35,16 @@ class Words(NamedTuple):
 
     def runs(self, starts: np.ndarray, length: int) -> pa.Array:
         """The ``length`` words from each start on, with their spaces. Runs may overlap."""
-        lanes = [self._between(self.offsets[lane::length]) for lane in range(min(length, len(self.offsets)))]
-        return pa.concat_arrays(lanes).take(offsets_of(list(map(len, lanes)))[starts % length] + starts // length)
+        if length == 1:
+            return self._between(self.offsets).take(starts)
+        # Runs whose starts are a multiple of their length apart don't overlap, so each such lane is a plain array.
+        remainders = starts % length
+        lanes = [np.flatnonzero(remainders == lane) for lane in range(min(length, len(self.offsets)))]
+        taken = [
+            self._between(self.offsets[lane::length]).take(starts[rows] // length)
+            for lane, rows in enumerate(lanes)
+        ]
+        return pa.concat_arrays(taken).take(np.argsort(np.concatenate(lanes)))
 
     def coded(self) -> pa.DictionaryArray:
         """A number for each word. Two words have the same exactly if they are equal."""

@@ -91,8 +91,9 @@ def test_job_matches_its_statement(spark, medium_dir):
 def test_tiny_groups_many_waves_and_hot_passages_change_nothing(spark, monkeypatch, window):
     draw, notice = random.Random(window), prose(0, 14)
     texts = [" ".join(draw.choices(["a", "b", notice], [9, 9, 1], k=draw.randrange(40))) for _ in range(150)]
-    docs = [*enumerate(texts), (3, texts[3]), (3, texts[4] + " a"), (None, texts[0]), (-1, "a " * 90)]
-    monkeypatch.setattr(substrings, "BLOCK_BYTES", 700)
+    docs = [*enumerate(texts), (3, texts[3]), (3, texts[4] + " a"), (None, texts[0])]
+    docs += [(-1, "a " * 90), (200, "a " * 90)]
+    monkeypatch.setattr(substrings, "BLOCK_BYTES", 120)
     monkeypatch.setattr(substrings, "_SUFFIXES_AT_ONCE", 100)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
         marked = with_repeated_words(table(spark, DOCS, docs), window, group_suffixes=3)
