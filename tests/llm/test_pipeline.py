@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from redeemark.llm.tables import corpus_table, stage
+from redeemark.sources import workspace
 from tests.llm.corpora import assert_clashes_kept, prose, with_clashes, write_folder
 
 
@@ -41,8 +42,10 @@ def test_each_stage_removes_its_own_cases_from_what_the_last_one_kept(spark, pla
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, planted_corpus).collect()} == texts.keys()
 
 
-def test_odd_rows_reach_the_sequences_once(spark, odd_corpus):
+def test_odd_rows_reach_the_sequences_once_and_only_those_stay_on_disk(spark, odd_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
     pieces = corpus_pipeline.run(spark, odd_corpus).collect()
+    assert len(list(tmp_path.glob("*/*"))) == 1
     without_words = [(piece.doc_id, piece.length) for piece in pieces if piece.doc_id in (1000, 1001, 1002)]
     assert without_words == [(1000, 1)]
     assert len({piece[:4] for piece in pieces}) == len(pieces) > 150
