@@ -15,7 +15,8 @@ from redeemark.models.forest import Forest
 from redeemark.models.scoring import raw_score
 from redeemark.models.trees import Ensemble, Node, add_trees
 from redeemark.schemas import MODEL_INPUTS
-from redeemark.sources.workspace import SHUFFLE_CLEANUP_SETTING, shared_folder
+from redeemark.sources import workspace
+from redeemark.sources.workspace import SHUFFLE_CLEANUP_SETTING
 
 FEW_IDS, FEW_VALUES = st.integers(0, 6), st.sampled_from([-np.inf, -1.0, -0.0, 0.0, 0.1, 2.0, np.inf])
 SPLITS = st.tuples(st.sampled_from(["a", "b", "unknown"]), FEW_VALUES, FEW_IDS, FEW_IDS, FEW_IDS | st.none())
@@ -96,13 +97,14 @@ def test_the_auc_of_five_thousand_rounds_is_exact(spark, long_model):
     assert [row.auc for row in sorted(curve)] == pytest.approx([*expected, *[None] * 10_000], abs=1e-12)
 
 
-def test_disk_does_not_grow_with_the_rounds(spark, monkeypatch):
+def test_disk_does_not_grow_with_the_rounds(spark, tmp_path, monkeypatch):
     local = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
-    working, measure, seen = Path(shared_folder(spark).removeprefix("file:")), curves.exact_auc, []
+    measure, seen = curves.exact_auc, []
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
 
     def look_at_disk():
         shuffles = {path for folder in local for path in Path(folder).rglob("shuffle_*")}
-        seen.append(shuffles | set(working.glob("**/redeemark/scratch-*")))
+        seen.append(shuffles | set(tmp_path.glob("*/*")))
 
     look_at_disk()
     setting = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
