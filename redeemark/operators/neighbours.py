@@ -6,6 +6,7 @@ of a busy card are never joined with each other. Instead:
 * Ordinary customers alone give each merchant a floor that a partner must reach, which rules most others out.
 * Merchants with the same busy customers form a *circle*. They differ only in size, so the smallest few stand in for it.
 * The merchants that remain are compared with the stand-ins block by block, and a task keeps only the best of each.
+  Blocks go by size, so those whose merchants are too small or too large to reach a floor are skipped.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redeemark.operators.joins import lookup, stack
-from redeemark.operators.ordering import top_per_group
+from redeemark.operators.ordering import top_per_group, with_running_totals
 from redeemark.sources.workspace import materialize
 
 MIN_SHARED = 2
@@ -127,22 +128,41 @@ class SharedCustomers:
         by_size = [F.asc("customers"), F.asc("merchant_id")]
         stand_ins = top_per_group(circles.where(F.col("busy") >= MIN_SHARED), ["circle"], by_size, count + 1)
         blocks = math.ceil(math.sqrt(self._busy_visits) / BLOCK_FACTOR)
-
-        def in_blocks(merchants: DataFrame, own: str, other: str) -> DataFrame:
-            visits = materialize(
-                lookup(self._busy, merchants.select("merchant_id", "customers"), ["merchant_id"], "inner")
-            )
-            dealt = visits.withColumn(own, F.pmod(F.hash("merchant_id"), F.lit(blocks)))
-            return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        sides = block_grid(seekers, stand_ins.select("merchant_id", "customers", "busy"), blocks, rank_by[0])
 
         def compare(seeking: pa.Table, offered: pa.Table) -> pa.Table:
             return _best_in_block(seeking, offered, count, rank_by)
 
-        left = in_blocks(seekers, "row", "column").groupBy("row", "column")
-        right = in_blocks(stand_ins, "column", "row").groupBy("row", "column")
+        visits = (lookup(self._busy, side, ["merchant_id"], "inner") for side in sides)
+        left, right = (side.toDF(*side.columns).groupBy("row", "column") for side in visits)
         return left.cogroup(right).applyInArrow(compare, "merchant_id long, partner_id long, shared long")
 
 
+def block_grid(seekers: DataFrame, stand_ins: DataFrame, blocks: int, measure: str) -> tuple[DataFrame, DataFrame]:
+    """For the merchants of either side, every cell, by ``row`` and ``column``, in which they must be compared.
+
+    Both sides have ``customers`` and ``busy`` ones. A seeker meets only the columns in which the ``measure`` could reach
+    its ``floor``, and a stand-in only the rows from which a seeker comes.
+    """
+
+    def in_blocks(merchants: DataFrame, name: str) -> DataFrame:
+        ranked = with_running_totals(merchants, [], F.struct("customers", "merchant_id"), ["busy"])
+        return ranked.withColumn(name, F.floor(F.col("busy_before") * blocks / F.col("busy_total")))
+
+    def in_reach(block: Column) -> Column:
+        shared = F.least("busy", block["most_busy"])
+        at_best = _measures(shared, F.col("customers"), F.greatest(block["smallest"], shared))[measure]
+        return at_best >= F.zeroifnull("floor")
+
+    offered, cell = materialize(in_blocks(stand_ins, "column")), ["merchant_id", "customers", "row", "column"]
+    # One entry per block, and blocks grow only with the root of the visits.
+    limits = offered.groupBy("column").agg(F.max("busy").alias("most_busy"), F.min("customers").alias("smallest"))
+    seeking = in_blocks(seekers, "row").withColumn("limits", limits.agg(F.collect_list(F.struct("*"))).scalar())
+    seeking = materialize(seeking.withColumn("column", F.explode(F.filter("limits", in_reach)["column"])).select(cell))
+    cells = seeking.select("column", "row").distinct().toDF("column", "row")
+    return seeking, lookup(offered, cells, ["column"], "inner").select(cell)
+
+
 def _measures(shared: Column | np.ndarray, size: Column | int, partner_size: Column | np.ndarray) -> dict:
     return {"shared": shared, "jaccard": shared / (size + partner_size - shared)}
 

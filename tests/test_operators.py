@@ -145,6 +145,15 @@ def test_closest_merchants_are_exact_with_cards_used_everywhere(spark, monkeypat
     assert_same_rows(found.select("merchant_id", "rank_no", "partner_id", "shared", "jaccard"), expected)
 
 
+def test_blocks_that_cannot_reach_a_floor_are_skipped_and_no_other(spark):
+    merchants = spark.range(20, 220).selectExpr("id AS merchant_id", "id AS customers", "id AS busy")
+    seeking, offered = neighbours.block_grid(merchants.selectExpr("*", "0.8D AS floor"), merchants, 10, "jaccard")
+    assert offered.select("row", "column").distinct().count() < 0.6 * 10**2
+    met = seeking.join(offered.withColumnRenamed("merchant_id", "partner_id"), ["row", "column"])
+    in_reach = {(a, b) for a in range(20, 220) for b in range(20, 220) if min(a, b) / max(a, b) >= 0.8}
+    assert in_reach <= set(met.select("merchant_id", "partner_id").collect())
+
+
 PAIR_COUNTS = {"user_id": LONG, "merchant_id": LONG, "receipts": LONG, "redeemed": LONG}
 
 
