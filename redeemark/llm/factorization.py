@@ -132,11 +132,13 @@ def _scales(rows: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray,
     A weight learns by its log ratio between the classes (Wang and Manning, 2012), as far as the evidence bears that
     out. Factors learn whatever a feature tells alone, but slowly if it is very rare or in nearly every row.
     """
-    counts, totals = np.zeros((2, 1 << SLOT_BITS), np.int32), np.bincount(labels)[:, None]
+    counts, totals = np.zeros((2, 1 << SLOT_BITS), np.min_scalar_type(len(rows))), np.bincount(labels)[:, None]
     for row, label in zip(rows, labels):
         counts[int(label), row] += 1
     slots = np.flatnonzero(counts[0] + counts[1] > 1)
-    by_class = np.pad(counts[:, slots], ((0, 0), (0, 1))).astype(float)
+    # Far fewer pairs of counts occur than slots.
+    coded, pair_of = np.unique(counts[0, slots].astype(np.int64) * len(rows) + counts[1, slots], return_inverse=True)
+    by_class = np.array(np.divmod(coded, len(rows)), float)
     seen = by_class.sum(axis=0)
 
     def surprise(cells: np.ndarray) -> np.ndarray:
@@ -147,4 +149,4 @@ def _scales(rows: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray,
     log_ratio = np.abs(np.diff(np.log(by_class / totals + 1 / len(rows)), axis=0)[0])
     of_weights = trust * log_ratio + 0.02 * seen / (seen + _HALF_SPEED_ROWS)
     of_factors = seen**2 / (seen**2 + _HALF_SPEED_ROWS**2) / np.sqrt(1 + 10 * seen / len(rows))
-    return slots.astype(np.int32), of_weights.astype(np.float32), of_factors.astype(np.float32)
+    return slots.astype(np.int32), *(np.pad(np.float32(speeds)[pair_of], (0, 1)) for speeds in (of_weights, of_factors))

@@ -57,15 +57,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         return ((row.tobytes(),) for rows in term_slots(texts) for row in rows)
 
     packed = with_computed(examples, "slots binary", pack, F.col("text")).drop("text")
-    sample = first_per_key(packed, ["hash"], F.desc("toxic")).toArrow()
-    order = np.argsort(sample["hash"].to_numpy())
-    toxic = sample["toxic"].to_numpy()[order]
-    if toxic.all() or not toxic.any():
-        return Machine(-np.inf, np.empty(0, np.int32), np.zeros(1), np.zeros((0, 1)))
-    rows = [np.frombuffer(slots.as_buffer(), np.int32) for slots in sample["slots"]]
-    machine = fit_machine([rows[row] for row in order], toxic, settings.machine)
+    machine = _fitted(first_per_key(packed, ["hash"], F.desc("toxic")).toArrow(), settings.machine)
+    # Arrow would otherwise hold on to the memory of the sample.
+    pa.default_memory_pool().release_unused()
     # Drawing the classes at different rates shifts the log odds by exactly this much.
-    return machine._replace(bias=machine.bias - np.log(drawn_shares[True] / drawn_shares[False]))
+    return machine._replace(bias=machine.bias - np.log(drawn_shares.get(True, 1) / drawn_shares.get(False, 1)))
 
 
 def score_toxicity(docs: DataFrame, model: Machine) -> DataFrame:
@@ -100,6 +96,15 @@ def term_slots(texts: pa.Array) -> Iterator[list[np.ndarray]]:
         yield np.split(slots, np.searchsorted(pairs, np.arange(1, len(some)) << SLOT_BITS))
 
 
+def _fitted(sample: pa.Table, settings: MachineSettings) -> Machine:
+    order = np.argsort(sample["hash"].to_numpy())
+    toxic = sample["toxic"].to_numpy()[order]
+    if toxic.all() or not toxic.any():
+        return Machine(-np.inf, np.empty(0, np.int32), np.zeros(1), np.zeros((0, 1)))
+    rows = [np.frombuffer(slots.as_buffer(), np.int32) for slots in sample["slots"]]
+    return fit_machine([rows[row] for row in order], toxic, settings)
+
+
 def _drawn_labels(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> tuple[DataFrame, dict[bool, float]]:
     """At most ``rows_per_class`` labels of each class among those with a document, and each class's share drawn."""
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(
