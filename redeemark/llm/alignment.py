@@ -87,8 +87,9 @@ def with_link_support(aligned: DataFrame, broadcast_pairs: int = MAX_BROADCAST_P
     amounts = {"n_best": F.col("times") * F.col("is_best"), "count_sum": F.col("times") * F.col("documents")}
     # A document's frequent links become one row, under a key of its own that no pair has.
     rare_pair = F.when(F.col("documents").isNull(), F.col("pair")).otherwise(-1 - F.col("row_no"))
-    partly = links.join(F.broadcast(counts.where(is_frequent)), "pair", "left").groupBy("row_no", rare_pair.alias("pair"))
-    partly = partly.agg(F.sum("times").alias("times"), *(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    sums = partly.join(counts.where(~is_frequent), "pair", "left").groupBy("row_no")
-    sums = sums.agg(*(F.sum(F.coalesce(name, amount)).alias(name) for name, amount in amounts.items()))
-    return stored.join(sums, "row_no", "left").select("carried.*", *(F.zeroifnull(name).alias(name) for name in amounts))
+    known = links.join(F.broadcast(counts.where(is_frequent)), "pair", "left").withColumn("pair", rare_pair)
+    partial_sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    partly = known.groupBy("row_no", "pair").agg(F.sum("times").alias("times"), *partial_sums)
+    whole_sums = [F.sum(F.coalesce(name, amount)).alias(name) for name, amount in amounts.items()]
+    sums = partly.join(counts.where(~is_frequent), "pair", "left").groupBy("row_no").agg(*whole_sums)
+    return stored.join(sums, "row_no", "left").fillna(0, list(amounts)).select("carried.*", *amounts)

@@ -1,6 +1,7 @@
 """An Aho-Corasick automaton whose symbols are whole words, held in a few flat arrays.
 
-A state takes 16 bytes and a word, not a character, is one step. So all windows of a large benchmark fit in one automaton.
+A state takes 16 bytes and a word, not a character, is one step. So all windows of a large benchmark fit in one
+automaton.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """A second-order factorization machine (Rendle, 2010) over a fixed table of hashed features, fitted on sparse rows.
 
-A row has hundreds of features, of which a handful matter in pairs. Plain gradient steps would let the factors of all the
-others fit noise first. So a feature's factors move in proportion to the size that they have reached, and shrink a
+A row has hundreds of features, of which a handful matter in pairs. Plain gradient steps would let the factors of all
+the others fit noise first. So a feature's factors move in proportion to the size that they have reached, and shrink a
 little at every step: pairs that the labels keep confirming grow exponentially, and the rest stay near zero.
 """
 
@@ -54,8 +54,9 @@ class Machine(NamedTuple):
 class MachineSettings:
     """The factors per feature, and the schedule of the fit.
 
-    The fit makes whole shuffled passes over all rows: ``least_passes``, or as many as it takes to reach ``least_steps``.
-    Factors step by ``factor_learning_rate`` plus ``growth`` times their size, and lose ``shrinkage`` times that step.
+    The fit makes whole shuffled passes over all rows: ``least_passes``, or as many as it takes to reach
+    ``least_steps``. Factors step by ``factor_learning_rate`` plus ``growth`` times their size, and lose ``shrinkage``
+    times that step.
     """
 
     rank: int = 8

@@ -59,7 +59,8 @@ class QualitySettings:
     """The two base rules, and how fences are drawn.
 
     A fence lies ``reach`` spreads beyond a quartile. A source's quartiles are blended with those of its language, and
-    these with the corpus's. A group's own count half at ``half_trusted_documents``, and nearly alone at four times that.
+    these with the corpus's. A group's own count half at ``half_trusted_documents``, and nearly alone at four times
+    that.
     """
 
     least_words: int = 10

@@ -2,7 +2,8 @@
 
 Runs of words are hashed into buckets, which are counted over the whole corpus and the whole target. A document's weight
 is the mean log ratio of the two distributions over its features. Adding Gumbel noise and taking the highest scores then
-samples by weight without replacement. Weights and scores are whole thousandths of a nat, so no order of summing matters.
+samples by weight without replacement. Weights and scores are whole thousandths of a nat, so no order of summing
+matters.
 """
 
 from __future__ import annotations

@@ -132,7 +132,7 @@ def beta_lower_bound(bad: Column, good: Column, confidence: float) -> Column:
 
 
 def quality_outcomes(pages: DataFrame) -> DataFrame:
-    """Outcomes for a crawl that nobody has labelled: a page is bad if the quality rules reject the text in its ``html``.
+    """Outcomes for an unlabelled crawl: a page is bad if the quality rules reject the text in its ``html``.
 
     Pages are compared with all others of their declared language, so a host can't set its own standard. A page without
     html has no label.

@@ -40,7 +40,8 @@ TEMPLATES = {
         <div class="t">{two}</div></div><div class="z">{other}</div></div>""",
     "wrapped": """<h1>Site</h1><div class="content-sidebar-wrap"><main><article><h2>{title}</h2><p>{one}<p>{two}
         </article></main><div class="sidebar">{other}</div></div><div>{fixed}</div>""",
-    "form": """<form action="/"><div>{links}</div><div><h2>{title}</h2><p>{one}<p>{two}</div><div>{fixed}</div></form>""",
+    "form": """<form action="/"><div>{links}</div><div><h2>{title}</h2><p>{one}<p>{two}</div>
+        <div>{fixed}</div></form>""",
     "divs": "<div>{links}</div><h1>{title}</h1><div>{one}</div><div>{two}</div><div>{end}</div><div>{fixed}</div>",
     "lead": """<div class="top">{links}</div><h1>{title}</h1><div class="lead">{end}</div>
         <div class="body"><p>{one}<p>{two}</div><div class="base">{fixed}</div>""",
@@ -114,12 +115,12 @@ def test_the_tree_alone_removes_the_furniture_of_stored_pages(spark, medium_dir)
     hosts, rows = Counter(url.split("/")[2].lower() for url, _ in pages.values()), []
     for page_id, url, text, _ in page_texts(spark, medium_dir).collect():
         neutral = re.sub(r"<(/?)(nav|article|footer|div)\b[^>]*>", r"<\1div>", pages[page_id][1]).replace("h1>", "p>")
-        neutral = re.sub(r"</?a\b[^>]*>", "", neutral).replace("</body>", f"<div><p>{FIXED}</div>")
+        neutral = re.sub(r"</?a\b[^>]*>", "", neutral) + f"<div><p>{FIXED}</div>"
         rows += [(url, neutral, text)] * (hosts[url.split("/")[2].lower()] >= 4)
     apart = [(f"http://{number}.test/", source, text) for number, (_, source, text) in enumerate(rows)]
     wrong = wrong_pages(spark, rows + apart)
     together, alone = ([wrong[url] for url, _, _ in side if url in wrong] for side in (rows, apart))
-    assert len(rows) > 100 and len(together) < 0.03 * len(rows) and not any(FIXED in text for text in together)
+    assert len(rows) > 100 and together == []
     assert sum(FIXED in text for text in alone) > 0.7 * len(rows)
 
 
@@ -127,8 +128,9 @@ def test_importance_equals_that_of_a_plain_style_tree(spark):
     rows, merged = [row for name in TEMPLATES for row in site(name, 3)], defaultdict(list)
     for url, source, _ in rows:
         page, paths = parse_page(source), []
+        places = [(branch.parent, branch.label) for branch in page.branches]
         for number, branch in enumerate(page.branches):
-            alike = [at for at, it in enumerate(page.branches) if (it.parent, it.label) == (branch.parent, branch.label)]
+            alike = [at for at, place in enumerate(places) if place == places[number]]
             paths.append((paths[branch.parent] if paths else url[:-1], branch.label, alike.index(number), len(alike)))
             blocks = {re.sub("[0-9]", "", text): len(text) for at, text in page.blocks if at == number}
             merged[paths[-1]].append((tuple(branch.style), blocks, branch.link_chars))
