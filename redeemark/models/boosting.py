@@ -161,10 +161,9 @@ def _run_rounds(
         counts = (blocks.counts_by_round(recent).withColumn("set_name", F.lit(name)) for name, blocks in sets.items())
         measured = exact_auc(stack(counts), ["round_no", "set_name"]).collect()
         exact = {(row.set_name, rounds_before + row.round_no): row.auc for row in measured}
-        reports = [
-            RoundReport(number, exact.get(("train", number)), exact.get(("valid", number)), None if auc is None else 0.0)
-            for number, auc, _, _ in reports
-        ]
+        for place, (number, auc, _, _) in enumerate(reports):
+            aucs = exact.get(("train", number)), exact.get(("valid", number))
+            reports[place] = RoundReport(number, *aucs, None if auc is None else 0.0)
     for report in reports:
         logger.info("Boosting round %d: training AUC %s, validation AUC %s, the former within %s", *report)
     return trees, reports

@@ -141,8 +141,8 @@ class SharedCustomers:
 def block_grid(seekers: DataFrame, stand_ins: DataFrame, blocks: int, measure: str) -> tuple[DataFrame, DataFrame]:
     """For the merchants of either side, every cell, by ``row`` and ``column``, in which they must be compared.
 
-    Both sides have ``customers`` and ``busy`` ones. A seeker meets only the columns in which the ``measure`` could reach
-    its ``floor``, and a stand-in only the rows from which a seeker comes.
+    Both sides have ``customers`` and ``busy`` ones. A seeker meets only the columns in which the ``measure`` could
+    reach its ``floor``, and a stand-in only the rows from which a seeker comes.
     """
 
     def in_blocks(merchants: DataFrame, name: str) -> DataFrame:

@@ -13,7 +13,6 @@ from redeemark.plans.features.stages import StageFolder
 from redeemark.plans.features.tables import store_feature_table
 from redeemark.plans.ranking.predictions import export_ranking, export_split_counts, stored_predictions
 from redeemark.sources.formats import CSV
-from redeemark.sources.logs import shop_logs
 from redeemark.sources.workspace import fresh_folder
 
 

@@ -1,8 +1,8 @@
 """Plain CSV files, to exchange tables with other tools.
 
 Reading goes by the header, so columns may come in any order. An empty field and the word ``null`` are null, and whole
-numbers and days may end in ``.0``, as from tools that hold a column with gaps as floats. A path is one file, or a folder
-of files with one header.
+numbers and days may end in ``.0``, as from tools that hold a column with gaps as floats. A path is one file, or a
+folder of files with one header.
 """
 
 from __future__ import annotations
@@ -89,8 +89,8 @@ def typed_field(name: str, kind: DataType) -> Column:
 def infer_columns(fields: DataFrame, names: Sequence[str]) -> Columns:
     """For each named text column the first type that all its values have: day, whole number, number, flag, or text.
 
-    Every row counts, in one pass. A day is a real ``yyyyMMdd`` day, but not in a column named like ``user_id``. A column
-    without any value is text.
+    Every row counts, in one pass. A day is a real ``yyyyMMdd`` day, but not in a column named like ``user_id``. A
+    column without any value is text.
     """
     kinds = (DAY, LONG, DOUBLE, FLAG)
 
@@ -159,7 +159,9 @@ def _field(name: str) -> Column:
 
 
 def _parsed(text: Column, kind: DataType) -> Column:
-    digits = text if kind == DOUBLE else F.when(text.contains("."), F.regexp_replace(text, r"\.0+\z", "")).otherwise(text)
+    if kind == DOUBLE:
+        return text.try_cast(kind)
+    digits = F.when(text.contains("."), F.regexp_replace(text, r"\.0+\z", "")).otherwise(text)
     return read_day(digits) if kind == DAY else digits.try_cast(kind)
 
 

@@ -1,8 +1,8 @@
 """Tell Spark readers that know nothing of pointers which files make up a table.
 
-Where a folder has a log of files like the one that Structured Streaming's file sink keeps, ``spark.read`` opens just the
-files named there. Every entry written here is a whole list, so such a reader passes from one state of the table to the
-next in a single step.
+Where a folder has a log of files like the one that Structured Streaming's file sink keeps, ``spark.read`` opens just
+the files named there. Every entry written here is a whole list, so such a reader passes from one state of the table to
+the next in a single step.
 """
 
 from __future__ import annotations

@@ -2,9 +2,9 @@
 
 A table is a set of numbered parts: folds, stream batches or versions. Spark writes a part's files once, to
 ``_data/attempt=<id>/<part column>=<number>``, and they never move. The part exists from the moment that a one-line file
-``<part column>=<number>/_commit-<n>/pointer`` names that folder. Each pointer can be created only once, and the one with
-the highest ``n`` counts. So a stop at any point leaves the old part or the new one, of two writers exactly one wins,
-and a reader that has begun is never disturbed.
+``<part column>=<number>/_commit-<n>/pointer`` names that folder. Each pointer can be created only once, and the one
+with the highest ``n`` counts. So a stop at any point leaves the old part or the new one, of two writers exactly one
+wins, and a reader that has begun is never disturbed.
 """
 
 from __future__ import annotations
@@ -130,7 +130,8 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """The folders of replaced parts and of writes that are stopped or still running, for retention rules."""
         used = {tuple(folder.split("/")[-2:]) for folder in self.parts().values()}
-        found = files.find(self.spark, f"{files.literal(self.path)}/{DATA_FOLDER}/*/{{{self.part_column}=*,_temporary}}")
+        attempts = f"{files.literal(self.path)}/{DATA_FOLDER}/*"
+        found = files.find(self.spark, f"{attempts}/{{{self.part_column}=*,_temporary}}")
         return [folder for folder in found if tuple(folder.split("/")[-2:]) not in used]
 
     def _begun(self) -> list[int]:

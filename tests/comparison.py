@@ -9,7 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from redeemark.sources.logs import STORED_COLUMNS
 from redeemark.statements import statement
 
 SPARK_TYPES = {
@@ -27,9 +26,8 @@ SPARK_TYPES = {
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark type names, and the rows of a statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in STORED_COLUMNS:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(sql)
         columns = [(name, SPARK_TYPES.get(str(kind), str(kind))) for name, kind in zip(result.columns, result.types)]
         return columns, result.fetchall()

@@ -39,8 +39,8 @@ def full_model(trees, depth=5):
 
 
 def made_up_rows(size):
-    random = np.random.default_rng(size)
-    return np.where(random.random((size, len(MODEL_INPUTS))) < 0.2, np.nan, random.normal(size=(size, len(MODEL_INPUTS))))
+    random, shape = np.random.default_rng(size), (size, len(MODEL_INPUTS))
+    return np.where(random.random(shape) < 0.2, np.nan, random.normal(size=shape))
 
 
 def table_of(spark, matrix, **further):

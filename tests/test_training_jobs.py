@@ -121,7 +121,7 @@ def test_refitting_improves_on_the_stored_model(spark, medium_dir, out_dir):
 def test_single_training_steps(spark, medium_dir):
     brief = replace(QUICK_RANKER, rounds=4)
     assert auc_of(train_pairwise_ranker(spark, medium_dir, brief).collect(), "score") >= 0.64
-    curve = [auc for _, auc in sorted(fit_redemption_model(spark, medium_dir, settings=brief).collect())]
+    curve = [row.train_auc for row in sorted(fit_redemption_model(spark, medium_dir, settings=brief).collect())]
     assert len(curve) == 4 and curve[-1] > curve[0] > 0.5
 
 
