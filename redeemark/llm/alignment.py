@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from redeemark.llm.batches import byte_buffer, bytes_of, changes
+from redeemark.llm.batches import broadcast, byte_buffer, bytes_of, changes
 from redeemark.llm.tables import carried, stage
 from redeemark.llm.token_windows import Aligner
 from redeemark.llm.vocabularies import TokenizerFile, Vocabulary
@@ -40,7 +40,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, remembered_windows:
     one row and needs about 60 times its size in memory. ``remembered_windows`` doesn't change the result.
     """
     # A broadcast value lives as long as the worker serves this job, so the aligner's memory outlasts a task.
-    shared = docs.sparkSession.sparkContext.broadcast({"files": list(map(TokenizerFile.read, (a_file, b_file)))})
+    shared = broadcast(docs.sparkSession, {"files": list(map(TokenizerFile.read, (a_file, b_file)))})
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

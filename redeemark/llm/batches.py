@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 import unicodedata
 import uuid
@@ -10,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -50,6 +52,16 @@ def with_computed(rows: DataFrame, fields: str, compute: Callable[..., Iterable[
     return added.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value together with its classes. Spark alone would need a copy of this package on every executor."""
+
+    class WithClasses:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithClasses())
+
+
 def byte_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes behind a binary array without nulls, uncopied, and the offsets at which its values start and end."""
     texts = texts.cast(pa.large_binary())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redeemark.llm.automaton import UNKNOWN, Automaton
-from redeemark.llm.batches import bytes_of, changes, offsets_of, ranges, with_computed
+from redeemark.llm.batches import broadcast, bytes_of, changes, offsets_of, ranges, with_computed
 from redeemark.llm.tables import carried
 from redeemark.llm.words import LOWER_ALPHANUMERIC, WordBlock, Words, word_blocks
 
@@ -59,7 +59,7 @@ def with_benchmark_hits(
 
     A benchmark whose automaton, words and ids together need more than ``index_bytes`` is refused.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_index(items, item_columns, window_words, index_bytes))
+    shared = broadcast(docs.sparkSession, _index(items, item_columns, window_words, index_bytes))
 
     def scan(texts: pa.Array) -> Iterator[tuple]:
         index, n_words, found = shared.value, np.zeros(len(texts), np.int64), defaultdict(list)

@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from redeemark.llm.batches import broadcast
 from redeemark.llm.words import MULTIPLIER
 
 # Bounds what is broadcast for each length of prefix. Groups are made larger if there could be more.
@@ -44,7 +45,7 @@ def plan_prefixes(rows: DataFrame, read: SuffixReader, suffixes: int, group_size
         if not len(crowded):
             break
         level = Crowded(length, *(column.to_numpy() for column in crowded.columns))
-        plan.append(rows.sparkSession.sparkContext.broadcast(level))
+        plan.append(broadcast(rows.sparkSession, level))
     return plan
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redeemark.llm.batches import GAP, bytes_of, changes, with_computed, word_codes
+from redeemark.llm.batches import GAP, broadcast, bytes_of, changes, with_computed, word_codes
 from redeemark.llm.factorization import SLOT_BITS, Machine, MachineSettings, fit_machine
 from redeemark.llm.tables import carried, first_per_key, stage
 from redeemark.operators.joins import lookup, stack
@@ -70,7 +70,7 @@ def score_toxicity(docs: DataFrame, model: Machine) -> DataFrame:
     Null and empty texts score like any text without a known term, and a very long one is read in pieces. Every row is
     kept, no rows give none, and columns with these two names are replaced. The table's size bounds the broadcast model.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> Iterator[tuple]:
         places = shared.value.places()

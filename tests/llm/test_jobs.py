@@ -1,5 +1,9 @@
 """What all jobs have in common."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from redeemark.llm import jobs
@@ -34,3 +38,17 @@ def test_every_odd_row_gets_a_result(spark, odd_corpus, job):
     expected_ids = [row[0] for row in stored_rows(odd_corpus, ONE_ROW_EACH[job])]
     assert sorted((row[0] for row in rows), key=str) == sorted(expected_ids, key=str)
     assert all(value is not None for row in rows for value in row[1:])
+
+
+def test_executors_need_no_copy_of_the_package(small_dir, tmp_path):
+    script = f"""
+import sys
+sys.path.append({str(Path(jobs.__file__).parents[2])!r})
+from redeemark.llm import jobs, substrings, tables
+from redeemark.session import build_session, single_machine_settings
+spark = build_session(settings=single_machine_settings(2, "2g"))
+for job in (jobs.document_toxicity, jobs.benchmark_overlap, jobs.token_alignments):
+    assert job(spark, {small_dir!r}).collect()
+assert substrings.with_repeated_words(tables.corpus_table(spark, {small_dir!r}, "documents"), 20, 100).collect()
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=600)
