@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from typing import Any
 
 from redeemark.catalog import Job, jobs
@@ -45,7 +46,7 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments for ``job``. Training runs the production schedule unless the options change it."""
     parameters = inspect.signature(job).parameters
     keywords = _given(out_dir=options.out, model_dir=options.model, file_format=_FORMATS.get(options.format))
-    keywords |= _given(single_file=options.single_file)
+    keywords |= _given(single_file=options.single_file, stock=options.stock, day=options.day)
     schedule = _given(rounds=options.rounds, learning_rate=options.learning_rate, patience=options.patience)
     schedule |= _given(exact_training_auc=options.exact_auc)
     if "settings" in parameters:
@@ -80,6 +81,8 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--patience", type=int, help="boosting rounds without gain before training stops")
     parser.add_argument("--exact-auc", action="store_true", default=None, help="rank all training scores every round")
     parser.add_argument("--single-file", action="store_true", default=None, help="write the ranking as one CSV file")
+    parser.add_argument("--stock", help="a CSV file of merchant_id, discount_rate and stock: the coupons to send")
+    parser.add_argument("--day", type=date.fromisoformat, help="the day on which offers are sent, like 2016-08-01")
     parser.add_argument("--save", help="also store the returned rows as a Parquet table here")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     return parser

@@ -11,7 +11,7 @@ from tests.tables import csv_lines
 
 def options(**given):
     names = ["out", "model", "format", "rounds", "learning_rate", "patience", "exact_auc", "single_file"]
-    return Namespace(**dict.fromkeys(names) | given)
+    return Namespace(**dict.fromkeys([*names, "stock", "day"]) | given)
 
 
 def test_training_defaults_to_the_production_schedule():
