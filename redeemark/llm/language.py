@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redeemark.llm.batches import GAP, bytes_of, text_of, with_computed, word_codes
+from redeemark.llm.batches import GAP, bytes_of, changes, text_of, with_computed, word_codes
 
 UNDETERMINED = "und"
 
@@ -27,6 +27,9 @@ _LETTERS_AND_MARKS = "LM"
 _LETTER = r"\p{L}"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+# So many of the model's cells are gathered for one product, which keeps them in the processor's cache.
+_CELLS_PER_PRODUCT = 1 << 15
+
 
 @dataclass(frozen=True)
 class NGrams:
@@ -90,7 +93,8 @@ def fit_languages(docs: DataFrame, ngrams: NGrams = NGrams(), smoothing: float =
             yield pa.record_batch({"cell": place * ngrams.buckets + seen, "count": totals[seen]})
 
     partial_counts = labelled.mapInArrow(count_ngrams, "cell long, count long")
-    cells = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    by_cell = partial_counts.groupBy(F.col("cell").cast("int").alias("cell"))
+    cells = by_cell.agg(F.sum("count").cast("float").alias("count")).toArrow()
     counts = np.full((len(languages), ngrams.buckets), smoothing, np.float32)
     counts.ravel()[cells["cell"].to_numpy()] += cells["count"].to_numpy()
     counts /= counts.sum(axis=1, keepdims=True, dtype=np.float64)
@@ -105,8 +109,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     to the language that sorts first. Every row is kept, and columns with these two names are replaced.
     """
     ngrams, languages, log_priors = model.ngrams, model.languages, model.log_priors
-    # The added column of zeros is the weight of positions at which no n-gram starts.
-    matrix = docs.sparkSession.sparkContext.broadcast(np.pad(model.log_likelihoods, ((0, 0), (0, 1))))
+    matrix = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(model.log_likelihoods.T))
 
     def predict(texts: pa.Array, has_letter: pa.Array) -> Iterator[tuple]:
         joint = log_priors + _log_likelihoods(texts, ngrams, matrix.value)
@@ -122,11 +125,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _log_likelihoods(texts: pa.Array, ngrams: NGrams, matrix: np.ndarray) -> np.ndarray:
-    """The sparse matrix of n-grams by text times the model; buckets are its columns and starts delimit its rows."""
-    totals = np.zeros((len(texts), len(matrix)))
+    """The sparse counts by text and bucket times the model, whose ``matrix`` has a row of all languages per bucket."""
+    totals = np.zeros((len(texts), matrix.shape[1]))
+    step = 1 + _CELLS_PER_PRODUCT // max(matrix.shape[1], 1)
     for rows, starts, codes in word_codes(texts, _LETTERS_AND_MARKS):
-        buckets = ngrams.hashed(codes)
-        for place, weights in enumerate(matrix):
-            by_position = weights.take(buckets).sum(axis=0)
-            np.add.at(totals[:, place], rows, np.add.reduceat(by_position, starts, dtype=np.float64))
+        bounds, buckets, counts = _sparse_counts(ngrams, starts, codes)
+        for row, first, last in zip(rows.tolist(), bounds, bounds[1:]):
+            for start in range(first, last, step):
+                part = slice(start, min(start + step, last))
+                totals[row] += counts[part] @ matrix.take(buckets[part], axis=0).astype(np.float64)
     return totals
+
+
+def _sparse_counts(ngrams: NGrams, starts: np.ndarray, codes: np.ndarray) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """The distinct buckets of the pieces that begin at ``starts``, in compressed rows: bounds, buckets and counts."""
+    # Each piece has a range of keys of its own, with one more bit for the positions at which no n-gram starts.
+    limits = np.arange(len(starts) + 1) << (ngrams.bits + 1)
+    limits = limits.astype(np.uint32 if limits[-1] < 1 << 32 else np.uint64)
+    keys = (ngrams.hashed(codes).astype(limits.dtype) + limits[:-1].repeat(np.diff(starts, append=len(codes)))).ravel()
+    keys.sort()
+    firsts = np.flatnonzero(changes(keys))
+    distinct, counts = keys[firsts], np.diff(firsts, append=len(keys))
+    used = (distinct & ngrams.buckets) == 0
+    distinct, counts = distinct[used], counts[used].astype(np.float64)
+    return distinct.searchsorted(limits).tolist(), (distinct & (ngrams.buckets - 1)).astype(np.intp), counts

@@ -1,10 +1,11 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from redeemark.llm.jobs import document_languages
-from redeemark.llm.language import NGrams, fit_languages, identify_languages
+from redeemark.llm.language import LanguageModel, NGrams, fit_languages, identify_languages
 from tests.llm.corpora import assert_clashes_kept, prose, stored_rows, table, with_clashes
 
 COLUMNS = "text string, lang string"
@@ -37,6 +38,17 @@ def test_scores_are_the_posteriors_of_plain_naive_bayes(spark):
     assert predictions(spark, model, ["AB, ca!"]) == [("x", pytest.approx(joint[0] / sum(joint), rel=1e-4))]
 
 
+def test_many_languages_are_scored_as_by_a_plain_sum_over_every_ngram(spark):
+    ngrams, languages = NGrams(bits=12), tuple(f"l{number:03}" for number in range(176))
+    weights = np.random.default_rng(0).normal(-8, 0.002, (len(languages), ngrams.buckets)).astype(np.float32)
+    texts, expected = [*(prose(seed, 1 + 9 * seed) for seed in range(20)), prose(20, 25_000)], []
+    for text in texts:
+        buckets = ngrams.hashed(np.array([0 if letter == " " else ord(letter) for letter in f" {text} "], np.uint32))
+        joint = np.array([row[buckets[buckets < ngrams.buckets]].sum(dtype=np.float64) for row in weights])
+        expected.append((languages[joint.argmax()], pytest.approx(1 / np.exp(joint - joint.max()).sum())))
+    assert predictions(spark, LanguageModel(ngrams, languages, np.zeros(len(languages)), weights), texts) == expected
+
+
 def test_odd_texts_and_the_whole_of_a_long_one(spark):
     training = [(prose(1, 200, "abc"), "x"), (prose(2, 200, "中文字"), "y"), (None, "z"), ("123", "z"), ("abc", None)]
     model = fit_languages(table(spark, COLUMNS, training))
