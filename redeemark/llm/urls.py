@@ -68,14 +68,19 @@ def judge_urls(
     are judged alike, no pages give no rows, and columns named like the results are replaced.
     """
     located = pages.select(carried(pages, *_RESULTS), url_host("url").alias("host"), url_path("url").alias("path"))
-    hosts = host_reputation(located, outcomes, settings, suffixes)
+    rules = rules.dropna(subset=["host", "verdict"])
+    rules = rules.select(_lowered(F.col("host")).alias("host"), text_of("path").alias("path"), "verdict")
+    deepest, longest = rules.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.length("path"))).first()
+    # URLs that agree as far as any rule looks are judged once.
+    located = located.withColumn("stem", F.substring("path", 1, longest or 0))
+    stems = stage(located.select("host", "stem").distinct())
+    reputed = lookup(stems, host_reputation(stems, outcomes, settings, suffixes), ["host"])
     # Stored, so that the join below has a plain shuffle on either side and Spark can split a hot host.
-    known = stage(lookup(hosts, _rules_by_host(hosts, rules), ["host"]))
-    judged = lookup(located, known, ["host"])
+    known = stage(lookup(reputed, _best_rules(stems, rules, deepest or 1), ["host", "stem"]))
+    judged = lookup(located, known, ["host", "stem"])
 
-    best = F.array_max(F.filter("rules", lambda rule: F.startswith("path", rule["path"])))
     by_reputation = F.when(F.col("bad_rate_bound") > settings.most_bad_rate, BLOCK).otherwise(ALLOW)
-    decisions = {"rule": F.concat(best["host"], best["path"]), "verdict": F.coalesce(best["verdict"], by_reputation)}
+    decisions = {"rule": F.concat("best.host", "best.path"), "verdict": F.coalesce("best.verdict", by_reputation)}
     return judged.withColumns(decisions).select("carried.*", *_RESULTS)
 
 
@@ -167,13 +172,17 @@ def _prior_strengths(levels: DataFrame) -> dict[str, float]:
     return {level: strength(value) for level, value in levels.agg(*correlations).first().asDict().items()}
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each host the ``rules`` of itself and its parents, found by a join so that the list may be of any length."""
-    rules = rules.dropna(subset=["host", "verdict"])
-    rules = rules.withColumns({"host": _lowered(F.col("host")), "path": text_of("path")})
-    deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+def _best_rules(stems: DataFrame, rules: DataFrame, deepest: int) -> DataFrame:
+    """The ``best`` rule of each ``host`` and ``stem`` that any fits. No rule's host has over ``deepest`` labels.
+
+    A stem is cut at each length that the rules of its host or a parent have, and every cut is looked up by equality.
+    So the work per stem doesn't grow with the number of rules, and those of one host are never gathered.
+    """
     precedence = [F.length(F.concat("host", "path")).alias("length"), F.length("host").alias("host_length"), "verdict"]
-    listed = rules.select(F.col("host").alias("parent"), F.struct(*precedence, "host", "path").alias("rule"))
+    listed = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
+    listed = listed.select("host", "path", F.struct(*precedence, "host", "path")).toDF("parent", "cut", "rule")
+    lengths = rules.select(F.col("host").alias("parent"), F.length("path").alias("length")).distinct()
     parents = F.array_distinct(F.array(*(F.substring_index("host", ".", -count) for count in range(1, deepest + 1))))
-    fitting = lookup(hosts.select("host", F.explode(parents).alias("parent")), listed, ["parent"], "inner")
-    return fitting.groupBy("host").agg(F.collect_set("rule").alias("rules"))
+    tried = lookup(stems.withColumn("parent", F.explode(parents)), lengths, ["parent"], "inner")
+    cuts = tried.where(F.col("length") <= F.length("stem")).withColumn("cut", F.left("stem", "length"))
+    return lookup(cuts, listed, ["cut", "parent"], "inner").groupBy("host", "stem").agg(F.max("rule").alias("best"))

@@ -136,6 +136,28 @@ def test_ties_between_rules_odd_rules_and_other_columns(spark):
     assert_clashes_kept(judged, "rules", "domain")
 
 
+def test_thousands_of_rules_on_one_host_equal_a_plain_search(spark):
+    draw, hosts = np.random.default_rng(1), ["big.test", "a.big.test", "test", "notbig.test"]
+
+    def path(shortest, longest):
+        return "/" + "".join(draw.choice(list("abé😀/"), draw.integers(shortest, longest)))
+
+    owners = draw.choice(hosts[:3], 3000, p=[0.8, 0.1, 0.1]).tolist()
+    rules = [(host, path(4, 9), str(draw.choice(["allow", "block"]))) for host in owners]
+    pages = [(hosts[place % 4], path(0, 12)) for place in range(400)]
+
+    def plain(host, path):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
+        return host, path, best and best[0] + best[1], best[2] if best else "allow"
+
+    urls = table(spark, "url string", [[f"http://{host}{path}"] for host, path in pages])
+    judged = judge_urls(urls, table(spark, RULES, rules), table(spark, OUTCOMES))
+    expected = [plain(*page) for page in pages]
+    assert_same_rows(judged.select("host", "path", "rule", "verdict"), expected)
+    assert 50 < sum(rule is not None for _, _, rule, _ in expected) < 350
+
+
 def test_pages_that_fail_the_quality_rules_are_bad_outcomes(spark):
     page = '<html lang="en"><script>if (a < b) $$("#|#")</script><p>{}</p>'.format
     pages = [(str(seed), page(prose(seed, 80))) for seed in range(20)]
