@@ -1,9 +1,9 @@
 """Quality rules whose thresholds adapt to each language and source. Only built-in Spark functions are used.
 
 Every document is measured once. Each signal is summarised per language and source in a mergeable quantile sketch
-(Karnin, Lang and Liberty, 2016), whose quartiles give fences in the manner of Tukey. The fences are joined back, and a
-document fails if a signal lies outside them. Unlike a cut at a fixed quantile, that rejects nothing from a clean
-source.
+(Karnin, Lang and Liberty, 2016). Its quartiles place fences in the manner of Tukey, and its tails and the group's usual
+length set their width, so no signal has a cutoff of its own. The fences are joined back, and a document fails if a
+signal lies outside them. Unlike a cut at a fixed quantile, that rejects nothing from a clean source.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from redeemark.operators.joins import lookup
 GROUP = ["lang", "source"]
 WINDOW_WORDS = 5
 
+# What is read from each sketch: the low tail, the three quartiles and the high tail.
+SHARES = [0.1, 0.25, 0.5, 0.75, 0.9]
+
 _WORD = r"[^\x20\x09-\x0D]+"
 _SKETCH_SIZE = 2048
 _COUNTS = (
@@ -32,11 +35,10 @@ _VERDICTS = ("base_failed", "failed_signals", "kept")
 
 
 class Signal(NamedTuple):
-    """The ratio of two counts. ``least_spread`` stands in for the quartiles' distance where most texts are alike."""
+    """The ratio of two counts, which fails when it is high."""
 
     part: str
     whole: str
-    least_spread: float
     fails_when_low: bool = False
 
     def value(self) -> Column:
@@ -45,12 +47,12 @@ class Signal(NamedTuple):
 
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", 0.5, fails_when_low=True),
-    "symbols_per_word": Signal("n_symbols", "n_words", 0.03),
-    "capital_share": Signal("n_capitals", "word_chars", 0.03),
-    "non_letter_share": Signal("n_non_letters", "word_chars", 0.03),
-    "repeated_line_share": Signal("n_dup_lines", "n_lines", 0.1),
-    "doubled_word_share": Signal("n_doubled_words", "n_words", 0.03),
+    "word_length": Signal("word_chars", "n_words", fails_when_low=True),
+    "symbols_per_word": Signal("n_symbols", "n_words"),
+    "capital_share": Signal("n_capitals", "word_chars"),
+    "non_letter_share": Signal("n_non_letters", "word_chars"),
+    "repeated_line_share": Signal("n_dup_lines", "n_lines"),
+    "doubled_word_share": Signal("n_doubled_words", "n_words"),
 }
 
 
@@ -58,7 +60,7 @@ SIGNALS = {
 class QualitySettings:
     """The two base rules, and how fences are drawn.
 
-    A fence lies ``reach`` spreads beyond a quartile. A source's quartiles are blended with those of its language, and
+    A fence lies ``reach`` spreads beyond a quartile. A source's quantiles are blended with those of its language, and
     these with the corpus's. A group's own count half at ``half_trusted_documents``, and nearly alone at four times
     that.
     """
@@ -85,7 +87,7 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()
     left_out = (*_COUNTS, *_VERDICTS) if keep_text else (*_COUNTS, *_VERDICTS, "text")
     measured = stage(docs.select(carried(docs, *left_out), *GROUP, F.inline(_counts(text_of("text")))))
     sketches = stage(signal_sketches(measured.where(~settings.base_failed())))
-    joined = lookup(measured, group_quartiles(sketches, settings.half_trusted_documents), GROUP)
+    joined = lookup(measured, group_quantiles(sketches, settings.half_trusted_documents), GROUP)
 
     outside = [F.when(_outside_fences(name, settings.reach), name) for name in SIGNALS]
     judged = joined.withColumns(
@@ -109,8 +111,8 @@ def signal_sketches(measured: DataFrame) -> DataFrame:
     return measured.groupBy(*GROUP).agg(F.count("*").alias("documents"), *sketches)
 
 
-def group_quartiles(sketches: DataFrame, half_trusted_documents: int) -> DataFrame:
-    """The ``quartiles`` that judge each language and source. Sketches of several deliveries may be given together."""
+def group_quantiles(sketches: DataFrame, half_trusted_documents: int) -> DataFrame:
+    """The ``quantiles`` that judge each language and source. Sketches of several deliveries may be given together."""
     names = ["n_words", *SIGNALS]
 
     def merged(*keys: str | Column) -> DataFrame:
@@ -119,8 +121,8 @@ def group_quartiles(sketches: DataFrame, half_trusted_documents: int) -> DataFra
                 F.kll_merge_agg_double(name, _SKETCH_SIZE).alias(name) for name in names
             )
         )
-        quartiles = [F.kll_sketch_get_quantile_double(name, F.lit([0.25, 0.5, 0.75])).alias(name) for name in names]
-        return summed.withColumn("quartiles", F.struct(*quartiles))
+        quantiles = [F.kll_sketch_get_quantile_double(name, F.lit(SHARES)).alias(name) for name in names]
+        return summed.withColumn("quantiles", F.struct(*quantiles))
 
     def blended(wider: Column) -> Column:
         trust = 1 / (1 + (half_trusted_documents / F.col("documents")) ** 2)
@@ -128,19 +130,24 @@ def group_quartiles(sketches: DataFrame, half_trusted_documents: int) -> DataFra
         def mixed(own: Column, other: Column) -> Column:
             return other + trust * (own - other)
 
-        return F.struct(*(F.zip_with(F.col("quartiles")[name], wider[name], mixed).alias(name) for name in names))
+        return F.struct(*(F.zip_with(F.col("quantiles")[name], wider[name], mixed).alias(name) for name in names))
 
-    languages = merged("lang").withColumn("of_corpus", merged(F.lit("corpus")).select("quartiles").scalar())
+    languages = merged("lang").withColumn("of_corpus", merged(F.lit("corpus")).select("quantiles").scalar())
     by_language = languages.select("lang", blended(F.col("of_corpus")).alias("of_language"))
     by_source = lookup(merged(*GROUP), by_language, ["lang"])
-    return by_source.select(*GROUP, blended(F.col("of_language")).alias("quartiles"))
+    return by_source.select(*GROUP, blended(F.col("of_language")).alias("quantiles"))
 
 
 def _outside_fences(name: str, reach: float) -> Column:
-    signal, lower, upper = SIGNALS[name], F.col("quartiles")[name][0], F.col("quartiles")[name][2]
+    signal, usual_words = SIGNALS[name], F.col("quantiles.n_words")[SHARES.index(0.5)]
+    low_tail, lower, _, upper, high_tail = (F.col("quantiles")[name][place] for place in range(len(SHARES)))
+    # Junk stretches the tail that it lies in, so the spread reaches from a quartile to whichever tail is nearer.
+    spread = F.least(upper - low_tail, high_tail - lower)
     # A ratio over few words scatters more, so the fences widen for texts shorter than their group's median.
-    scatter = F.sqrt(F.greatest(F.col("quartiles.n_words")[1] / F.greatest("n_words", F.lit(1)), F.lit(1.0)))
-    margin = reach * scatter * F.greatest(upper - lower, F.lit(signal.least_spread))
+    scatter = F.sqrt(F.greatest(usual_words / F.greatest("n_words", F.lit(1)), F.lit(1.0)))
+    # Where a group's texts are all alike, chance remains: the largest standard error of a share of so many trials.
+    chance = 0.5 / F.sqrt(F.greatest(F.least(signal.whole, "n_words", usual_words), F.lit(1)))
+    margin = reach * F.greatest(scatter * spread, chance)
     too_high = signal.value() > upper + margin
     return too_high | (signal.value() < lower - margin) if signal.fails_when_low else too_high
 

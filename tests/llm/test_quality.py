@@ -2,7 +2,7 @@ import duckdb
 import numpy as np
 
 from redeemark.llm.jobs import document_quality
-from redeemark.llm.quality import SIGNALS, QualitySettings, drop_low_quality, judge_quality
+from redeemark.llm.quality import SHARES, SIGNALS, QualitySettings, drop_low_quality, judge_quality
 from redeemark.statements import statement
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import assert_clashes_kept, prose, stored_rows, table, with_clashes
@@ -41,27 +41,41 @@ def test_fences_follow_the_source_and_fall_back_to_the_language(spark):
     assert all("symbols_per_word" in row.failed_signals for row in rejected)
 
 
-def test_verdicts_equal_those_of_plainly_blended_quartiles(spark, medium_dir):
+def test_verdicts_equal_those_of_plainly_blended_quantiles(spark, medium_dir):
     rows = judge_quality(table(spark, "documents", stored_rows(medium_dir, "documents"))).toPandas()
     rows = rows[~rows.base_failed]
     ratios = {name: rows[signal.part] / rows[signal.whole] for name, signal in SIGNALS.items()}
 
-    def quartiles(values, group):
-        blended, language = np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf"), rows.lang == group[0]
+    def quantiles(values, group):
+        blended, language = np.quantile(values, SHARES, method="inverted_cdf"), rows.lang == group[0]
         for members in (language, language & (rows.source == group[1])):
-            own = np.quantile(values[members], [0.25, 0.5, 0.75], method="inverted_cdf")
+            own = np.quantile(values[members], SHARES, method="inverted_cdf")
             blended = blended + (own - blended) * members.sum() ** 2 / (members.sum() ** 2 + 15**2)
         return blended
 
     for group, members in rows.groupby(["lang", "source"]):
-        scatter, kept = np.sqrt(np.maximum(quartiles(rows.n_words, group)[1] / members.n_words, 1)), True
+        usual_words = quantiles(rows.n_words, group)[2]
+        scatter, kept = np.sqrt(np.maximum(usual_words / members.n_words, 1)), True
         for name, signal in SIGNALS.items():
-            lower, _, upper = quartiles((ratios[name] + 1e-12).round(2), group)
-            margin, values = 3 * scatter * max(upper - lower, signal.least_spread), ratios[name][members.index]
+            low_tail, lower, _, upper, high_tail = quantiles((ratios[name] + 1e-12).round(2), group)
+            trials = np.minimum(members[signal.whole], members.n_words).clip(upper=usual_words)
+            margin = 3 * np.maximum(scatter * min(upper - low_tail, high_tail - lower), 0.5 / np.sqrt(trials))
+            values = ratios[name][members.index]
             kept &= (values <= upper + margin) & ((values >= lower - margin) | (not signal.fails_when_low))
         assert (members.kept == kept).all()
 
 
+def test_fences_are_as_wide_as_their_source_varies(spark):
+    def text(letters):
+        return " ".join(word.ljust(letters, "z") for word in prose(letters, 60).split())
+
+    docs = [(number, text(12), "en", "uniform") for number in range(200)]
+    docs += [(200 + number, text(10 + number % 5), "en", "varied") for number in range(200)]
+    docs += [(1000, text(13), "en", "uniform"), (1001, text(21), "en", "varied"), (1002, text(23), "en", "varied")]
+    rejected = judge_quality(table(spark, COLUMNS, docs)).where("NOT kept")
+    assert_same_rows(rejected.select("doc_id", "failed_signals"), [(1000, ["word_length"]), (1002, ["word_length"])])
+
+
 def test_a_value_exactly_on_a_fence_passes(spark):
     docs = table(spark, COLUMNS, [(1, "a b c d e f g h i j", "en", "a")] * 4 + [(2, "a b c d e f g h i jj", "en", "a")])
     judged = judge_quality(docs, QualitySettings(reach=0.0))
@@ -70,7 +84,7 @@ def test_a_value_exactly_on_a_fence_passes(spark):
 
 def test_equal_rows_and_other_columns_stay(spark):
     rows = [(1, prose(1, 10), "en", "a")] * 3 + [(2, prose(2, 9), "de", "b"), (3, None, None, None)]
-    docs = with_clashes(table(spark, COLUMNS, rows), "kept", "n_words", "quartiles")
+    docs = with_clashes(table(spark, COLUMNS, rows), "kept", "n_words", "quantiles")
     result = drop_low_quality(docs)
     assert result.columns == docs.columns and [row.doc_id for row in result.collect()] == [1, 1, 1]
-    assert_clashes_kept(result, "kept", "n_words", "quartiles")
+    assert_clashes_kept(result, "kept", "n_words", "quantiles")
