@@ -21,7 +21,8 @@ from redeemark.functions.fields import matches, read_day, read_text
 from redeemark.schemas import DAY, DOUBLE, FLAG, LONG, TEXT, Columns, columns_of, struct_of
 from redeemark.sources import files
 from redeemark.sources.concatenation import concatenate
-from redeemark.sources.formats import CSV, FileFormat
+from redeemark.sources.csv_records import has_broken_records, read_records
+from redeemark.sources.formats import CSV, HEADERLESS_CSV, FileFormat
 from redeemark.sources.literals import literal_table
 from redeemark.sources.workspace import materialize
 
@@ -60,23 +61,25 @@ def columns_by_header(spark: SparkSession, path: str, columns: Columns) -> Colum
 def read_fields(spark: SparkSession, paths: Collection[str], header: Sequence[str]) -> DataFrame:
     """The text fields of files with this header and one line end. Another header or a malformed line stops the job.
 
-    A large file is split among many tasks. That is impossible if a quoted field holds a line break, so the files are
-    first searched for a line with an odd number of quotes.
+    Many tasks read a large file. The files are first searched for a quoted field that holds a line break, since it
+    then takes a shuffle of the lines to find the records. Either way ``_metadata.file_path`` names a row's file.
     """
     if len({name.lower() for name in header}) < len(header):
         raise ValueError(f"The header of {min(paths)} has a name twice.")
-    if UNNAMED in header:
-        # Spark's own check of headers can't match an empty name.
+    patterns, schema = list(map(files.literal, paths)), struct_of(dict.fromkeys(header, TEXT))
+    broken = has_broken_records(spark, patterns)
+    if broken or UNNAMED in header:
+        # Spark's own check of headers sees no rejoined records, and can't match an empty name.
         for file in (file for path in paths for file in files.data_files(spark, path)):
             if csv_header(spark, file.path) not in ([], list(header)):
                 raise ValueError(f"The header of {file.path} differs from that of the first file.")
-    patterns, line = list(map(files.literal, paths)), F.col("value")
-    quoted = spark.read.text(patterns).where(line.contains('"'))
-    broken = quoted.where((F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2 == 1)
-    reader = CSV.reader(spark).option("enforceSchema", UNNAMED in header)
-    if broken.count():
-        reader = reader.options(multiLine=True, lineSep=line_end(spark, min(paths)))
-    return reader.schema(struct_of(dict.fromkeys(header, TEXT))).load(patterns)
+    if not broken:
+        return CSV.reader(spark).option("enforceSchema", UNNAMED in header).schema(schema).load(patterns)
+
+    records = read_records(spark, patterns, line_end(spark, min(paths))).where("record_no > 1 AND trim(record) != ''")
+    options = {name: str(value) for name, value in {**HEADERLESS_CSV.options, "multiLine": True}.items()}
+    parsed = records.withColumn("fields", F.from_csv("record", schema.toDDL(), options))
+    return parsed.select("fields.*", F.struct(F.col("file").alias("file_path")).alias("_metadata"))
 
 
 def typed_field(name: str, kind: DataType) -> Column:
@@ -112,9 +115,9 @@ def infer_columns(fields: DataFrame, names: Sequence[str]) -> Columns:
 
 def read_csv_table(spark: SparkSession, path: str, columns: Columns, whole: bool = False) -> DataFrame:
     """The ``columns`` of a CSV table. If it is to be read ``whole``, its further columns follow with inferred types."""
-    columns_by_header(spark, path, columns)
-    fields = read_fields(spark, [path], csv_header(spark, path))
-    further = infer_columns(fields, [name for name in fields.columns if whole and name not in columns])
+    header = list(columns_by_header(spark, path, columns))
+    fields = read_fields(spark, [path], header)
+    further = infer_columns(fields, [name for name in header if whole and name not in columns])
     return fields.select(*(typed_field(name, kind) for name, kind in {**columns, **further}.items()))
 
 
