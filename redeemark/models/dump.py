@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from redeemark.models.trees import Ensemble, Node
+from redeemark.operators.ordering import top_per_group
 from redeemark.schemas import MODEL_INPUTS, MODEL_TREES
 from redeemark.sources.literals import literal_table
 
@@ -29,15 +30,17 @@ def node_table(trees: DataFrame) -> DataFrame:
     """One row per node. Lines of neither form are ignored, as are later lines with a node number already seen."""
 
     def part(group: int, data_type: str) -> Column:
-        return F.nullif(F.regexp_extract("line", _LINE, group), F.lit("")).cast(data_type)
+        return F.nullif(F.get("parts", group - 1), F.lit("")).cast(data_type)
 
     lines = trees.select("tree_id", F.posexplode(F.split("dump_text", "\n")).alias("line_no", "line"))
-    readable = lines.where(F.col("line").rlike(_LINE)).withColumn("node_id", part(2, "int"))
-    first_lines = readable.groupBy("tree_id", "node_id").agg(F.min_by("line", "line_no").alias("line"))
-    return first_lines.select(
+    # No group holds a comma, so one match gives them all.
+    parts = F.split(F.regexp_replace("line", _LINE, "$1,$2,$3,$4,$5,$6,$7,$8"), ",")
+    readable = lines.where(F.col("line").rlike(_LINE)).withColumn("parts", parts)
+    nodes = readable.select(
         "tree_id",
-        "node_id",
-        F.length(F.regexp_extract("line", _LINE, 1)).alias("depth"),
+        "line_no",
+        part(2, "int").alias("node_id"),
+        F.length(F.get("parts", 0)).alias("depth"),
         part(3, "string").alias("feature"),
         part(4, "double").alias("threshold"),
         part(5, "int").alias("yes_id"),
@@ -45,6 +48,7 @@ def node_table(trees: DataFrame) -> DataFrame:
         part(7, "int").alias("missing_id"),
         part(8, "double").alias("leaf_value"),
     )
+    return top_per_group(nodes, ["tree_id", "node_id"], [F.col("line_no")], 1).drop("line_no", "rank_no")
 
 
 def split_counts(trees: DataFrame) -> DataFrame:
@@ -57,12 +61,16 @@ def split_counts(trees: DataFrame) -> DataFrame:
 
 def read_ensemble(trees: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, base_score: float = 0.0) -> Ensemble:
     """Load a table of tree dumps, in the order of ``tree_id``. A tree without a readable line stays, empty."""
-    nodes = trees.select("tree_id").join(node_table(trees), "tree_id", "left").select("tree_id", *Node._fields)
-    rows = nodes.limit(MAX_MODEL_NODES + 1).collect()
-    if len(rows) > MAX_MODEL_NODES:
+    # A saved model is one file. Dealt out by tree, it is parsed by all cores, and its nodes need no shuffle.
+    dealt = trees.repartition(trees.sparkSession.sparkContext.defaultParallelism, "tree_id")
+    nodes = node_table(dealt).unionByName(dealt.select("tree_id"), allowMissingColumns=True)
+    table = nodes.select("tree_id", *Node._fields).limit(MAX_MODEL_NODES + 1).toArrow()
+    if len(table) > MAX_MODEL_NODES:
         raise ValueError(f"The model has more than {MAX_MODEL_NODES:,} nodes, too many to ship to every task.")
-    by_tree = groupby(sorted(rows, key=itemgetter(0, 1)), itemgetter(0))
-    loaded = (tuple(Node(*row[1:]) for row in tree if row.node_id is not None) for _, tree in by_tree)
+    ordered = table.sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
+    tree_ids, *fields = (column.to_pylist() for column in ordered.columns)
+    by_tree = groupby(zip(tree_ids, map(Node, *fields)), itemgetter(0))
+    loaded = (tuple(node for _, node in tree if node.node_id is not None) for _, tree in by_tree)
     return Ensemble(tuple(loaded), tuple(inputs), base_score)
 
 
