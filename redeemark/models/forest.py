@@ -22,6 +22,9 @@ MAX_FLAT_DEPTH = 8
 # So many rows and trees at a time keep their bits in the processor's cache.
 _ROWS_AT_ONCE, _TREES_PER_PACK = 4096, 32
 
+# Their answers to so many tests take 8 MB, however many distinct thresholds the whole model has.
+_TESTS_PER_STAND = 1 << 14
+
 # A split's column, its threshold, and whether a missing value answers yes.
 _Test = tuple[int, float, bool]
 
@@ -49,17 +52,37 @@ class Forest:
     def __init__(self, trees: Sequence[Sequence[Node]], inputs: Sequence[str]) -> None:
         columns = {name: place for place, name in enumerate(inputs)}
         laid_out = [_flattened(nodes, columns) or TreeArrays(nodes, inputs) for nodes in trees]
-        tests = sorted({test for tree in laid_out if isinstance(tree, _FlatTree) for test in tree.tests if test})
+        self._stands = [_Stand(some, len(inputs)) for some in _with_few_tests(laid_out)]
+
+    def outputs(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """For one tree after the other, the value of the leaf that each row reaches."""
+        for stand in self._stands:
+            yield from stand.outputs(matrix)
+
+    def scores(self, matrix: np.ndarray, start: float | np.ndarray = 0.0) -> np.ndarray:
+        """``start`` plus the output of each tree, added in order so that equal rows get bit-equal scores."""
+        scores = np.zeros(len(matrix)) + start
+        for low in range(0, len(matrix), _ROWS_AT_ONCE):
+            running = scores[low : low + _ROWS_AT_ONCE]
+            for output in self.outputs(matrix[low : low + _ROWS_AT_ONCE]):
+                running += output
+        return scores
+
+
+class _Stand:
+    """Consecutive trees whose tests are decided together."""
+
+    def __init__(self, trees: Sequence[_FlatTree | TreeArrays], width: int) -> None:
+        tests = sorted(set().union(*map(_tests_of, trees)))
         numbers = {None: len(tests), **{test: number for number, test in enumerate(tests)}}
         self._thresholds = np.array([threshold for _, threshold, _ in tests], float)
         self._missing_says_yes = np.array([says_yes for _, _, says_yes in tests], bool)
-        self._first_tests = np.searchsorted([column for column, _, _ in tests], range(len(inputs) + 1))
+        self._first_tests = np.searchsorted([column for column, _, _ in tests], range(width + 1))
         self._parts: list[_Pack | TreeArrays] = []
-        for is_flat, run in groupby(laid_out, lambda tree: isinstance(tree, _FlatTree)):
+        for is_flat, run in groupby(trees, lambda tree: isinstance(tree, _FlatTree)):
             self._parts += _packs(list(run), numbers) if is_flat else run
 
     def outputs(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        """For one tree after the other, the value of the leaf that each row reaches."""
         answers = self._answers(matrix)
         for part in self._parts:
             if isinstance(part, _Pack):
@@ -67,15 +90,6 @@ class Forest:
             else:
                 yield part.predict(matrix)
 
-    def scores(self, matrix: np.ndarray, start: float | np.ndarray = 0.0) -> np.ndarray:
-        """``start`` plus the output of each tree, added in order so that equal rows get bit-equal scores."""
-        scores = np.zeros(len(matrix)) + start
-        for low in range(0, len(matrix), _ROWS_AT_ONCE):
-            running = scores[low : low + _ROWS_AT_ONCE]
-            for output in self.outputs(matrix[low : low + _ROWS_AT_ONCE]):
-                running += output
-        return scores
-
     def _answers(self, matrix: np.ndarray) -> np.ndarray:
         """For each test the bits of the rows that answer yes, and last a line without any.
 
@@ -95,6 +109,20 @@ class Forest:
         return answers
 
 
+def _tests_of(tree: _FlatTree | TreeArrays) -> set[_Test]:
+    return set(tree.tests) - {None} if isinstance(tree, _FlatTree) else set()
+
+
+def _with_few_tests(trees: Sequence[_FlatTree | TreeArrays]) -> Iterator[Sequence[_FlatTree | TreeArrays]]:
+    """All trees in order, cut wherever their distinct tests fill a stand."""
+    first, tests = 0, set()
+    for end, tree in enumerate(trees, 1):
+        tests |= _tests_of(tree)
+        if len(tests) >= _TESTS_PER_STAND or end == len(trees):
+            yield trees[first:end]
+            first, tests = end, set()
+
+
 def _leaf_numbers(answers: np.ndarray, rows: int) -> np.ndarray:
     """The leaf of each tree and row, from the answers by tree, test and word."""
     leaves, turns = np.zeros((len(answers), rows), np.uint8), []
