@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from redeemark.models.forest import Forest
 from redeemark.models.losses import SCORE_CELLS, merge_summaries, score_summary
-from redeemark.models.scoring import ROUND_COUNTS, counts_after_each_tree
+from redeemark.models.scoring import scores_after_each_tree
 from redeemark.models.trees import MISSING_BIN, Ensemble, TreeArrays, add_trees
 from redeemark.operators.matrix import as_matrix, input_array, input_values
 from redeemark.operators.ordering import with_running_totals
+from redeemark.operators.score_series import Series, auc_by_series
 from redeemark.operators.tallies import COPIES, tally
 from redeemark.sources.workspace import shared_folder
 
@@ -38,6 +39,7 @@ MAX_BLOCKS_PER_TASK = 128
 # How many tasks' partial sums are added up in one place.
 FAN_IN = 32
 
+_BLOCKS_PER_RUN = 8
 _LIBRARY_OBJECTS = 10_000
 _STORED_BLOCK = "number int, positive binary, bins binary, scores binary"
 
@@ -151,16 +153,19 @@ class BlockTable:
 
         return total(self.current, summarize, (4, SCORE_CELLS), merge_summaries)
 
-    def counts_by_round(self, trees: Sequence[TreeArrays]) -> DataFrame:
-        """Class counts by score after each of the further ``trees``, ready for an exact AUC."""
+    def exact_aucs(self, trees: Sequence[TreeArrays]) -> list[float | None]:
+        """The exact AUC after each of the further ``trees``; none without both classes."""
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                _, positive, bins, scores = _as_block(row.values())
-                yield from counts_after_each_tree(scores, (tree.predict(bins) for tree in trees), positive)
+        def series(batches: Iterator[pa.RecordBatch]) -> Iterator[Series]:
+            for some in (part for batch in batches for part in pa.table(batch).to_batches(_BLOCKS_PER_RUN)):
+                blocks = (_as_block(row.values())[1:] for row in some.to_pylist())
+                positive, bins, starts = map(np.concatenate, zip(*blocks))
+                for round_no, scores in scores_after_each_tree(starts, (tree.predict(bins) for tree in trees)):
+                    yield Series(round_no, scores, positive)
 
         rows = self.current.map(lambda block: (block[0], *(part.tobytes() for part in block[1:])))
-        return self.spark.createDataFrame(rows, _STORED_BLOCK).mapInArrow(count, ROUND_COUNTS)
+        measured = auc_by_series(self.spark.createDataFrame(rows, _STORED_BLOCK), series, self.digest[0], len(trees))
+        return list(map(dict(measured.select("series", "auc").collect()).get, range(1, len(trees) + 1)))
 
     def advanced(self, trees: Sequence[TreeArrays]) -> BlockTable:
         """A new table whose scores include the further ``trees``. Only the scores are written."""

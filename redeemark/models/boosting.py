@@ -23,8 +23,6 @@ from redeemark.models.losses import LOSSES, summary_auc
 from redeemark.models.progress import Progress
 from redeemark.models.settings import BoostSettings
 from redeemark.models.trees import Ensemble, Node, TreeArrays
-from redeemark.operators.auc import exact_auc
-from redeemark.operators.joins import stack
 
 logger = logging.getLogger(__name__)
 
@@ -158,12 +156,11 @@ def _run_rounds(
         auc, error = summary_auc(summary)
         reports.append(RoundReport(round_no, auc, None, error))
     if settings.exact_training_auc or "valid" in sets:
-        counts = (blocks.counts_by_round(recent).withColumn("set_name", F.lit(name)) for name, blocks in sets.items())
-        measured = exact_auc(stack(counts), ["round_no", "set_name"]).collect()
-        exact = {(row.set_name, rounds_before + row.round_no): row.auc for row in measured}
-        for place, (number, auc, _, _) in enumerate(reports):
-            aucs = exact.get(("train", number)), exact.get(("valid", number))
-            reports[place] = RoundReport(number, *aucs, None if auc is None else 0.0)
+        validated = sets["valid"].exact_aucs(recent) if "valid" in sets else [None] * steps
+        reports = [
+            RoundReport(report.round_no, auc, valid_auc, None if auc is None else 0.0)
+            for report, auc, valid_auc in zip(reports, sets["train"].exact_aucs(recent), validated)
+        ]
     for report in reports:
         logger.info("Boosting round %d: training AUC %s, validation AUC %s, the former within %s", *report)
     return trees, reports

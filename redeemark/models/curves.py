@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import ExitStack
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redeemark.models.forest import Forest
-from redeemark.models.scoring import ROUND_COUNTS, counts_after_each_tree, score_from
+from redeemark.models.scoring import score_from, scores_after_each_tree
 from redeemark.models.trees import Ensemble
-from redeemark.operators.auc import exact_auc
 from redeemark.operators.matrix import as_matrix, input_array
+from redeemark.operators.score_series import Series, auc_by_series, in_chunks
 from redeemark.schemas import DOUBLE, INT
 from redeemark.sources.literals import literal_table
 from redeemark.sources.workspace import materialize, self_cleaning
@@ -28,6 +29,11 @@ from redeemark.sources.workspace import materialize, self_cleaning
 SCORES_PER_BLOCK = 20_000_000
 MIN_ROUNDS_PER_BLOCK = 20
 
+_ROWS_PER_RUN = 1 << 16
+
+# A series is numbered by its fold times this, plus its round within the block.
+_SERIES_PER_FOLD = 1 << 31
+
 
 def auc_after_each_round(labelled: DataFrame, model: Ensemble, rounds_per_block: int | None = None) -> DataFrame:
     """The ``auc`` of each ``fold`` that has rows, scored with the trees up to each ``round_no``; label 1 is positive.
@@ -39,11 +45,14 @@ def auc_after_each_round(labelled: DataFrame, model: Ensemble, rounds_per_block:
     with ExitStack() as current:
         start = labelled.select("fold", "label", *model.inputs, F.lit(float(model.base_score)).alias("score"))
         rows = self_cleaning(materialize(start, current))
-        size = rounds_per_block or max(SCORES_PER_BLOCK // max(rows.count(), 1), MIN_ROUNDS_PER_BLOCK)
+        row_count = rows.count()
+        size = rounds_per_block or max(SCORES_PER_BLOCK // max(row_count, 1), MIN_ROUNDS_PER_BLOCK)
         for done in range(0, len(model.trees), size):
             forest = Forest(model.trees[done : done + size], model.inputs)
-            measured = exact_auc(_counts_by_round(rows, forest, model), ["round_no", "fold"])
-            curve += [(row.fold, done + row.round_no, row.auc) for row in measured.collect()]
+            packed = rows.select("fold", "label", "score", input_array(model.inputs).alias("inputs"))
+            for row in auc_by_series(packed, partial(_series, forest, len(model.inputs)), row_count, size).collect():
+                fold, round_no = divmod(row.series, _SERIES_PER_FOLD)
+                curve.append((fold, done + round_no, row.auc))
             if done + size < len(model.trees):
                 with current.pop_all():
                     advanced = rows.withColumn("score", score_from(F.col("score"), forest, model.inputs))
@@ -51,18 +60,13 @@ def auc_after_each_round(labelled: DataFrame, model: Ensemble, rounds_per_block:
     return literal_table(labelled.sparkSession, {"fold": INT, "round_no": INT, "auc": DOUBLE}, curve)
 
 
-def _counts_by_round(rows: DataFrame, forest: Forest, model: Ensemble) -> DataFrame:
-    """Class counts per ``fold``, ``round_no`` within the forest, and ``score``."""
-    width = len(model.inputs)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = as_matrix(batch["inputs"], width)
-            folds, labels, scores = (np.array(batch[name]) for name in ("fold", "label", "score"))
-            for fold in np.unique(folds):
-                own = folds == fold
-                for counts in counts_after_each_tree(scores[own], forest.outputs(matrix[own]), labels[own] == 1):
-                    yield counts.append_column("fold", pa.array(np.full(counts.num_rows, fold)))
-
-    packed = rows.select("fold", "label", "score", input_array(model.inputs).alias("inputs"))
-    return packed.mapInArrow(count, f"{ROUND_COUNTS}, fold int")
+def _series(forest: Forest, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Series]:
+    """The scores of each fold after each of the forest's trees."""
+    for batch in in_chunks(batches, _ROWS_PER_RUN):
+        matrix = as_matrix(batch["inputs"], width)
+        folds, labels, starts = (np.array(batch[name]) for name in ("fold", "label", "score"))
+        for fold in np.unique(folds).tolist():
+            own = folds == fold
+            positive = labels[own] == 1
+            for round_no, scores in scores_after_each_tree(starts[own], forest.outputs(matrix[own])):
+                yield Series(fold * _SERIES_PER_FOLD + round_no, scores, positive)

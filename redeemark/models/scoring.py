@@ -17,8 +17,6 @@ from redeemark.models.forest import Forest
 from redeemark.models.trees import Ensemble
 from redeemark.operators.matrix import as_matrix, input_array
 
-ROUND_COUNTS = "round_no int, score double, positives bigint, negatives bigint"
-
 
 def raw_score(model: Ensemble) -> Column:
     """The model's raw score of a row that has the model's input columns."""
@@ -48,12 +46,9 @@ def class_counts(scores: np.ndarray, positive: np.ndarray) -> dict[str, np.ndarr
     return {"score": distinct, "positives": positives, "negatives": negatives}
 
 
-def counts_after_each_tree(
-    start: np.ndarray, outputs: Iterable[np.ndarray], positive: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """The :func:`class_counts` of a batch after each further tree's output, with ``round_no`` counting from 1."""
+def scores_after_each_tree(start: np.ndarray, outputs: Iterable[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """The round, counted from 1, and the scores of a batch after each further tree's output."""
     scores = start
     for round_no, output in enumerate(outputs, 1):
         scores = scores + output
-        counts = class_counts(scores, positive)
-        yield pa.record_batch({"round_no": np.full(len(counts["score"]), round_no, np.int32), **counts})
+        yield round_no, scores

@@ -31,11 +31,14 @@ def exact_auc(counts: DataFrame, keys: Sequence[str], also_sum: Sequence[str] =
     lower_in_slice = sum_before("negatives", Window.partitionBy(SLICE, *keys).orderBy("score"))
     sliced = ordered_slices(by_score, keys, F.col("score"))
     won_inside = sliced.withColumn("wins", positives * (lower_in_slice + negatives / 2))
-    slices = won_inside.groupBy(SLICE, *keys).agg(*totals, F.sum("wins").alias("wins"))
+    return auc_of_slices(won_inside.groupBy(SLICE, *keys).agg(*totals, F.sum("wins").alias("wins")), keys, also_sum)
 
+
+def auc_of_slices(slices: DataFrame, keys: Sequence[str], also_sum: Sequence[str] = ()) -> DataFrame:
+    """The result of :func:`exact_auc` from one row per ordered slice, with its two counts and the ``wins`` inside."""
     in_lower_slices = sum_before("negatives", Window.partitionBy(*keys).orderBy(SLICE))
-    won = slices.withColumn("wins", F.col("wins") + positives * in_lower_slices)
-    return won.groupBy(*keys).agg(*totals, _share_of_pairs(F.col("wins")).alias("auc"))
+    won = slices.withColumn("wins", F.col("wins") + F.col("positives").cast("double") * in_lower_slices)
+    return won.groupBy(*keys).agg(*_class_totals(*also_sum), _share_of_pairs(F.col("wins")).alias("auc"))
 
 
 def bounded_auc(scored: DataFrame, key: str, cuts: int = 1000) -> DataFrame:

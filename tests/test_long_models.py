@@ -1,6 +1,7 @@
 """Scoring and measuring models of thousands of made-up trees."""
 
 import time
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from redeemark.models import curves
 from redeemark.models.curves import auc_after_each_round
 from redeemark.models.forest import Forest
 from redeemark.models.scoring import raw_score
+from redeemark.models.store import ModelStore
 from redeemark.models.trees import Ensemble, Node, add_trees
 from redeemark.schemas import MODEL_INPUTS
 from redeemark.sources import workspace
@@ -83,6 +85,21 @@ def test_five_thousand_trees_score_bit_for_bit_alike_and_three_times_faster(spar
     assert [score for score, in scored] == walked[:200].tolist()
 
 
+def test_the_memory_for_scoring_does_not_grow_with_the_distinct_thresholds(long_model):
+    matrix, forest = made_up_rows(4000), Forest(long_model.trees, MODEL_INPUTS)
+    tracemalloc.start()
+    try:
+        forest.scores(matrix)
+        assert tracemalloc.get_traced_memory()[1] < 12_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_five_thousand_trees_come_back_from_the_store_as_they_were(spark, long_model, out_dir):
+    store = ModelStore(spark, out_dir)
+    assert store.load(store.save(long_model)) == long_model
+
+
 def test_the_auc_of_five_thousand_rounds_is_exact(spark, long_model):
     matrix = np.tile(made_up_rows(25), (2, 1))
     labels = np.random.default_rng(0).integers(2, size=50)
@@ -99,7 +116,7 @@ def test_the_auc_of_five_thousand_rounds_is_exact(spark, long_model):
 
 def test_disk_does_not_grow_with_the_rounds(spark, tmp_path, monkeypatch):
     local = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
-    measure, seen = curves.exact_auc, []
+    measure, seen = curves.auc_by_series, []
     monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
 
     def look_at_disk():
@@ -108,7 +125,7 @@ def test_disk_does_not_grow_with_the_rounds(spark, tmp_path, monkeypatch):
 
     look_at_disk()
     setting = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    monkeypatch.setattr(curves, "exact_auc", lambda *arguments: look_at_disk() or measure(*arguments))
+    monkeypatch.setattr(curves, "auc_by_series", lambda *arguments: look_at_disk() or measure(*arguments))
     rows = table_of(spark, made_up_rows(40), fold=np.ones(40, np.int32), label=np.arange(40) % 2)
     curve = auc_after_each_round(rows, full_model(8), 2)
     look_at_disk()
