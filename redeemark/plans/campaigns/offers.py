@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemark.functions.discounts import price_share
-from redeemark.models.scoring import raw_score
+from redeemark.models.scoring import variant_scores
 from redeemark.models.store import stored_model
 from redeemark.models.trees import Ensemble
 from redeemark.operators.assembly import add_weekday_flags, attach_profiles
 from redeemark.operators.context import as_only_receipts
 from redeemark.operators.coupons import add_calendar_fields, decode_discounts
 from redeemark.operators.folds import SCORING_FOLD
-from redeemark.operators.joins import lookup
+from redeemark.operators.joins import fan_out, lookup
 from redeemark.operators.profiles import history_profiles, known_distance
 from redeemark.plans.features.inputs import history
 from redeemark.sources.logs import scoring_log
@@ -25,6 +29,9 @@ SENDING_DAY = date(2016, 8, 1)
 # About so many offers of a merchant travel in one row. The number doesn't change the result.
 OFFERS_PER_BUNDLE = 16
 
+# The model inputs in which a merchant's offers to one user differ.
+_OFFER_INPUTS = ("discount_rate", "discount_man", "discount_jian", "is_man_jian")
+
 
 def next_best_offer(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, day: date = SENDING_DAY
@@ -44,28 +51,51 @@ def current_offers(receipts: DataFrame) -> DataFrame:
 def score_offers(past: DataFrame, offers: DataFrame, model: Ensemble, day: date) -> DataFrame:
     """The ``raw_score`` of every offer for every user who has rows at its merchant in the history ``past``.
 
-    A pairing counts as the user's only receipt, at the smallest distance known between the two. Offers pass through the
-    joins in bundles and are unpacked only where they are scored, so no shuffle holds a row per pairing.
+    A pairing counts as the user's only receipt, at the smallest distance known between the two. Offers join last, with
+    a chain's visitors spread over many tasks, and are scored in bundles. So no shuffle or sort holds a row per pairing.
     """
     visits = past.groupBy("user_id", "merchant_id").agg(F.min(known_distance()).alias("distance"))
-    profiled = attach_profiles(lookup(visits, _bundles(offers), ["merchant_id"], "inner"), history_profiles(past))
-    pairings = profiled.withColumn("offer", F.explode("bundle")).drop("bundle")
-    receipts = as_only_receipts(pairings.withColumns({"discount_rate": F.col("offer"), "date_received": F.lit(day)}))
-    featured = add_weekday_flags(add_calendar_fields(decode_discounts(receipts)))
-    score = raw_score(model).alias("raw_score")
-    return featured.select("user_id", "merchant_id", F.col("offer").alias("discount_rate"), score)
+    profiles = history_profiles(past)
+    dealings = F.zeroifnull("total_sales") + F.col("total_coupon")
+    spread = partial(fan_out, sizes=profiles.merchants.withColumn("rows", dealings), spread_by="user_id")
+    offering = lookup(_bundles(offers), profiles.merchants, ["merchant_id"], "inner")
+    profiled = attach_profiles(visits, profiles._replace(merchants=offering), spread)
+    receipts = as_only_receipts(profiled.withColumn("date_received", F.lit(day)))
+    featured = add_weekday_flags(add_calendar_fields(receipts))
+    scores = variant_scores(model, F.col("bundle"), _OFFER_INPUTS).alias("raw_score")
+    scored = featured.select("user_id", "merchant_id", F.col("bundle.offer").alias("discount_rate"), scores)
+    # No bundle is empty. The outer form keeps Spark from testing that, for which it would score every bundle twice.
+    return scored.select("user_id", "merchant_id", F.inline_outer(F.arrays_zip("discount_rate", "raw_score")))
 
 
 def best_offers(scored: DataFrame) -> DataFrame:
-    """Each user's pairing of the highest score and number of ``offers``. Ties go by merchant, then by discount text."""
+    """Each user's pairing of the highest score and number of ``offers``. Ties go by merchant, then by discount text.
+
+    An aggregate of structs sorts all its input, so every batch is first cut down to one row per user.
+    """
+    pairings = scored.select("user_id", "merchant_id", "discount_rate", "raw_score")
+    leaders = pairings.mapInArrow(_best_per_batch, pairings.withColumn("offers", F.lit(None).cast("long")).schema)
     ranked = F.struct((-F.col("raw_score")).alias("order"), "merchant_id", "discount_rate", "raw_score")
-    best = scored.groupBy("user_id").agg(F.min(ranked).alias("best"), F.count("*").alias("offers"))
+    best = leaders.groupBy("user_id").agg(F.min(ranked).alias("best"), F.sum("offers").alias("offers"))
     return best.select("user_id", "best.merchant_id", "best.discount_rate", "best.raw_score", "offers")
 
 
+def _best_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Spark puts a null merchant first, and Arrow would put it last.
+    ties = [(name, "ascending") for name in ("has_merchant", "merchant_id", "discount_rate")]
+    for batch in batches:
+        flagged = batch.append_column("has_merchant", batch["merchant_id"].is_valid())
+        ranked = flagged.sort_by([("raw_score", "descending"), *ties]).drop_columns("has_merchant")
+        places = pa.table({"user_id": ranked["user_id"], "place": np.arange(len(ranked))})
+        users = places.group_by("user_id", use_threads=False).aggregate([("place", "min"), ("place", "count")])
+        leaders = ranked.take(users["place_min"].combine_chunks())
+        yield leaders.append_column("offers", users["place_count"].combine_chunks())
+
+
 def _bundles(offers: DataFrame) -> DataFrame:
-    """A merchant's offers dealt into bundles by hash, so that a long list is never gathered in one place."""
+    """A merchant's decoded offers dealt into bundles by hash, so that a long list is never gathered in one place."""
     needed = offers.groupBy("merchant_id").agg(F.ceil(F.count("*") / OFFERS_PER_BUNDLE).alias("bundles"))
-    bundle_no = F.pmod(F.xxhash64("discount_rate"), F.col("bundles")).alias("bundle_no")
-    dealt = lookup(offers, needed, ["merchant_id"]).groupBy("merchant_id", bundle_no)
-    return dealt.agg(F.collect_list("discount_rate").alias("bundle")).drop("bundle_no")
+    bundle_no = F.pmod(F.xxhash64("offer"), F.col("bundles")).alias("bundle_no")
+    decoded = decode_discounts(offers.withColumn("offer", F.col("discount_rate")))
+    dealt = lookup(decoded, needed, ["merchant_id"]).groupBy("merchant_id", bundle_no)
+    return dealt.agg(F.collect_list(F.struct("offer", *_OFFER_INPUTS)).alias("bundle")).drop("bundle_no")

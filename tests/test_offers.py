@@ -3,10 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from redeemark.plans.campaigns.offers import next_best_offer
+from redeemark.operators.joins import fan_out
+from redeemark.plans.campaigns.offers import best_offers, next_best_offer
 from redeemark.statements import statement
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.plans import stages_of
 from tests.tables import write_tables
 
 BEST_OFFERS = statement(
@@ -35,3 +38,23 @@ def test_best_offers_worked_by_hand(spark, tmp_path):
     assert_same_rows(next_best_offer(spark, data_dir), on_monday)
     on_saturday = next_best_offer(spark, data_dir, day=date(2016, 8, 6))
     assert_same_rows(on_saturday.select("user_id", "raw_score"), [(1, 3.0), (2, 1.0), (3, 1.0)])
+
+
+def test_a_million_pairings_are_not_sorted_to_pick_the_best(spark):
+    columns = "id DIV 100000 AS user_id", "nullif(id % 3, 0) AS merchant_id", "'0.9' AS discount_rate"
+    pairings, found = spark.range(0, 1_000_000, numPartitions=1).selectExpr(*columns, "id % 7 / 2 AS raw_score"), []
+    stages = stages_of(spark, lambda: found.extend(best_offers(pairings).collect()))
+    assert sorted(found) == [(user, None, "0.9", 3.0, 100_000) for user in range(10)]
+    assert max(stage.peakExecutionMemory() for stage in stages) < 16e6
+
+
+def test_the_visitors_of_a_chain_meet_its_offers_in_many_tasks(spark):
+    visits = spark.range(60_000).selectExpr("id AS user_id", "if(id < 10, nullif(id, 0), 77) AS merchant_id")
+    offers = spark.sql("SELECT * FROM VALUES (77L, 'a'), (77L, 'b'), (NULL, 'c'), (5L, 'd') AS t(merchant_id, offer)")
+    sizes = visits.groupBy("merchant_id").agg(F.count("*").alias("rows"))
+    pairings = fan_out(visits, offers, ["merchant_id"], sizes, "user_id", 8).withColumn("task", F.spark_partition_id())
+    found = pairings.fillna(-1).toArrow().to_pandas()
+    assert not found.duplicated(["user_id", "offer"]).any()
+    counts = found.groupby(["merchant_id", "offer"]).size().to_dict()
+    assert counts == {(77, "a"): 59_990, (77, "b"): 59_990, (-1, "c"): 1, (5, "d"): 1}
+    assert found["task"].value_counts().max() < len(found) / 2
