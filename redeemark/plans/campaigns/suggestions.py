@@ -7,11 +7,13 @@ highest share it has on that list or on the list of a merchant the user knows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemark.operators.folds import SCORING_FOLD, Fold
-from redeemark.operators.joins import lookup, stack
+from redeemark.operators.joins import fan_out, lookup, stack
 from redeemark.operators.neighbours import MIN_SHARED, SharedCustomers
 from redeemark.operators.ordering import top_per_group, with_running_totals
 from redeemark.plans.features.inputs import history
@@ -23,6 +25,9 @@ DAMPING_CUSTOMERS = 10
 # How much deeper each pass reads the lists. It affects speed only.
 _DEEPENING = 4
 
+# About so many list entries are weighed in one task. It affects speed and memory only.
+ENTRIES_PER_TASK = 1_000_000
+
 _VISIT = ["user_id", "merchant_id"]
 
 
@@ -39,25 +44,42 @@ def suggest_merchants(rows: DataFrame, count: int) -> DataFrame:
     """
     customers = SharedCustomers(rows)
     visits, by_size = customers.visits.select(*_VISIT), _list_for_everyone(customers)
-    unread, depth, settled, leading = stack([visits, visits.select("user_id").distinct()]), count, [], []
+    unread = materialize(stack([customers.visits, customers.visits.select("user_id", "reach").distinct()]))
+    depth, settled, leading = count, [], []
     while not settled or not unread.isEmpty():
         depth *= _DEEPENING
         heads = _list_heads(customers, by_size, unread.select("merchant_id").distinct(), depth)
-        entries = lookup(unread, heads.where(F.col("partner_id").isNotNull()), ["merchant_id"], "inner")
-        offers = stack([entries.select("user_id", F.col("partner_id").alias("merchant_id"), "merit"), *leading])
+        entries, tasks = _entries_to_weigh(unread, heads, count, depth)
+        offers = stack([entries, *leading]).repartition(tasks, *_VISIT)
         unvisited = offers.groupBy(*_VISIT).agg(F.max("merit").alias("merit")).join(visits, _VISIT, "left_anti")
         best = materialize(top_per_group(unvisited, ["user_id"], [F.desc("merit"), F.asc("merchant_id")], count))
 
         last_places = best.where(F.col("rank_no") == count).select("user_id", F.col("merit").alias("to_beat"))
-        rests = lookup(unread, heads.where(F.col("partner_id").isNull()), ["merchant_id"], "inner")
+        # Whoever knows fewer merchants has found ``count`` new ones in the head of every longer list.
+        well_travelled = unread.where(F.col("reach") + count > depth)
+        rests = lookup(well_travelled, heads.where(F.col("partner_id").isNull()), ["merchant_id"], "inner")
         promising = F.col("to_beat").isNull() | (F.col("merit") >= F.col("to_beat"))
-        unread = materialize(lookup(rests, last_places, ["user_id"]).where(promising).select(*_VISIT))
+        unread = materialize(lookup(rests, last_places, ["user_id"]).where(promising).select(*_VISIT, "reach"))
         unsure = unread.select("user_id").distinct()
         settled.append(best.join(unsure, "user_id", "left_anti"))
         leading = [best.join(unsure, "user_id", "left_semi")]
     return stack(settled).select("user_id", "rank_no", "merchant_id", "merit.affinity")
 
 
+def _entries_to_weigh(unread: DataFrame, heads: DataFrame, count: int, depth: int) -> tuple[DataFrame, int]:
+    """The entries of each user's unread lists that could be among their best, and how many tasks these take.
+
+    A user knows only ``reach`` merchants, so ``count`` better ones precede every entry below ``count + reach``.
+    """
+    needed = F.least(F.col("reach") + count, F.lit(depth))
+    at_most = unread.agg(F.sum(needed)).first()[0] or 0
+    tasks = max(math.ceil(at_most / ENTRIES_PER_TASK), unread.sparkSession.sparkContext.defaultParallelism)
+    readers = unread.groupBy("merchant_id").agg(F.count("*").alias("rows"))
+    entries = fan_out(unread, heads.where(F.col("partner_id").isNotNull()), ["merchant_id"], readers, "user_id", tasks)
+    entries = entries.where(-F.col("merit.height") <= needed)
+    return entries.select("user_id", F.col("partner_id").alias("merchant_id"), "merit"), tasks
+
+
 def _list_for_everyone(customers: SharedCustomers) -> DataFrame:
     """All merchants by size, numbered across many tasks. This list belongs to the merchant null."""
     share = F.col("customers") / customers.visits.agg(F.count_distinct("user_id")).scalar()

@@ -14,6 +14,7 @@ from redeemark.schemas import DOUBLE, INT, LONG
 from redeemark.sources.literals import literal_table
 from tests import brute_force
 from tests.comparison import assert_same_rows, stated_rows
+from tests.plans import stages_of
 from tests.tables import write_tables
 
 
@@ -94,6 +95,14 @@ def test_suggestions_are_exact_even_for_cards_that_know_nearly_every_merchant(sp
     assert_same_rows(suggest_merchants(rows, 2), expected)
 
 
+def test_users_of_one_merchant_weigh_one_entry_more_than_they_are_given(spark):
+    visits, found = spark.range(5000).selectExpr("id AS user_id", "id % 100 AS merchant_id"), []
+    stages = stages_of(spark, lambda: found.extend(suggest_merchants(visits, 5).collect()))
+    best = {user: [shop for shop in range(6) if shop != user % 100][:5] for user in range(5000)}
+    assert sorted(row[:3] for row in found) == [(user, *entry) for user in best for entry in enumerate(best[user], 1)]
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 6 * 5000
+
+
 @pytest.mark.parametrize("job", [user_segments, recommend_merchants])
 def test_empty_logs_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
