@@ -62,14 +62,16 @@ def share_out(scored: DataFrame, stock: DataFrame) -> DataFrame:
             totals = stock.groupBy(*OFFER).agg(F.sum("stock").cast("long").alias("stock"))
             offers = with_turns(totals, [F.col(name) for name in OFFER]).withColumnRenamed("turn", "item")
             # Stored first, because sampling the bounds of the order would otherwise score every pairing twice.
-            pairings = with_turns(materialize(scored), [F.desc("raw_score"), *map(F.col, ["user_id", *OFFER])])
-            claims = lookup(pairings, offers, OFFER, "inner")
-            granted = granted_claims(claims.withColumnsRenamed({"user_id": "taker", "merchant_id": "market"}))
-        judged = lookup(pairings, granted.toDF("user_id", "granted_turn"), ["user_id"])
+            stocked = materialize(lookup(scored, offers, OFFER))
+            pairings = with_turns(stocked, [F.desc("raw_score"), *map(F.col, ["user_id", *OFFER])])
+            granted = granted_claims(pairings.withColumnsRenamed({"user_id": "taker", "merchant_id": "market"}))
         turn, granted_turn = F.col("turn"), F.col("granted_turn")
+        # An aggregate of structs sorts its input, so it gets only the pairings up to a granted one.
+        judged = lookup(pairings, granted.toDF("user_id", "granted_turn"), ["user_id"], "inner")
         won = F.max(F.when(turn == granted_turn, F.struct(*OFFER, "raw_score"))).alias("won")
-        choice_no = F.sum((turn <= granted_turn).cast("int")).cast("int").alias("choice_no")
-        return materialize(judged.groupBy("user_id").agg(won, choice_no).select("user_id", "won.*", "choice_no"))
+        served = judged.where(turn <= granted_turn).groupBy("user_id").agg(won, F.count("*").alias("choice_no"))
+        users = lookup(pairings.select("user_id").distinct(), served, ["user_id"])
+        return materialize(users.select("user_id", "won.*", F.col("choice_no").cast("int")))
 
 
 def send_list(plan: DataFrame, day: date) -> DataFrame:

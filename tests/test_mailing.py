@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from redeemark.cli import main
 from redeemark.operators import allocation
 from redeemark.operators.allocation import CLAIM_COLUMNS, granted_claims
+from redeemark.plans.campaigns import mailing
 from redeemark.plans.campaigns.mailing import allocate_coupon_stock, share_out
 from redeemark.sources import workspace
 from redeemark.statements import statement
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.plans import configured
+from tests.plans import configured, final_plan
 from tests.tables import csv_lines, write_tables
 
 ALLOCATION = statement(
@@ -117,3 +118,19 @@ def test_only_the_plan_stays_on_disk(spark, tmp_path, monkeypatch):
     plan = share_out(scored, spark.range(1).withColumns({**offer, "stock": F.lit(2)}))
     assert_same_rows(plan.where("choice_no = 1").select("user_id"), [[0], [1]])
     assert len(list(tmp_path.glob("redeemark/scratch-*"))) == 1
+
+
+def test_the_rounds_read_stored_claims_and_repeat_no_join_to_the_stock(spark, monkeypatch):
+    plans = []
+
+    def watched(claims):
+        plans.append(final_plan(claims))
+        return granted_claims(claims)
+
+    monkeypatch.setattr(mailing, "granted_claims", watched)
+    scored = spark.range(4).selectExpr(
+        "id DIV 2 AS user_id", "id % 2 AS merchant_id", "'0.9' AS discount_rate", "id / 2 AS raw_score"
+    )
+    stock = spark.sql("SELECT 0L AS merchant_id, '0.9' AS discount_rate, 1L AS stock")
+    assert_same_rows(share_out(scored, stock), [(0, None, None, None, None), (1, 0, "0.9", 1.0, 2)])
+    assert len(plans) == 1 and "Join" not in plans[0]
