@@ -31,3 +31,19 @@ def test_the_exact_auc_cuts_a_round_into_slices_of_the_wanted_size(table, monkey
     monkeypatch.setattr(score_series, "_sampled_cuts", watched)
     assert spread.exact_aucs(trees) == pytest.approx(whole, rel=1e-12)
     assert 9 <= len(cuts[1]) <= 15 and np.diff([0, *cuts[1], 200]).max() < 2 * 200 / 12
+
+
+def test_blocks_meet_their_new_scores_one_at_a_time(table, monkeypatch):
+    plain_zip, records = type(table.stored).zip, []
+
+    def watched(left, right):
+        paired = plain_zip(left, right)
+        records.append(paired._jrdd.count())
+        return paired
+
+    monkeypatch.setattr(type(table.stored), "zip", watched)
+    advanced = table.advanced([TreeArrays([Node(0, 0, leaf_value=0.5)], ["x"])])
+    found = advanced.current.collect()
+    advanced.release()
+    assert records == [12]
+    assert all(np.array_equal(scores, np.full(len(positive), 0.5)) for _, positive, _, scores in found)
