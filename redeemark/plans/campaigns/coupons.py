@@ -12,6 +12,7 @@ from redeemark.functions.days import LOG_END, day_of_week
 from redeemark.functions.outcomes import HORIZON_DAYS, LAST_SETTLED_DAY, has_coupon, redeemed_in_time
 from redeemark.operators.profiles import known_distance
 from redeemark.sources.logs import offline_log, online_log, receipts_until
+from redeemark.sources.workspace import materialize
 
 
 def coupon_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +45,27 @@ def redemption_cube(spark: SparkSession, data_dir: str, last_day: date = LAST_SE
     receipts = receipts_until(spark, data_dir, last_day).select(
         *(F.coalesce(value.cast("string"), F.lit("unknown")).alias(name) for name, value in dimensions.items()),
         "user_id",
+        dimensions["weekday"].alias("day_no"),
         redeemed_in_time().alias("in_time"),
     )
-    cells = receipts.cube(*dimensions).agg(
+    # A user's weekdays travel as the bits of one number, which saves a row for each of them and for their subtotal.
+    by_user = [["user_id", *kept] for kept in (["spend", "distance"], ["spend"], ["distance"], [])]
+    groups = receipts.groupingSets([list(dimensions), *by_user], "user_id", *dimensions).agg(
+        F.bit_or(F.expr("shiftleft(1, day_no)")).alias("weekdays"),
         F.count("*").alias("receipts"),
-        F.count_distinct("user_id").alias("users"),
         F.count_if("in_time").alias("redeemed"),
     )
-    return cells.fillna("all", list(dimensions)).withColumn("redemption_rate", F.col("redeemed") / F.col("receipts"))
+    sums = [F.sum(name).alias(name) for name in ("receipts", "redeemed")]
+    patterns = materialize(groups.groupBy(*dimensions, "weekdays").agg(F.count("*").alias("users"), *sums))
+    totals = patterns.where(F.col("weekday").isNotNull()).cube(*dimensions).agg(*sums)
+
+    days = [F.when(F.getbit("weekdays", F.lit(day)) == 1, str(day)) for day in range(1, 8)]
+    each_day = F.explode(F.array_compact(F.array(F.lit("all"), *days)))
+    users = patterns.where(F.col("weekday").isNull()).withColumn("weekday", each_day)
+    users = users.groupBy(*dimensions).agg(F.sum("users").alias("users"))
+    cells = totals.fillna("all").join(users.fillna("all"), list(dimensions))
+    rate = (F.col("redeemed") / F.col("receipts")).alias("redemption_rate")
+    return cells.select(*dimensions, "receipts", "users", "redeemed", rate)
 
 
 def redemption_delay_curve(spark: SparkSession, data_dir: str, last_day: date = LOG_END) -> DataFrame:
