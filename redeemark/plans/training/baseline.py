@@ -5,10 +5,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redeemark.models.scoring import probability
 from redeemark.operators.matrix import input_values
 from redeemark.plans.training.runs import has_both_classes, holdout
 from redeemark.schemas import DOUBLE, MODEL_INPUTS, TEXT
@@ -51,8 +52,9 @@ def logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None =
     weights = [(*scale, weight) for scale, weight in zip(scales, model.coefficients.toArray().tolist())]
     path = f"{out_dir or fresh_folder(spark, 'model')}/logistic_weights"
     publish(literal_table(spark, _WEIGHTS, weights).coalesce(1), path, about={"intercept": model.intercept})
-    scored = model.transform(folds.valid.select("user_id", "label", features))
-    return scored.select("user_id", "label", vector_to_array("probability")[1].alias("probability"))
+    # The fitted model holds its session, which can't always be sent to tasks. Its weights are all that they need.
+    terms = (scale.standardized() * weight for scale, (*_, weight) in zip(scales, weights))
+    return folds.valid.select("user_id", "label", probability(sum(terms) + model.intercept).alias("probability"))
 
 
 def _scales(rows: DataFrame) -> list[Scale]:
