@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from redeemark.functions.outcomes import redemption_label
+from redeemark.operators.assembly import add_weekday_flags, attach_profiles
 from redeemark.operators.context import receipt_context
-from redeemark.operators.profiles import activity, user_profile
-from redeemark.plans.features.stages import CANDIDATE, FEATURE_TABLES, HISTORY, StageFolder
+from redeemark.operators.joins import lookup
+from redeemark.operators.profiles import Profiles, activity, user_profile
+from redeemark.plans.features.stages import CANDIDATE, FEATURE_TABLES, HISTORY, TRAINING_SET, StageFolder
+from redeemark.schemas import RECEIPT_KEY
 from redeemark.sources.workspace import materialize
 from tests.plans import configured, stages_of
 
@@ -61,3 +65,18 @@ def test_a_table_about_users_shuffles_its_split_once(stages, name):
     assert rows_shuffled_for(stages, name) < 1.25 * rows.where("user_id != 0").count()
     expected = {HISTORY: user_profile(activity(rows)), CANDIDATE: receipt_context(rows)}[split]
     assert_equal_tables(stages.table(name).read_parts(FOLDS), expected)
+
+
+@pytest.fixture(scope="module")
+def joined_one_by_one(stages):
+    stages.write_feature_tables(FOLDS)
+    stored = {name: stages.table(name).read_parts(FOLDS) for name in FEATURE_TABLES}
+    receipts = lookup(stored["coupon_features"].distinct(), stored["receipt_context_features"], [*RECEIPT_KEY, "fold"])
+    profiles = Profiles(stored["merchant_features"], stored["user_features"], stored["pair_features"])
+    return materialize(add_weekday_flags(attach_profiles(receipts, profiles)).withColumn("label", redemption_label()))
+
+
+def test_assembly_shuffles_receipts_twice_and_every_other_table_once(stages, joined_one_by_one):
+    needed = sum(stages.table(name).read_parts(FOLDS).distinct().count() for name in FEATURE_TABLES)
+    assert rows_shuffled_for(stages, TRAINING_SET) < needed + 1.5 * joined_one_by_one.count()
+    assert_equal_tables(stages.table(TRAINING_SET).read_parts(), joined_one_by_one)
