@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from redeemark.functions.outcomes import redemption_label
-from redeemark.operators.assembly import add_weekday_flags, attach_profiles
+from redeemark.operators.assembly import add_weekday_flags, attach_profiles, featured_receipts
 from redeemark.operators.context import receipt_context
+from redeemark.operators.folds import LABELLED_FOLDS
 from redeemark.operators.joins import lookup
 from redeemark.operators.profiles import Profiles, activity, user_profile
 from redeemark.plans.features.stages import CANDIDATE, FEATURE_TABLES, HISTORY, TRAINING_SET, StageFolder
@@ -80,3 +81,11 @@ def test_assembly_shuffles_receipts_twice_and_every_other_table_once(stages, joi
     needed = sum(stages.table(name).read_parts(FOLDS).distinct().count() for name in FEATURE_TABLES)
     assert rows_shuffled_for(stages, TRAINING_SET) < needed + 1.5 * joined_one_by_one.count()
     assert_equal_tables(stages.table(TRAINING_SET).read_parts(), joined_one_by_one)
+
+
+def test_features_straight_from_the_log_shuffle_the_history_once(spark, log, stages, joined_one_by_one):
+    made = []
+    shuffled = shuffled_rows(spark, lambda: made.append(materialize(featured_receipts(log, None, LABELLED_FOLDS))))
+    history = stages.table(HISTORY).read(FOLDS).where("user_id != 0")
+    assert shuffled < history.count() + 4.75 * joined_one_by_one.count()
+    assert_equal_tables(made[0], joined_one_by_one)
