@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +42,11 @@ def final_plan(rows: DataFrame) -> str:
     """Run the query and return its plan as adaptive execution left it."""
     rows.toArrow()
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def largest_method(rows: DataFrame) -> int:
+    """Run the query and return the size in bytes of the largest method that Spark generated for it."""
+    rows.toArrow()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:([0-9]+)", printed.getvalue())))

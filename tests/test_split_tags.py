@@ -1,7 +1,7 @@
-"""Rows of split files are tagged by their file's name."""
+"""Rows of split files are tagged by their file's name, and typed by code that the JVM compiles."""
 
 from redeemark.plans.features.exchange import scan_split_files
-from tests.plans import final_plan
+from tests.plans import final_plan, largest_method
 
 HEADER = "user_id,merchant_id,coupon_id,discount_rate,distance,date_received,date\n"
 
@@ -16,3 +16,8 @@ def test_files_and_folders_are_tagged_in_one_scan_without_a_pattern_per_row(spar
     assert "regexp_extract" not in plan and plan.count("FileScan") == 1
     expected = [(0, 1, "history"), (1, 12, "history"), (2, 1, "candidate"), (3, 12, "candidate")]
     assert sorted(tagged.collect()) == expected
+
+
+def test_the_code_that_types_a_split_is_small_enough_to_be_compiled(spark, tmp_path):
+    (tmp_path / "feature1.csv").write_text(f"{HEADER}1.0,10,,20:5,1.0,20160105.0,null\n")
+    assert largest_method(scan_split_files(spark, str(tmp_path))) < 8000
