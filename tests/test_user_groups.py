@@ -1,5 +1,7 @@
 """Steps that look at one user at a time share a shuffle, and give the same rows however users are grouped."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from redeemark.operators.context import receipt_context
 from redeemark.operators.folds import LABELLED_FOLDS
 from redeemark.operators.joins import lookup
 from redeemark.operators.profiles import Profiles, activity, user_profile
+from redeemark.plans.features.inputs import model_and_scoring_input
 from redeemark.plans.features.stages import CANDIDATE, FEATURE_TABLES, HISTORY, TRAINING_SET, StageFolder
 from redeemark.schemas import RECEIPT_KEY
 from redeemark.sources.workspace import materialize
-from tests.plans import configured, stages_of
+from tests.plans import configured, final_plan, stages_of
 
 FOLDS = [1, 2]
 
@@ -89,3 +92,8 @@ def test_features_straight_from_the_log_shuffle_the_history_once(spark, log, sta
     history = stages.table(HISTORY).read(FOLDS).where("user_id != 0")
     assert shuffled < history.count() + 4.75 * joined_one_by_one.count()
     assert_equal_tables(made[0], joined_one_by_one)
+
+
+def test_rows_with_all_their_features_are_never_shuffled(spark, small_dir):
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", final_plan(model_and_scoring_input(spark, small_dir)))
+    assert keys and not any("total_sales" in key for key in keys)
