@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrameWriter
 
+from redeemark.models.blocks import BlockTable
+from redeemark.models.boosting import training_data
+from redeemark.models.trees import Ensemble
 from redeemark.schemas import TRAINING_SET
 from redeemark.sources.csv_files import read_csv_table
 from redeemark.sources.workspace import materialize
@@ -21,3 +24,11 @@ def test_a_plain_session_types_a_wide_set_under_the_limit_and_keeps_its_settings
     rows = materialize(read_csv_table(plain, str(tmp_path / "set.csv"), TRAINING_SET))
     assert rows.collect() == [(2,) * len(TRAINING_SET)]
     assert limits == ["8000"] and plain.conf.get(LIMIT, None) is None
+
+
+def test_a_plain_session_hashes_and_packs_training_rows_under_the_limit(spark, monkeypatch):
+    plain, limits, pack = spark.newSession(), [], BlockTable.pack
+    monkeypatch.setattr(BlockTable, "pack", lambda *given: limits.append(plain.conf.get(LIMIT)) or pack(*given))
+    with training_data(plain.range(100).selectExpr("id % 2 AS label", "id"), None, ["id"], 8, Ensemble()) as data:
+        assert data.sets["train"].digest[0] == 100
+        assert limits == ["8000"] and plain.conf.get(LIMIT, None) is None
