@@ -97,3 +97,10 @@ def test_features_straight_from_the_log_shuffle_the_history_once(spark, log, sta
 def test_rows_with_all_their_features_are_never_shuffled(spark, small_dir):
     keys = re.findall(r"Exchange hashpartitioning\((.*)", final_plan(model_and_scoring_input(spark, small_dir)))
     assert keys and not any("total_sales" in key for key in keys)
+
+
+def test_the_coupon_table_shuffles_its_candidates_once(stages):
+    rows = stages.table(CANDIDATE).read_parts(FOLDS)
+    assert rows_shuffled_for(stages, "coupon_features") < 1.25 * rows.where("user_id != 0").count()
+    expected = rows.selectExpr("*", "count(*) OVER (PARTITION BY fold, coupon_id) AS coupon_count")
+    assert_equal_tables(expected.drop("discount_rate"), stages.table("coupon_features").read_parts(FOLDS))
